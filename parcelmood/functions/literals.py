@@ -5,7 +5,8 @@ Wide projections are written as SQL text, which reaches the JVM in one call per
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import math
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,7 +22,19 @@ def sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
+def sql_double(value: float) -> str:
+    """SQL for exactly this double."""
+    return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
+
+
+def sql_sum(terms: Sequence[str]) -> str:
+    """SQL that adds the terms pairwise, so that even thousands of them nest only a few levels deep."""
+    if len(terms) <= 2:
+        return " + ".join(terms) or "0"
+    half = len(terms) // 2
+    return f"({sql_sum(terms[:half])}) + ({sql_sum(terms[half:])})"
+
+
 def double_array(values: Iterable[float]) -> Column:
     """A constant `array<double>` holding exactly these values."""
-    elements = ", ".join(f"'{float(value)!r}'" for value in values)
-    return F.expr(f"CAST(array({elements}) AS ARRAY<DOUBLE>)")
+    return F.expr(f"CAST(array({', '.join(map(sql_double, values))}) AS ARRAY<DOUBLE>)")

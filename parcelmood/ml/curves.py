@@ -44,7 +44,7 @@ def validation_curve(
     def evaluate(trial: tuple[float, int]) -> dict[bool, float]:
         value, fold = trial
         model = family.fit(fitted_folds[fold], {**(params or {}), family.swept: value})
-        scored = model.with_probability(rows.withColumn("held_out", F.col("fold") == fold), F.col(FEATURES))
+        scored = model.with_probability(rows.withColumn("held_out", F.col("fold") == fold), FEATURES)
         return dict(binary_metrics(with_prediction(scored), ["held_out"]).select("held_out", "f1").collect())
 
     trials = sorted({(setting(value), fold) for value in values for fold in range(FOLDS)}, reverse=True)

@@ -130,7 +130,7 @@ def _evaluate_and_record(
     data: FeatureRows, experiment: Experiment, model: SatisfactionModel, store: RunStore, with_curve: bool = False
 ) -> str:
     spark, run_id = store.spark, uuid.uuid4().hex
-    scored = with_prediction(model.with_probability(data.rows, F.col(FEATURES))).drop(FEATURES, "fold")
+    scored = with_prediction(model.with_probability(data.rows, FEATURES)).drop(FEATURES, "fold")
     predictions, _ = run_jobs(
         spark,
         lambda: store.write_table(run_id, PREDICTIONS, scored),

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parcelmood.functions.literals import double_array
+from parcelmood.functions.literals import sql_double
 from parcelmood.functions.orders import LABEL
 from parcelmood.ml.moments import ClassMoments
 from parcelmood.operators.frames import convert_sql, frame_of
@@ -38,7 +39,7 @@ def feature_array(dataset: DataFrame, names: Sequence[str]) -> Column:
     """The named columns as one array of doubles. True is 1; what is absent or no number is null."""
     fields = {field.name: field for field in dataset.schema}
     numbers = [convert_sql(fields[name], T.DoubleType()) if name in fields else "NULL" for name in names]
-    return F.expr(f"CAST(array({', '.join(numbers)}) AS ARRAY<DOUBLE>)").alias(FEATURES)
+    return _array_of(numbers).alias(FEATURES)
 
 
 def profile_features(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -85,14 +86,14 @@ class FeatureTransform:
 
     @property
     def used_names(self) -> list[str]:
-        return [name for name, used in zip(self.names, self.used) if used]
+        return list(compress(self.names, self.used))
 
     def using(self, names: Collection[str]) -> FeatureTransform:
         return replace(self, used=[name in names for name in self.names])
 
     def moments(self, rows: DataFrame) -> ClassMoments:
         """The moments of all features of `rows`, filled but not scaled."""
-        return ClassMoments.fit(rows, F.zip_with(FEATURES, double_array(self.fill_values), _or_else))
+        return ClassMoments.fit(rows, _array_of(self._filled(FEATURES)))
 
     def standardized(self, moments: ClassMoments) -> FeatureTransform:
         """Also centre and scale by these moments. Without any rows behind them, nothing changes."""
@@ -100,18 +101,18 @@ class FeatureTransform:
             return self
         return replace(self, means=moments.means().tolist(), deviations=moments.deviations().tolist())
 
-    def apply(self, features: Column | str = FEATURES) -> Column:
-        """The used features, filled and scaled."""
-        fills, means, deviations = map(double_array, (self.fill_values, self.means, self.deviations))
-        scaled = F.transform(features, lambda value, n: (F.coalesce(value, fills[n]) - means[n]) / deviations[n])
-        if all(self.used):
-            return scaled
-        used = double_array(self.used)
-        return F.filter(scaled, lambda _, n: used[n] > 0)
+    def apply(self, features: str = FEATURES) -> Column:
+        """The used features of the named array column, filled and scaled."""
+        steps = zip(self._filled(features), map(sql_double, self.means), map(sql_double, self.deviations))
+        scaled = [f"({value} - {mean}) / {deviation}" for value, mean, deviation in steps]
+        return _array_of(compress(scaled, self.used))
 
+    def _filled(self, features: str) -> list[str]:
+        return [f"coalesce(get({features}, {n}), {sql_double(fill)})" for n, fill in enumerate(self.fill_values)]
 
-def _or_else(value: Column, fallback: Column) -> Column:
-    return F.coalesce(value, fallback)
+
+def _array_of(numbers: Iterable[str]) -> Column:
+    return F.expr(f"CAST(array({', '.join(numbers)}) AS ARRAY<DOUBLE>)")
 
 
 def _long_form(rows: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from parcelmood.functions.orders import LABEL
 from parcelmood.ml.experiments import (
+    GRID,
     PREDICTIONS,
     Experiment,
     run_experiment,
@@ -78,6 +79,12 @@ def experiment_grid(spark: SparkSession, tables_dir: str, runs_dir: str | None =
     return run_grid(prepared_orders(spark, tables_dir), RunStore(spark, runs_dir)).drop("run_id")
 
 
+def linear_model_leaderboard(spark: SparkSession, tables_dir: str, runs_dir: str | None = None) -> DataFrame:
+    """The quick part of the grid: its six logistic configurations, ranked by F1 on the validation rows."""
+    linear = [experiment for experiment in GRID if experiment.model_name in ("logistic", "selected_logistic")]
+    return run_grid(prepared_orders(spark, tables_dir), RunStore(spark, runs_dir), linear, "val_f1").drop("run_id")
+
+
 def raw_tables_to_model(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
     """Build and store the dataset from the raw tables, train the baseline on it and return its predictions."""
     lake = Lake(spark, lake_root, raw_dir=tables_dir)
@@ -96,7 +103,7 @@ def model_save_and_reload(spark: SparkSession, tables_dir: str, runs_dir: str |
     dataset = read_processed_orders(spark, tables_dir)
     rows = dataset.select(ROW_ID, LABEL, feature_array(dataset, loaded.transform.names))
     for name, model in (("probability_before", trained), ("probability_after", loaded)):
-        rows = model.with_probability(rows, F.col(FEATURES)).withColumnRenamed(PROBABILITY, name)
+        rows = model.with_probability(rows, FEATURES).withColumnRenamed(PROBABILITY, name)
     return rows.drop(FEATURES)
 
 

@@ -8,10 +8,10 @@ from typing import Protocol
 
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelmood.functions.literals import double_array
+from parcelmood.functions.literals import sql_double, sql_sum
 from parcelmood.ml.features import FeatureTransform, feature_array, feature_names
 from parcelmood.sources import files
 
@@ -27,8 +27,8 @@ class Scorer(Protocol):
     @property
     def width(self) -> int: ...
 
-    def with_probability(self, rows: DataFrame, features: Column) -> DataFrame:
-        """Add the column `probability`. No row's value depends on another row."""
+    def with_probability(self, rows: DataFrame, features: str) -> DataFrame:
+        """Add `probability`, from the named array column. No row's value depends on another row."""
 
 
 @dataclass(frozen=True)
@@ -45,9 +45,9 @@ class LinearClassifier:
     def importances(self) -> list[float]:
         return [abs(weight) for weight in self.weights]
 
-    def with_probability(self, rows: DataFrame, features: Column) -> DataFrame:
-        terms = F.zip_with(features, double_array(self.weights), lambda x, weight: F.coalesce(x * weight, F.lit(0.0)))
-        margin = F.aggregate(terms, F.lit(float(self.intercept)), lambda total, term: total + term)
+    def with_probability(self, rows: DataFrame, features: str) -> DataFrame:
+        terms = [f"coalesce(get({features}, {n}), 0) * {sql_double(weight)}" for n, weight in enumerate(self.weights)]
+        margin = F.expr(sql_sum([*terms, sql_double(self.intercept)]))
         return rows.withColumn(PROBABILITY, 1 / (1 + F.exp(-margin)))
 
 
@@ -64,8 +64,8 @@ class TreeClassifier:
     def importances(self) -> list[float]:
         return self.trees.featureImportances.toArray().tolist()
 
-    def with_probability(self, rows: DataFrame, features: Column) -> DataFrame:
-        scored = self.trees.transform(rows.withColumn(VECTOR, array_to_vector(features)))
+    def with_probability(self, rows: DataFrame, features: str) -> DataFrame:
+        scored = self.trees.transform(rows.withColumn(VECTOR, array_to_vector(F.col(features))))
         unused = (VECTOR, self.trees.getRawPredictionCol(), self.trees.getPredictionCol())
         return scored.withColumn(PROBABILITY, vector_to_array(F.col(PROBABILITY))[1]).drop(*unused)
 
@@ -85,8 +85,9 @@ class SatisfactionModel:
         """By used feature: the absolute coefficient, or the trees' share of impurity reduction."""
         return dict(zip(self.transform.used_names, self.classifier.importances(), strict=True))
 
-    def with_probability(self, rows: DataFrame, features: Column) -> DataFrame:
-        return self.classifier.with_probability(rows, self.transform.apply(features))
+    def with_probability(self, rows: DataFrame, features: str) -> DataFrame:
+        scaled = rows.withColumn("_scaled", self.transform.apply(features))
+        return self.classifier.with_probability(scaled, "_scaled").drop("_scaled")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder. Its description comes last, so a partial save is no model."""
@@ -123,4 +124,4 @@ def score_table(dataset: DataFrame, model: Scorer, keep: Sequence[str]) -> DataF
     if len(names) != model.width:
         raise ValueError(f"The model takes {model.width} features, but the table has {len(names)}")
     rows = dataset.select(*keep, feature_array(dataset, names).alias("_features"))
-    return model.with_probability(rows, F.col("_features")).select(*keep, F.col(PROBABILITY).cast("float"))
+    return model.with_probability(rows, "_features").select(*keep, F.col(PROBABILITY).cast("float"))

@@ -48,7 +48,8 @@ def nearest_neighbours(
     exact. About 95% of the neighbours are among the truly nearest, and all are in small tables.
     """
     # Of identical rows, k + 1 serve every search as well as all of them would.
-    members = materialize(top_rows(points, [ROW_ID], k + 1, by=[FEATURES]).select(ROW_ID, FEATURES))
+    hashed = points.withColumn("fingerprint", F.xxhash64(FEATURES))
+    members = materialize(top_rows(hashed, [ROW_ID], k + 1, by=["fingerprint"]).select(ROW_ID, FEATURES))
     member_count = members.count()
     if member_count <= 4 * cell_rows:
         members, queries = (rows.withColumn("cells", F.array(F.lit(0))) for rows in (members, points))

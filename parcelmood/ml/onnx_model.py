@@ -10,7 +10,7 @@ from collections.abc import Iterator
 import numpy as np
 import onnxruntime
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelmood.ml.model import PROBABILITY
@@ -32,7 +32,7 @@ class OnnxClassifier:
         self.width: int = shape[1]
         self._content = spark.sparkContext.broadcast(content)
 
-    def with_probability(self, rows: DataFrame, features: Column) -> DataFrame:
+    def with_probability(self, rows: DataFrame, features: str) -> DataFrame:
         """Add column 1 of the first output that has class columns, or else the first output itself."""
         content, width = self._content, self.width
 
@@ -48,4 +48,4 @@ class OnnxClassifier:
                 positive = (output[:, 1] for output in outputs if output.ndim == 2 and output.shape[1] > 1)
                 yield pa.array(next(positive, outputs[0]).astype(np.float32).ravel())
 
-        return rows.withColumn(PROBABILITY, onnx_probability(features.cast("array<float>")))
+        return rows.withColumn(PROBABILITY, onnx_probability(F.col(features).cast("array<float>")))

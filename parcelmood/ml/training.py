@@ -20,7 +20,7 @@ from parcelmood.scratch import checkpoint
 Shared = TypeVar("Shared")
 
 # Fitting runs hundreds of short stages, and each partition adds its own statistics to every one.
-FEWEST_PARTITION_ROWS = 10_000
+FEWEST_PARTITION_ROWS = 2_500
 MOST_PARTITION_ROWS = 250_000
 
 

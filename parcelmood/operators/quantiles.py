@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from parcelmood.functions.literals import double_array
@@ -29,7 +29,7 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 BAND_BITS = (11, 25, 39, DOUBLE_BITS)
 # A band with at most this many rows is resolved to its single values at once.
 RESOLVED_BAND_ROWS = 20_000
-MAX_BROADCAST_BANDS = 20_000
+MAX_BROADCAST_BANDS = 5_000
 
 
 def quantiles(frame: DataFrame, value: str, fractions: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
@@ -82,11 +82,13 @@ def _weighted_values(frame: DataFrame, value: str, by: Sequence[str], ranks: Ran
         is_open = (F.col("_low") < F.col("_high")) & F.exists(ranks(F.col("_size")), _holds)
         marked = checkpoint(_with_positions(bands, by).select(*bands.columns, is_open.alias("_open")))
         open_bands, bands = marked.where("_open"), marked.where("NOT _open").drop("_open")
-        open_count, widest = open_bands.agg(F.count("*"), F.max("_rows")).first()
-        if open_count == 0:
+        widest = open_bands.orderBy(F.desc("_rows")).take(MAX_BROADCAST_BANDS + 1)
+        if not widest:
             break
-        inside = _inside(values, open_bands, by, bits, broadcast=open_count <= MAX_BROADCAST_BANDS)
-        resolve = widest <= RESOLVED_BAND_ROWS
+        if len(widest) <= MAX_BROADCAST_BANDS:
+            values, open_bands = _of_groups(values, by, widest), F.broadcast(open_bands)
+        inside = _inside(values, open_bands, by, bits)
+        resolve = widest[0]["_rows"] <= RESOLVED_BAND_ROWS
         bands = bands.unionByName(_count_bands(inside, by, DOUBLE_BITS if resolve else finer_bits))
         if resolve:
             break
@@ -99,14 +101,21 @@ def _count_bands(values: DataFrame, by: Sequence[str], bits: int) -> DataFrame:
     )
 
 
-def _inside(values: DataFrame, bands: DataFrame, by: Sequence[str], bits: int, broadcast: bool) -> DataFrame:
+def _of_groups(values: DataFrame, by: Sequence[str], open_bands: list[Row]) -> DataFrame:
+    """Drop the groups that are settled, which is much cheaper than letting the join find that out."""
+    for name in by:
+        values = values.where(F.col(name).isin(list({band[name] for band in open_bands})) | F.col(name).isNull())
+    return values
+
+
+def _inside(values: DataFrame, bands: DataFrame, by: Sequence[str], bits: int) -> DataFrame:
     bands = bands.withColumnsRenamed({name: f"_of_{name}" for name in by})
     condition = [
         *(F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in by),
         to_significant_bits(F.col("_value"), bits) == F.col("_band"),
         F.col("_value").between(F.col("_low"), F.col("_high")),
     ]
-    return values.join(F.broadcast(bands) if broadcast else bands, condition, "left_semi")
+    return values.join(bands, condition, "left_semi")
 
 
 def _with_positions(weighted: DataFrame, by: Sequence[str]) -> DataFrame:

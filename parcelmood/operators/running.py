@@ -62,7 +62,8 @@ def with_running(
     continued = {
         name: totals[name].combine(F.col(f"_before_{name}"), since) for name, since in so_far(*by, _RANGE).items()
     }
-    return ranged.join(F.broadcast(carried), same_part, "left").withColumns(continued).drop(*carried.columns)
+    joined = ranged.join(F.broadcast(carried), same_part, "left")
+    return joined.withColumns(continued).drop(_RANGE, *carried.columns)
 
 
 def _carried_in(ranged: DataFrame, totals: Mapping[str, Running], by: Sequence[str]) -> DataFrame:

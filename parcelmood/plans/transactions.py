@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from parcelmood.functions.orders import PRICE_BINS, freight_ratio, price_bin
 from parcelmood.operators.encoding import CategoryEncoding
 from parcelmood.operators.imputation import approximate_medians, exact_medians, fill_numbers
-from parcelmood.operators.joins import JoinType, lookup
+from parcelmood.operators.joins import lookup
 from parcelmood.parallel import run_jobs
 from parcelmood.plans.orders import (
     CALENDAR_COLUMNS,
@@ -109,7 +109,8 @@ def order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per order and item, with customer, product and payments; an order without items keeps one."""
     items = read_table(spark, tables_dir, "order_items")
     measured = with_product_measures(items, read_table(spark, tables_dir, "shop_products"))
-    return feature_columns(_with_order_facts(spark, tables_dir, measured, "right"))
+    orders = _paid_orders(spark, tables_dir, "left")
+    return feature_columns(lookup(measured, orders, "order_id", "right", keys_from=items))
 
 
 def stage_transactions(lake: Lake) -> DataFrame:
@@ -133,8 +134,10 @@ def one_hot_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The column's metadata keeps the ordered indicator names.
     """
-    items = _with_order_facts(spark, tables_dir, read_table(spark, tables_dir, "order_items"), "left")
-    lines = reusable(items.select("order_id", "order_item_id", "price", "order_status", "customer_state", "payment_type"))
+    items = read_table(spark, tables_dir, "order_items").select("order_id", "order_item_id", "price")
+    orders = _paid_orders(spark, tables_dir, "full")
+    categories = orders.select("order_id", "order_status", "customer_state", "payment_type")
+    lines = reusable(lookup(items, categories, "order_id"))
     encoding = fit_categories(lines)
     return (
         encoding.cap(lines.fillna(UNKNOWN))
@@ -154,13 +157,12 @@ def impute_median_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fill_numbers(items.withColumn("missing_values", gaps), approximate_medians(items, numbers))
 
 
-def _with_order_facts(spark: SparkSession, tables_dir: str, items: DataFrame, how: JoinType) -> DataFrame:
-    """Customers and payments are joined at the grain of orders, so the items are shuffled by order once."""
+def _paid_orders(spark: SparkSession, tables_dir: str, how: str) -> DataFrame:
+    """Orders with their customer's state, joined to their payments before any item multiplies them."""
     orders = with_customer_state(
         with_timing(read_table(spark, tables_dir, "shop_orders")), read_table(spark, tables_dir, "shop_customers")
     )
-    facts = orders.join(payment_rollup(spark, tables_dir), "order_id", "left")
-    return lookup(items, facts, "order_id", how, keys_from=read_table(spark, tables_dir, "order_items"))
+    return orders.join(payment_rollup(spark, tables_dir), "order_id", how)
 
 
 def _state_path(lake: Lake) -> str:

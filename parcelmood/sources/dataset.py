@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from parcelmood.operators.frames import conform, nan_to_null
 from parcelmood.operators.joins import lookup, matching_rows
 from parcelmood.scratch import cached
+from parcelmood.session import suit_wide_rows
 from parcelmood.sources import files
 from parcelmood.sources.batches import BATCH_ID, BatchTable
 from parcelmood.sources.schemas import types_of
@@ -60,6 +61,7 @@ class Dataset:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        suit_wide_rows(spark)
         self.path = path
         self.batches = BatchTable(spark, path)
         self._index = KeyIndex(spark, f"{path}/_key_index")
@@ -106,6 +108,7 @@ class Dataset:
 
 def read_feature_rows(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored dataset, or plain Parquet files of feature rows. Fails if there is no data."""
+    suit_wide_rows(spark)
     if files.matching(spark, path, f"{BATCH_ID}=*"):
         return Dataset(spark, path).read()
     if not files.exists(spark, path) or not any(files.data_files(spark, path)):

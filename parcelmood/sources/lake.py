@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcelmood.scratch import new_folder
+from parcelmood.sizing import is_small
 from parcelmood.sources.csv_files import write_csv
 from parcelmood.sources.dataset import KEY, Dataset
 from parcelmood.sources.inbox import Inbox
@@ -27,14 +29,23 @@ class Lake:
         self.staging_dir = f"{self.root}/staging"
         self.preview_dir = f"{self.root}/preview"
         self.runs_dir = f"{self.root}/runs"
+        self.predictions_dir = f"{self.root}/predictions"
         self.dataset = Dataset(spark, f"{self.root}/dataset")
         self.inbox = Inbox(spark, f"{self.root}/inbox")
 
     def stage(self, frame: DataFrame, name: str) -> DataFrame:
         """Replace a staged table and the CSV preview of its first rows; return the stored rows."""
         stored = replace_table(frame, self.staging_dir, name)
-        write_csv(stored.orderBy(KEY).limit(PREVIEW_ROWS), self.preview_dir, name)
+        write_csv(_first_rows(stored), self.preview_dir, name)
         return stored
 
     def staged(self, name: str) -> DataFrame:
         return read_table(self.spark, self.staging_dir, name)
+
+
+def _first_rows(table: DataFrame) -> DataFrame:
+    if not is_small(table):
+        # The key column alone tells where the preview ends, and Parquet then skips nearly all row groups.
+        last_key = table.select(KEY).orderBy(KEY).limit(PREVIEW_ROWS).agg(F.max(KEY)).first()[0]
+        table = table.where((F.col(KEY) <= last_key) | F.col(KEY).isNull())
+    return table.orderBy(KEY).limit(PREVIEW_ROWS)

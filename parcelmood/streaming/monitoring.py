@@ -1,7 +1,7 @@
 """The scoring service's dashboard: running totals and trailing-minute rates and latencies.
 
 Each job works off what has arrived and returns its published table. Run it again with the same
-`output_dir` to take in newer rows, or start its report with an interval to keep it running.
+`output_dir` to take in newer rows, or give it an `interval` to keep it running until it is stopped.
 """
 
 from __future__ import annotations
@@ -108,52 +108,68 @@ def start_totals(totals: DataFrame, output_dir: str, interval: str | None = None
 
 
 def status_counts_stream(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, width: int = SERVED_WIDTH
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    width: int = SERVED_WIDTH,
 ) -> DataFrame:
     """Running counts of the messages that could be scored and of those that could not."""
-    return _run_totals(status_counts(stream_table(spark, tables_dir, "inference_requests"), width), output_dir)
+    return _run_totals(status_counts(stream_table(spark, tables_dir, "inference_requests"), width), output_dir, interval)
 
 
-def latency_histogram_stream(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def latency_histogram_stream(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """The running latency histogram of all calls."""
-    return _run_totals(latency_histogram(stream_table(spark, tables_dir, "request_log")), output_dir)
+    return _run_totals(latency_histogram(stream_table(spark, tables_dir, "request_log")), output_dir, interval)
 
 
-def latency_percentiles_approx(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def latency_percentiles_approx(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Running latency percentiles per endpoint, finer than the histogram's buckets allow."""
-    return _run_totals(latency_percentiles(stream_table(spark, tables_dir, "request_log")), output_dir)
+    return _run_totals(latency_percentiles(stream_table(spark, tables_dir, "request_log")), output_dir, interval)
 
 
 def status_rate_stream(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, width: int = SERVED_WIDTH
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    width: int = SERVED_WIDTH,
 ) -> DataFrame:
     """Usable and unusable messages per second over the trailing minute, every five seconds."""
     messages = decode(stream_table(spark, tables_dir, "inference_requests"), width).select("msg_time", status())
-    return _run_windows(rate_report("msg_time", {"status": "string"}, "messages"), messages, output_dir)
+    return _run_windows(rate_report("msg_time", {"status": "string"}, "messages"), messages, output_dir, interval)
 
 
-def request_rate_stream(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def request_rate_stream(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Calls per second by endpoint and response code over the trailing minute; a timeout has code 0."""
     keys = {"endpoint": "string", "http_response_code": "int"}
     calls = stream_table(spark, tables_dir, "request_log").select("ts", *keys)
     named = calls.fillna({"endpoint": UNKNOWN_ENDPOINT, "http_response_code": NO_RESPONSE_CODE})
-    return _run_windows(rate_report("ts", keys, "requests"), named, output_dir)
+    return _run_windows(rate_report("ts", keys, "requests"), named, output_dir, interval)
 
 
-def latency_quantiles_stream(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def latency_quantiles_stream(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """The median and tail latencies over the trailing minute, every five seconds."""
     latencies = stream_table(spark, tables_dir, "request_log").select("ts", "latency_seconds")
-    return _run_windows(latency_report(), latencies, output_dir)
+    return _run_windows(latency_report(), latencies, output_dir, interval)
 
 
-def _run_totals(totals: DataFrame, output_dir: str | None) -> DataFrame:
+def _run_totals(totals: DataFrame, output_dir: str | None, interval: str | None) -> DataFrame:
     spark = totals.sparkSession
     output_dir = output_dir or new_folder(spark, "totals")
-    start_totals(totals, output_dir).awaitTermination()
+    start_totals(totals, output_dir, interval).awaitTermination()
     return spark.read.schema(totals.schema).parquet(table_path(output_dir, _TOTALS))
 
 
-def _run_windows(report: WindowedReport, stream: DataFrame, output_dir: str | None) -> DataFrame:
+def _run_windows(report: WindowedReport, stream: DataFrame, output_dir: str | None, interval: str | None) -> DataFrame:
     output_dir = output_dir or new_folder(stream.sparkSession, "windows")
-    report.start(stream, output_dir).awaitTermination()
+    report.start(stream, output_dir, interval).awaitTermination()
     return report.read(stream.sparkSession, output_dir)

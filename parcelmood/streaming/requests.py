@@ -45,12 +45,14 @@ def decode(messages: DataFrame, width: int) -> DataFrame:
         _parse(payload, "array<float>", F.array),
         _parse(payload, "string", lambda _: F.lit(None).cast("array<array<float>>")),
     )
+    # JSON has no NaN, so looking for one gives null exactly if a value is null.
     outcome = F.expr(
         f"""CASE
             WHEN _request IS NULL THEN 'malformed'
             WHEN NOT _request.has_features THEN 'no_features'
             WHEN size(_request.matrix) > 0
-                AND forall(_request.matrix, row -> size(row) = {width} AND forall(row, x -> x IS NOT NULL))
+                AND forall(_request.matrix, row -> size(row) = {width})
+                AND NOT array_contains(flatten(_request.matrix), float('NaN'))
             THEN '{OK}'
             ELSE 'bad_shape'
         END"""

@@ -15,6 +15,7 @@ from parcelmood.ml.preparation import unsplit_orders
 from parcelmood.ml.runs import RunStore
 from parcelmood.parallel import run_jobs
 from parcelmood.scratch import cached, new_folder
+from parcelmood.session import suit_wide_rows
 from parcelmood.sources.batches import BatchTable
 from parcelmood.sources.tables import stream_table
 from parcelmood.streaming.requests import ERROR, MESSAGE_KEY, OK, decode, status
@@ -123,6 +124,7 @@ def train_and_serve_stream(spark: SparkSession, tables_dir: str, output_dir: str
 
 
 def _score_rows(decoded: DataFrame, model: Scorer) -> DataFrame:
+    suit_wide_rows(decoded.sparkSession)
     rows = decoded.select(*MESSAGE_KEY, "request_id", F.posexplode("features").alias("row_no", "feature_row"))
-    scored = model.with_probability(rows, F.col("feature_row"))
+    scored = model.with_probability(rows, "feature_row")
     return scored.select(*MESSAGE_KEY, "request_id", "row_no", F.col(PROBABILITY).cast("float"))

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from parcelmood.parallel import map_jobs
+
+Query = Callable[[SparkSession, str], DataFrame]
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -31,6 +35,20 @@ def assert_matches_sql(result: DataFrame, sql: str, tables_dir: str) -> None:
         assert_same_rows(result.collect(), expected.fetchall(), 1e-6 if has_floats else 1e-9)
 
 
+def assert_all_match_sql(spark: SparkSession, expected: Mapping[Query, str], tables_dir: str) -> None:
+    """Run the queries side by side, and name every one that differs from its SQL."""
+
+    def difference(query: Query) -> str | None:
+        try:
+            assert_matches_sql(query(spark, tables_dir), expected[query], tables_dir)
+        except AssertionError as mismatch:
+            return f"{query.__name__}: {mismatch}"
+        return None
+
+    differences = list(filter(None, map_jobs(spark, difference, expected)))
+    assert not differences, "\n".join(differences)
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-9) -> None:
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
