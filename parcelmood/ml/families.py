@@ -27,11 +27,12 @@ MAX_ITERATIONS = 2000
 
 _WEIGHT = "weight"
 _COLUMNS = {"featuresCol": VECTOR, "labelCol": LABEL, "weightCol": _WEIGHT}
-_GRADIENT_TOLERANCE = 1e-7
 _NO_VARIANCE = 1e-14
 
 
-def fit_logistic(training: TrainingSet, c: float, balanced: bool, features_kept: int | None) -> SatisfactionModel:
+def fit_logistic(
+    training: TrainingSet, c: float, balanced: bool, features_kept: int | None, tolerance: float
+) -> SatisfactionModel:
     """Minimize `c` times the summed log loss plus half the summed squared coefficients.
 
     Indicators and amounts are so correlated that the solver would need hundreds of passes. It works
@@ -50,7 +51,7 @@ def fit_logistic(training: TrainingSet, c: float, balanced: bool, features_kept:
         regParam=1 / (c * training.moments.row_count),
         standardization=False,
         maxIter=MAX_ITERATIONS,
-        tol=_GRADIENT_TOLERANCE,
+        tol=tolerance,
     ).fit(_instances(rotated, training, balanced))
     weights = axes @ fitted.coefficients.toArray()
     return SatisfactionModel(transform, LinearClassifier(weights.tolist(), fitted.intercept))
@@ -131,13 +132,14 @@ class Family:
 
 _PENALTIES = ("c", (0.0001, 0.001, 0.01, 0.1, 1.0, 10.0, 100.0))
 _FOREST_DEPTHS = (3, 5, 10, 15, 20, 30)
+_LOGISTIC = {"c": 1.0, "tolerance": 1e-7}
 _BOOSTING = {"learning_rate": 0.1, "row_share": 0.8, "feature_share": 0.8, "seed": SEED}
 _BALANCED_FOREST = {"trees": 150, "max_depth": 15, "min_leaf_rows": 1, "seed": SEED}
 
 FAMILIES = {
-    "logistic": Family(fit_logistic, {"c": 1.0, "balanced": True, "features_kept": None}, *_PENALTIES),
+    "logistic": Family(fit_logistic, {**_LOGISTIC, "balanced": True, "features_kept": None}, *_PENALTIES),
     "selected_logistic": Family(
-        fit_logistic, {"c": 1.0, "balanced": False, "features_kept": SELECTED_FEATURES}, *_PENALTIES
+        fit_logistic, {**_LOGISTIC, "balanced": False, "features_kept": SELECTED_FEATURES}, *_PENALTIES
     ),
     "random_forest": Family(
         fit_forest,

@@ -33,6 +33,8 @@ from parcelmood.sources.dataset import KEY, read_processed_orders
 from parcelmood.sources.lake import Lake
 
 BASELINE = Experiment("logistic")
+# Predictions settle long before the coefficients of rare features do.
+_FULLY_CONVERGED = Experiment("logistic", {"tolerance": 1e-14})
 
 
 def train_and_evaluate(
@@ -116,7 +118,7 @@ def logistic_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     training = TrainingSet(data.rows, data.transform)
     weights = {}
     if len(training.moments.classes) == 2:
-        model = BASELINE.fit(training)
+        model = _FULLY_CONVERGED.fit(training)
         weights = dict.fromkeys(model.transform.names, 0.0)
         weights.update(zip(model.transform.used_names, model.classifier.weights), intercept=model.classifier.intercept)
     odds = [(name, math.exp(weight)) for name, weight in weights.items()]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Protocol
@@ -97,8 +98,9 @@ class SatisfactionModel:
         if isinstance(self.classifier, LinearClassifier):
             description["linear"] = asdict(self.classifier)
         else:
-            self.classifier.trees.save(f"{path}/trees")
-            description["trees"] = type(self.classifier.trees).__name__
+            folder = f"trees-{uuid.uuid4().hex}"
+            self.classifier.trees.save(f"{path}/{folder}")
+            description["trees"] = {"kind": type(self.classifier.trees).__name__, "folder": folder}
         files.publish_json(spark, f"{path}/model.json", description)
 
     @staticmethod
@@ -111,7 +113,8 @@ class SatisfactionModel:
         transform = FeatureTransform(**description["transform"])
         if "linear" in description:
             return cls(transform, LinearClassifier(**description["linear"]))
-        return cls(transform, TreeClassifier(_TREE_MODELS[description["trees"]].load(f"{path}/trees")))
+        trees = description["trees"]
+        return cls(transform, TreeClassifier(_TREE_MODELS[trees["kind"]].load(f"{path}/{trees['folder']}")))
 
 
 def score_table(dataset: DataFrame, model: Scorer, keep: Sequence[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from parcelmood.operators.frames import melt, with_blank_row
 from parcelmood.operators.imputation import SKETCH_ACCURACY
 from parcelmood.operators.joins import lookup
 from parcelmood.operators.quantiles import QUARTILES, quantiles
-from parcelmood.scratch import checkpoint, materialize, reusable
+from parcelmood.scratch import checkpoint, reusable
 
 WHISKER_REACH = 1.5
 
@@ -62,8 +62,11 @@ def describe_approximately(frame: DataFrame, columns: Sequence[str], by: Sequenc
 
 
 def box_stats(frame: DataFrame, value: str, by: str) -> DataFrame:
-    """Per group: `n`, exact quartiles, and as whiskers the outermost values within 1.5 box lengths."""
-    values = materialize(frame.select(by, F.col(value).cast("double").alias("value"))).dropna()
+    """Per group: `n`, exact quartiles, and as whiskers the outermost values within 1.5 box lengths.
+
+    `frame` is read more than once.
+    """
+    values = frame.select(by, F.col(value).cast("double").alias("value")).dropna()
     reach = WHISKER_REACH * (F.col("q3") - F.col("q1"))
     within = F.when(F.col("value").between(F.col("q1") - reach, F.col("q3") + reach), F.col("value"))
     return (

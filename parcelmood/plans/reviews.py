@@ -14,6 +14,7 @@ from parcelmood.operators.tfidf import Vocabulary, vocabulary_table
 from parcelmood.parallel import run_jobs
 from parcelmood.plans.distances import order_distance
 from parcelmood.plans.orders import with_label
+from parcelmood.sizing import spread
 from parcelmood.sources.lake import Lake
 from parcelmood.sources.tables import read_table, replace_table
 
@@ -33,7 +34,7 @@ def lower_text() -> Column:
 
 def with_full_text(reviews: DataFrame) -> DataFrame:
     """Add `full_text`, which is the same for composed and decomposed spellings: it has no accents."""
-    return reviews.withColumn(FULL_TEXT, text.strip_accents(lower_text()))
+    return spread(reviews).withColumn(FULL_TEXT, text.strip_accents(lower_text()))
 
 
 def response_hours() -> Column:

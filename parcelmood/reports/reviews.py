@@ -22,7 +22,8 @@ from parcelmood.plans.distances import order_distance
 from parcelmood.plans.orders import reviewed, with_label
 from parcelmood.plans.reviews import FULL_TEXT, MESSAGE, TITLE, lower_text, response_hours, review_documents
 from parcelmood.reports.publishing import publish_report
-from parcelmood.scratch import reusable
+from parcelmood.scratch import materialize, reusable
+from parcelmood.sizing import spread
 from parcelmood.sources.tables import read_table
 
 REPORT_STOP_WORDS = ENGLISH | PORTUGUESE_SHORT
@@ -48,7 +49,7 @@ def geolocation_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 def review_text_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per label: how often reviews have a title and a message, their typical length and response time."""
     rows = reusable(
-        _labelled_reviews(spark, tables_dir).select(
+        spread(_labelled_reviews(spark, tables_dir)).select(
             LABEL,
             _is_present(TITLE).cast("int").alias("has_title"),
             _is_present(MESSAGE).cast("int").alias("has_message"),
@@ -89,15 +90,14 @@ def text_presence_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_count_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Box plot figures of the length in tokens of reviews that have any, per label."""
-    # Null rather than a filter, which Spark would answer by tokenizing every text a second time.
-    count = F.array_max(F.array_remove(F.array(_token_count()), 0))
-    return profiling.box_stats(_labelled_reviews(spark, tables_dir).withColumn("tokens", count), "tokens", LABEL)
+    counts = materialize(spread(_labelled_reviews(spark, tables_dir)).select(LABEL, _token_count().alias("tokens")))
+    return profiling.box_stats(counts.where(F.col("tokens") > 0), "tokens", LABEL)
 
 
 def distance_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Box plot figures of the distance between sellers and customer, per label."""
-    distances = reviewed(spark, tables_dir, order_distance(spark, tables_dir))
-    return profiling.box_stats(distances, "avg_seller_distance_km", LABEL)
+    distances = reviewed(spark, tables_dir, order_distance(spark, tables_dir)).select(LABEL, "avg_seller_distance_km")
+    return profiling.box_stats(materialize(distances), "avg_seller_distance_km", LABEL)
 
 
 def vocabulary_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,7 +183,8 @@ def _token_count() -> Column:
 def _tokens_of_both_forms(reviews: DataFrame) -> DataFrame:
     """One row per form and token, and a null token for a review without any."""
     return (
-        reviews.select(lower_text().alias("raw"))
+        spread(reviews)
+        .select(lower_text().alias("raw"))
         .withColumn("folded", text.strip_accents(F.col("raw")))
         .unpivot([], ["raw", "folded"], "text_form", "text")
         .select("text_form", F.explode_outer(text.tokens(F.col("text"))).alias("token"))

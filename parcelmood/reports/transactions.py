@@ -142,7 +142,8 @@ def satisfaction_by_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def delay_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Box plot figures of the delivery delay, for satisfied and for unsatisfied customers."""
-    return profiling.box_stats(_reviewed_deliveries(spark, tables_dir), "delivery_delay_days", LABEL)
+    delays = reusable(_reviewed_deliveries(spark, tables_dir).select(LABEL, "delivery_delay_days"))
+    return profiling.box_stats(delays, "delivery_delay_days", LABEL)
 
 
 def price_bin_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

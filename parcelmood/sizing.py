@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame
 SMALL_INPUT_SETTING = "spark.parcelmood.smallInputBytes"
 DEFAULT_SMALL_INPUT_BYTES = 16 * 2**20
 
+_LEAST_TASK_BYTES = 128 * 2**10
+_FULL_TASK_BYTES = 32 * 2**20
+
 
 def input_bytes(frame: DataFrame) -> int:
     """Total size of the tables that `frame` reads. A source of unknown size counts as huge."""
@@ -23,3 +26,15 @@ def is_small(frame: DataFrame) -> bool:
     """Whether all that `frame` reads is within the session's limit for small inputs."""
     limit = frame.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES))
     return input_bytes(frame) < int(limit)
+
+
+def spread(frame: DataFrame) -> DataFrame:
+    """Deal rows out over the cores ahead of costly work per row, if their scan is too short to do so.
+
+    A modest file is often one row group, which one task reads. Large inputs and streams stay as they are.
+    """
+    if frame.isStreaming:
+        return frame
+    size, cores = input_bytes(frame), frame.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _LEAST_TASK_BYTES)
+    return frame.repartition(tasks) if tasks > 1 and size < cores * _FULL_TASK_BYTES else frame

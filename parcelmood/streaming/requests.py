@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from parcelmood.scratch import new_folder
+from parcelmood.sizing import spread
 from parcelmood.sources.batches import BATCH_ID, BatchTable
 from parcelmood.sources.tables import stream_table
 from parcelmood.streaming.runner import start_stream
@@ -58,7 +59,8 @@ def decode(messages: DataFrame, width: int) -> DataFrame:
         END"""
     )
     return (
-        messages.withColumn("_request", _once(request))
+        spread(messages)
+        .withColumn("_request", _once(request))
         .withColumn("request_id", F.coalesce("_request.id", F.lit(UNKNOWN_ID)))
         .withColumn("outcome", _once(outcome))
         .withColumn("features", F.when(F.col("outcome") == OK, F.col("_request.matrix")))
@@ -73,8 +75,13 @@ def status() -> Column:
 
 def start_decoding(messages: DataFrame, width: int, output_dir: str, interval: str | None = None) -> StreamingQuery:
     """Append every message of a stream, decoded, to the table in `output_dir`, exactly once."""
-    decoded = decode(messages, width).select(*MESSAGE_KEY, "request_id", "outcome", "row_count", "features")
-    return start_stream(decoded, BatchTable(messages.sparkSession, output_dir).write, output_dir, interval)
+    table = BatchTable(messages.sparkSession, output_dir)
+
+    def store(batch: DataFrame, batch_id: str) -> None:
+        decoded = decode(batch, width).select(*MESSAGE_KEY, "request_id", "outcome", "row_count", "features")
+        table.write(decoded, batch_id)
+
+    return start_stream(messages, store, output_dir, interval)
 
 
 def decode_requests(
