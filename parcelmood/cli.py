@@ -71,7 +71,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land the nine CSV exports in the raw layer."""
-    _show(ingest_exports(spark, args.exports, args.lake, multi_line=not args.no_line_breaks))
+    _show(ingest_exports(spark, args.exports, args.lake))
 
 
 def build(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -209,7 +209,6 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = command(ingest, "--lake")
     sub.add_argument("--exports", required=True, help="folder with one <table>.csv file or folder per table")
-    sub.add_argument("--no-line-breaks", action="store_true", help="no value spans lines, so files may be split")
 
     sub = command(build, "--lake")
     sub.add_argument("--raw", help="folder of the raw tables, if they are not in the lake")

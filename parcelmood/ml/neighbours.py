@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from parcelmood.functions.numbers import uniform_draw
@@ -130,7 +130,7 @@ def _search_cells(queries: DataFrame, members: DataFrame, k: int, block_rows: in
     tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     meeting = ("cell", "query_block", "member_block")
 
-    def grouped(rows: DataFrame, own: str, other: str):
+    def grouped(rows: DataFrame, own: str, other: str) -> GroupedData:
         return (
             rows.join(F.broadcast(layout), "cell")
             .withColumn(f"{own}_block", F.pmod(F.xxhash64(ROW_ID), F.col(f"{own}_blocks")))
@@ -141,11 +141,13 @@ def _search_cells(queries: DataFrame, members: DataFrame, k: int, block_rows: in
         )
 
     def search(asking: pa.Table, filed: pa.Table) -> pa.Table:
-        query_ids, member_ids = asking[ROW_ID].to_numpy(), np.sort(filed[ROW_ID].to_numpy())
+        # Sorted, so that ties fall the same way in whatever order the shuffle delivers the rows.
+        filed = filed.sort_by(ROW_ID)
+        query_ids, member_ids = asking[ROW_ID].to_numpy(), filed[ROW_ID].to_numpy()
         query_at, member_at, distance = [], [], np.empty(0)
         if len(asking) and len(filed):
-            vectors = as_matrix(filed.sort_by(ROW_ID)[FEATURES])
-            query_at, member_at, distance = nearest_pairs(query_ids, as_matrix(asking[FEATURES]), member_ids, vectors, k)
+            asked, known = as_matrix(asking[FEATURES]), as_matrix(filed[FEATURES])
+            query_at, member_at, distance = nearest_pairs(query_ids, asked, member_ids, known, k)
         return pa.table({ROW_ID: query_ids[query_at], NEIGHBOUR_ID: member_ids[member_at], "distance": distance})
 
     return (

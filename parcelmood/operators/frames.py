@@ -63,9 +63,11 @@ def convert_sql(field: T.StructField, target: T.DataType) -> str:
     """SQL that reads a column as `target`. As numbers, the texts `3.0` and `True` are 3 and 1."""
     value, type_name = quoted(field.name), target.simpleString()
     if isinstance(field.dataType, T.StringType) and isinstance(target, T.NumericType):
-        flag = f"CASE WHEN {value} IN ('true', 'True') THEN 1 WHEN {value} IN ('false', 'False') THEN 0 END"
-        number = f"coalesce(try_cast({value} AS DOUBLE), {flag})"
-        value = f"coalesce(try_cast({value} AS {type_name}), try_cast({number} AS {type_name}))"
+        value = f"""CASE
+            WHEN {value} IN ('true', 'True', 'false', 'False') THEN CAST(boolean({value}) AS {type_name})
+            WHEN contains({value}, '.') THEN try_cast(try_cast({value} AS DOUBLE) AS {type_name})
+            ELSE try_cast({value} AS {type_name})
+        END"""
     elif field.dataType != target:
         value = f"try_cast({value} AS {type_name})"
     return f"nanvl({value}, CAST(NULL AS {type_name}))" if isinstance(target, _FLOATING) else value

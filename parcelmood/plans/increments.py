@@ -127,12 +127,12 @@ def increment_sample(
 
 def _route(spark: SparkSession, delivery: Delivery) -> list[tuple[str, DataFrame]]:
     """Parquet and processed CSV pass through. A CSV that has purchase times is raw and is prepared."""
-    tables = read_as_text(spark, delivery.paths(CSV))
+    tables = read_as_text(spark, delivery.of_format(CSV))
     parts = [(PROCESSED_CSV_ROUTE, text) for text in tables if PURCHASED not in text.columns]
     raw = [text for text in tables if PURCHASED in text.columns]
     if raw:
         parts.append((RAW_CSV_ROUTE, prepare_raw_delivery(union_by_name(raw))[0]))
-    parquet = [files.literal_pattern(path) for path in delivery.paths(PARQUET)]
+    parquet = [files.literal_pattern(file.path) for file in delivery.of_format(PARQUET)]
     if parquet:
         parts.append((PARQUET_ROUTE, spark.read.option("mergeSchema", True).parquet(*parquet)))
     return parts

@@ -9,7 +9,6 @@ from parcelmood.functions.numbers import round_half_even
 from parcelmood.functions.orders import LABEL, price_bin
 from parcelmood.operators import profiling
 from parcelmood.operators.frames import union_by_name
-from parcelmood.operators.joins import lookup
 from parcelmood.operators.quantiles import column_medians
 from parcelmood.operators.ranking import commonest, value_shares
 from parcelmood.operators.running import running_count, with_running

@@ -52,13 +52,18 @@ class BatchTable:
         if schema is None:
             if not folders:
                 raise FileNotFoundError(f"{self.path} holds no data")
-            return reader.option("mergeSchema", True).parquet(*folders)
+            return reader.schema(self._merged_schema(folders)).parquet(*folders)
         declared = f"{schema}, {BATCH_ID} string"
         return reader.schema(declared).parquet(*folders) if folders else frame_of(self.spark, [], declared)
 
     def schema(self) -> T.StructType:
         """The columns of all batches together; none if nothing is stored."""
-        return self.read().drop(BATCH_ID).schema if self.batch_ids() else T.StructType()
+        folders = [self._folder(name) for name in self.batch_ids()]
+        return self._merged_schema(folders) if folders else T.StructType()
+
+    def _merged_schema(self, folders: Sequence[str]) -> T.StructType:
+        """All files of a batch are alike, so only the footer of its first is read."""
+        return self.spark.read.options(mergeSchema=True, pathGlobFilter="part-00000-*").parquet(*folders).schema
 
     def _folder(self, batch_id: str) -> str:
         return f"{self.path}/{BATCH_ID}={batch_id}"

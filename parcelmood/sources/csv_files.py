@@ -1,6 +1,8 @@
 """CSV with a header: UTF-8, null as an empty field, quotes doubled, line breaks inside quotes.
 
 Columns are found by the header of each file, so files of one export may order them differently.
+Spark reads a file whose values may span lines in a single task. Large files are therefore read
+line by line in parallel, and the few records that span lines are put together again.
 """
 
 from __future__ import annotations
@@ -14,22 +16,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parcelmood.functions.literals import quoted
+from parcelmood.functions.literals import quoted, sql_text
 from parcelmood.functions.times import parse_time
 from parcelmood.operators.frames import conform, union_by_name
+from parcelmood.operators.running import running_count, running_sum, with_running
 from parcelmood.parallel import map_jobs
 from parcelmood.sources import files
+from parcelmood.sources.files import FileInfo
 from parcelmood.sources.schemas import RAW_SCHEMAS, TEXT_IDS, types_of
 
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+# The largest file that one task reads by itself.
+WHOLE_FILE_BYTES = 256 * 2**20
+
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _MAX_HEADER_BYTES = 2**16
-# What a column of text may turn out to be, from the narrowest type to the widest.
-_INFERRED_TYPES = (T.IntegerType(), T.LongType(), T.DoubleType(), T.BooleanType())
+_ENDS_INSIDE_QUOTES = r'(?:\A|,)"(?:[^"]++|"")*+\z'
+
+_WHOLE_NUMBER = r"\A[+-]?\d{1,18}\z"
+_NUMBER = r"(?i)\A[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|inf|infinity)\z"
+_FLAG = r"(?i)\A(true|false)\z"
+# What a value may turn out to be. Each of the first three holds the ones before it.
+_KINDS = (T.IntegerType(), T.LongType(), T.DoubleType(), T.BooleanType(), T.StringType())
 
 
 @dataclass(frozen=True)
@@ -39,26 +46,26 @@ class Header:
     columns: tuple[str, ...]
     line_ending: str
 
+    @property
+    def text_schema(self) -> str:
+        return ", ".join(f"{quoted(name)} string" for name in self.columns)
+
 
 def write_csv(frame: DataFrame, folder: str, name: str) -> str:
     """Store `frame` as `<name>.csv` in place of an earlier version, and return its path."""
     path = f"{folder}/{name}.csv"
-    frame.write.mode("overwrite").options(**_DIALECT, lineSep="\n").csv(path)
+    frame.write.mode("overwrite").options(**_DIALECT, header=True, lineSep="\n").csv(path)
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
-    """Read a file or a folder of files with declared types; empty text and NaN are null.
-
-    A file whose values may hold line breaks cannot be split and is read by one task. Deliver large
-    exports as many files, or pass `multi_line=False` for those that hold no line breaks.
-    """
-    return conform(_read_columns(spark, path, schema.names, multi_line), types_of(schema))
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a file or a folder of files with declared types; empty text and NaN are null."""
+    return conform(_read_columns(spark, path, schema.names), types_of(schema))
 
 
-def read_csv_columns(spark: SparkSession, path: str, columns: Sequence[str], multi_line: bool = True) -> DataFrame:
+def read_csv_columns(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Read only the named columns of an export without a schema, and infer their types."""
-    text = _read_columns(spark, path, columns, multi_line)
+    text = _read_columns(spark, path, columns)
     return conform(text, infer_types(text, columns))
 
 
@@ -69,17 +76,15 @@ def read_review_csv(spark: SparkSession, path: str) -> DataFrame:
     return reviews.withColumns({name: parse_time(F.col(name)) for name in times})
 
 
-def read_as_text(spark: SparkSession, paths: Sequence[str], multi_line: bool = True) -> list[DataFrame]:
-    """One frame of text columns per distinct header among the files. Empty files are left out."""
-    layouts = defaultdict(list)
-    for path, header in zip(paths, map_jobs(spark, lambda path: _read_header(spark, path), paths)):
+def read_as_text(spark: SparkSession, csv_files: Sequence[FileInfo]) -> list[DataFrame]:
+    """The files as frames of text columns, where files with different headers never share a frame."""
+    alike = defaultdict(list)
+    for file, header in zip(csv_files, map_jobs(spark, lambda file: _read_header(spark, file.path), csv_files)):
         if header.columns:
-            layouts[header].append(files.literal_pattern(path))
+            alike[header, file.size > WHOLE_FILE_BYTES].append(files.literal_pattern(file.path))
     return [
-        spark.read.schema(T.StructType([T.StructField(name, T.StringType()) for name in header.columns]))
-        .options(**_DIALECT, multiLine=multi_line, lineSep=header.line_ending)
-        .csv(alike)
-        for header, alike in layouts.items()
+        _read_large(spark, header, paths) if is_large else _read_records(spark, header, paths, multi_line=True)
+        for (header, is_large), paths in alike.items()
     ]
 
 
@@ -91,20 +96,29 @@ def infer_types(text: DataFrame, columns: Collection[str]) -> dict[str, T.DataTy
     candidates = [name for name in columns if name not in TEXT_IDS]
     if not candidates:
         return {}
+    ranges = text.selectExpr(*(f"array(min({kind}), max({kind}))" for kind in map(_kind_of, candidates))).first()
+    return {name: _common_type(*kinds) for name, kinds in zip(candidates, ranges)}
 
-    def counts(column: str) -> str:
-        converted = (f"count(try_cast({column} AS {kind.simpleString()}))" for kind in _INFERRED_TYPES)
-        return f"array(count({column}), {', '.join(converted)})"
 
-    types = {}
-    for name, (values, *converted) in zip(candidates, text.selectExpr(*map(counts, map(quoted, candidates))).first()):
-        fitting = (kind for kind, count in zip(_INFERRED_TYPES, converted) if count == values)
-        types[name] = next(fitting, T.StringType()) if values else T.DoubleType()
-    return types
+def _kind_of(name: str) -> str:
+    """SQL for a value's place in `_KINDS`. Patterns are used because a failing cast is very slow."""
+    value = quoted(name)
+    return f"""CASE
+        WHEN {value} RLIKE {sql_text(_WHOLE_NUMBER)} THEN int(abs(bigint({value})) >= {2**31})
+        WHEN {value} RLIKE {sql_text(_NUMBER)} THEN 2
+        WHEN {value} RLIKE {sql_text(_FLAG)} THEN 3
+        WHEN {value} IS NOT NULL THEN 4
+    END"""
 
 
-def _read_columns(spark: SparkSession, path: str, columns: Sequence[str], multi_line: bool) -> DataFrame:
-    parts = read_as_text(spark, [file.path for file in files.data_files(spark, path)], multi_line)
+def _common_type(lowest: int | None, highest: int | None) -> T.DataType:
+    if highest is None:
+        return T.DoubleType()
+    return _KINDS[highest] if lowest == highest or isinstance(_KINDS[highest], T.NumericType) else T.StringType()
+
+
+def _read_columns(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    parts = read_as_text(spark, list(files.data_files(spark, path)))
     if not parts:
         raise FileNotFoundError(f"{path} holds no CSV file with a header")
     absent = [name for name in columns if any(name not in part.columns for part in parts)]
@@ -119,3 +133,41 @@ def _read_header(spark: SparkSession, path: str) -> Header:
         raise ValueError(f"{path} does not begin with a header line")
     columns = next(csv.reader([line.decode("utf-8-sig")]), [])
     return Header(tuple(columns), "\r\n" if line.endswith(b"\r") else "\n")
+
+
+def _read_records(spark: SparkSession, header: Header, paths: list[str], multi_line: bool) -> DataFrame:
+    reader = spark.read.schema(header.text_schema)
+    return reader.options(**_DIALECT, header=True, multiLine=multi_line, lineSep=header.line_ending).csv(paths)
+
+
+def _read_large(spark: SparkSession, header: Header, paths: list[str]) -> DataFrame:
+    """A line with an odd number of quotes opens or closes a record that spans lines, and those alternate."""
+    lines = spark.read.text(paths, lineSep="\n").selectExpr(
+        "value",
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS block",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS is_odd""",
+    )
+    if lines.where("is_odd = 1").isEmpty():
+        return _read_records(spark, header, paths, multi_line=False)
+
+    totals = {"line_no": running_count(), "odd_lines": running_sum("is_odd")}
+    in_order = lines.withColumn("place", F.monotonically_increasing_id())
+    body = with_running(in_order, ["block", "place"], totals, by=["file"]).where("line_no > 1")
+    is_odd, is_open = F.expr("is_odd = 1"), F.expr("odd_lines % 2 = 1")
+    stray_quote = F.raise_error(F.format_string("Line %d of %s has a quote outside quotes", "line_no", "file"))
+    checked = F.when(is_odd & is_open & ~F.col("value").rlike(_ENDS_INSIDE_QUOTES), stray_quote)
+    pieces = F.collect_list(F.struct("line_no", checked.otherwise(F.col("value")).alias("value")))
+    joined = (
+        body.where(is_odd | is_open)
+        .groupBy("file", F.expr("(odd_lines + 1) DIV 2"))
+        .agg(F.array_join(F.sort_array(pieces)["value"], "\n").alias("value"))
+    )
+    return (
+        body.where(~(is_odd | is_open))
+        .select("value")
+        .union(joined.select("value"))
+        .select(F.regexp_replace("value", r"\r\z", "").alias("record"))
+        .where("record <> ''")
+        .select(F.inline(F.array(F.from_csv("record", header.text_schema, _DIALECT))))
+    )

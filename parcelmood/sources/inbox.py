@@ -24,8 +24,8 @@ class Delivery:
     name: str
     files: tuple[FileInfo, ...]
 
-    def paths(self, suffix: str) -> list[str]:
-        return [file.path for file in self.files if file.name.endswith(suffix)]
+    def of_format(self, suffix: str) -> list[FileInfo]:
+        return [file for file in self.files if file.name.endswith(suffix)]
 
 
 @dataclass(frozen=True)

@@ -14,7 +14,7 @@ from parcelmood.sources.schemas import RAW_SCHEMAS
 from parcelmood.sources.tables import replace_table, require_inputs
 
 
-def ingest_exports(spark: SparkSession, csv_dir: str, lake_root: str, multi_line: bool = True) -> DataFrame:
+def ingest_exports(spark: SparkSession, csv_dir: str, lake_root: str) -> DataFrame:
     """Replace the nine raw tables with the exports `<table>.csv` in `csv_dir`.
 
     Nothing is written if an export is absent. Returns one row per stored table and column with its
@@ -24,7 +24,7 @@ def ingest_exports(spark: SparkSession, csv_dir: str, lake_root: str, multi_line
     lake = Lake(spark, lake_root)
 
     def land(name: str) -> DataFrame:
-        export = read_csv(spark, f"{csv_dir}/{name}.csv", RAW_SCHEMAS[name], multi_line)
+        export = read_csv(spark, f"{csv_dir}/{name}.csv", RAW_SCHEMAS[name])
         stored = replace_table(export, lake.raw_dir, name)
         return column_profile(stored, count_characters=True).select(F.lit(name).alias("table_name"), "*")
 

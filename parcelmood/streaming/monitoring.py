@@ -115,7 +115,8 @@ def status_counts_stream(
     width: int = SERVED_WIDTH,
 ) -> DataFrame:
     """Running counts of the messages that could be scored and of those that could not."""
-    return _run_totals(status_counts(stream_table(spark, tables_dir, "inference_requests"), width), output_dir, interval)
+    messages = stream_table(spark, tables_dir, "inference_requests")
+    return _run_totals(status_counts(messages, width), output_dir, interval)
 
 
 def latency_histogram_stream(

@@ -101,7 +101,7 @@ def _parse(payload: Column, features_type: str, as_matrix: Callable[[Column], Co
     """
     mark = F.xxhash64(payload).cast("string")
     wrapped = F.concat(F.lit('{"parts":['), payload, F.lit(',{"id":"'), mark, F.lit('"}]}'))
-    parsed = F.from_json(wrapped, f"parts array<struct<id string, features {features_type}>>, damage string", _STRICT_JSON)
+    schema = f"parts array<struct<id string, features {features_type}>>, damage string"
 
     def unwrap(envelope: Column) -> Column:
         request, closing = F.get(envelope.parts, 0), F.get(envelope.parts, 1)
@@ -112,7 +112,7 @@ def _parse(payload: Column, features_type: str, as_matrix: Callable[[Column], Co
         )
         return F.when(envelope.damage.isNull() & (closing.id == mark), fields)
 
-    return F.transform(F.array(parsed), unwrap)[0]
+    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT_JSON)), unwrap)[0]
 
 
 def _once(costly: Column) -> Column:

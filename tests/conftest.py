@@ -46,6 +46,17 @@ def odd_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("odd"), made_up.ODD_ROWS)
 
 
+@pytest.fixture(scope="session")
+def learnable_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return made_up.write_tables(tmp_path_factory.mktemp("learnable"), {"processed_orders": made_up.learnable_rows()})
+
+
+@pytest.fixture(params=["learnable_tables", "small_tables"])
+def feature_tables(request: pytest.FixtureRequest) -> str:
+    """Made-up feature rows with oddities, and then the given ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(made_up.ODD_ROWS, ()))

@@ -6,6 +6,7 @@ import json
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
+from random import Random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -143,6 +144,22 @@ ODD_ROWS: dict[str, list[tuple]] = {
 }
 
 
+def learnable_rows(count: int = 600) -> list[tuple]:
+    """Feature rows in which slow deliveries displease, with gaps, NaN, unlabelled rows and many copies."""
+    random = Random(9)
+    rows = []
+    for row_id in range(count):
+        days = random.randrange(30)
+        label = int(days + random.gauss(0, 5) < 22)
+        values = [days, random.lognormvariate(4, 1), 1.0, random.expovariate(0.02), random.random() < 0.7]
+        if row_id % 10 == 0:
+            label, values = 0, [29, 50.0, 1.0, 12.0, True]
+        elif row_id % 7 == 0:
+            values[row_id % 5] = NAN if row_id % 5 in (1, 3) else None
+        rows.append((row_id, row_id % 3, f"order {row_id // 2}", None, None if row_id % 41 == 1 else label, *values))
+    return rows
+
+
 def write_rows(path: Path, name: str, rows: Iterable[Sequence]) -> None:
     """Write one Parquet file with the schema of the named table."""
     schema = to_arrow_schema(SCHEMAS[name]) if name in SCHEMAS else FEATURE_ROW_SCHEMA

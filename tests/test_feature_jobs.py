@@ -49,9 +49,11 @@ def test_gates_can_be_enforced(spark, odd_tables):
         gates.dataset_validation(spark, odd_tables, enforcing=True)
 
 
-def test_sketched_medians_fill_only_the_gaps(spark, small_tables):
-    filled = transactions.impute_median_approx(spark, small_tables).toArrow().to_pandas()
-    with database(small_tables) as connection:
+@pytest.mark.parametrize("tables", ["odd_tables", "small_tables"])
+def test_sketched_medians_fill_only_the_gaps(spark, request, tables):
+    tables_dir = request.getfixturevalue(tables)
+    filled = transactions.impute_median_approx(spark, tables_dir).toArrow().to_pandas()
+    with database(tables_dir) as connection:
         given = connection.sql(f"FROM {sql.ITEMS} LEFT JOIN {sql.PRODUCTS} USING (product_id)").df()
     filled, given = (frame.sort_values(["order_id", "order_item_id"], ignore_index=True) for frame in (filled, given))
     numbers = list(filled.columns[2:-1])
@@ -59,7 +61,11 @@ def test_sketched_medians_fill_only_the_gaps(spark, small_tables):
     for name in numbers:
         present = given[name].notna()
         assert (filled[name][present] == given[name][present]).all()
-        assert filled[name][~present].between(*np.quantile(given[name][present], [0.499, 0.501])).all()
+        if present.any():
+            bounds = np.quantile(given[name][present], [0.499, 0.501], method="inverted_cdf")
+            assert filled[name][~present].between(*bounds).all()
+        else:
+            assert filled[name].isna().all()
 
 
 def test_the_daily_build_can_be_repeated_and_publishes_nothing_after_a_failed_gate(spark, odd_tables, tmp_path):

@@ -85,7 +85,8 @@ def test_a_delivery_without_required_columns_stays_pending(lake, tmp_path, heade
 
 def test_new_orders_get_features_from_the_saved_state(spark, tmp_path):
     schema = "order_id string, order_item_id int, price double, freight_value double, customer_state string"
-    history = frame_of(spark, [("h", 1, 10.0, None, "va"), ("h", 2, 30.0, None, "va"), ("i", 1, None, None, "ko")], schema)
+    sold = [("h", 1, 10.0, None, "va"), ("h", 2, 30.0, None, "va"), ("i", 1, None, None, "ko")]
+    history = frame_of(spark, sold, schema)
     lake, state = Lake(spark, str(tmp_path)), TransactionState.fit(history, top_states=1, default=0.0)
     state.save(lake)
     lines = frame_of(spark, [("n", 4, 900.0, 2.0, "ko"), ("n", 3, None, None, "ko")], schema)

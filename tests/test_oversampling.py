@@ -32,24 +32,24 @@ def test_cells_and_blocks_find_nearly_all_true_neighbours(spark):
 
 
 @pytest.mark.parametrize("count", [2, 6, 200])
-def test_small_tables_are_searched_exactly(spark, count):
+def test_feature_tables_are_searched_exactly(spark, count):
     points = np.random.default_rng(count).integers(0, 3, size=(count, 4)).astype(float)
     assert recall(search(spark, points, block_rows=64), points) == 1
 
 
-def test_minority_neighbours_are_measured_on_standardized_features(spark, small_tables):
-    features, labels = brute_force.labelled_features(small_tables)
+def test_minority_neighbours_are_measured_on_standardized_features(spark, feature_tables):
+    features, labels = brute_force.labelled_features(feature_tables)
     points = brute_force.standardize(features, features)[labels == 0]
-    found = oversampling.minority_neighbours(spark, small_tables).toArrow().to_pandas()
+    found = oversampling.minority_neighbours(spark, feature_tables).toArrow().to_pandas()
     for column in ("row_id", "neighbour_row_id"):
         found[column] = points.index.get_indexer(found[column])
     assert recall(found, points.to_numpy()) == 1
 
 
-def test_synthetic_rows_lie_between_near_neighbours(spark, tiny_tables, either_plan):
-    features, labels = brute_force.labelled_features(tiny_tables)
+def test_synthetic_rows_lie_between_near_neighbours(spark, learnable_tables, either_plan):
+    features, labels = brute_force.labelled_features(learnable_tables)
     points = brute_force.standardize(features, features)[labels == 0]
-    rows = oversampling.smote_oversample(spark, tiny_tables).toArrow().to_pandas()
+    rows = oversampling.smote_oversample(spark, learnable_tables).toArrow().to_pandas()
     assert sorted(rows.synthetic_no) == list(range(len(labels) - 2 * len(points)))
     assert set(rows.is_satisfied) == {0}
     assert rows.gap.between(0, 1, inclusive="left").all() and 0.4 < rows.gap.mean() < 0.6

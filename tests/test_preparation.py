@@ -65,9 +65,9 @@ def test_splits_follow_the_seed_and_not_the_layout(spark):
     assert np.mean([row.row_id for row in first if row.split == "test"]) == pytest.approx(4000, rel=0.05)
 
 
-def test_the_matrix_is_filled_and_has_no_constant_feature(spark, small_tables):
-    result = preparation.prepare_training_data(spark, small_tables)
-    features, _ = brute_force.labelled_features(small_tables)
+def test_the_matrix_is_filled_and_has_no_constant_feature(spark, feature_tables):
+    result = preparation.prepare_training_data(spark, feature_tables)
+    features, _ = brute_force.labelled_features(feature_tables)
     varying = features.loc[:, features.nunique() > 1]
     assert result.schema["features"].metadata["names"] == list(varying.columns)
     np.testing.assert_allclose([row.features for row in sorted(result.collect())], varying)

@@ -61,10 +61,10 @@ def test_load_test_reports_are_written_as_csv(spark, small_tables, tmp_path, rep
     assert list(lines[0]) == result.columns
 
 
-def test_sketched_quartiles_are_close_in_rank(spark, small_tables):
-    given = pd.read_parquet(f"{small_tables}/processed_orders.parquet")
-    profile = features.feature_quartiles_approx(spark, small_tables).collect()
-    assert len(profile) == 2 * 28
+def test_sketched_quartiles_are_close_in_rank(spark, feature_tables):
+    given = pd.read_parquet(f"{feature_tables}/processed_orders.parquet")
+    profile = features.feature_quartiles_approx(spark, feature_tables).collect()
+    assert sorted(row.feature for row in profile) == sorted([*given.iloc[:, 5:].select_dtypes("number")] * 2)
     for row in profile:
         values = np.sort(given.loc[given.is_satisfied == row.is_satisfied, row.feature].dropna())
         assert (row.n, row.min_value, row.max_value) == (len(values), values[0], values[-1])

@@ -4,12 +4,13 @@ from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import types as T
 
 from parcelmood import scratch
 from parcelmood.operators.frames import frame_of
 from parcelmood.parallel import map_jobs
-from parcelmood.sources import kafka
+from parcelmood.sources import csv_files, kafka
 from parcelmood.sources.csv_files import read_csv, read_csv_columns, read_review_csv, write_csv
 from parcelmood.sources.dataset import Dataset, KeyIndex, read_feature_rows
 from parcelmood.sources.inbox import Inbox
@@ -18,14 +19,27 @@ from parcelmood.sources.lake import Lake
 from parcelmood.sources.schemas import RAW_SCHEMAS
 from parcelmood.sources.tables import read_table
 from tests.comparison import assert_same_rows
+from tests.settings import DISTRIBUTED, MANY_TASKS, session_settings
 
 
 def orders(spark, *ids):
     return frame_of(spark, zip(ids), "order_id string")
 
 
-def test_any_text_survives_csv(spark, tmp_path):
-    alphabet = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "é", "👍"]
+@pytest.fixture(params=["whole", "split"])
+def either_reader(request, spark, monkeypatch):
+    """Read CSV files in one task each, or as the many splits of a large file."""
+    is_split = request.param == "split"
+    if is_split:
+        monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 0)
+    small_splits = {**DISTRIBUTED, **MANY_TASKS, "spark.sql.files.maxPartitionBytes": "9001"}
+    with session_settings(spark, small_splits if is_split else {}):
+        yield
+
+
+@pytest.mark.parametrize("line_feed", ["\n", "n"], ids=["several lines", "one line"])
+def test_any_text_survives_csv(spark, tmp_path, either_reader, line_feed):
+    alphabet = ['"', ",", "\\", line_feed, "\r", " ", "\t", "#", "é", "👍"]
     texts = ["".join(chars) for length in (1, 2, 3, 4) for chars in itertools.product(alphabet, repeat=length)]
     rows = [(text, n, text) for n, text in enumerate(texts)]
     frame = frame_of(spark, [*rows, (None, None, None), ("", -1, "")], "first string, n int, last string")
@@ -33,7 +47,21 @@ def test_any_text_survives_csv(spark, tmp_path):
     assert_same_rows(read.collect(), [*rows, (None, None, None), (None, -1, None)])
 
 
-def test_columns_are_found_by_each_files_header(spark, tmp_path):
+def test_a_stray_quote_in_a_large_file_fails_instead_of_merging_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 0)
+    (tmp_path / "a.csv").write_text('order_id,note\na,5" disk\nb,3" disk\n')
+    with pytest.raises(SparkRuntimeException, match="Line 2 of .* has a quote outside quotes"):
+        read_csv_columns(spark, str(tmp_path), ["order_id"]).collect()
+
+
+def test_types_are_inferred_from_all_values(spark):
+    rows = [("1", "1", "1", "True", "true", None), ("-2", "3000000000", "1e3", "false", "1", None)]
+    text = frame_of(spark, rows, ", ".join(f"{name} string" for name in "abcdef"))
+    kinds = [kind.simpleString() for kind in csv_files.infer_types(text, text.columns).values()]
+    assert kinds == ["int", "bigint", "double", "boolean", "string", "double"]
+
+
+def test_columns_are_found_by_each_files_header(spark, tmp_path, either_reader):
     (tmp_path / "a.csv").write_bytes(b"order_id,price,units,note\n007,1.5,2,x\n1e5,NaN,3,\n")
     (tmp_path / "b [2].csv").write_bytes(b'\xef\xbb\xbfunits,"note",price,order_id\r\n4,"y\r\nz",,010\r\n')
     read = read_csv_columns(spark, str(tmp_path), ["order_id", "units", "price", "note"])

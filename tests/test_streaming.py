@@ -12,7 +12,7 @@ from parcelmood.operators.frames import frame_of
 from parcelmood.parallel import map_jobs
 from parcelmood.sources.batches import BatchTable
 from parcelmood.sources.lake import Lake
-from parcelmood.sources.tables import stream_table
+from parcelmood.sources.tables import read_table, stream_table
 from parcelmood.streaming import deliveries, monitoring, requests, scoring, sql, windows
 from tests import brute_force, made_up
 from tests.comparison import assert_all_match_sql, assert_matches_sql, assert_same_rows, database
@@ -80,6 +80,11 @@ def test_streams_resume_and_take_in_late_rows(spark, tmp_path):
         assert_matches_sql(result, expected, str(tables))
 
 
+def test_a_windowed_report_also_runs_on_a_table_at_rest(spark, odd_tables):
+    report = monitoring.latency_report().compute(read_table(spark, odd_tables, "request_log"))
+    assert_matches_sql(report, sql.LATENCY_QUANTILES, odd_tables)
+
+
 def test_windows_count_a_repeated_micro_batch_once(spark, odd_tables, tmp_path, monkeypatch):
     replace = windows._replace_partitions
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):

@@ -1,17 +1,21 @@
+from functools import partial
+
 import numpy as np
 import pytest
 from onnxruntime.datasets import get_example
 
 from parcelmood.ml import jobs
-from parcelmood.ml.curves import validation_curve
+from parcelmood.ml.curves import validation_curve, validation_curve_penalty
 from parcelmood.ml.experiments import GRID, Experiment, run_grid
 from parcelmood.ml.model import score_table
 from parcelmood.ml.onnx_model import OnnxClassifier
-from parcelmood.ml.preparation import prepared_orders
+from parcelmood.ml.preparation import prepared_orders, stratified_split
 from parcelmood.ml.runs import RunStore
 from parcelmood.operators.frames import frame_of
+from parcelmood.parallel import map_jobs
 from parcelmood.sources.dataset import read_processed_orders
 from tests import brute_force, made_up
+from tests.comparison import assert_same_rows
 
 # Every family, with few trees.
 EXPERIMENTS = [
@@ -49,7 +53,8 @@ def test_every_family_learns_and_reports_its_true_metrics(store, runs):
         assert (test.prediction == (test.probability > 0.5)).all()
         hits = (test.prediction * test.is_satisfied).sum()
         assert run.test_f1 == pytest.approx(2 * hits / (test.prediction.sum() + test.is_satisfied.sum()), abs=1e-4)
-        assert run.test_roc_auc == pytest.approx(brute_force.pairwise_auc(test.is_satisfied, test.probability), abs=1e-4)
+        area = brute_force.pairwise_auc(test.is_satisfied, test.probability)
+        assert run.test_roc_auc == pytest.approx(area, abs=1e-4)
         assert run.test_roc_auc > 0.7, run.model_name
 
 
@@ -112,31 +117,52 @@ def test_the_grid_has_eighteen_distinct_settings():
     assert {("logistic", "1"), ("random_forest", "300/20"), ("boosted_trees", "300/0.05")} < settings
 
 
-def test_a_penalty_curve_equals_refitting_by_hand(data, small_tables):
-    (point,) = validation_curve(data, "logistic", values=[0.01]).collect()
-    features, labels = brute_force.labelled_features(small_tables)
-    folds = data.rows.select("row_id", "fold").toArrow().to_pandas().set_index("row_id").sort_index().fold
-    scores = []
-    for fold in range(3):
+def test_the_penalty_curve_equals_refitting_by_hand(spark, learnable_tables):
+    features, labels = brute_force.labelled_features(learnable_tables)
+    folds = stratified_split(spark, learnable_tables).toArrow().to_pandas().set_index("row_id").sort_index().fold
+
+    def f1_scores(c, fold):
         fitted, left_out = folds.notna() & (folds != fold), folds == fold
         scaled = brute_force.standardize(features, features[fitted])
-        beta = brute_force.logistic_minimum(scaled[fitted], labels[fitted], c=0.01)
+        beta = brute_force.logistic_minimum(scaled[fitted], labels[fitted], c)
         predicted = brute_force.probabilities(scaled, beta) > 0.5
-        scores.append([2 * (labels * predicted)[part].sum() / (labels + predicted)[part].sum() for part in (fitted, left_out)])
-    assert (point.train_f1, point.held_out_f1) == pytest.approx(tuple(np.mean(scores, axis=0)), abs=1e-3)
+        return [2 * (labels * predicted)[part].sum() / (labels + predicted)[part].sum() for part in (fitted, left_out)]
 
+    expected = [(n, *np.mean([f1_scores(10.0**n, fold) for fold in range(3)], axis=0).tolist()) for n in range(-4, 3)]
+    assert_same_rows(validation_curve_penalty(spark, learnable_tables).collect(), expected, tolerance=1e-3)
 
-def test_a_depth_curve_reveals_overfitting(data):
+
+def test_a_depth_curve_reveals_overfitting(spark, learnable_tables):
+    data = prepared_orders(spark, learnable_tables)
     shallow, unlimited = validation_curve(data, "balanced_forest", {"trees": 5}, values=[2, 0]).collect()
     assert unlimited.train_f1 > shallow.train_f1
     assert unlimited.train_f1 - unlimited.held_out_f1 > shallow.train_f1 - shallow.held_out_f1
 
 
-def test_odds_ratios_are_those_of_the_exact_minimum(spark, small_tables):
-    features, labels = brute_force.labelled_features(small_tables)
+def test_the_training_jobs_learn_from_odd_rows(spark, learnable_tables):
+    few_boosted_trees = partial(jobs.train_and_evaluate, experiment=Experiment("boosted_trees", {"trees": 5}))
+    forests = (jobs.train_smote_forest, jobs.train_balanced_forest, jobs.train_random_forest)
+    trainers = (*forests, few_boosted_trees, jobs.train_and_evaluate, jobs.train_selected_logistic)
+    _, labels = brute_force.labelled_features(learnable_tables)
+    for result in map_jobs(spark, lambda train: train(spark, learnable_tables), trainers):
+        rows = result.toArrow().to_pandas()
+        assert sorted(rows.row_id) == list(labels.index)
+        test = rows.query("split == 'test'")
+        assert brute_force.pairwise_auc(test.is_satisfied, test.probability) > 0.85
+
+
+def test_both_models_find_the_planted_feature(spark, learnable_tables):
+    ranked = jobs.feature_importance(spark, learnable_tables).collect()
+    assert [row.feature for row in ranked if row.rank_no == 1] == ["delivery_days"] * 2
+    assert "tfidf_norm" not in {row.feature for row in ranked}
+    assert sum(row.importance for row in ranked if row.model_name == "random_forest") == pytest.approx(1)
+
+
+def test_odds_ratios_are_those_of_the_exact_minimum(spark, feature_tables):
+    features, labels = brute_force.labelled_features(feature_tables)
     beta = brute_force.logistic_minimum(brute_force.standardize(features, features), labels)
     expected = dict(zip([*features.columns, "intercept"], np.exp(beta)))
-    assert dict(jobs.logistic_coefficients(spark, small_tables).collect()) == pytest.approx(expected, rel=1e-5)
+    assert dict(jobs.logistic_coefficients(spark, feature_tables).collect()) == pytest.approx(expected, rel=1e-5)
 
 
 def test_one_class_has_no_odds_but_still_gives_a_model(spark, tmp_path):
