@@ -42,18 +42,14 @@ def term_frequencies(documents: DataFrame, text: str, stop_words: Collection[str
 
 
 def vocabulary_table(
-    documents: DataFrame,
-    text: str,
-    stop_words: Collection[str],
-    min_documents: int = MIN_DOCUMENTS,
-    max_terms: int = MAX_TERMS,
+    documents: DataFrame, frequencies: DataFrame, min_documents: int = MIN_DOCUMENTS, max_terms: int = MAX_TERMS
 ) -> DataFrame:
-    """Of the terms in at least `min_documents` documents, the `max_terms` that occur most.
+    """Of the terms of `frequencies` that are in at least `min_documents` documents, the `max_terms` that occur most.
 
     Ties go to the smallest term. `term_index` numbers the terms in code point order, and `idf` is
     the smoothed `ln((1 + documents) / (1 + doc_count)) + 1`, where empty documents count too.
     """
-    eligible = term_frequencies(documents, text, stop_words).where(F.col("doc_count") >= min_documents)
+    eligible = frequencies.where(F.col("doc_count") >= min_documents)
     document_count = documents.agg(F.count("*")).scalar()
     return top_rows(eligible, [F.desc("total_count"), "term"], max_terms).select(
         "term",
@@ -80,8 +76,13 @@ class Vocabulary:
         min_documents: int = MIN_DOCUMENTS,
         max_terms: int = MAX_TERMS,
     ) -> Vocabulary:
-        """Learn the terms of `vocabulary_table`."""
-        table = vocabulary_table(documents, text, stop_words, min_documents, max_terms)
+        """Count the terms of the documents and keep the commonest."""
+        frequencies = term_frequencies(documents, text, stop_words)
+        return cls.of(vocabulary_table(documents, frequencies, min_documents, max_terms))
+
+    @classmethod
+    def of(cls, table: DataFrame) -> Vocabulary:
+        """Collect a `vocabulary_table`."""
         rows = sorted(table.select("term", "idf").collect())
         return cls([row.term for row in rows], [row.idf for row in rows])
 

@@ -10,7 +10,7 @@ from parcelmood.functions.orders import LABEL
 from parcelmood.functions.stopwords import ENGLISH, PORTUGUESE_FULL
 from parcelmood.functions.times import hours_between, parse_time
 from parcelmood.operators.joins import lookup
-from parcelmood.operators.tfidf import Vocabulary, vocabulary_table
+from parcelmood.operators.tfidf import Vocabulary, term_frequencies, vocabulary_table
 from parcelmood.parallel import run_jobs
 from parcelmood.plans.distances import order_distance
 from parcelmood.plans.orders import with_label
@@ -104,7 +104,8 @@ def review_text_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def review_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The terms that the review features know, with their frequencies."""
-    return vocabulary_table(review_documents(spark, tables_dir), FULL_TEXT, FEATURE_STOP_WORDS)
+    reviews = read_table(spark, tables_dir, "order_reviews")
+    return vocabulary_table(reviews, term_frequencies(with_full_text(reviews), FULL_TEXT, FEATURE_STOP_WORDS))
 
 
 def tfidf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:

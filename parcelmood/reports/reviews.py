@@ -1,6 +1,7 @@
-"""The exploratory report on review texts and locations. Each section is also a query of its own.
+"""The exploratory report on review texts and locations.
 
-Every review counts here, and one without a score counts as unsatisfied.
+Every review counts here, and one without a score counts as unsatisfied. Each section is also a query of
+its own. Those that tokenize take the table that they build on if the caller has it at hand.
 """
 
 from __future__ import annotations
@@ -9,20 +10,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelmood.functions import text
-from parcelmood.functions.numbers import round_half_even
+from parcelmood.functions.numbers import round_half_even, sum_or_zero
 from parcelmood.functions.orders import LABEL
 from parcelmood.functions.stopwords import ENGLISH, PORTUGUESE_SHORT
 from parcelmood.operators import profiling
-from parcelmood.operators.frames import with_blank_row
+from parcelmood.operators.frames import frame_of
 from parcelmood.operators.quantiles import column_medians
-from parcelmood.operators.ranking import commonest
+from parcelmood.operators.ranking import top_rows
 from parcelmood.operators.sampling import sample_exactly
-from parcelmood.operators.tfidf import Vocabulary, term_frequencies
+from parcelmood.operators.tfidf import Vocabulary, term_frequencies, vocabulary_table
 from parcelmood.plans.distances import order_distance
 from parcelmood.plans.orders import reviewed, with_label
-from parcelmood.plans.reviews import FULL_TEXT, MESSAGE, TITLE, lower_text, response_hours, review_documents
+from parcelmood.plans.reviews import FULL_TEXT, MESSAGE, TITLE, lower_text, response_hours, with_full_text
 from parcelmood.reports.publishing import publish_report
-from parcelmood.scratch import materialize, reusable
+from parcelmood.scratch import materialize
 from parcelmood.sizing import spread
 from parcelmood.sources.tables import read_table
 
@@ -32,9 +33,39 @@ MAP_POINTS = 8000
 MAP_SEED = 42
 SWEPT_MIN_DOCUMENTS = (2, 5, 10, 20)
 SWEPT_MAX_TERMS = 2048
+TEXT_FORMS = ("raw", "folded")
 TOP_TOKENS = 20
 
 
+def review_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per review: the label, whether it has a title and a message, its length in tokens and its response time."""
+    return spread(_labelled_reviews(spark, tables_dir)).select(
+        LABEL,
+        _is_present(TITLE).cast("int").alias("has_title"),
+        _is_present(MESSAGE).cast("int").alias("has_message"),
+        text.content_token_count(lower_text(), PORTUGUESE_SHORT).alias("token_count"),
+        response_hours().alias("response_hours"),
+    )
+
+
+def review_term_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every term of the reviews with its document and total counts."""
+    return term_frequencies(with_full_text(_labelled_reviews(spark, tables_dir)), FULL_TEXT, REPORT_STOP_WORDS)
+
+
+def token_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each token occurs as written (`raw`) and without accents (`folded`)."""
+    return (
+        spread(_labelled_reviews(spark, tables_dir))
+        .select(lower_text().alias("raw"))
+        .withColumn("folded", text.strip_accents(F.col("raw")))
+        .unpivot([], list(TEXT_FORMS), "text_form", "text")
+        .select("text_form", F.explode(text.tokens(F.col("text"))).alias("token"))
+        .groupBy("text_form", "token")
+        .agg(F.count("*").alias("occurrences"))
+    )
+
+
 def message_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long the messages of reviews are, in characters, among reviews that have one."""
     lengths = read_table(spark, tables_dir, "order_reviews").select(F.char_length(MESSAGE).alias("length"))
@@ -46,24 +77,17 @@ def geolocation_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sample_exactly(read_table(spark, tables_dir, "geolocation"), MAP_POINTS, MAP_SEED).drop("rank_no")
 
 
-def review_text_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def review_text_summary(spark: SparkSession, tables_dir: str, measures: DataFrame | None = None) -> DataFrame:
     """Per label: how often reviews have a title and a message, their typical length and response time."""
-    rows = reusable(
-        spread(_labelled_reviews(spark, tables_dir)).select(
-            LABEL,
-            _is_present(TITLE).cast("int").alias("has_title"),
-            _is_present(MESSAGE).cast("int").alias("has_message"),
-            _token_count().alias("token_count"),
-            response_hours().alias("response_hours"),
-        )
-    )
-    rates = rows.groupBy(LABEL).agg(
+    if measures is None:
+        measures = materialize(review_measures(spark, tables_dir))
+    rates = measures.groupBy(LABEL).agg(
         F.count("*").alias("reviews"),
         *(round_half_even(F.avg(flag), 2).alias(f"{flag}_rate") for flag in ("has_title", "has_message")),
     )
-    measures = ("token_count", "response_hours")
-    return rates.join(column_medians(rows, measures, [LABEL]), LABEL, "left").select(
-        *rates.columns, *(round_half_even(F.col(name), 2).alias(f"median_{name}") for name in measures)
+    typical = ("token_count", "response_hours")
+    return rates.join(column_medians(measures, typical, [LABEL]), LABEL, "left").select(
+        *rates.columns, *(round_half_even(F.col(name), 2).alias(f"median_{name}") for name in typical)
     )
 
 
@@ -88,10 +112,11 @@ def text_presence_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def token_count_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+def token_count_box_stats(spark: SparkSession, tables_dir: str, measures: DataFrame | None = None) -> DataFrame:
     """Box plot figures of the length in tokens of reviews that have any, per label."""
-    counts = materialize(spread(_labelled_reviews(spark, tables_dir)).select(LABEL, _token_count().alias("tokens")))
-    return profiling.box_stats(counts.where(F.col("tokens") > 0), "tokens", LABEL)
+    if measures is None:
+        measures = materialize(review_measures(spark, tables_dir).select(LABEL, "token_count"))
+    return profiling.box_stats(measures.where(F.col("token_count") > 0), "token_count", LABEL)
 
 
 def distance_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,9 +125,10 @@ def distance_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.box_stats(materialize(distances), "avg_seller_distance_km", LABEL)
 
 
-def vocabulary_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+def vocabulary_sweep(spark: SparkSession, tables_dir: str, frequencies: DataFrame | None = None) -> DataFrame:
     """How the vocabulary shrinks as terms must occur in more reviews. One count serves all settings."""
-    frequencies = term_frequencies(review_documents(spark, tables_dir), FULL_TEXT, REPORT_STOP_WORDS)
+    if frequencies is None:
+        frequencies = review_term_frequencies(spark, tables_dir)
     settings = [
         F.struct(F.lit(least).alias("min_df"), F.count_if(F.col("doc_count") >= least).alias("eligible_terms"))
         for least in SWEPT_MIN_DOCUMENTS
@@ -114,52 +140,59 @@ def vocabulary_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def tfidf_norm_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tfidf_norm_summary(spark: SparkSession, tables_dir: str, frequencies: DataFrame | None = None) -> DataFrame:
     """Per label: the share of reviews without a known term and the length of their TF-IDF rows."""
-    documents = with_label(review_documents(spark, tables_dir))
-    weighted = Vocabulary.fit(documents, FULL_TEXT, REPORT_STOP_WORDS).with_weights(documents, FULL_TEXT)
+    if frequencies is None:
+        frequencies = review_term_frequencies(spark, tables_dir)
+    documents = _labelled_reviews(spark, tables_dir)
+    vocabulary = Vocabulary.of(vocabulary_table(documents, frequencies))
     reviews, without_terms = F.count("*"), F.count_if(F.col("raw_norm") == 0)
-    return weighted.groupBy(LABEL).agg(
-        reviews.alias("reviews"),
-        (without_terms / reviews).alias("zero_norm_share"),
-        # A normalized row has length 0 or 1, so the majority is the median and a tie gives 0.5.
-        ((F.signum(reviews - 2 * without_terms) + 1) / 2).alias("median_norm"),
-        F.avg("raw_norm").alias("mean_raw_norm"),
+    return (
+        vocabulary.with_weights(with_full_text(documents), FULL_TEXT)
+        .groupBy(LABEL)
+        .agg(
+            reviews.alias("reviews"),
+            (without_terms / reviews).alias("zero_norm_share"),
+            # A normalized row has length 0 or 1, so the majority is the median and a tie gives 0.5.
+            ((F.signum(reviews - 2 * without_terms) + 1) / 2).alias("median_norm"),
+            F.avg("raw_norm").alias("mean_raw_norm"),
+        )
     )
 
 
-def top_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The commonest tokens as written (`raw`) and without accents (`folded`)."""
-    tokens = _tokens_of_both_forms(read_table(spark, tables_dir, "order_reviews"))
-    return commonest(tokens, "token", TOP_TOKENS, by=["text_form"]).select(
-        "text_form", "rank_no", "token", F.col("row_count").alias("occurrences")
-    )
+def top_tokens(spark: SparkSession, tables_dir: str, tokens: DataFrame | None = None) -> DataFrame:
+    """The commonest tokens with and without their accents."""
+    if tokens is None:
+        tokens = token_occurrences(spark, tables_dir)
+    ranked = top_rows(tokens, [F.desc("occurrences"), "token"], TOP_TOKENS, by=["text_form"])
+    return ranked.select("text_form", "rank_no", "token", "occurrences")
 
 
-def stopword_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stopword_hits(spark: SparkSession, tables_dir: str, tokens: DataFrame | None = None) -> DataFrame:
     """How many tokens are recognized as Portuguese stop words, with and without their accents."""
+    if tokens is None:
+        tokens = token_occurrences(spark, tables_dir)
+    both_forms = frame_of(spark, zip(TEXT_FORMS), "text_form string")
+    hits = F.when(text.is_listed(F.col("token"), PORTUGUESE_SHORT), F.col("occurrences"))
     return (
-        _tokens_of_both_forms(with_blank_row(read_table(spark, tables_dir, "order_reviews")))
+        tokens.unionByName(both_forms, allowMissingColumns=True)
         .groupBy("text_form")
-        .agg(
-            F.count("token").alias("tokens"),
-            F.count_if(text.is_listed(F.col("token"), PORTUGUESE_SHORT)).alias("hits"),
-        )
+        .agg(sum_or_zero("occurrences").alias("tokens"), sum_or_zero(hits).alias("hits"))
     )
 
 
-SECTIONS = (
-    message_length_histogram,
-    geolocation_sample,
-    review_text_summary,
-    text_presence_shares,
-    token_count_box_stats,
-    distance_box_stats,
-    vocabulary_sweep,
-    tfidf_norm_summary,
-    top_tokens,
-    stopword_hits,
-)
+SECTIONS = {
+    message_length_histogram: None,
+    geolocation_sample: None,
+    review_text_summary: review_measures,
+    text_presence_shares: None,
+    token_count_box_stats: review_measures,
+    distance_box_stats: None,
+    vocabulary_sweep: review_term_frequencies,
+    tfidf_norm_summary: review_term_frequencies,
+    top_tokens: token_occurrences,
+    stopword_hits: token_occurrences,
+}
 
 
 def reviews_report(spark: SparkSession, tables_dir: str, report_dir: str | None = None) -> DataFrame:
@@ -174,18 +207,3 @@ def _labelled_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _is_present(field: str) -> Column:
     """Unlike the model's features, the report takes white space alone for text."""
     return text.code_points(F.col(field)) > 0
-
-
-def _token_count() -> Column:
-    return text.content_token_count(lower_text(), PORTUGUESE_SHORT)
-
-
-def _tokens_of_both_forms(reviews: DataFrame) -> DataFrame:
-    """One row per form and token, and a null token for a review without any."""
-    return (
-        spread(reviews)
-        .select(lower_text().alias("raw"))
-        .withColumn("folded", text.strip_accents(F.col("raw")))
-        .unpivot([], ["raw", "folded"], "text_form", "text")
-        .select("text_form", F.explode_outer(text.tokens(F.col("text"))).alias("token"))
-    )

@@ -1,4 +1,8 @@
-"""The exploratory report on orders, items and payments. Each section is also a query of its own."""
+"""The exploratory report on orders, items and payments.
+
+Each section is also a query of its own. Those about reviewed orders take the rows of `labelled_orders`
+if the caller has them at hand, and otherwise join just what they need.
+"""
 
 from __future__ import annotations
 
@@ -14,6 +18,7 @@ from parcelmood.operators.ranking import commonest, value_shares
 from parcelmood.operators.running import running_count, with_running
 from parcelmood.plans.orders import (
     items_per_order,
+    labelled_orders,
     payment_rollup,
     reviewed,
     with_customer_state,
@@ -22,7 +27,7 @@ from parcelmood.plans.orders import (
     with_timing,
 )
 from parcelmood.reports.publishing import publish_report
-from parcelmood.scratch import reusable
+from parcelmood.scratch import materialize
 from parcelmood.sources.schemas import RAW_SCHEMAS
 from parcelmood.sources.tables import read_table
 
@@ -100,14 +105,16 @@ def value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.orderBy("column_name", position, "level")
 
 
-def top_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_states(spark: SparkSession, tables_dir: str, labelled: DataFrame | None = None) -> DataFrame:
     """The states with most customers, most location points and most reviews of their orders."""
     customers = read_table(spark, tables_dir, "shop_customers")
-    orders = with_customer_state(read_table(spark, tables_dir, "shop_orders"), customers)
+    if labelled is None:
+        orders = with_customer_state(read_table(spark, tables_dir, "shop_orders"), customers)
+        labelled = reviewed(spark, tables_dir, orders)
     rankings = {
         "customers": (customers.select("customer_state"), 15),
         "points": (read_table(spark, tables_dir, "geolocation").select("geolocation_state"), 15),
-        "reviewed_orders": (reviewed(spark, tables_dir, orders).select("customer_state"), 10),
+        "reviewed_orders": (labelled.select("customer_state"), 10),
     }
     return union_by_name(
         commonest(states.toDF("state"), "state", length).select(
@@ -117,32 +124,34 @@ def top_states(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def class_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
+def class_medians(spark: SparkSession, tables_dir: str, labelled: DataFrame | None = None) -> DataFrame:
     """The typical delivery, size, value and freight share of satisfied and of unsatisfied orders."""
-    orders = with_timing(read_table(spark, tables_dir, "shop_orders")).join(
-        items_per_order(read_table(spark, tables_dir, "order_items")), "order_id", "left"
-    )
-    rows = reusable(reviewed(spark, tables_dir, orders).select(LABEL, *COMPARED_MEASURES))
-    sizes = rows.groupBy(LABEL).agg(F.count("*").alias("reviews"))
-    return sizes.join(column_medians(rows, COMPARED_MEASURES, [LABEL]), LABEL, "left").withColumns(
+    if labelled is None:
+        totals = items_per_order(read_table(spark, tables_dir, "order_items"))
+        orders = with_timing(read_table(spark, tables_dir, "shop_orders")).join(totals, "order_id", "left")
+        labelled = materialize(reviewed(spark, tables_dir, orders).select(LABEL, *COMPARED_MEASURES))
+    sizes = labelled.groupBy(LABEL).agg(F.count("*").alias("reviews"))
+    return sizes.join(column_medians(labelled, COMPARED_MEASURES, [LABEL]), LABEL, "left").withColumns(
         {name: round_half_even(F.col(name), 2) for name in COMPARED_MEASURES}
     )
 
 
-def satisfaction_by_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+def satisfaction_by_lateness(spark: SparkSession, tables_dir: str, labelled: DataFrame | None = None) -> DataFrame:
     """The share of satisfied customers among orders that came late and among the others."""
+    if labelled is None:
+        labelled = _reviewed_deliveries(spark, tables_dir)
     return (
-        _reviewed_deliveries(spark, tables_dir)
-        .groupBy("is_late_delivery")
+        labelled.groupBy("is_late_delivery")
         .agg(F.count("*").alias("reviews"), F.sum(LABEL).alias("satisfied"))
         .withColumn("satisfaction_rate", _rate("satisfied", "reviews"))
     )
 
 
-def delay_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+def delay_box_stats(spark: SparkSession, tables_dir: str, labelled: DataFrame | None = None) -> DataFrame:
     """Box plot figures of the delivery delay, for satisfied and for unsatisfied customers."""
-    delays = reusable(_reviewed_deliveries(spark, tables_dir).select(LABEL, "delivery_delay_days"))
-    return profiling.box_stats(delays, "delivery_delay_days", LABEL)
+    if labelled is None:
+        labelled = materialize(_reviewed_deliveries(spark, tables_dir).select(LABEL, "delivery_delay_days"))
+    return profiling.box_stats(labelled, "delivery_delay_days", LABEL)
 
 
 def price_bin_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,7 +185,7 @@ def payment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per dominant payment type, largest first: reviewed orders, satisfaction, typical value and installments."""
     medians = {"total_payment_value": "median_value", "max_installments": "median_installments"}
     paid = reviewed(spark, tables_dir, payment_rollup(spark, tables_dir).dropna(subset="payment_type"))
-    rows = reusable(paid.select("payment_type", LABEL, *medians))
+    rows = materialize(paid.select("payment_type", LABEL, *medians))
     sizes = rows.groupBy("payment_type").agg(F.count("*").alias("order_rows"), F.sum(LABEL).alias("satisfied"))
     ranked = with_running(sizes, [F.desc("order_rows"), "payment_type"], {"rank_no": running_count()})
     return (
@@ -192,19 +201,19 @@ def payment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-SECTIONS = (
-    null_profile,
-    describe_items,
-    delivery_histogram,
-    correlation_matrix,
-    value_counts,
-    top_states,
-    class_medians,
-    satisfaction_by_lateness,
-    delay_box_stats,
-    price_bin_summary,
-    payment_summary,
-)
+SECTIONS = {
+    null_profile: None,
+    describe_items: None,
+    delivery_histogram: None,
+    correlation_matrix: None,
+    value_counts: None,
+    top_states: labelled_orders,
+    class_medians: labelled_orders,
+    satisfaction_by_lateness: labelled_orders,
+    delay_box_stats: labelled_orders,
+    price_bin_summary: None,
+    payment_summary: None,
+}
 
 
 def transactions_report(spark: SparkSession, tables_dir: str, report_dir: str | None = None) -> DataFrame:

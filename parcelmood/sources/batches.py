@@ -25,10 +25,13 @@ class BatchTable:
     spark: SparkSession
     path: str
 
-    def batch_ids(self) -> list[str]:
-        """The finished batches, in the order of their ids."""
+    def finish_times(self) -> dict[str, int]:
+        """When each finished batch was finished, in the order of their ids."""
         markers = files.matching(self.spark, self.path, f"{BATCH_ID}=*/{files.SUCCESS_MARKER}")
-        return [marker.path.split("/")[-2].removeprefix(f"{BATCH_ID}=") for marker in markers]
+        return {marker.path.split("/")[-2].removeprefix(f"{BATCH_ID}="): marker.modified for marker in markers}
+
+    def batch_ids(self) -> list[str]:
+        return list(self.finish_times())
 
     def next_id(self, kind: str) -> str:
         """The id after the last finished batch of this kind."""

@@ -71,9 +71,11 @@ class Dataset:
         return nan_to_null(self.batches.read())
 
     def index(self) -> KeyIndex:
-        """The key index, covering every finished batch."""
-        for batch_id in sorted(set(self.batches.batch_ids()) - set(self._index.segments.batch_ids())):
-            self._index.write(self.batches.read(batch_ids=[batch_id]), batch_id)
+        """The key index, after writing any segment that is absent or older than its batch."""
+        indexed_at = self._index.segments.finish_times()
+        for batch_id, finished_at in self.batches.finish_times().items():
+            if indexed_at.get(batch_id, -1) < finished_at:
+                self._index.write(self.batches.read(batch_ids=[batch_id]), batch_id)
         return self._index
 
     def write_batch(self, rows: DataFrame, batch_id: str) -> DataFrame:

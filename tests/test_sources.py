@@ -120,6 +120,13 @@ def test_a_rebuilt_initial_batch_does_not_double_loaded_orders(spark, tmp_path):
     assert sorted(row.order_id for row in dataset.read().collect()) == ["a", "b"]
 
 
+def test_an_index_left_behind_by_a_rebuild_catches_up(spark, tmp_path):
+    dataset = Dataset(spark, str(tmp_path))
+    dataset.replace_initial(orders(spark, "a"))
+    dataset.batches.write(orders(spark, "a", "b"), "initial")
+    assert dataset.append_new_orders(orders(spark, "b")) == 0
+
+
 def test_the_key_index_is_a_set_and_fails_when_damaged(spark, tmp_path, either_plan):
     index = KeyIndex(spark, str(tmp_path))
     assert index.read().count() == 0
