@@ -1,20 +1,20 @@
-"""The model families, with their default parameters, all fitted by MLlib."""
+"""The model families, with their default parameters."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import PCA, VectorSlicer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelmood.functions.orders import LABEL
-from parcelmood.ml.model import VECTOR, LinearClassifier, SatisfactionModel, TreeClassifier
+from parcelmood.ml.boosting import Boosting
+from parcelmood.ml.model import VECTOR, ForestClassifier, LinearClassifier, SatisfactionModel
 from parcelmood.ml.moments import balanced_weight, best_features
 from parcelmood.ml.preparation import SELECTED_FEATURES
 from parcelmood.ml.splits import SEED
@@ -73,31 +73,13 @@ def fit_forest(
         cacheNodeIds=True,
         seed=seed,
     ).fit(_instances(rows, training, balancing == "weights"))
-    return SatisfactionModel(training.transform, TreeClassifier(forest))
-
-
-def fit_boosted(
-    training: TrainingSet,
-    trees: int,
-    max_depth: int,
-    min_leaf_rows: int,
-    learning_rate: float,
-    row_share: float,
-    feature_share: float,
-    seed: int,
-) -> SatisfactionModel:
-    """Gradient-boosted trees on log loss. Rows are sampled per tree and features per split."""
-    boosted = GBTClassifier(
-        **_COLUMNS,
-        maxIter=trees,
-        maxDepth=tree_depth(max_depth),
-        minInstancesPerNode=min_leaf_rows,
-        stepSize=learning_rate,
-        subsamplingRate=row_share,
-        featureSubsetStrategy=str(float(feature_share)),
-        seed=seed,
-    ).fit(_instances(training.vectors, training, balanced=False))
-    return SatisfactionModel(training.transform, TreeClassifier(boosted))
+    return SatisfactionModel(training.transform, ForestClassifier(forest))
+
+
+def fit_boosted(training: TrainingSet, max_depth: int, **parameters: Any) -> SatisfactionModel:
+    """Gradient-boosted trees on log loss, each on its own sample of rows and features."""
+    boosting = Boosting(max_depth=tree_depth(max_depth), **parameters)
+    return SatisfactionModel(training.transform, boosting.fit(training.arrays(), training.prior_log_odds))
 
 
 def tree_depth(max_depth: int) -> int:
@@ -125,15 +107,14 @@ class Family:
         parameters = self.parameters(overrides)
         if training.is_learnable:
             return self.fitter(training, **parameters)
-        sizes = training.moments.class_sizes
-        log_odds = math.log((sizes.get(1, 0) + 0.5) / (sizes.get(0, 0) + 0.5))
-        return SatisfactionModel(training.transform, LinearClassifier([0.0] * sum(training.transform.used), log_odds))
+        constant = LinearClassifier([0.0] * sum(training.transform.used), training.prior_log_odds)
+        return SatisfactionModel(training.transform, constant)
 
 
 _PENALTIES = ("c", (0.0001, 0.001, 0.01, 0.1, 1.0, 10.0, 100.0))
 _FOREST_DEPTHS = (3, 5, 10, 15, 20, 30)
 _LOGISTIC = {"c": 1.0, "tolerance": 1e-7}
-_BOOSTING = {"learning_rate": 0.1, "row_share": 0.8, "feature_share": 0.8, "seed": SEED}
+_BOOSTING = {"penalty": 1.0, "learning_rate": 0.1, "row_share": 0.8, "feature_share": 0.8, "seed": SEED}
 _BALANCED_FOREST = {"trees": 150, "max_depth": 15, "min_leaf_rows": 1, "seed": SEED}
 
 FAMILIES = {
@@ -151,13 +132,13 @@ FAMILIES = {
     "smote_forest": Family(fit_forest, {**_BALANCED_FOREST, "balancing": "smote"}, "max_depth", _FOREST_DEPTHS),
     "boosted_trees": Family(
         fit_boosted,
-        {"trees": 300, "max_depth": 6, "min_leaf_rows": 5, **_BOOSTING},
+        {"trees": 300, "max_depth": 6, "max_leaves": 1024, "min_leaf_weight": 1.0, **_BOOSTING},
         "max_depth",
         (2, 3, 5, 7, 10, 15),
     ),
     "deep_boosted_trees": Family(
         fit_boosted,
-        {"trees": 200, "max_depth": 10, "min_leaf_rows": 20, **_BOOSTING},
+        {"trees": 200, "max_depth": 10, "max_leaves": 31, "min_leaf_weight": 3.0, **_BOOSTING},
         "max_depth",
         (2, 5, 10, 15, 20, UNLIMITED_DEPTH),
     ),

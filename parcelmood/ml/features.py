@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import compress
 
@@ -42,6 +42,11 @@ def feature_array(dataset: DataFrame, names: Sequence[str]) -> Column:
     return _array_of(numbers).alias(FEATURES)
 
 
+def feature_quantiles(rows: DataFrame, fractions: Mapping[str, float]) -> DataFrame:
+    """Exact quantiles of each feature that has values, by its `position` in the array."""
+    return quantiles(_long_form(rows), "value", fractions, ["position"])
+
+
 def profile_features(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per feature: its gaps, its extremes, its exact median and whether it varies and so is `kept`."""
     listed = frame_of(rows.sparkSession, enumerate(names), "position int, feature string")
@@ -120,4 +125,4 @@ def _long_form(rows: DataFrame) -> DataFrame:
 
 
 def _ranges(rows: DataFrame) -> DataFrame:
-    return quantiles(_long_form(rows), "value", {"min_value": 0, "fill_value": 0.5, "max_value": 1}, ["position"])
+    return feature_quantiles(rows, {"min_value": 0, "fill_value": 0.5, "max_value": 1})

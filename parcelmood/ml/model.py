@@ -5,22 +5,24 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from typing import Protocol
+from typing import Any, Protocol
 
-from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelmood.functions.literals import sql_double, sql_sum
+from parcelmood.ml.blocks import as_matrix
 from parcelmood.ml.features import FeatureTransform, feature_array, feature_names
+from parcelmood.ml.trees import Tree, margins_of
 from parcelmood.sources import files
 
 PROBABILITY = "probability"
 VECTOR = "vector"
 
-_TREE_MODELS = {model.__name__: model for model in (RandomForestClassificationModel, GBTClassificationModel)}
-
 
 class Scorer(Protocol):
     """Anything that tells the probability of satisfaction from an array of `width` features."""
@@ -44,46 +46,100 @@ class LinearClassifier:
         return len(self.weights)
 
     def importances(self) -> list[float]:
+        """The absolute coefficients."""
         return [abs(weight) for weight in self.weights]
 
     def with_probability(self, rows: DataFrame, features: str) -> DataFrame:
         terms = [f"coalesce(get({features}, {n}), 0) * {sql_double(weight)}" for n, weight in enumerate(self.weights)]
-        margin = F.expr(sql_sum([*terms, sql_double(self.intercept)]))
-        return rows.withColumn(PROBABILITY, 1 / (1 + F.exp(-margin)))
+        return rows.withColumn(PROBABILITY, _from_log_odds(F.expr(sql_sum(terms)) + self.intercept))
+
+    def store(self, folder: str) -> dict[str, Any]:
+        return asdict(self)
+
+    @classmethod
+    def restore(cls, stored: dict[str, Any], folder: str) -> LinearClassifier:
+        return cls(**stored)
 
 
 @dataclass(frozen=True)
-class TreeClassifier:
-    """A random forest or boosted trees from MLlib."""
+class ForestClassifier:
+    """A random forest from MLlib."""
 
-    trees: RandomForestClassificationModel | GBTClassificationModel
+    forest: RandomForestClassificationModel
 
     @property
     def width(self) -> int:
-        return self.trees.numFeatures
+        return self.forest.numFeatures
 
     def importances(self) -> list[float]:
-        return self.trees.featureImportances.toArray().tolist()
+        """Each feature's share of the impurity reduction."""
+        return self.forest.featureImportances.toArray().tolist()
 
     def with_probability(self, rows: DataFrame, features: str) -> DataFrame:
-        scored = self.trees.transform(rows.withColumn(VECTOR, array_to_vector(F.col(features))))
-        unused = (VECTOR, self.trees.getRawPredictionCol(), self.trees.getPredictionCol())
+        scored = self.forest.transform(rows.withColumn(VECTOR, array_to_vector(F.col(features))))
+        unused = (VECTOR, self.forest.getRawPredictionCol(), self.forest.getPredictionCol())
         return scored.withColumn(PROBABILITY, vector_to_array(F.col(PROBABILITY))[1]).drop(*unused)
 
+    def store(self, folder: str) -> dict[str, Any]:
+        name = f"forest-{uuid.uuid4().hex}"
+        self.forest.save(f"{folder}/{name}")
+        return {"name": name}
+
+    @classmethod
+    def restore(cls, stored: dict[str, Any], folder: str) -> ForestClassifier:
+        return cls(RandomForestClassificationModel.load(f"{folder}/{stored['name']}"))
+
+
+@dataclass(frozen=True)
+class BoostedClassifier:
+    """Trees whose values add to `prior_log_odds`, and what the splits on each feature gained."""
+
+    trees: list[Tree]
+    prior_log_odds: float
+    gains: list[float]
+
+    @property
+    def width(self) -> int:
+        return len(self.gains)
+
+    def importances(self) -> list[float]:
+        """Each feature's share of the loss reduction."""
+        return [gain / (sum(self.gains) or 1) for gain in self.gains]
+
+    def with_probability(self, rows: DataFrame, features: str) -> DataFrame:
+        trees = self.trees
+
+        @F.arrow_udf("double")
+        def boosted_margin(batch: pa.Array) -> pa.Array:
+            return pa.array(margins_of(trees, as_matrix(batch)))
+
+        return rows.withColumn(PROBABILITY, _from_log_odds(boosted_margin(features) + self.prior_log_odds))
+
+    def store(self, folder: str) -> dict[str, Any]:
+        trees = [[np.asarray(part).tolist() for part in tree] for tree in self.trees]
+        return {"trees": trees, "prior_log_odds": self.prior_log_odds, "gains": self.gains}
+
+    @classmethod
+    def restore(cls, stored: dict[str, Any], folder: str) -> BoostedClassifier:
+        trees = [Tree(*map(np.array, nodes), levels) for *nodes, levels in stored["trees"]]
+        return cls(trees, stored["prior_log_odds"], stored["gains"])
+
+
+_CLASSIFIERS = {kind.__name__: kind for kind in (LinearClassifier, ForestClassifier, BoostedClassifier)}
+
 
 @dataclass(frozen=True)
 class SatisfactionModel:
     """A classifier with the feature order, fill values, scaling and selection that it was trained on."""
 
     transform: FeatureTransform
-    classifier: LinearClassifier | TreeClassifier
+    classifier: LinearClassifier | ForestClassifier | BoostedClassifier
 
     @property
     def width(self) -> int:
         return len(self.transform.names)
 
     def importances(self) -> dict[str, float]:
-        """By used feature: the absolute coefficient, or the trees' share of impurity reduction."""
         return dict(zip(self.transform.used_names, self.classifier.importances(), strict=True))
 
     def with_probability(self, rows: DataFrame, features: str) -> DataFrame:
@@ -94,13 +150,11 @@ class SatisfactionModel:
         """Write the model to a new folder. Its description comes last, so a partial save is no model."""
         if self.is_saved(spark, path):
             raise FileExistsError(f"{path} holds a model already")
-        description = {"transform": asdict(self.transform)}
-        if isinstance(self.classifier, LinearClassifier):
-            description["linear"] = asdict(self.classifier)
-        else:
-            folder = f"trees-{uuid.uuid4().hex}"
-            self.classifier.trees.save(f"{path}/{folder}")
-            description["trees"] = {"kind": type(self.classifier.trees).__name__, "folder": folder}
+        description = {
+            "transform": asdict(self.transform),
+            "kind": type(self.classifier).__name__,
+            "classifier": self.classifier.store(path),
+        }
         files.publish_json(spark, f"{path}/model.json", description)
 
     @staticmethod
@@ -110,11 +164,8 @@ class SatisfactionModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SatisfactionModel:
         description = files.read_json(spark, f"{path}/model.json")
-        transform = FeatureTransform(**description["transform"])
-        if "linear" in description:
-            return cls(transform, LinearClassifier(**description["linear"]))
-        trees = description["trees"]
-        return cls(transform, TreeClassifier(_TREE_MODELS[trees["kind"]].load(f"{path}/{trees['folder']}")))
+        classifier = _CLASSIFIERS[description["kind"]].restore(description["classifier"], path)
+        return cls(FeatureTransform(**description["transform"]), classifier)
 
 
 def score_table(dataset: DataFrame, model: Scorer, keep: Sequence[str]) -> DataFrame:
@@ -128,3 +179,7 @@ def score_table(dataset: DataFrame, model: Scorer, keep: Sequence[str]) -> DataF
         raise ValueError(f"The model takes {model.width} features, but the table has {len(names)}")
     rows = dataset.select(*keep, feature_array(dataset, names).alias("_features"))
     return model.with_probability(rows, "_features").select(*keep, F.col(PROBABILITY).cast("float"))
+
+
+def _from_log_odds(margin: Column) -> Column:
+    return 1 / (1 + F.exp(-margin))

@@ -39,6 +39,16 @@ class TrainingSet:
         """Whether there are two classes, and features to tell them apart by."""
         return len(self.moments.classes) == 2 and any(self.transform.used)
 
+    @property
+    def prior_log_odds(self) -> float:
+        """The log odds of class 1, smoothed so that they are finite even with one class."""
+        sizes = self.moments.class_sizes
+        return math.log((sizes.get(1, 0) + 0.5) / (sizes.get(0, 0) + 0.5))
+
+    def arrays(self) -> DataFrame:
+        """`vectors`, with the standardized features as the array `features`."""
+        return self.vectors.select(ROW_ID, LABEL, vector_to_array(F.col(VECTOR)).alias(FEATURES))
+
     def shared(self, key: Hashable, compute: Callable[[], Shared]) -> Shared:
         """Derive something from these rows once, however many concurrent fits ask for it."""
         with self._locks.setdefault(key, threading.Lock()):
@@ -50,8 +60,7 @@ class TrainingSet:
         """`vectors` together with the synthetic minority rows that make the classes equal."""
 
         def compute() -> DataFrame:
-            sizes = self.moments.class_sizes
-            real = self.vectors.select(ROW_ID, LABEL, vector_to_array(F.col(VECTOR)).alias(FEATURES))
+            real, sizes = self.arrays(), self.moments.class_sizes
             synthetic = synthetic_rows(real, sizes, seed).selectExpr(f"-1 - synthetic_no AS {ROW_ID}", LABEL, FEATURES)
             return _laid_out(real.unionByName(synthetic), 2 * max(sizes.values()))
 

@@ -41,13 +41,10 @@ def quantiles(frame: DataFrame, value: str, fractions: Mapping[str, float], by:
     wanted = double_array(fractions.values())
 
     def ranks(size: Column) -> Column:
-        return F.flatten(
-            F.transform(wanted, lambda q: F.array(F.floor(q * (size - 1)), F.ceil(q * (size - 1))))
-        )
+        return F.flatten(F.transform(wanted, lambda q: F.array(F.floor(q * (size - 1)), F.ceil(q * (size - 1)))))
 
-    found = _weighted_values(frame, value, by, ranks).groupBy(*by).agg(
-        F.percentile("_value", wanted, F.col("_rows")).alias("_found")
-    )
+    weighted = _weighted_values(frame, value, by, ranks)
+    found = weighted.groupBy(*by).agg(F.percentile("_value", wanted, F.col("_rows")).alias("_found"))
     return found.select(*by, *(F.col("_found")[n].alias(name) for n, name in enumerate(fractions)))
 
 
@@ -79,7 +76,7 @@ def _weighted_values(frame: DataFrame, value: str, by: Sequence[str], ranks: Ran
 
     bands = _count_bands(values, by, BAND_BITS[0])
     for bits, finer_bits in zip(BAND_BITS, BAND_BITS[1:]):
-        is_open = (F.col("_low") < F.col("_high")) & F.exists(ranks(F.col("_size")), _holds)
+        is_open = (F.col("_value") < F.col("_highest")) & F.exists(ranks(F.col("_size")), _holds)
         marked = checkpoint(_with_positions(bands, by).select(*bands.columns, is_open.alias("_open")))
         open_bands, bands = marked.where("_open"), marked.where("NOT _open").drop("_open")
         widest = open_bands.orderBy(F.desc("_rows")).take(MAX_BROADCAST_BANDS + 1)
@@ -87,17 +84,18 @@ def _weighted_values(frame: DataFrame, value: str, by: Sequence[str], ranks: Ran
             break
         if len(widest) <= MAX_BROADCAST_BANDS:
             values, open_bands = _of_groups(values, by, widest), F.broadcast(open_bands)
-        inside = _inside(values, open_bands, by, bits)
+        values = _inside(values, open_bands, by, bits)
         resolve = widest[0]["_rows"] <= RESOLVED_BAND_ROWS
-        bands = bands.unionByName(_count_bands(inside, by, DOUBLE_BITS if resolve else finer_bits))
+        bands = bands.unionByName(_count_bands(values, by, DOUBLE_BITS if resolve else finer_bits))
         if resolve:
             break
-    return bands.select(*by, F.col("_low").alias("_value"), "_rows")
+    return bands.select(*by, "_value", "_rows")
 
 
 def _count_bands(values: DataFrame, by: Sequence[str], bits: int) -> DataFrame:
+    """One row per group and band, whose lowest value stands for all its rows."""
     return values.groupBy(*by, to_significant_bits(F.col("_value"), bits).alias("_band")).agg(
-        F.min("_value").alias("_low"), F.max("_value").alias("_high"), F.count("*").alias("_rows")
+        F.min("_value").alias("_value"), F.max("_value").alias("_highest"), F.count("*").alias("_rows")
     )
 
 
@@ -109,20 +107,15 @@ def _of_groups(values: DataFrame, by: Sequence[str], open_bands: list[Row]) -> D
 
 
 def _inside(values: DataFrame, bands: DataFrame, by: Sequence[str], bits: int) -> DataFrame:
-    bands = bands.withColumnsRenamed({name: f"_of_{name}" for name in by})
-    condition = [
-        *(F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in by),
-        to_significant_bits(F.col("_value"), bits) == F.col("_band"),
-        F.col("_value").between(F.col("_low"), F.col("_high")),
-    ]
-    return values.join(bands, condition, "left_semi")
+    wanted = bands.select("_band", *(F.col(name).alias(f"_of_{name}") for name in by))
+    same_group = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in by]
+    return values.join(wanted, [*same_group, to_significant_bits(F.col("_value"), bits) == F.col("_band")], "left_semi")
 
 
 def _with_positions(weighted: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add the group's `_size` and `_end`, the rank after the row's last."""
     group = Window.partitionBy(*by)
-    order = "_low" if "_low" in weighted.columns else "_value"
-    so_far = group.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = group.orderBy("_value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return weighted.withColumns({"_end": F.sum("_rows").over(so_far), "_size": F.sum("_rows").over(group)})
 
 

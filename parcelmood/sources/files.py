@@ -93,7 +93,7 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    write_bytes(spark, path, json.dumps(content, indent=1).encode())
+    write_bytes(spark, path, json.dumps(content).encode())
 
 
 def publish_json(spark: SparkSession, path: str, content: Any) -> None:

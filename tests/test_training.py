@@ -19,8 +19,8 @@ from tests.comparison import assert_same_rows
 
 # Every family, with few trees.
 EXPERIMENTS = [
-    Experiment("boosted_trees", {"trees": 8, "max_depth": 3}),
-    Experiment("deep_boosted_trees", {"trees": 4, "max_depth": 4}),
+    Experiment("boosted_trees", {"trees": 15}),
+    Experiment("deep_boosted_trees", {"trees": 10}),
     *(Experiment(name, {"trees": 20, "max_depth": 6}) for name in ("smote_forest", "random_forest", "balanced_forest")),
     Experiment("logistic"),
     Experiment("selected_logistic", {"c": 0.1, "features_kept": 10}),
