@@ -9,12 +9,15 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Lets adaptive execution size the partitions of cached joins too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # The jobs repeat similar plans, and the default cache forgets their compiled code too soon.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column makes wide feature tables slow to plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -39,6 +39,7 @@ def either_reader(request, spark, monkeypatch):
 
 @pytest.mark.parametrize("line_feed", ["\n", "n"], ids=["several lines", "one line"])
 def test_any_text_survives_csv(spark, tmp_path, either_reader, line_feed):
+    # Made-up texts: every short string of the characters that CSV treats specially.
     alphabet = ['"', ",", "\\", line_feed, "\r", " ", "\t", "#", "é", "👍"]
     texts = ["".join(chars) for length in (1, 2, 3, 4) for chars in itertools.product(alphabet, repeat=length)]
     rows = [(text, n, text) for n, text in enumerate(texts)]
@@ -49,6 +50,7 @@ def test_any_text_survives_csv(spark, tmp_path, either_reader, line_feed):
 
 def test_a_stray_quote_in_a_large_file_fails_instead_of_merging_rows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 0)
+    # A made-up export that breaks the quoting rules on purpose.
     (tmp_path / "a.csv").write_text('order_id,note\na,5" disk\nb,3" disk\n')
     with pytest.raises(SparkRuntimeException, match="Line 2 of .* has a quote outside quotes"):
         read_csv_columns(spark, str(tmp_path), ["order_id"]).collect()
@@ -106,7 +108,8 @@ def test_batches_align_by_name_and_unfinished_ones_stay_hidden(spark, tmp_path):
     assert dataset.append_new_orders(later) == 1
     unfinished = tmp_path / "batch_id=load-000000002"
     unfinished.mkdir()
-    (unfinished / "part-0.parquet").write_text("cut off by a made-up crash")
+    # A broken file, made up to stand for a write that crashed.
+    (unfinished / "part-0.parquet").write_text("cut off")
     assert_same_rows(
         read_feature_rows(spark, dataset.path).collect(),
         [("a", 1, 1.5, None, "initial"), ("b", 1, None, 2, "load-000000001")],
@@ -133,7 +136,8 @@ def test_the_key_index_is_a_set_and_fails_when_damaged(spark, tmp_path, either_p
     for _ in range(2):
         index.merge(orders(spark, "a", "A", "a ", "a"))
     assert sorted(row.order_id for row in index.read().collect()) == ["A", "a", "a "]
-    (tmp_path / "batch_id=merge-000000001" / "part-9.parquet").write_text("made-up damage")
+    # A broken file, made up to stand for a damaged index.
+    (tmp_path / "batch_id=merge-000000001" / "part-9.parquet").write_text("no longer Parquet")
     with pytest.raises(Py4JJavaError):
         index.merge(orders(spark, "b"))
 
