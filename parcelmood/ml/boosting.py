@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 
 from parcelmood.functions.orders import LABEL
 from parcelmood.ml.blocks import as_matrix
-from parcelmood.ml.features import FEATURES, ROW_ID, feature_quantiles
+from parcelmood.ml.features import FEATURES, ROW_ID, long_form
 from parcelmood.ml.model import BoostedClassifier
-from parcelmood.ml.trees import BLOCK_SCHEMA, Block, GrowingTree, Tree, loss_histogram, unpack
+from parcelmood.ml.trees import BIN_TYPE, BLOCK_SCHEMA, Block, GrowingTree, Tree, loss_histogram, unpack
+from parcelmood.operators.quantiles import equal_count_bins
 from parcelmood.scratch import cached, checkpoint
 
 MAX_BINS = 64
@@ -69,7 +70,7 @@ class Boosting:
                 for number in passes[first : first + _PASSES_PER_CACHE]:
                     if number < self.trees:
                         growing.append(self._start_tree(random, bins.width))
-                    histograms = _histograms(current, partitions, finished[applied:], growing, len(bins.edges))
+                    histograms = _histograms(current, partitions, finished[applied:], growing, bins)
                     growing = [self._add_level(one, sums, bins, gains) for one, sums in zip(growing, histograms)]
                     if growing[0].tree.levels == self.max_depth:
                         finished.append(growing.pop(0).tree)
@@ -84,11 +85,11 @@ class Boosting:
     def _add_level(self, growing: GrowingTree, sums: np.ndarray, bins: _Bins, gains: np.ndarray) -> GrowingTree:
         """Split the leaves that gain most, credit `gains` by feature, and give every leaf its Newton step."""
         tree, leaves = growing.tree, growing.tree.leaves
-        whole = sums.sum(axis=2, keepdims=True) / len(growing.columns)
-        below = bins.up_to_each(sums)
+        whole, below = sums[:, :, -1:], bins.up_to_each(sums)
         above = whole - below
-        is_allowed = np.minimum(below[1], above[1]) >= self.min_leaf_weight
-        gain = np.where(is_allowed, self._worth(below) + self._worth(above) - self._worth(whole), 0)
+        is_allowed = np.isin(bins.feature, growing.columns) & (np.minimum(below[1], above[1]) >= self.min_leaf_weight)
+        # Single precision keeps ties as ties, in whatever order the sums were added.
+        gain = np.where(is_allowed, self._worth(below) + self._worth(above) - self._worth(whole), 0).astype(np.float32)
         chosen = np.argsort(-gain.max(axis=1), kind="stable")[: self._split_budget(tree)]
         chosen = chosen[gain[chosen].max(axis=1) > _LEAST_GAIN]
         cuts = gain[chosen].argmax(axis=1)
@@ -124,25 +125,32 @@ class Boosting:
 
 @dataclass(frozen=True)
 class _Bins:
-    """The quantile bins of all features, numbered through: each one's feature and its highest value."""
+    """The quantile bins of all features, numbered through.
+
+    Per bin, its `feature` and its highest value in `edges`; per feature, its first and its fullest bin.
+    """
 
     feature: np.ndarray
     edges: np.ndarray
+    starts: np.ndarray
+    usual: np.ndarray
 
     @classmethod
     def fit(cls, rows: DataFrame) -> _Bins:
-        found = feature_quantiles(rows, {f"edge_{n}": n / MAX_BINS for n in range(MAX_BINS)}).collect()
-        edges = [np.unique([*row[1:], np.inf]) for row in sorted(found)]
-        return cls(np.repeat(np.arange(len(edges)), [len(own) for own in edges]), np.concatenate(edges))
+        found = sorted(equal_count_bins(long_form(rows), "value", MAX_BINS, ["position"]).collect())
+        if len(found) > np.iinfo(BIN_TYPE).max:
+            raise ValueError(f"The features need {len(found)} bins, more than a block can number")
+        feature, edges, row_counts = map(np.array, zip(*found))
+        starts = np.unique(feature, return_index=True)[1]
+        return cls(feature, edges, starts, starts + [own.argmax() for own in np.split(row_counts, starts[1:])])
 
     @property
     def width(self) -> int:
-        return int(self.feature[-1]) + 1
+        return len(self.starts)
 
     def pack(self, rows: DataFrame, margin: float) -> DataFrame:
         """The rows as blocks of bin numbers, all starting from the same margin."""
-        starts = np.searchsorted(self.feature, np.arange(self.width))
-        edges = np.split(self.edges, starts[1:])
+        starts, edges = self.starts, np.split(self.edges, self.starts[1:])
 
         def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -153,9 +161,11 @@ class _Bins:
         return rows.select(FEATURES, LABEL, F.xxhash64(ROW_ID).alias("draw")).mapInArrow(to_blocks, BLOCK_SCHEMA)
 
     def up_to_each(self, sums: np.ndarray) -> np.ndarray:
-        """Running sums over the bins, which begin anew with every feature."""
-        running = sums.cumsum(axis=2)
-        return running - (running - sums)[:, :, np.searchsorted(self.feature, self.feature)]
+        """Fill in the usual bins of a histogram, and sum up to each bin, beginning anew with every feature."""
+        whole, by_bin = sums[:, :, -1:], sums[:, :, :-1].copy()
+        by_bin[:, :, self.usual] = whole - np.add.reduceat(by_bin, self.starts, axis=2)
+        running = by_bin.cumsum(axis=2)
+        return running - (running - by_bin)[:, :, self.starts[self.feature]]
 
     def on_raw_features(self, tree: Tree) -> Tree:
         """The same tree, with feature values for thresholds instead of bin numbers."""
@@ -179,9 +189,10 @@ def _cached_after(blocks: DataFrame, trees: Sequence[Tree]) -> Iterator[DataFram
 
 
 def _histograms(
-    blocks: DataFrame, partitions: int, recent: Sequence[Tree], growing: Sequence[GrowingTree], bin_count: int
+    blocks: DataFrame, partitions: int, recent: Sequence[Tree], growing: Sequence[GrowingTree], bins: _Bins
 ) -> list[np.ndarray]:
     """One pass: each growing tree's derivative sums by leaf and bin, over all partitions."""
+    usual, bin_count = bins.usual, len(bins.edges)
 
     def as_row(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         first = next(parts, None)
@@ -189,7 +200,7 @@ def _histograms(
             yield pa.record_batch({"sums": [sum(parts, first).tobytes()]})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return as_row(loss_histogram(block.after(recent), growing, bin_count) for block in unpack(batches))
+        return as_row(loss_histogram(block.after(recent), growing, usual, bin_count) for block in unpack(batches))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return as_row(np.frombuffer(part.as_buffer()) for batch in batches for part in batch["sums"])
@@ -198,5 +209,5 @@ def _histograms(
     while partitions > FAN_IN:
         partitions = math.ceil(partitions / FAN_IN)
         sums = sums.repartitionById(partitions, F.spark_partition_id()).mapInArrow(add_up, _SUMS_SCHEMA)
-    total = sum(np.frombuffer(row.sums) for row in sums.collect()).reshape(2, -1, bin_count)
+    total = sum(np.frombuffer(row.sums) for row in sums.collect()).reshape(2, -1, bin_count + 1)
     return np.split(total, np.cumsum([len(one.tree.leaves) for one in growing[:-1]], dtype=int), axis=1)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
 from itertools import compress
 
@@ -42,15 +42,15 @@ def feature_array(dataset: DataFrame, names: Sequence[str]) -> Column:
     return _array_of(numbers).alias(FEATURES)
 
 
-def feature_quantiles(rows: DataFrame, fractions: Mapping[str, float]) -> DataFrame:
-    """Exact quantiles of each feature that has values, by its `position` in the array."""
-    return quantiles(_long_form(rows), "value", fractions, ["position"])
+def long_form(rows: DataFrame) -> DataFrame:
+    """One row per `value` of the feature arrays, with its `position`."""
+    return rows.select(F.posexplode_outer(FEATURES).alias("position", "value"))
 
 
 def profile_features(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per feature: its gaps, its extremes, its exact median and whether it varies and so is `kept`."""
     listed = frame_of(rows.sparkSession, enumerate(names), "position int, feature string")
-    gaps = _long_form(rows).groupBy("position").agg(F.count_if(F.col("value").isNull()).alias("missing"))
+    gaps = long_form(rows).groupBy("position").agg(F.count_if(F.col("value").isNull()).alias("missing"))
     return (
         listed.join(gaps, "position", "left")
         .join(_ranges(rows), "position", "left")
@@ -120,9 +120,5 @@ def _array_of(numbers: Iterable[str]) -> Column:
     return F.expr(f"CAST(array({', '.join(numbers)}) AS ARRAY<DOUBLE>)")
 
 
-def _long_form(rows: DataFrame) -> DataFrame:
-    return rows.select(F.posexplode_outer(FEATURES).alias("position", "value"))
-
-
 def _ranges(rows: DataFrame) -> DataFrame:
-    return feature_quantiles(rows, {"min_value": 0, "fill_value": 0.5, "max_value": 1})
+    return quantiles(long_form(rows), "value", {"min_value": 0, "fill_value": 0.5, "max_value": 1}, ["position"])

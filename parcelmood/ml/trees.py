@@ -14,7 +14,8 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_SCHEMA = "bins binary, labels binary, draws binary, margins binary"
-_BLOCK_TYPES = (np.uint16, np.uint8, np.uint64, np.float64)
+BIN_TYPE = np.uint16
+_BLOCK_TYPES = (BIN_TYPE, np.uint8, np.uint64, np.float64)
 
 
 class Tree(NamedTuple):
@@ -34,7 +35,8 @@ class Tree(NamedTuple):
         numbers, row_starts = matrix.ravel(), np.arange(len(matrix)) * matrix.shape[1]
         nodes = np.zeros(len(matrix), np.intp)
         for _ in range(self.levels):
-            nodes = self.left[nodes] + (numbers[row_starts + self.feature[nodes]] > self.threshold[nodes])
+            is_above = numbers.take(row_starts + self.feature.take(nodes)) > self.threshold.take(nodes)
+            nodes = self.left.take(nodes) + is_above
         return nodes
 
 
@@ -75,17 +77,24 @@ def margins_of(trees: Iterable[Tree], matrix: np.ndarray) -> np.ndarray:
     return sum((tree.value[tree.leaf_of(matrix)] for tree in trees), np.zeros(len(matrix)))
 
 
-def loss_histogram(block: Block, growing: Sequence[GrowingTree], bin_count: int) -> np.ndarray:
-    """The log loss's first and second derivatives, summed per leaf of the growing trees and per bin."""
+def loss_histogram(block: Block, growing: Sequence[GrowingTree], usual_bins: np.ndarray, bin_count: int) -> np.ndarray:
+    """The log loss's first and second derivatives per leaf of the growing trees: by bin, and last in total.
+
+    Most values lie in their feature's usual bin. That one is left at 0, as it follows from the total.
+    """
     probability = (1 + np.tanh(block.margins / 2)) / 2
-    derivatives = np.stack([probability - block.labels, probability * (1 - probability)])
+    per_row = (probability - block.labels, probability * (1 - probability))
+    with_total = np.column_stack([block.bins, np.full(len(block.bins), bin_count, block.bins.dtype)])
+    counted = with_total != np.append(usual_bins, 0).astype(with_total.dtype)
+    bins, entries = with_total[counted].astype(np.intp), np.count_nonzero(counted, axis=1)
+    derivatives = [derivative.repeat(entries) for derivative in per_row]
     histograms = []
-    for tree, columns, scrambler, draw_limit in growing:
-        sampled = block.draws * scrambler <= draw_limit
-        bins, leaves = block.bins[sampled], tree.leaves
-        leaf_starts = np.searchsorted(leaves, tree.leaf_of(bins)) * bin_count
-        places = (bins.take(columns, axis=1) + leaf_starts[:, None]).ravel()
-        amounts = derivatives[:, sampled].repeat(len(columns), axis=1)
-        sums = [np.bincount(places, amount, len(leaves) * bin_count) for amount in amounts]
-        histograms.append(np.reshape(sums, (2, len(leaves), bin_count)))
-    return np.concatenate(histograms, axis=1, dtype=np.float64)
+    for tree, _, scrambler, draw_limit in growing:
+        leaves = tree.leaves
+        # Rows outside the tree's sample go to a spare leaf, which is cut off again.
+        places = np.searchsorted(leaves, np.arange(len(tree.left)))[tree.leaf_of(block.bins)]
+        places[block.draws * scrambler > draw_limit] = len(leaves)
+        places = (places * (bin_count + 1)).repeat(entries) + bins
+        sums = [np.bincount(places, derivative, (len(leaves) + 1) * (bin_count + 1)) for derivative in derivatives]
+        histograms.append(np.reshape(sums, (2, -1, bin_count + 1))[:, :-1])
+    return np.concatenate(histograms, axis=1)

@@ -10,6 +10,7 @@ pass, most measures two, and nothing more than four.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -68,14 +69,32 @@ def order_statistics(frame: DataFrame, value: str, ranks: Ranks, by: Sequence[st
     )
 
 
+def equal_count_bins(frame: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> DataFrame:
+    """In one pass, cut each group into at most `bins` ranges of similar size: `by`, `highest`, `row_count`.
+
+    Values that agree in their first three digits may share a range whatever its size.
+    """
+    bands = _with_positions(_count_bands(_values(frame, value, by), by, BAND_BITS[0]), by)
+    middle = (F.col("_end") - F.col("_rows") / 2) / F.col("_size")
+    return (
+        bands.groupBy(*by, F.floor(middle * bins).alias("_bin"))
+        .agg(F.max("_highest").alias("highest"), F.sum("_rows").alias("row_count"))
+        .drop("_bin")
+    )
+
+
+def _values(frame: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    return frame.select(*by, F.col(value).cast("double").alias("_value")).dropna(subset="_value")
+
+
 def _weighted_values(frame: DataFrame, value: str, by: Sequence[str], ranks: Ranks) -> DataFrame:
     """Boundedly many `_value` and `_rows` pairs per group that agree with it at the wanted ranks."""
-    values = frame.select(*by, F.col(value).cast("double").alias("_value")).dropna(subset="_value")
+    values = _values(frame, value, by)
     if is_small(frame):
         return values.withColumn("_rows", F.lit(1).cast("long"))
 
     bands = _count_bands(values, by, BAND_BITS[0])
-    for bits, finer_bits in zip(BAND_BITS, BAND_BITS[1:]):
+    for bits, finer_bits in pairwise(BAND_BITS):
         is_open = (F.col("_value") < F.col("_highest")) & F.exists(ranks(F.col("_size")), _holds)
         marked = checkpoint(_with_positions(bands, by).select(*bands.columns, is_open.alias("_open")))
         open_bands, bands = marked.where("_open"), marked.where("NOT _open").drop("_open")

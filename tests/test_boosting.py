@@ -70,12 +70,18 @@ def test_the_model_does_not_depend_on_the_partitions(spark, monkeypatch):
     assert max(len(tree.leaves) for tree in whole.trees) == 6
 
 
-def test_each_tree_samples_its_share_of_rows_and_features():
+def test_each_tree_samples_its_share_of_rows():
     random, rows = np.random.default_rng(0), 20_000
     draws = random.integers(2**64, size=rows, dtype=np.uint64)
-    block = Block(np.tile(np.arange(10), (rows, 1)), np.zeros(rows), draws, np.zeros(rows))
-    growing = [replace(ALL_ROWS, row_share=0.8, feature_share=0.8)._start_tree(random, 10) for _ in range(2)]
-    first, second = 2 * loss_histogram(block, growing, bin_count=10)[0] / rows
-    assert np.count_nonzero(first) == np.count_nonzero(second) == 8
-    assert first.max() != second.max()
-    assert (first.max(), second.max()) == pytest.approx((0.8, 0.8), abs=0.01)
+    block = Block(np.zeros((rows, 1), np.uint16), np.zeros(rows), draws, np.zeros(rows))
+    growing = [replace(ALL_ROWS, row_share=0.8)._start_tree(random, 1) for _ in range(2)]
+    first, second = 2 * loss_histogram(block, growing, usual_bins=np.zeros(1), bin_count=1)[0, :, -1] / rows
+    assert first != second
+    assert (first, second) == pytest.approx((0.8, 0.8), abs=0.01)
+
+
+def test_each_tree_keeps_to_its_share_of_features(spark):
+    model = fit(spark, replace(ALL_ROWS, trees=6, max_depth=2, feature_share=0.25))
+    used = [set(np.delete(tree.feature, tree.leaves)) for tree in model.trees]
+    assert max(map(len, used)) == 1
+    assert len(set().union(*used)) > 1

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from parcelmood.operators import quantiles as module
 from parcelmood.operators.frames import frame_of
 from parcelmood.operators.imputation import exact_medians, fill_with_indicator
-from parcelmood.operators.quantiles import order_statistics, quantiles
+from parcelmood.operators.quantiles import equal_count_bins, order_statistics, quantiles
 from tests.comparison import assert_same_rows
 
 FRACTIONS = {"lowest": 0.0, "q1": 0.25, "median": 0.5, "tail": 0.999, "highest": 1.0}
@@ -51,6 +51,13 @@ def test_order_statistics_are_the_sorted_values(values, either_plan):
     assert_same_rows(found.collect(), expected, tolerance=0)
 
 
+def test_bins_are_even_and_a_rare_value_keeps_its_own(spark):
+    rows = [*(("even", n) for n in range(400)), *[("flag", 0)] * 999, ("flag", 1)]
+    bins = equal_count_bins(frame_of(spark, rows, "name string, x int"), "x", 4, ["name"])
+    even = [("even", highest, 100) for highest in (99, 199, 299, 399)]
+    assert sorted(bins.collect()) == [*even, ("flag", 0, 999), ("flag", 1, 1)]
+
+
 def test_medians_fill_gaps(spark, either_plan):
     frame = frame_of(spark, [(1, None), (2, None), (3, None), (4, None), (None, None)], "x int, nothing double")
     assert exact_medians(frame, ["x", "nothing"]) == {"x": 2.5, "nothing": None}
