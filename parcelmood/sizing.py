@@ -14,6 +14,7 @@ DEFAULT_SMALL_INPUT_BYTES = 16 * 2**20
 
 _LEAST_TASK_BYTES = 128 * 2**10
 _FULL_TASK_BYTES = 32 * 2**20
+_LEAST_FILE_ROWS = 50_000
 
 
 def input_bytes(frame: DataFrame) -> int:
@@ -38,3 +39,8 @@ def spread(frame: DataFrame) -> DataFrame:
     size, cores = input_bytes(frame), frame.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _LEAST_TASK_BYTES)
     return frame.repartition(tasks) if tasks > 1 and size < cores * _FULL_TASK_BYTES else frame
+
+
+def in_few_files(cached: DataFrame, row_count: int) -> DataFrame:
+    """Merge the partitions of a cached frame, so that a small write does not leave one file for each."""
+    return cached.coalesce(1 + row_count // _LEAST_FILE_ROWS)

@@ -9,6 +9,7 @@ from parcelmood.operators.frames import conform, nan_to_null
 from parcelmood.operators.joins import lookup, matching_rows
 from parcelmood.scratch import cached
 from parcelmood.session import suit_wide_rows
+from parcelmood.sizing import in_few_files
 from parcelmood.sources import files
 from parcelmood.sources.batches import BATCH_ID, BatchTable
 from parcelmood.sources.schemas import types_of
@@ -100,7 +101,7 @@ class Dataset:
         with cached(self.with_stored_types(rows)) as batch:
             count = batch.count()
             if count:
-                self.write_batch(batch, batch_id)
+                self.write_batch(in_few_files(batch, count), batch_id)
         return count
 
     def with_stored_types(self, rows: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from parcelmood.functions.latency import (
 from parcelmood.functions.numbers import sum_or_zero
 from parcelmood.reports.service import UNKNOWN_ENDPOINT
 from parcelmood.scratch import cached, new_folder
+from parcelmood.sizing import in_few_files
 from parcelmood.sources.tables import replace_table, stream_table, table_path
 from parcelmood.streaming.requests import SERVED_WIDTH, decode, status
 from parcelmood.streaming.runner import start_stream
@@ -101,8 +102,7 @@ def start_totals(totals: DataFrame, output_dir: str, interval: str | None = None
     def publish(rows: DataFrame, _: str) -> None:
         # Computed first, so that the old table stays readable while the new rows are counted.
         with cached(rows):
-            rows.count()
-            replace_table(rows.hint("rebalance"), output_dir, _TOTALS)
+            replace_table(in_few_files(rows, rows.count()), output_dir, _TOTALS)
 
     return start_stream(totals, publish, output_dir, interval, output_mode="complete")
 

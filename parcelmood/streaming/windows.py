@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from parcelmood.functions.times import hour_number
 from parcelmood.operators.frames import frame_of
 from parcelmood.scratch import cached
+from parcelmood.sizing import in_few_files
 from parcelmood.sources import files
 from parcelmood.sources.batches import BATCH_ID
 from parcelmood.streaming.runner import start_stream
@@ -70,8 +71,10 @@ class WindowedReport:
         hour = hour_number(F.col("window_end"))
         contributions = f"{output_dir}/contributions"
         with cached(self._count(rows)) as added:
-            touched = [f"{contributions}/{_HOUR}={number}" for (number,) in added.select(hour).distinct().collect()]
-            _replace_partitions(added, {_HOUR: hour, BATCH_ID: F.lit(batch_id)}, contributions)
+            rows_per_hour = dict(added.groupBy(hour).count().collect())
+            compact = in_few_files(added, sum(rows_per_hour.values()))
+            _replace_partitions(compact, {_HOUR: hour, BATCH_ID: F.lit(batch_id)}, contributions)
+        touched = [f"{contributions}/{_HOUR}={number}" for number in rows_per_hour]
         if touched:
             parts = rows.sparkSession.read.schema(added.schema).option("recursiveFileLookup", True).parquet(*touched)
             _replace_partitions(self.finish(self._add_up(parts)), {_HOUR: hour}, f"{output_dir}/windows")
