@@ -55,6 +55,12 @@ class Boosting:
     feature_share: float
     seed: int
 
+    def __post_init__(self) -> None:
+        if min(self.trees, self.max_depth, self.max_leaves, self.min_leaf_weight, self.penalty) <= 0:
+            raise ValueError(f"Sizes, the leaf weight and the penalty must be positive: {self}")
+        if not all(0 < share <= 1 for share in (self.learning_rate, self.row_share, self.feature_share)):
+            raise ValueError(f"The rate and the shares must lie in (0, 1]: {self}")
+
     def fit(self, rows: DataFrame, prior_log_odds: float) -> BoostedClassifier:
         """Fit on rows with a `row_id`, the label and complete `features`, keeping their partitions."""
         bins = _Bins.fit(rows)
@@ -117,6 +123,7 @@ class Boosting:
         return math.ceil((self.max_leaves - leaves) / levels_left)
 
     def _worth(self, sums: np.ndarray) -> np.ndarray:
+        """Twice the loss that a leaf with these summed derivatives saves by a full Newton step."""
         return sums[0] ** 2 / (sums[1] + self.penalty)
 
     def _step(self, sums: np.ndarray) -> np.ndarray:

@@ -70,6 +70,12 @@ def test_the_model_does_not_depend_on_the_partitions(spark, monkeypatch):
     assert max(len(tree.leaves) for tree in whole.trees) == 6
 
 
+@pytest.mark.parametrize("mistake", [{"max_depth": -1}, {"penalty": 0}, {"row_share": 80}])
+def test_senseless_parameters_are_refused(mistake):
+    with pytest.raises(ValueError, match="must"):
+        replace(ALL_ROWS, **mistake)
+
+
 def test_each_tree_samples_its_share_of_rows():
     random, rows = np.random.default_rng(0), 20_000
     draws = random.integers(2**64, size=rows, dtype=np.uint64)

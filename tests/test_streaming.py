@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from parcelmood.ml.model import LinearClassifier
 from parcelmood.operators.frames import frame_of
 from parcelmood.parallel import map_jobs
+from parcelmood.plans.increments import load_inbox
 from parcelmood.sources.batches import BatchTable
 from parcelmood.sources.lake import Lake
 from parcelmood.sources.tables import read_table, stream_table
@@ -158,3 +159,13 @@ def test_deliveries_are_stored_and_scored_once_however_they_are_batched(spark, t
 
     assert sorted(row.row_id for row in lake.dataset.read().collect()) == [0, 1, 3, 5, 6]
     assert sorted(predictions.read().drop("batch_id").collect()) == [(1, 0.5), (3, 0.5), (5, 0.75), (6, 0.5)]
+
+
+def test_the_stream_does_not_repeat_what_a_batch_load_has_stored(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    made_up.write_rows(tmp_path / "inbox/first.parquet", "processed_orders", [(1, 1, "x"), (2, None, "y")])
+    load_inbox(lake)
+    made_up.write_rows(tmp_path / "inbox/second.parquet", "processed_orders", [(3, 2, "z")])
+    stream = deliveries.stream_inbox(lake, spark.read.parquet(f"{tmp_path}/inbox/first.parquet").schema)
+    deliveries.start_loading(stream, lake.dataset).awaitTermination()
+    assert sorted(row.row_id for row in lake.dataset.read().collect()) == [1, 2, 3]

@@ -6,7 +6,7 @@ from onnxruntime.datasets import get_example
 
 from parcelmood.ml import jobs
 from parcelmood.ml.curves import validation_curve, validation_curve_penalty
-from parcelmood.ml.experiments import GRID, Experiment, run_grid
+from parcelmood.ml.experiments import GRID, Experiment, run_experiment, run_grid
 from parcelmood.ml.model import score_table
 from parcelmood.ml.onnx_model import OnnxClassifier
 from parcelmood.ml.preparation import prepared_orders, stratified_split
@@ -139,6 +139,14 @@ def test_a_depth_curve_reveals_overfitting(spark, learnable_tables):
     assert unlimited.train_f1 - unlimited.held_out_f1 > shallow.train_f1 - shallow.held_out_f1
 
 
+def test_a_run_writes_its_curve_on_request_and_oversamples_inside_the_folds(spark, learnable_tables, tmp_path):
+    own_store, experiment = RunStore(spark, str(tmp_path)), Experiment("smote_forest", {"trees": 3})
+    run_id = run_experiment(prepared_orders(spark, learnable_tables), experiment, own_store, with_curve=True)
+    curve = sorted(own_store.read_table(run_id, "validation_curve").collect())
+    assert [point.value for point in curve] == [3, 5, 10, 15, 20, 30]
+    assert curve[-1].train_f1 > curve[-1].held_out_f1 > 0.75
+
+
 def test_the_training_jobs_learn_from_odd_rows(spark, learnable_tables):
     few_boosted_trees = partial(jobs.train_and_evaluate, experiment=Experiment("boosted_trees", {"trees": 5}))
     forests = (jobs.train_smote_forest, jobs.train_balanced_forest, jobs.train_random_forest)
