@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from parcelmood.llm.arrays import boundaries, hash_strings, map_texts, owners, raw_bytes, scramble, split_words
 
-SAMPLES = 128
+# The estimate of a similarity then has a standard error of at most 1/16.
+SAMPLES = 64
 
 _DIGITS = 4
 _TERMS_AT_ONCE = 2**14
