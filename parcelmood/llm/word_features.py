@@ -61,11 +61,11 @@ def training_texts(texts: pa.Array, labels: np.ndarray, max_features: int) -> Tr
     runs = [(run, hashed_words(texts[run])) for run in bounded_runs(pc.binary_length(texts).to_numpy(), 2**20)]
     if len(np.unique(labels)) < 2:
         return TrainingTexts(np.zeros(0, np.int64), np.zeros(0), [])
-    candidates = np.unique(np.concatenate([words.hashes.ravel() for _, words in runs]), return_counts=True)[0]
+    candidates = np.unique(np.concatenate([words.hashes.ravel() for _, words in runs]))
     uses = np.zeros((2, len(candidates)))
     for run, words in runs:
         each = np.searchsorted(candidates, words.hashes)[words.codes] | owners(words.lengths)[:, None] << 32
-        in_text, counts = np.unique(each, return_counts=True)
+        in_text = np.unique(each)
         np.add.at(uses, (labels[run][in_text >> 32], in_text & 0xFFFFFFFF), 1)
     shares = (uses.sum(axis=1, keepdims=True) + 1) / (uses.sum() + 2)
     expected = shares * uses.sum(axis=0)
