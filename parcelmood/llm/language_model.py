@@ -95,8 +95,7 @@ class _Corpus:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in bounded_batches(batches):
                 packed = {name: [value] for name, value in Block.pack(batch["text"]).items()}
-                doc_ids = pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"])
-                yield pa.record_batch({"doc_ids": doc_ids, "words": [unpack_integers(*packed["lengths"]).sum()]} | packed)
+                yield pa.record_batch({"doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]), **packed})
 
         self.caller = documents.sparkSession
         self.folder = new_folder(self.caller, "ngrams")

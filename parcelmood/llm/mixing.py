@@ -88,7 +88,7 @@ def mix_sources(documents: DataFrame, recipe: Recipe) -> Mix:
     drawn = slots.join(_blocks(laid, recipe.block_words), ["source_key", "block"])
     spans = drawn.withColumn("length", F.least("length", F.col("room") - F.col("offset"))).where("length > 0")
 
-    uses = spans.groupBy(_row_key()).agg(F.sum("length").alias("taken"), F.count_if(F.col("start") == 0).alias("copies"))
+    uses = spans.groupBy(_row_key()).agg(F.sum("length").alias("taken"), F.expr("count_if(start = 0) AS copies"))
     used = laid.select("*", _row_key()).join(uses, "row", "left").fillna(0, ["taken", "copies"])
     report = lookup(used, sources.select("source_key", "source_size", "target"), "source_key", keys_from=sizes)
     return Mix(
@@ -187,7 +187,9 @@ def _shard_counts(sources: DataFrame, recipe: Recipe) -> DataFrame:
     """Shuffle the tickets of all sources, deal them to the shards, and `count` each source's in each `shard`."""
     total = sources.agg(F.max("last_ticket")).first()[0] or 1
     first, last = F.col("last_ticket") - F.col("tickets"), F.col("last_ticket") - 1
-    bundles = sources.where("tickets > 0").withColumn("from", F.explode(F.sequence(first, last, F.lit(_TICKETS_PER_ROW))))
+    # A source's tickets are numbered in bundles, so that many tasks share a large one.
+    starts = F.sequence(first, last, F.lit(_TICKETS_PER_ROW))
+    bundles = sources.where("tickets > 0").withColumn("from", F.explode(starts))
     ticket = F.explode(F.sequence("from", F.least(F.col("from") + (_TICKETS_PER_ROW - 1), last)))
     tickets = bundles.repartition(1 + total // _TICKETS_PER_ROW).select("source_key", ticket.alias("ticket"))
     shard = quotient(permuted(F.col("ticket"), F.lit(total), F.lit(recipe.seed)), recipe.shard_blocks)

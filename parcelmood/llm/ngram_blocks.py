@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -47,10 +47,11 @@ class Block(NamedTuple):
     words: np.ndarray
 
     @staticmethod
-    def pack(texts: pa.Array) -> dict[str, bytes]:
+    def pack(texts: pa.Array) -> dict[str, int | bytes]:
+        """The number of `words`, and the columns from which `unpack` restores the block."""
         words = split_words(pc.ascii_lower(texts))
         parts = {"lengths": words.lengths, "vocabulary": hash_strings(words.vocabulary), "codes": words.codes}
-        return {name: pack_integers(values) for name, values in parts.items()}
+        return {"words": len(words.codes), **{name: pack_integers(values) for name, values in parts.items()}}
 
     @classmethod
     def unpack(cls, row: dict) -> Block:

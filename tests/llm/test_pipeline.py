@@ -33,7 +33,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, small_tables
 @pytest.mark.parametrize("rows", [ODD_DOCUMENTS, []], ids=["odd rows", "no rows"])
 def test_odd_and_empty_tables_pass_all_stages(spark, tmp_path, rows):
     documents_of(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
-    frame_of(spark, [(4, 0), (None, 1), (5, None)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    labels = frame_of(spark, [(4, 0), (None, 1), (5, None)], "doc_id long, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
     packed = Counter(row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).where("piece = 0").collect())
     del packed[8]
     assert packed == dict.fromkeys([None, 4, 5, 6, 10, 11, 2**63 - 1] if rows else [], 3)

@@ -39,10 +39,10 @@ def test_odd_pages_come_back_with_their_full_payloads(pages, tmp_path, either_pl
     index = warc.write_archives(pages, str(tmp_path))
     assert_same_rows(index.select("page_id", "url").collect(), [page[:2] for page in PAGES])
     records = warc.resolve_revisits(warc.read_records(index, str(tmp_path), max_gap=0, max_read=900))
-    expected = [
-        (page_id, "revisit" if page_id in REFERS_TO else "response", REFERS_TO.get(page_id), len(body), digest(body), body)
-        for page_id, body in ((page_id, (html or "").encode()) for page_id, _, html in PAGES)
-    ]
+    expected = []
+    for page_id, _, html in PAGES:
+        kind, body = "revisit" if page_id in REFERS_TO else "response", (html or "").encode()
+        expected.append((page_id, kind, REFERS_TO.get(page_id), len(body), digest(body), body))
     assert_same_rows(records.drop("target_uri").collect(), expected)
 
 
