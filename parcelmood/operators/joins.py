@@ -6,7 +6,9 @@ from typing import Any, Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from parcelmood.functions.literals import quoted
 from parcelmood.sizing import input_bytes, is_small
 
 JoinType = Literal["left", "inner", "right", "left_anti"]
@@ -18,6 +20,8 @@ _SAMPLED_BYTES = 4 * 2**20
 _SMALLEST_SAMPLE_FRACTION = 1e-6
 _FEWEST_SIGHTINGS = 20
 _HASH_ENTRY_BYTES = 48
+# Floats are left out of the salt, because a sum that is computed again may differ in its last bits.
+_EXACT_TYPES = (T.StringType, T.IntegralType, T.DateType, T.TimestampType, T.TimestampNTZType)
 _SALT = "_salt"
 _MATCHED = "_matched"
 
@@ -78,8 +82,11 @@ def _salted_join(facts: DataFrame, table: DataFrame, key: str, how: JoinType, he
     salts = _shuffle_partitions(facts)
     named = [value for value in heavy if value is not None]
     is_heavy = F.coalesce(F.col(key).isin(named), F.lit(False))
-    # The input partition separates even identical rows, and is the same when a task runs again.
-    salt = F.when(is_heavy | F.col(key).isNull(), F.spark_partition_id() % salts).otherwise(0)
+    # The hash spreads a key that arrives in one partition, and the input partition even identical rows.
+    # Both are the same when a task runs again.
+    values = [quoted(field.name) for field in facts.schema if isinstance(field.dataType, _EXACT_TYPES)]
+    scattered = F.pmod(F.xxhash64(F.spark_partition_id(), *values), salts)
+    salt = F.when(is_heavy | F.col(key).isNull(), scattered).otherwise(0).cast("int")
     spread = facts.withColumns({_SALT: salt, _MATCHED: F.lit(True)})
     copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_heavy, salts - 1).otherwise(0))))
     joined = spread.join(copies, [key, _SALT], how)

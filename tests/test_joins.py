@@ -36,6 +36,13 @@ def test_a_heavy_key_is_joined_by_several_tasks(spark, facts, table, distributed
     assert len({task for key, task in joined if key == "hot"}) > 1
 
 
+def test_a_heavy_key_that_arrives_in_one_partition_is_spread_too(spark, table, distributed):
+    facts = spark.range(0, 400, 1, 1).select(F.lit("hot").alias("key"), "id")
+    with session_settings(spark, MANY_TASKS):
+        tasks = joins.lookup(facts, table, "key").select(F.spark_partition_id()).collect()
+    assert len(set(tasks)) > 3
+
+
 def test_an_index_is_narrowed_only_by_keys_that_fit_a_broadcast(facts, table, distributed, monkeypatch):
     assert joins.matching_rows(table, facts, "key").count() == 201
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEY_BYTES", 100)
