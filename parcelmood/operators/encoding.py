@@ -11,11 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelmood.functions.literals import quoted, sql_text
-from parcelmood.operators.ranking import commonest
+from parcelmood.operators.ranking import count_values, top_rows
 
 OTHER = "other"
-# Every level becomes a column, so a category with more levels than this is taken for a mistake.
-MAX_LEVELS = 999
 
 
 @dataclass(frozen=True)
@@ -32,14 +30,17 @@ class CategoryEncoding:
         categories: Sequence[str],
         caps: Mapping[str, int] | None = None,
         fixed: Mapping[str, Sequence[str]] | None = None,
+        max_levels: int | None = None,
     ) -> CategoryEncoding:
         """Learn all levels in one pass, sorted by code point.
 
         A category in `caps` keeps that many of its commonest values (ties: the smallest) and pools
         the rest as `other`. One in `fixed` has the given levels and need not be in `frame` yet.
+        Any other keeps all its levels, one column each; to refuse more than so many, set `max_levels`.
         """
         caps, fixed = caps or {}, fixed or {}
-        seen = _values_by_frequency(frame, [name for name in categories if name not in fixed])
+        limits = {name: caps.get(name, max_levels) for name in categories if name not in fixed}
+        seen = _values_by_frequency(frame, limits)
         levels, kept = {}, {}
         for name in categories:
             if name in fixed:
@@ -48,8 +49,8 @@ class CategoryEncoding:
                 kept[name] = seen[name][: caps[name]]
                 pooled = [OTHER] if len(seen[name]) > caps[name] else []
                 levels[name] = sorted({*kept[name], *pooled})
-            elif len(seen[name]) > MAX_LEVELS:
-                raise ValueError(f"{name} has more than {MAX_LEVELS} levels; cap it or clean it")
+            elif max_levels is not None and len(seen[name]) > max_levels:
+                raise ValueError(f"{name} has more than {max_levels} levels; cap it or clean it")
             else:
                 levels[name] = sorted(seen[name])
         return cls(levels, kept)
@@ -110,11 +111,16 @@ class CategoryEncoding:
         return indicators
 
 
-def _values_by_frequency(frame: DataFrame, categories: Sequence[str]) -> dict[str, list[str]]:
-    values: dict[str, list[str]] = {name: [] for name in categories}
-    if categories:
-        pairs = frame.select(*categories).unpivot([], None, "category", "level")
-        ranked = commonest(pairs, "level", MAX_LEVELS + 1, by=["category"]).collect()
-        for row in sorted(ranked, key=lambda row: row.rank_no):
+def _values_by_frequency(frame: DataFrame, limits: Mapping[str, int | None]) -> dict[str, list[str]]:
+    """All values of each category, or where it has a limit, at least one more than that."""
+    values: dict[str, list[str]] = {name: [] for name in limits}
+    if limits:
+        counts = count_values(frame.select(*limits).unpivot([], None, "category", "level"), "level", ["category"])
+        limited = {name: limit for name, limit in limits.items() if limit is not None}
+        if limited:
+            is_limited = F.col("category").isin(*limited)
+            top = top_rows(counts, [F.desc("row_count"), "level"], max(limited.values()) + 1, ["category"])
+            counts = counts.where(~is_limited).union(top.where(is_limited).drop("rank_no"))
+        for row in sorted(counts.collect(), key=lambda row: (-row.row_count, row.level)):
             values[row.category].append(row.level)
     return values

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parcelmood.operators import encoding, profiling, quality, sampling
+from parcelmood.operators import profiling, quality, sampling
 from parcelmood.operators.encoding import CategoryEncoding
 from parcelmood.operators.frames import conform, frame_of, union_by_name
 from parcelmood.operators.ranking import commonest
@@ -72,10 +72,13 @@ def test_rare_and_unseen_values_are_pooled(spark):
     assert later.collect() == [(1, 0, 0), (0, 1, 0), (0, 1, 0)]
 
 
-def test_too_many_levels_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_LEVELS", 2)
-    with pytest.raises(ValueError, match="more than 2 levels"):
-        CategoryEncoding.fit(frame_of(spark, map(tuple, "abc"), "s string"), ["s"])
+def test_every_level_is_kept_unless_the_caller_sets_a_limit(spark):
+    frame = frame_of(spark, [(f"{n:04d}", f"{n}") for n in range(1000)], "s string, capped string")
+    fitted = CategoryEncoding.fit(frame, ["s", "capped"], caps={"capped": 2})
+    assert list(map(len, fitted.levels.values())) == [1000, 3]
+    assert fitted.encode(fitted.cap(frame.where("s = '0999'"))).collect() == [(*[0] * 999, 1, 0, 0, 1)]
+    with pytest.raises(ValueError, match="more than 999 levels"):
+        CategoryEncoding.fit(frame, ["s"], max_levels=999)
 
 
 def test_text_is_converted_leniently(spark):
