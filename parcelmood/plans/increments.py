@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
 
@@ -20,7 +21,7 @@ from parcelmood.plans.transactions import AMOUNTS, PAYMENT_COLUMNS, TransactionS
 from parcelmood.scratch import reusable
 from parcelmood.sources import files
 from parcelmood.sources.batches import BATCH_ID
-from parcelmood.sources.csv_files import infer_types, read_as_text
+from parcelmood.sources.csv_files import Header, infer_types, read_as_text, read_headers
 from parcelmood.sources.dataset import KEY, ROUTE, read_processed_orders
 from parcelmood.sources.inbox import CSV, PARQUET, Delivery, Inbox
 from parcelmood.sources.lake import Lake
@@ -79,9 +80,9 @@ def read_deliveries(spark: SparkSession, deliveries: Sequence[Delivery], stored:
     """All rows of the deliveries as feature rows, each with the `route` that it took.
 
     A column gets its `stored` type, else the type of a Parquet or prepared raw delivery. Only what is
-    left, in processed CSV files, is inferred.
+    left, in processed CSV files, is inferred. Files that pass through are read in one scan per schema.
     """
-    parts = [part for routed in map_jobs(spark, lambda one: _route(spark, one), deliveries) for part in routed]
+    parts = [*_parquet_parts(spark, deliveries), *_csv_parts(spark, deliveries)]
     for route, rows in parts:
         if KEY not in rows.columns:
             raise ValueError(f"A delivery on the route {route} lacks the column {KEY}")
@@ -125,14 +126,22 @@ def increment_sample(
     return delivered.select(KEY, F.col("row_id").alias("source_row_id"), LABEL, "delivery_days", "total_price")
 
 
-def _route(spark: SparkSession, delivery: Delivery) -> list[tuple[str, DataFrame]]:
-    """Parquet and processed CSV pass through. A CSV that has purchase times is raw and is prepared."""
-    tables = read_as_text(spark, delivery.of_format(CSV))
-    parts = [(PROCESSED_CSV_ROUTE, text) for text in tables if PURCHASED not in text.columns]
-    raw = [text for text in tables if PURCHASED in text.columns]
-    if raw:
-        parts.append((RAW_CSV_ROUTE, prepare_raw_delivery(union_by_name(raw))[0]))
-    parquet = [files.literal_pattern(file.path) for file in delivery.of_format(PARQUET)]
-    if parquet:
-        parts.append((PARQUET_ROUTE, spark.read.option("mergeSchema", True).parquet(*parquet)))
-    return parts
+def _csv_parts(spark: SparkSession, deliveries: Sequence[Delivery]) -> list[tuple[str, DataFrame]]:
+    """A CSV that has purchase times is raw, and is prepared with the rest of its delivery. Others pass through."""
+    headers = read_headers(spark, [file for delivery in deliveries for file in delivery.of_format(CSV)])
+    raw = {file: headers.pop(file) for file in list(headers) if PURCHASED in headers[file].columns}
+    raw_deliveries = [{file: raw[file] for file in delivery.files if file in raw} for delivery in deliveries]
+
+    def prepare(delivery: dict[files.FileInfo, Header]) -> tuple[str, DataFrame]:
+        return RAW_CSV_ROUTE, prepare_raw_delivery(union_by_name(read_as_text(spark, delivery)))[0]
+
+    processed = [(PROCESSED_CSV_ROUTE, text) for text in read_as_text(spark, headers)]
+    return [*processed, *map_jobs(spark, prepare, filter(None, raw_deliveries))]
+
+
+def _parquet_parts(spark: SparkSession, deliveries: Sequence[Delivery]) -> list[tuple[str, DataFrame]]:
+    paths = [file.path for delivery in deliveries for file in delivery.of_format(PARQUET)]
+    alike = defaultdict(list)
+    for path, schema in zip(paths, map_jobs(spark, lambda path: files.parquet_schema(spark, path), paths)):
+        alike[schema].append(files.literal_pattern(path))
+    return [(PARQUET_ROUTE, spark.read.schema(schema).parquet(*same)) for schema, same in alike.items()]

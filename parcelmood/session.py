@@ -1,4 +1,4 @@
-"""Session settings. The library works with any session; `build_session` makes a well-suited one."""
+"""Session settings. The library works with any session and changes none; `build_session` makes a well-suited one."""
 
 from __future__ import annotations
 
@@ -20,19 +20,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column makes wide feature tables slow to plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Whole-stage code for rows of some sixty columns is one method, too long for the JVM to compile and
+    # several times slower for it. Under these limits Spark generates such steps as many short methods.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.maxFields": "48",
 }
 
-# Whole-stage code for rows of some sixty columns is one method, too long for the JVM to compile and
-# several times slower for it. Under these limits Spark generates such steps as many short methods.
-WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000", "spark.sql.codegen.maxFields": "48"}
-
-
-def suit_wide_rows(spark: SparkSession) -> None:
-    """Apply `WIDE_ROW_SETTINGS` where the session leaves them unset. They change no result."""
-    for name, value in WIDE_ROW_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to `spark-submit` applies."""

@@ -2,23 +2,32 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from parcelmood.operators.frames import frame_of
+from parcelmood.operators.frames import frame_of, union_by_name
+from parcelmood.parallel import map_jobs
 from parcelmood.sources import files
+from parcelmood.sources.versions import SLOT, Version, finished_versions, next_version
+
+logger = logging.getLogger(__name__)
 
 BATCH_ID = "batch_id"
 
+_REPLACED = "_replaced"
+
 
 @dataclass(frozen=True)
 class BatchTable:
     """Batches under `path`, visible only once their write has finished.
 
-    A job that stops midway therefore leaves the table as it was, and writing the same batch again
+    A batch that is written again gets a new version under `_replaced`, which counts once it is finished
+    too. A job that stops midway therefore leaves the table as it was, and writing the same batch again
     after a restart doubles nothing. A table has one writer per batch id at a time.
     """
 
@@ -26,23 +35,31 @@ class BatchTable:
     path: str
 
     def finish_times(self) -> dict[str, int]:
-        """When each finished batch was finished, in the order of their ids."""
-        markers = files.matching(self.spark, self.path, f"{BATCH_ID}=*/{files.SUCCESS_MARKER}")
-        return {marker.path.split("/")[-2].removeprefix(f"{BATCH_ID}="): marker.modified for marker in markers}
+        """When each finished batch was last finished, in the order of their ids."""
+        replaced = self._replacements()
+        return {name: replaced[name].finished_at if name in replaced else at for name, at in self._firsts().items()}
 
     def batch_ids(self) -> list[str]:
-        return list(self.finish_times())
+        return list(self._firsts())
+
+    def has(self, batch_id: str) -> bool:
+        return files.exists(self.spark, f"{self._folder(batch_id)}/{files.SUCCESS_MARKER}")
 
     def next_id(self, kind: str) -> str:
         """The id after the last finished batch of this kind."""
-        numbers = [int(name.rsplit("-", 1)[1]) for name in self.batch_ids() if name.startswith(f"{kind}-")]
+        numbers = [number_of(name) for name in self.batch_ids() if name.startswith(f"{kind}-")]
         return numbered_id(kind, max(numbers, default=0) + 1)
 
     def write(self, rows: DataFrame, batch_id: str) -> DataFrame:
-        """Store one batch, leave all others untouched, and return the stored rows."""
-        folder = self._folder(batch_id)
+        """Store or replace one batch, leave all others untouched, and return the stored rows."""
+        folder, version = self._folder(batch_id), None
+        if self.has(batch_id):
+            version = next_version(f"{self.path}/{_REPLACED}/{BATCH_ID}={batch_id}", self._replacements().get(batch_id))
+            folder = version.path
         writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(folder)
+        if version is not None:
+            version.finish(self.spark)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def read(self, schema: str | None = None, batch_ids: Sequence[str] | None = None) -> DataFrame:
@@ -50,23 +67,58 @@ class BatchTable:
 
         With a declared `schema`, a table without batches is empty. Without one it is an error.
         """
-        folders = [self._folder(name) for name in (self.batch_ids() if batch_ids is None else batch_ids)]
-        reader = self.spark.read.option("basePath", self.path)
-        if schema is None:
-            if not folders:
-                raise FileNotFoundError(f"{self.path} holds no data")
-            return reader.schema(self._merged_schema(folders)).parquet(*folders)
-        declared = f"{schema}, {BATCH_ID} string"
-        return reader.schema(declared).parquet(*folders) if folders else frame_of(self.spark, [], declared)
+        if batch_ids is None:
+            batch_ids = self.batch_ids()
+            self._warn_of_unfinished(batch_ids)
+        if schema is None and not batch_ids:
+            raise FileNotFoundError(f"{self.path} holds no data")
+        firsts, replaced = self._current_folders(batch_ids)
+        stored = self._merged_schema([*firsts, *replaced]) if schema is None else T.StructType.fromDDL(schema)
+        columns = stored.add(BATCH_ID, T.StringType())
+        parts = [
+            self.spark.read.schema(columns).option("basePath", base).parquet(*folders)
+            for base, folders in ((self.path, firsts), (f"{self.path}/{_REPLACED}", replaced))
+            if folders
+        ]
+        return union_by_name(parts).drop(SLOT) if parts else frame_of(self.spark, [], columns.toDDL())
 
     def schema(self) -> T.StructType:
-        """The columns of all batches together; none if nothing is stored."""
-        folders = [self._folder(name) for name in self.batch_ids()]
-        return self._merged_schema(folders) if folders else T.StructType()
+        """The columns that the batches store between them; none if nothing is stored."""
+        firsts, replaced = self._current_folders(self.batch_ids())
+        return self._merged_schema([*firsts, *replaced])
+
+    def _firsts(self) -> dict[str, int]:
+        markers = files.matching(self.spark, self.path, f"{BATCH_ID}=*/{files.SUCCESS_MARKER}")
+        return {_batch_of(marker.path): marker.modified for marker in markers}
+
+    def _replacements(self) -> dict[str, Version]:
+        versions = finished_versions(self.spark, f"{self.path}/{_REPLACED}", f"{BATCH_ID}=*")
+        return {_batch_of(version.folder): version for version in versions}
+
+    def _current_folders(self, batch_ids: Sequence[str]) -> tuple[list[str], list[str]]:
+        """Where these batches lie: those that were written once, and those that were replaced."""
+        versions = self._replacements()
+        firsts = [self._folder(name) for name in batch_ids if name not in versions]
+        return firsts, [versions[name].path for name in batch_ids if name in versions]
 
     def _merged_schema(self, folders: Sequence[str]) -> T.StructType:
-        """All files of a batch are alike, so only the footer of its first is read."""
-        return self.spark.read.options(mergeSchema=True, pathGlobFilter="part-00000-*").parquet(*folders).schema
+        """All files of a batch are alike, so one footer of each is read. Columns come in the order of the batches."""
+
+        def fields_of(folder: str) -> list[T.StructField]:
+            first = islice(files.data_files(self.spark, folder), 1)
+            return [field for file in first for field in files.parquet_schema(self.spark, file.path)]
+
+        merged: dict[str, T.StructField] = {}
+        for fields in map_jobs(self.spark, fields_of, sorted(folders, key=_batch_of)):
+            for field in fields:
+                if merged.setdefault(field.name.lower(), field).dataType != field.dataType:
+                    raise ValueError(f"The batches of {self.path} disagree on the type of {field.name}")
+        return T.StructType(list(merged.values()))
+
+    def _warn_of_unfinished(self, finished: Sequence[str]) -> None:
+        begun = {_batch_of(entry.path) for entry in files.matching(self.spark, self.path, f"{BATCH_ID}=*")}
+        for batch_id in sorted(begun.difference(finished)):
+            logger.warning("Batch %s of %s is left out: it has no %s", batch_id, self.path, files.SUCCESS_MARKER)
 
     def _folder(self, batch_id: str) -> str:
         return f"{self.path}/{BATCH_ID}={batch_id}"
@@ -75,3 +127,11 @@ class BatchTable:
 def numbered_id(kind: str, number: int) -> str:
     """A batch id that sorts by its number."""
     return f"{kind}-{number:09d}"
+
+
+def number_of(batch_id: str) -> int:
+    return int(batch_id.rsplit("-", 1)[1])
+
+
+def _batch_of(path: str) -> str:
+    return path.rpartition(f"/{BATCH_ID}=")[2].partition("/")[0]

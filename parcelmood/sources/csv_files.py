@@ -1,15 +1,16 @@
 """CSV with a header: UTF-8, null as an empty field, quotes doubled, line breaks inside quotes.
 
 Columns are found by the header of each file, so files of one export may order them differently.
-Spark reads a file whose values may span lines in a single task. Large files are therefore read
-line by line in parallel, and the few records that span lines are put together again.
+A quote is special only in a field that begins with one. Spark would read a file whose values may
+span lines in a single task. Files of every size are therefore read line by line in parallel, and
+the records that span lines are put together again.
 """
 
 from __future__ import annotations
 
 import csv
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,18 +20,16 @@ from pyspark.sql import types as T
 from parcelmood.functions.literals import quoted, sql_text
 from parcelmood.functions.times import parse_time
 from parcelmood.operators.frames import conform, union_by_name
-from parcelmood.operators.running import running_count, running_sum, with_running
+from parcelmood.operators.running import running_count, running_max, running_sum, with_running
 from parcelmood.parallel import map_jobs
 from parcelmood.sources import files
 from parcelmood.sources.files import FileInfo
 from parcelmood.sources.schemas import RAW_SCHEMAS, TEXT_IDS, types_of
 
-# The largest file that one task reads by itself.
-WHOLE_FILE_BYTES = 256 * 2**20
-
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _MAX_HEADER_BYTES = 2**16
-_ENDS_INSIDE_QUOTES = r'(?:\A|,)"(?:[^"]++|"")*+\z'
+_OPEN_FIELD = r'"(?:[^"]++|"")*+'
+_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_OPEN_FIELD}"|(?!"))[^,]*+,)*+{_OPEN_FIELD}\z'
 
 _WHOLE_NUMBER = r"\A[+-]?\d{1,18}\z"
 _NUMBER = r"(?i)\A[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|inf|infinity)\z"
@@ -76,16 +75,18 @@ def read_review_csv(spark: SparkSession, path: str) -> DataFrame:
     return reviews.withColumns({name: parse_time(F.col(name)) for name in times})
 
 
-def read_as_text(spark: SparkSession, csv_files: Sequence[FileInfo]) -> list[DataFrame]:
-    """The files as frames of text columns, where files with different headers never share a frame."""
+def read_headers(spark: SparkSession, csv_files: Sequence[FileInfo]) -> dict[FileInfo, Header]:
+    """The header of each file that is not empty."""
+    headers = map_jobs(spark, lambda file: _read_header(spark, file.path), csv_files)
+    return {file: header for file, header in zip(csv_files, headers) if header.columns}
+
+
+def read_as_text(spark: SparkSession, headers: Mapping[FileInfo, Header]) -> list[DataFrame]:
+    """The files as frames of text columns, one for each header."""
     alike = defaultdict(list)
-    for file, header in zip(csv_files, map_jobs(spark, lambda file: _read_header(spark, file.path), csv_files)):
-        if header.columns:
-            alike[header, file.size > WHOLE_FILE_BYTES].append(files.literal_pattern(file.path))
-    return [
-        _read_large(spark, header, paths) if is_large else _read_records(spark, header, paths, multi_line=True)
-        for (header, is_large), paths in alike.items()
-    ]
+    for file, header in headers.items():
+        alike[header].append(files.literal_pattern(file.path))
+    return [_read_records(spark, header, paths) for header, paths in alike.items()]
 
 
 def infer_types(text: DataFrame, columns: Collection[str]) -> dict[str, T.DataType]:
@@ -118,7 +119,7 @@ def _common_type(lowest: int | None, highest: int | None) -> T.DataType:
 
 
 def _read_columns(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    parts = read_as_text(spark, list(files.data_files(spark, path)))
+    parts = read_as_text(spark, read_headers(spark, list(files.data_files(spark, path))))
     if not parts:
         raise FileNotFoundError(f"{path} holds no CSV file with a header")
     absent = [name for name in columns if any(name not in part.columns for part in parts)]
@@ -135,39 +136,50 @@ def _read_header(spark: SparkSession, path: str) -> Header:
     return Header(tuple(columns), "\r\n" if line.endswith(b"\r") else "\n")
 
 
-def _read_records(spark: SparkSession, header: Header, paths: list[str], multi_line: bool) -> DataFrame:
-    reader = spark.read.schema(header.text_schema)
-    return reader.options(**_DIALECT, header=True, multiLine=multi_line, lineSep=header.line_ending).csv(paths)
-
-
-def _read_large(spark: SparkSession, header: Header, paths: list[str]) -> DataFrame:
-    """A line with an odd number of quotes opens or closes a record that spans lines, and those alternate."""
-    lines = spark.read.text(paths, lineSep="\n").selectExpr(
-        "value",
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS block",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS is_odd""",
-    )
-    if lines.where("is_odd = 1").isEmpty():
-        return _read_records(spark, header, paths, multi_line=False)
-
-    totals = {"line_no": running_count(), "odd_lines": running_sum("is_odd")}
-    in_order = lines.withColumn("place", F.monotonically_increasing_id())
-    body = with_running(in_order, ["block", "place"], totals, by=["file"]).where("line_no > 1")
-    is_odd, is_open = F.expr("is_odd = 1"), F.expr("odd_lines % 2 = 1")
-    stray_quote = F.raise_error(F.format_string("Line %d of %s has a quote outside quotes", "line_no", "file"))
-    checked = F.when(is_odd & is_open & ~F.col("value").rlike(_ENDS_INSIDE_QUOTES), stray_quote)
-    pieces = F.collect_list(F.struct("line_no", checked.otherwise(F.col("value")).alias("value")))
-    joined = (
-        body.where(is_odd | is_open)
-        .groupBy("file", F.expr("(odd_lines + 1) DIV 2"))
-        .agg(F.array_join(F.sort_array(pieces)["value"], "\n").alias("value"))
+def _read_records(spark: SparkSession, header: Header, paths: list[str]) -> DataFrame:
+    value, has_quote = F.col("value"), F.col("value").contains('"')
+    lines = spark.read.text(paths, lineSep="\n").select(
+        value,
+        F.col("_metadata.file_path").alias("file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        (has_quote & value.rlike(_ENDS_INSIDE_QUOTES)).alias("opens"),
+        (has_quote & ~F.concat(F.lit('"'), value).rlike(_ENDS_INSIDE_QUOTES)).alias("closes"),
     )
+    if lines.where("opens").isEmpty():
+        reader = spark.read.schema(header.text_schema)
+        return reader.options(**_DIALECT, header=True, lineSep=header.line_ending).csv(paths)
     return (
-        body.where(~(is_odd | is_open))
-        .select("value")
-        .union(joined.select("value"))
-        .select(F.regexp_replace("value", r"\r\z", "").alias("record"))
-        .where("record <> ''")
+        _whole_records(lines)
+        .select(F.regexp_replace(value, r"\r\z", "").alias("record"))
+        .where(F.col("record").rlike(r"[^\x00-\x20]"))
         .select(F.inline(F.array(F.from_csv("record", header.text_schema, _DIALECT))))
     )
+
+
+def _whole_records(lines: DataFrame) -> DataFrame:
+    """The `value` of every record after the header, with the lines of those that span several joined."""
+    is_turn = F.col("opens") | F.col("closes")
+    marked = lines.where(~is_turn).unionByName(_with_state(lines.where(is_turn)), allowMissingColumns=True)
+    ends_record = F.expr("int(leaves_open <=> false)")
+    totals = {
+        "line_no": running_count(),
+        "ends": running_sum(ends_record),
+        "last_turn": running_max(F.when(is_turn, F.struct("place", "leaves_open"))),
+    }
+    body = with_running(marked, ["place"], totals, by=["file"]).where("line_no > 1")
+    spans = is_turn | F.col("last_turn.leaves_open").eqNullSafe(True)
+    record = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"], "\n")
+    joined = body.where(spans).groupBy("file", F.col("ends") - ends_record).agg(record.alias("value"))
+    return body.where(~spans).select("value").union(joined.select("value"))
+
+
+def _with_state(turns: DataFrame) -> DataFrame:
+    """Add whether each line `leaves_open` a quoted field.
+
+    A line `opens` one if it begins outside quotes, and `closes` one if it begins inside. If it can do only
+    one of the two, it settles the state whatever came before. If it can do both, it flips the state.
+    """
+    flips = with_running(turns, ["place"], {"flips": running_sum(F.expr("int(opens AND closes)"))}, by=["file"])
+    settles = F.expr("if(opens AND closes, NULL, struct(place, int(opens) + flips AS parity))")
+    settled = with_running(flips, ["place"], {"settled": running_max(settles)}, by=["file"])
+    return settled.selectExpr(*turns.columns, "(coalesce(settled.parity, 0) + flips) % 2 = 1 AS leaves_open")

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelmood.functions.literals import quoted
 from parcelmood.operators.frames import conform, nan_to_null
 from parcelmood.operators.joins import lookup, matching_rows
 from parcelmood.scratch import cached
-from parcelmood.session import suit_wide_rows
 from parcelmood.sizing import in_few_files
 from parcelmood.sources import files
 from parcelmood.sources.batches import BATCH_ID, BatchTable
@@ -55,41 +55,43 @@ class KeyIndex:
 
 
 class Dataset:
-    """Order-level feature rows in batches. An order stays in the batch that stored it first.
+    """Order-level feature rows in batches. An order belongs to the initial batch, or else to its first increment.
 
     Finishing a batch is the moment its rows count as stored. Its index segment follows, and is made
     up for by the next load if the job stops in between.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        suit_wide_rows(spark)
         self.path = path
         self.batches = BatchTable(spark, path)
         self._index = KeyIndex(spark, f"{path}/_key_index")
 
     def read(self) -> DataFrame:
         """All batches as one table; a column that a batch lacks is null in its rows."""
-        return nan_to_null(self.batches.read())
+        rows = nan_to_null(self.batches.read())
+        if INITIAL_BATCH not in self._unindexed() or not self._index.segments.batch_ids():
+            return rows
+        # A rebuild has stopped before it could retire the rows that it supersedes.
+        initial = rows.where(F.col(BATCH_ID) == INITIAL_BATCH)
+        return initial.unionByName(_without_orders_of(rows.where(F.col(BATCH_ID) != INITIAL_BATCH), initial))
 
     def index(self) -> KeyIndex:
         """The key index, after writing any segment that is absent or older than its batch."""
-        indexed_at = self._index.segments.finish_times()
-        for batch_id, finished_at in self.batches.finish_times().items():
-            if indexed_at.get(batch_id, -1) < finished_at:
-                self._index.write(self.batches.read(batch_ids=[batch_id]), batch_id)
+        for batch_id in sorted(self._unindexed(), key=INITIAL_BATCH.__eq__):
+            self._settle(self.batches.read(batch_ids=[batch_id]), batch_id)
         return self._index
 
     def write_batch(self, rows: DataFrame, batch_id: str) -> DataFrame:
         """Store and index one batch as it is, and return the stored rows."""
         stored = self.batches.write(rows.drop(BATCH_ID), batch_id)
-        self._index.write(stored, batch_id)
+        self._settle(stored, batch_id)
         return stored
 
     def replace_initial(self, rows: DataFrame) -> DataFrame:
-        """Replace the initial batch, leaving out the orders that an increment holds already."""
+        """Make all `rows` the initial batch. What increments hold of the same orders is retired."""
         if set(self.batches.batch_ids()) - {INITIAL_BATCH}:
-            incremental = self.index().read().where(F.col(BATCH_ID) != INITIAL_BATCH).select(KEY)
-            rows = self.with_stored_types(lookup(rows, incremental, KEY, "left_anti"))
+            self.index()
+            rows = self.with_stored_types(rows)
         return self.write_batch(rows, INITIAL_BATCH)
 
     def append_new_orders(self, rows: DataFrame) -> int:
@@ -108,10 +110,26 @@ class Dataset:
         """Convert the columns that the dataset has already, so that all batches read as one table."""
         return conform(rows, types_of(self.batches.schema()))
 
+    def _unindexed(self) -> list[str]:
+        indexed_at = self._index.segments.finish_times()
+        return [name for name, at in self.batches.finish_times().items() if indexed_at.get(name, -1) < at]
+
+    def _settle(self, stored: DataFrame, batch_id: str) -> None:
+        if batch_id == INITIAL_BATCH:
+            self._retire_superseded(stored)
+        self._index.write(stored, batch_id)
+
+    def _retire_superseded(self, initial: DataFrame) -> None:
+        """Rewrite those increments that, by the index, hold an order of the initial batch."""
+        if set(self._index.segments.batch_ids()) <= {INITIAL_BATCH}:
+            return
+        loaded = self._index.read().where(F.col(BATCH_ID) != INITIAL_BATCH)
+        for (batch_id,) in loaded.join(initial.select(KEY).distinct(), KEY).select(BATCH_ID).distinct().collect():
+            self.write_batch(_without_orders_of(self.batches.read(batch_ids=[batch_id]), initial), batch_id)
+
 
 def read_feature_rows(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored dataset, or plain Parquet files of feature rows. Fails if there is no data."""
-    suit_wide_rows(spark)
     if files.matching(spark, path, f"{BATCH_ID}=*"):
         return Dataset(spark, path).read()
     if not files.exists(spark, path) or not any(files.data_files(spark, path)):
@@ -122,3 +140,7 @@ def read_feature_rows(spark: SparkSession, path: str) -> DataFrame:
 def read_processed_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ready-made feature rows that an upstream system delivers beside the raw tables."""
     return read_feature_rows(spark, table_path(tables_dir, "processed_orders"))
+
+
+def _without_orders_of(rows: DataFrame, others: DataFrame) -> DataFrame:
+    return lookup(rows, others.select(KEY).distinct(), KEY, "left_anti").selectExpr(*map(quoted, rows.columns))

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql import types as T
 
 SUCCESS_MARKER = "_SUCCESS"
 _WRITE_IN_PROGRESS = "_temporary"
@@ -79,6 +80,17 @@ def read_bytes(spark: SparkSession, path: str, limit: int | None = None) -> byte
         stream.close()
 
 
+def parquet_schema(spark: SparkSession, path: str) -> T.StructType:
+    """The columns of one Parquet file as Spark reads them, from its footer and without a job."""
+    jvm = spark._jvm
+    only_schema = getattr(jvm, "org.apache.parquet.format.converter.ParquetMetadataConverter").SKIP_ROW_GROUPS
+    reader = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), locate(spark, path)[1], only_schema)
+    converter = getattr(jvm, "org.apache.spark.sql.execution.datasources.parquet.ParquetToSparkSchemaConverter")
+    schema = converter(spark._jsparkSession.sessionState().conf()).convert(footer.getFileMetaData().getSchema())
+    return T.StructType.fromJson(json.loads(schema.asNullable().json()))
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = locate(spark, path)
     stream = file_system.create(location)

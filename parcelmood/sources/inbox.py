@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelmood.operators.frames import frame_of
 from parcelmood.sources import files
 from parcelmood.sources.files import FileInfo
 from parcelmood.sources.tables import replace_table
+from parcelmood.sources.versions import Version, finished_versions, next_version
 
 CSV = ".csv"
 PARQUET = ".parquet"
-_ARCHIVE = "done"
+# A glob for the entries that are deliveries: all but the hidden ones and `done`, where operators archive files.
+DELIVERY_PATTERN = "{[!_.d]*,d,d[!o]*,do,do[!n]*,don,don[!e]*,done?*}"
+
+_RECEIPTS = "_receipts"
+_RECEIPT_SCHEMA = "path string, size bigint, modified bigint"
 
 
 @dataclass(frozen=True)
@@ -43,24 +48,30 @@ class Inbox:
     def pending(self) -> list[Delivery]:
         """The deliveries with CSV or Parquet files that have no receipt, by name."""
         done = self._done()
-        deliveries = []
-        for entry in files.matching(self.spark, self.path, "*"):
-            if files.is_hidden(entry) or entry.name == _ARCHIVE:
-                continue
-            found = files.data_files(self.spark, entry.path) if entry.is_folder else [entry]
-            waiting = tuple(file for file in found if file.name.endswith((CSV, PARQUET)) and file not in done)
-            if waiting:
-                deliveries.append(Delivery(entry.name, waiting))
-        return deliveries
+        waiting = ((name, tuple(file for file in found if file not in done)) for name, found in self._entries())
+        return [Delivery(name, found) for name, found in waiting if found]
 
     def mark_done(self, deliveries: Iterable[Delivery]) -> None:
-        receipt = [[file.path, file.size, file.modified] for delivery in deliveries for file in delivery.files]
-        files.publish_json(self.spark, f"{self.path}/_receipts/{uuid.uuid4().hex}.json", receipt)
+        """Write the receipts anew. Those of files that have left the inbox go, so they never outgrow it."""
+        done = self._done().union(*(delivery.files for delivery in deliveries))
+        kept = [(file.path, file.size, file.modified) for _, found in self._entries() for file in found if file in done]
+        version = next_version(f"{self.path}/{_RECEIPTS}", self._receipts())
+        frame_of(self.spark, kept, _RECEIPT_SCHEMA).coalesce(1).write.mode("overwrite").json(version.path)
+        version.finish(self.spark)
 
     def put(self, rows: DataFrame, name: str) -> DataFrame:
         """Deliver feature rows as Parquet, and return them as delivered."""
         return replace_table(rows, self.path, name)
 
+    def _entries(self) -> Iterator[tuple[str, list[FileInfo]]]:
+        for entry in files.matching(self.spark, self.path, DELIVERY_PATTERN):
+            found = files.data_files(self.spark, entry.path) if entry.is_folder else [entry]
+            yield entry.name, [file for file in found if file.name.endswith((CSV, PARQUET))]
+
+    def _receipts(self) -> Version | None:
+        return max(finished_versions(self.spark, self.path, _RECEIPTS), default=None)
+
     def _done(self) -> set[FileInfo]:
-        receipts = files.matching(self.spark, self.path, "_receipts/*.json")
-        return {FileInfo(*entry) for receipt in receipts for entry in files.read_json(self.spark, receipt.path)}
+        receipts = self._receipts()
+        rows = self.spark.read.schema(_RECEIPT_SCHEMA).json(receipts.path).collect() if receipts else []
+        return {FileInfo(*row) for row in rows}

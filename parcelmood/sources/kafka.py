@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 REQUEST_TOPIC = "inference_requests"
 RESPONSE_TOPIC = "inference_responses"
 
+_TRIGGER_MESSAGES_PER_CORE = 50_000
+
 
 def stream_messages(spark: SparkSession, servers: str, topic: str = REQUEST_TOPIC) -> DataFrame:
     """Subscribe to the request topic. A job without a checkpoint starts at the latest offsets."""
     options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "latest"}
+    options["maxOffsetsPerTrigger"] = str(_TRIGGER_MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism)
     return as_messages(spark.readStream.format("kafka").options(**options).load())
 
 

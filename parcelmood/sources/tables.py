@@ -5,11 +5,16 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from parcelmood.operators.frames import nan_to_null
 from parcelmood.sources import files
 from parcelmood.sources.schemas import SCHEMAS
 
+# By default Spark silently skips files that are a week older than the newest one that it has seen.
+_ANY_AGE = "36500d"
+_TRIGGER_BYTES_PER_CORE = 64 * 2**20
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
@@ -21,13 +26,26 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return nan_to_null(reader.parquet(table_path(folder, name)))
 
 
+def stream_files(
+    spark: SparkSession, pattern: str, schema: T.StructType, files_per_batch: int | None = None, **options: str
+) -> DataFrame:
+    """Stream the present and future Parquet files in or below what `pattern` matches, with NaN as null.
+
+    A file is read however old it is. A backlog is worked off in micro-batches of about one split per core,
+    or of `files_per_batch`, so that a failure repeats only a bounded part of it.
+    """
+    if files_per_batch is None:
+        options["maxBytesPerTrigger"] = str(_TRIGGER_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    else:
+        options["maxFilesPerTrigger"] = str(files_per_batch)
+    reader = spark.readStream.schema(schema).options(maxFileAge=_ANY_AGE, recursiveFileLookup=True, **options)
+    return nan_to_null(reader.parquet(pattern))
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a declared table as a stream of its present and future files, with NaN as null."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """Read a declared table as a stream of its files, each of which holds all its columns."""
     # The file source takes a single file only through a pattern.
-    return nan_to_null(reader.parquet(table_path(files.literal_pattern(folder), f"{{{name}}}")))
+    return stream_files(spark, table_path(files.literal_pattern(folder), f"{{{name}}}"), SCHEMAS[name], files_per_batch)
 
 
 def replace_table(frame: DataFrame, folder: str, name: str) -> DataFrame:

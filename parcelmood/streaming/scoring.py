@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +17,13 @@ from parcelmood.ml.preparation import unsplit_orders
 from parcelmood.ml.runs import RunStore
 from parcelmood.parallel import run_jobs
 from parcelmood.scratch import cached, new_folder
-from parcelmood.session import suit_wide_rows
-from parcelmood.sources.batches import BatchTable
-from parcelmood.sources.tables import stream_table
+from parcelmood.sources.batches import BATCH_ID, BatchTable
+from parcelmood.sources.tables import stream_table, table_path
 from parcelmood.streaming.requests import ERROR, MESSAGE_KEY, OK, decode, status
 from parcelmood.streaming.runner import start_stream
 
 _KEY_SCHEMA = "msg_partition int, msg_offset bigint"
+_TIMING_SCHEMA = f"{_KEY_SCHEMA}, status string, ts timestamp_ntz, latency_seconds double"
 
 
 def score_messages(messages: DataFrame, model: Scorer) -> DataFrame:
@@ -40,13 +42,17 @@ def encode_responses(scored_rows: DataFrame) -> DataFrame:
 
 
 class ScoringOutputs:
-    """The three tables that the scoring stream appends to: responses, failures and counts by status."""
+    """The tables that the scoring stream appends to: responses, failures, counts by status and timings.
+
+    The timings form a table `request_log`, so every latency monitor can watch `root` as it does a service.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.root = root
         self.responses = BatchTable(spark, f"{root}/responses")
         self.failures = BatchTable(spark, f"{root}/failures")
         self.counts = BatchTable(spark, f"{root}/counts")
+        self.timings = BatchTable(spark, table_path(root, "request_log"))
 
     def read_answers(self) -> DataFrame:
         """The answered messages, with `request_id` and `prediction` read from their responses."""
@@ -67,6 +73,10 @@ class ScoringOutputs:
         failed = self.read_failures().select(*MESSAGE_KEY, "request_id", F.lit(ERROR).alias("status"))
         return answered.unionByName(failed, allowMissingColumns=True)
 
+    def read_timings(self, batch_ids: list[str] | None = None) -> DataFrame:
+        """Each message's `status`, its `latency_seconds`, and as `ts` the UTC time at which those ended."""
+        return self.timings.read(_TIMING_SCHEMA, batch_ids).drop(BATCH_ID)
+
     def read_counts(self) -> DataFrame:
         per_batch = self.counts.read("status string, messages bigint")
         return per_batch.groupBy("status").agg(F.sum("messages").alias("messages"))
@@ -78,14 +88,17 @@ def start_scoring(
     outputs: ScoringOutputs,
     interval: str | None = None,
     forward: Callable[[DataFrame], None] | None = None,
+    on_timed: Callable[[DataFrame, str], None] | None = None,
 ) -> StreamingQuery:
     """Answer each valid message of a stream and set the others aside, exactly once across restarts.
 
     `forward` gets each batch of stored responses, to pass them on at least once, for example to Kafka.
+    The messages of a micro-batch share one timing, from its start until its answers are out. `on_timed`
+    gets the stored timings and their batch id, and must be safe to repeat.
     """
 
     def answer(batch: DataFrame, batch_id: str) -> None:
-        failed = F.col("outcome") != OK
+        started, failed = time.perf_counter(), F.col("outcome") != OK
         decoded = decode(batch, model.width).withColumn("payload", F.when(failed, F.col("payload")))
         with cached(decoded):
             failures = decoded.where(failed).select(*MESSAGE_KEY, "request_id", "outcome", "payload")
@@ -96,8 +109,13 @@ def start_scoring(
                 lambda: outputs.failures.write(failures, batch_id),
                 lambda: outputs.counts.write(counts, batch_id),
             )
-        if forward is not None:
-            forward(responses)
+            if forward is not None:
+                forward(responses)
+            # A monitor may have read the timings of a batch that comes again, so the first ones stand.
+            if not outputs.timings.has(batch_id):
+                outputs.timings.write(_timings(decoded, time.perf_counter() - started), batch_id)
+        if on_timed is not None:
+            on_timed(outputs.read_timings([batch_id]), batch_id)
 
     return start_stream(messages, answer, outputs.root, interval)
 
@@ -124,7 +142,11 @@ def train_and_serve_stream(spark: SparkSession, tables_dir: str, output_dir: str
 
 
 def _score_rows(decoded: DataFrame, model: Scorer) -> DataFrame:
-    suit_wide_rows(decoded.sparkSession)
     rows = decoded.select(*MESSAGE_KEY, "request_id", F.posexplode("features").alias("row_no", "feature_row"))
     scored = model.with_probability(rows, "feature_row")
     return scored.select(*MESSAGE_KEY, "request_id", "row_no", F.col(PROBABILITY).cast("float"))
+
+
+def _timings(decoded: DataFrame, seconds: float) -> DataFrame:
+    now = F.lit(f"{datetime.now(UTC):%Y-%m-%d %H:%M:%S.%f}").cast("timestamp_ntz")
+    return decoded.select(*MESSAGE_KEY, status(), now.alias("ts"), F.lit(seconds).alias("latency_seconds"))

@@ -1,5 +1,7 @@
 from datetime import date
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from parcelmood.operators.frames import frame_of
@@ -52,6 +54,19 @@ def test_a_load_that_stopped_is_finished_by_the_next(lake, tmp_path, monkeypatch
     assert sorted(row.order_id for row in lake.dataset.index().read().collect()) == ["a", "b", "c"]
 
 
+def test_a_thousand_loose_files_make_one_scan_per_schema(spark, lake, tmp_path, capsys):
+    for number in range(1000):
+        made_up.write_rows(tmp_path / f"inbox/{number}.parquet", "processed_orders", [(number, 1, f"o{number}")])
+    for number in range(20):
+        (tmp_path / f"inbox/{number}.csv").write_text(f"order_id,delivery_days\nc{number},2\n")
+    pq.write_table(pa.table({"order_id": ["other"], "delivery_days": [4.0]}), tmp_path / "inbox/doubles.parquet")
+    rows = increments.read_deliveries(spark, lake.inbox.pending(), lake.dataset.batches.schema())
+    rows.explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("FileScan parquet"), plan.count("FileScan csv")) == (2, 1)
+    assert dict(rows.groupBy("delivery_days").count().collect()) == {None: 1003, 2: 20, 4: 1}
+
+
 def test_files_are_routed_by_format_and_header(lake, tmp_path):
     (tmp_path / "inbox/ready.csv").write_text("price_bin_low,order_id,delivery_days,novelty\nTrue,007,4.0,1.5\n")
     (tmp_path / "inbox/lines.csv").write_text(

@@ -1,16 +1,21 @@
+import csv
+import io
 import itertools
 from datetime import UTC, datetime
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelmood import scratch
 from parcelmood.operators.frames import frame_of
 from parcelmood.parallel import map_jobs
-from parcelmood.sources import csv_files, kafka
+from parcelmood.sources import csv_files, files, kafka
 from parcelmood.sources.csv_files import read_csv, read_csv_columns, read_review_csv, write_csv
 from parcelmood.sources.dataset import Dataset, KeyIndex, read_feature_rows
 from parcelmood.sources.inbox import Inbox
@@ -27,11 +32,9 @@ def orders(spark, *ids):
 
 
 @pytest.fixture(params=["whole", "split"])
-def either_reader(request, spark, monkeypatch):
+def either_reader(request, spark):
     """Read CSV files in one task each, or as the many splits of a large file."""
     is_split = request.param == "split"
-    if is_split:
-        monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 0)
     small_splits = {**DISTRIBUTED, **MANY_TASKS, "spark.sql.files.maxPartitionBytes": "9001"}
     with session_settings(spark, small_splits if is_split else {}):
         yield
@@ -48,12 +51,22 @@ def test_any_text_survives_csv(spark, tmp_path, either_reader, line_feed):
     assert_same_rows(read.collect(), [*rows, (None, None, None), (None, -1, None)])
 
 
-def test_a_stray_quote_in_a_large_file_fails_instead_of_merging_rows(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 0)
+@pytest.mark.parametrize("spanning", [[], ['"a\n\nb"', '"x,\n"', '"\n""y"",\n"']], ids=["one line", "several lines"])
+def test_a_stray_quote_is_text_however_the_file_is_split(spark, tmp_path, either_reader, spanning):
     # A made-up export that breaks the quoting rules on purpose.
-    (tmp_path / "a.csv").write_text('order_id,note\na,5" disk\nb,3" disk\n')
-    with pytest.raises(SparkRuntimeException, match="Line 2 of .* has a quote outside quotes"):
-        read_csv_columns(spark, str(tmp_path), ["order_id"]).collect()
+    fields = ['5" disk', 'disk 3"', 'a""b', '"q,""r"', "plain", *spanning]
+    content = "a,b,c\n" + "".join(",".join(line) + "\n" for line in itertools.product(fields, repeat=3)) * 3
+    (tmp_path / "a.csv").write_text(content)
+    _, *expected = csv.reader(io.StringIO(content))
+    read = read_csv(spark, str(tmp_path), T.StructType.fromDDL("a string, b string, c string"))
+    assert_same_rows(read.collect(), expected)
+
+
+def test_files_of_any_size_with_one_header_make_one_frame(spark, tmp_path, either_reader):
+    (tmp_path / "short.csv").write_text('a\n"1\n"\n')
+    (tmp_path / "long.csv").write_text("a\n" + "2\n" * 20_000)
+    headers = csv_files.read_headers(spark, list(files.data_files(spark, str(tmp_path))))
+    assert [text.count() for text in csv_files.read_as_text(spark, headers)] == [20_001]
 
 
 def test_types_are_inferred_from_all_values(spark):
@@ -116,11 +129,49 @@ def test_batches_align_by_name_and_unfinished_ones_stay_hidden(spark, tmp_path):
     )
 
 
-def test_a_rebuilt_initial_batch_does_not_double_loaded_orders(spark, tmp_path):
+def test_a_batch_of_another_writer_keeps_its_columns_and_an_unfinished_one_is_named(spark, tmp_path, caplog):
     dataset = Dataset(spark, str(tmp_path))
-    dataset.append_new_orders(orders(spark, "b"))
-    dataset.replace_initial(orders(spark, "a", "b"))
-    assert sorted(row.order_id for row in dataset.read().collect()) == ["a", "b"]
+    dataset.replace_initial(orders(spark, "a"))
+    for batch in ("compacted", "unfinished"):
+        (tmp_path / f"batch_id={batch}").mkdir()
+        pq.write_table(pa.table({"order_id": ["b"], "wallet": [True]}), tmp_path / f"batch_id={batch}/data.parquet")
+    (tmp_path / "batch_id=compacted/_SUCCESS").touch()
+    assert_same_rows(dataset.read().collect(), [("a", None, "initial"), ("b", True, "compacted")])
+    assert "Batch unfinished" in caplog.text
+
+
+def test_a_rebuild_that_fails_midway_leaves_the_stored_batch(spark, tmp_path):
+    dataset = Dataset(spark, str(tmp_path))
+    failing = spark.range(1).select(F.raise_error("a failure made up for the test").cast("string").alias("order_id"))
+    for order_id in "abc":
+        dataset.replace_initial(orders(spark, order_id))
+        with pytest.raises(SparkRuntimeException):
+            dataset.replace_initial(failing)
+        assert dataset.read().collect() == [(order_id, "initial")]
+
+
+@pytest.mark.parametrize("stops", [False, True], ids=["whole", "stopped after the switch"])
+def test_a_rebuild_supersedes_the_orders_that_came_as_increments(spark, tmp_path, stops):
+    dataset = Dataset(spark, str(tmp_path))
+    dataset.append_new_orders(orders(spark, "b", "c"))
+    rebuilt = frame_of(spark, [("a", 1), ("b", 0), ("b", 1)], "order_id string, is_satisfied int")
+    if stops:
+        dataset.batches.write(rebuilt, "initial")
+    else:
+        dataset.replace_initial(rebuilt)
+    expected = [("a", 1, "initial"), ("b", 0, "initial"), ("b", 1, "initial"), ("c", None, "load-000000001")]
+    assert_same_rows(dataset.read().collect(), expected)
+    assert sorted(row.order_id for row in dataset.index().read().collect()) == ["a", "b", "c"]
+    assert_same_rows(dataset.batches.read().collect(), expected)
+
+
+def test_a_lake_leaves_the_callers_session_as_it_is(spark, tiny_tables, tmp_path):
+    own = spark.newSession()
+    own.conf.unset("spark.sql.codegen.maxFields")
+    settings = own.conf.getAll
+    Lake(own, str(tmp_path))
+    read_feature_rows(own, f"{tiny_tables}/processed_orders.parquet")
+    assert own.conf.getAll == settings
 
 
 def test_an_index_left_behind_by_a_rebuild_catches_up(spark, tmp_path):
@@ -155,6 +206,16 @@ def test_the_inbox_lists_only_waiting_data_files(spark, tmp_path):
     assert [delivery.name for delivery in inbox.pending()] == ["a.csv"]
 
 
+def test_receipts_do_not_outgrow_the_inbox(spark, tmp_path):
+    inbox = Inbox(spark, str(tmp_path))
+    for name in ("d.csv", "don.csv", "done.csv"):
+        (tmp_path / name).write_text("x")
+        assert [delivery.name for delivery in inbox.pending()] == [name]
+        inbox.mark_done(inbox.pending())
+        assert [file.name for file in inbox._done()] == [name]
+        (tmp_path / name).unlink()
+
+
 def test_kafka_records_become_messages(spark):
     record = (b'{"id": "a"}', 2, 9, datetime(2025, 3, 9, 2, 30, 0, 5, tzinfo=UTC))
     records = frame_of(spark, [record], "value binary, partition int, offset long, timestamp timestamp")
