@@ -18,13 +18,23 @@ from parcelmood.functions.latency import (
     bucket_quantile,
 )
 from parcelmood.functions.numbers import sum_or_zero
+from parcelmood.functions.times import seconds_between
 from parcelmood.reports.service import UNKNOWN_ENDPOINT
 from parcelmood.scratch import cached, new_folder
 from parcelmood.sizing import in_few_files
 from parcelmood.sources.tables import replace_table, stream_table, table_path
 from parcelmood.streaming.requests import SERVED_WIDTH, decode, status
 from parcelmood.streaming.runner import start_stream
-from parcelmood.streaming.windows import WINDOW_SECONDS, WindowedReport
+from parcelmood.streaming.state import StoredTotals
+from parcelmood.streaming.windows import (
+    SLIDE,
+    SLIDE_SECONDS,
+    WINDOW_END,
+    WINDOW_SECONDS,
+    WindowedReport,
+    add_up,
+    trailing_minutes,
+)
 
 DASHBOARD_QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 NO_RESPONSE_CODE = 0
@@ -32,6 +42,7 @@ NO_RESPONSE_CODE = 0
 LATENCY_SKETCH_ACCURACY = 10_000
 
 _TOTALS = "totals"
+_ENDPOINT_PARTS = 64
 
 
 def status_counts(messages: DataFrame, width: int) -> DataFrame:
@@ -76,9 +87,9 @@ def rate_report(time: str, keys: dict[str, str], counted: str) -> WindowedReport
     rate = f"{counted}_per_second"
     key_columns = [f"{name} {kind}" for name, kind in keys.items()]
     return WindowedReport(
-        time,
+        WINDOW_END,
         list(keys),
-        {counted: F.count("*")},
+        lambda rows: trailing_minutes(rows, time, list(keys), {counted: F.count("*")}),
         lambda windows: windows.withColumn(rate, F.col(counted) / WINDOW_SECONDS),
         ", ".join(["window_end timestamp_ntz", *key_columns, f"{counted} bigint", f"{rate} double"]),
     )
@@ -90,10 +101,36 @@ def latency_report() -> WindowedReport:
     def interpolate(windows: DataFrame) -> DataFrame:
         estimates = [bucket_quantile(fraction).alias(name) for name, fraction in DASHBOARD_QUANTILES.items()]
         requests = F.col(TOTAL_COLUMN)
-        return windows.where(requests > 0).select("window_end", requests.alias("requests"), *estimates)
+        return windows.where(requests > 0).select(WINDOW_END, requests.alias("requests"), *estimates)
 
     schema = "window_end timestamp_ntz, requests bigint, p50 double, p95 double, p99 double"
-    return WindowedReport("ts", [], bucket_counts(F.col("latency_seconds")), interpolate, schema)
+    buckets = bucket_counts(F.col("latency_seconds"))
+    return WindowedReport(WINDOW_END, [], lambda log: trailing_minutes(log, "ts", [], buckets), interpolate, schema)
+
+
+def in_progress_report() -> WindowedReport:
+    """The calls that are under way at each five-second reading, by endpoint."""
+    schema = "reading_time timestamp_ntz, endpoint string, in_progress bigint"
+    return WindowedReport("reading_time", ["endpoint"], calls_in_progress, lambda readings: readings, schema)
+
+
+def calls_in_progress(log: DataFrame) -> DataFrame:
+    """Count each call at the readings from its start up to, but without, its end, to the microsecond.
+
+    A call without a positive, finite latency is never under way. Calls that span the same readings are
+    counted together before they are spread over them.
+    """
+    latency, step = F.col("latency_seconds"), F.expr(f"INTERVAL {SLIDE}")
+    microsecond = F.expr("INTERVAL 1 MICROSECOND")
+    end = F.col("ts") + F.floor(latency * 1e6 + 0.5) * microsecond
+    first = F.window(F.col("ts") - microsecond, SLIDE)["end"]
+    timed = log.where((latency > 0) & (latency < float("inf")))
+    calls = timed.select("endpoint", first.alias("first"), end.alias("end"))
+    readings = F.ceil(seconds_between(F.col("first"), F.col("end")) / SLIDE_SECONDS).alias("readings")
+    spans = calls.where("first < end").fillna({"endpoint": UNKNOWN_ENDPOINT}).groupBy("endpoint", "first", readings)
+    times = F.sequence("first", F.col("first") + (F.col("readings") - 1) * step, step)
+    spanned = spans.count().select(F.explode(times).alias("reading_time"), "endpoint", "count")
+    return add_up(spanned.withColumnRenamed("count", "in_progress"), "reading_time", "endpoint")
 
 
 def start_totals(totals: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
@@ -129,8 +166,19 @@ def latency_histogram_stream(
 def latency_percentiles_approx(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Running latency percentiles per endpoint, finer than the histogram's buckets allow."""
-    return _run_totals(latency_percentiles(stream_table(spark, tables_dir, "request_log")), output_dir, interval)
+    """Running latency percentiles per endpoint, finer than the histogram's buckets allow.
+
+    Endpoints are free text and may be many, so a micro-batch publishes only the parts that hold a changed one.
+    """
+    percentiles = latency_percentiles(stream_table(spark, tables_dir, "request_log"))
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("endpoint").agg(*(F.max_by(name, "n").alias(name) for name in rows.columns[1:]))
+
+    output_dir = output_dir or new_folder(spark, "totals")
+    table = StoredTotals(spark, f"{output_dir}/percentiles", F.pmod(F.hash("endpoint"), _ENDPOINT_PARTS), latest)
+    start_stream(percentiles, table.add, output_dir, interval, output_mode="update").awaitTermination()
+    return table.read(percentiles.schema)
 
 
 def status_rate_stream(
@@ -163,6 +211,14 @@ def latency_quantiles_stream(
     return _run_windows(latency_report(), latencies, output_dir, interval)
 
 
+def requests_in_progress_stream(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """How many calls each endpoint is working on, every five seconds, which shows when they queue up."""
+    calls = stream_table(spark, tables_dir, "request_log").select("ts", "endpoint", "latency_seconds")
+    return _run_windows(in_progress_report(), calls, output_dir, interval)
+
+
 def _run_totals(totals: DataFrame, output_dir: str | None, interval: str | None) -> DataFrame:
     spark = totals.sparkSession
     output_dir = output_dir or new_folder(spark, "totals")

@@ -69,3 +69,13 @@ WITH windows AS (
 SELECT window_end, requests,
     {interpolated(0.5)} AS p50, {interpolated(0.95)} AS p95, {interpolated(0.99)} AS p99
 FROM windows"""
+
+CALLS_IN_PROGRESS = """
+WITH calls AS (
+    SELECT coalesce(endpoint, 'unknown') AS endpoint, ts,
+        ts + to_microseconds(floor(latency_seconds * 1e6 + 0.5)::BIGINT) AS ended
+    FROM request_log WHERE latency_seconds > 0 AND isfinite(latency_seconds))
+SELECT reading_time, endpoint, count(*) AS in_progress
+FROM (SELECT *, unnest(range(time_bucket(INTERVAL 5 SECONDS, ts), ended, INTERVAL 5 SECONDS)) AS reading_time
+    FROM calls)
+WHERE reading_time >= ts GROUP BY 1, 2"""

@@ -1,9 +1,8 @@
-"""Trailing-minute counts that take in rows however late, with no state that grows.
+"""Counts by time that take in rows however late, with no state that grows.
 
 A watermark would drop late rows, and a streaming aggregation without one would keep every window
-in its state store for ever. Instead each micro-batch stores what it adds to each window, and the
-hours that it touched are summed again from those contributions. Both writes replace whole
-partitions, so repeating a micro-batch after a stop changes nothing.
+in its state store for ever. Instead the counts are stored by hour. Each micro-batch is added to the
+hours that it touches, and only those are published again.
 """
 
 from __future__ import annotations
@@ -17,37 +16,43 @@ from pyspark.sql.streaming import StreamingQuery
 
 from parcelmood.functions.times import hour_number
 from parcelmood.operators.frames import frame_of
-from parcelmood.scratch import cached
-from parcelmood.sizing import in_few_files
 from parcelmood.sources import files
-from parcelmood.sources.batches import BATCH_ID
 from parcelmood.streaming.runner import start_stream
+from parcelmood.streaming.state import StoredTotals, replace_partitions
 
 WINDOW_SECONDS = 60
 SLIDE_SECONDS = 5
+SLIDE = f"{SLIDE_SECONDS} seconds"
+WINDOW_END = "window_end"
 
 _HOUR = "hour"
 
 
 @dataclass(frozen=True)
 class WindowedReport:
-    """Additive `counts` per window of `time` and `keys`, which `finish` turns into rows of `schema`."""
+    """`count` turns rows into additive columns per `time` and `keys`, and `finish` those into rows of `schema`."""
 
     time: str
     keys: Sequence[str]
-    counts: Mapping[str, Column]
+    count: Callable[[DataFrame], DataFrame]
     finish: Callable[[DataFrame], DataFrame]
     schema: str
 
     def compute(self, rows: DataFrame) -> DataFrame:
         """The report on a table at rest."""
-        return self.finish(self._count(rows))
+        return self.finish(self.count(rows))
 
     def start(self, stream: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
         """Keep the table `windows` in `output_dir` up to date."""
-        return start_stream(
-            stream, lambda rows, batch_id: self._publish(rows, batch_id, output_dir), output_dir, interval
+        return start_stream(stream, lambda rows, batch: self.publish(rows, batch, output_dir), output_dir, interval)
+
+    def publish(self, rows: DataFrame, batch_id: str, output_dir: str) -> None:
+        """Take in one micro-batch. It is safe to repeat the last one."""
+        hour = hour_number(F.col(self.time))
+        totals = StoredTotals(
+            rows.sparkSession, f"{output_dir}/counts", hour, lambda parts: add_up(parts, self.time, *self.keys)
         )
+        replace_partitions(self.finish(totals.add(self.count(rows), batch_id)), {_HOUR: hour}, f"{output_dir}/windows")
 
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
         """The published windows."""
@@ -56,30 +61,19 @@ class WindowedReport:
             return frame_of(spark, [], self.schema)
         return spark.read.schema(self.schema).parquet(path).drop(_HOUR)
 
-    def _count(self, rows: DataFrame) -> DataFrame:
-        """Count per slide first, so that only those counts, not the rows, go into twelve windows each."""
-        slide, length = f"{SLIDE_SECONDS} seconds", f"{WINDOW_SECONDS} seconds"
-        slices = rows.groupBy(F.window(self.time, slide)["start"].alias("slice"), *self.keys).agg(
-            *(count.alias(name) for name, count in self.counts.items())
-        )
-        return self._add_up(slices.withColumn("window_end", F.window("slice", length, slide)["end"]))
-
-    def _add_up(self, parts: DataFrame) -> DataFrame:
-        return parts.groupBy("window_end", *self.keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in self.counts))
-
-    def _publish(self, rows: DataFrame, batch_id: str, output_dir: str) -> None:
-        hour = hour_number(F.col("window_end"))
-        contributions = f"{output_dir}/contributions"
-        with cached(self._count(rows)) as added:
-            rows_per_hour = dict(added.groupBy(hour).count().collect())
-            compact = in_few_files(added, sum(rows_per_hour.values()))
-            _replace_partitions(compact, {_HOUR: hour, BATCH_ID: F.lit(batch_id)}, contributions)
-        touched = [f"{contributions}/{_HOUR}={number}" for number in rows_per_hour]
-        if touched:
-            parts = rows.sparkSession.read.schema(added.schema).option("recursiveFileLookup", True).parquet(*touched)
-            _replace_partitions(self.finish(self._add_up(parts)), {_HOUR: hour}, f"{output_dir}/windows")
-
-
-def _replace_partitions(rows: DataFrame, partitions: dict[str, Column], path: str) -> None:
-    writer = rows.withColumns(partitions).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partitions).parquet(path)
+
+def trailing_minutes(rows: DataFrame, time: str, keys: Sequence[str], counts: Mapping[str, Column]) -> DataFrame:
+    """Additive `counts` per `window_end` and `keys`.
+
+    They are taken per slide first, so that only those counts, not the rows, go into twelve windows each.
+    """
+    slices = rows.groupBy(F.window(time, SLIDE)["start"].alias("slice"), *keys).agg(
+        *(count.alias(name) for name, count in counts.items())
+    )
+    window_end = F.window("slice", f"{WINDOW_SECONDS} seconds", SLIDE)["end"]
+    return add_up(slices.withColumn(WINDOW_END, window_end).drop("slice"), WINDOW_END, *keys)
+
+
+def add_up(parts: DataFrame, *keys: str) -> DataFrame:
+    """Sum all other columns by `keys`."""
+    return parts.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in parts.columns if name not in keys))

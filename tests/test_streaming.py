@@ -1,6 +1,8 @@
 import json
 import math
 import os
+import time
+from datetime import UTC, datetime
 
 import numpy as np
 import pandas as pd
@@ -11,10 +13,12 @@ from parcelmood.ml.model import LinearClassifier
 from parcelmood.operators.frames import frame_of
 from parcelmood.parallel import map_jobs
 from parcelmood.plans.increments import load_inbox
-from parcelmood.sources.batches import BatchTable
+from parcelmood.sources import tables as table_sources
+from parcelmood.sources.batches import BatchTable, numbered_id
 from parcelmood.sources.lake import Lake
 from parcelmood.sources.tables import read_table, stream_table
-from parcelmood.streaming import deliveries, monitoring, requests, scoring, sql, windows
+from parcelmood.streaming import deliveries, monitoring, requests, scoring, sql, state, windows
+from parcelmood.streaming.consumer import TimedConsumer
 from tests import brute_force, made_up
 from tests.comparison import assert_all_match_sql, assert_matches_sql, assert_same_rows, database
 from tests.made_up import at, request
@@ -26,8 +30,11 @@ EXPECTED = {
     monitoring.request_rate_stream: sql.REQUEST_RATES,
     monitoring.latency_histogram_stream: sql.LATENCY_HISTOGRAM,
     monitoring.latency_quantiles_stream: sql.LATENCY_QUANTILES,
+    monitoring.requests_in_progress_stream: sql.CALLS_IN_PROGRESS,
 }
 
+LOG_SCHEMA = "ts timestamp_ntz, endpoint string, latency_seconds double"
+
 # Made-up payloads for a model of two features, most of them broken on purpose.
 PAYLOADS = {
     '{"id": "a", "features": [[1, 2.5], [-0, 1e2]]}': ("a", "ok", [[1, 2.5], [0, 100]]),
@@ -58,6 +65,10 @@ def stop(*_):
     raise InterruptedError("a stop made up for the test")
 
 
+def date_back(path, days):
+    os.utime(path, (time.time() - days * 86400,) * 2)
+
+
 def test_every_payload_gets_its_outcome(spark):
     decoded = requests.decode(frame_of(spark, zip(PAYLOADS), "payload string"), width=2).collect()
     assert {row.payload: (row.request_id, row.outcome, row.features) for row in decoded} == PAYLOADS
@@ -71,11 +82,12 @@ def test_streams_without_rows(spark, empty_tables):
     assert_all_match_sql(spark, EXPECTED, empty_tables)
 
 
-def test_streams_resume_and_take_in_late_rows(spark, tmp_path):
+def test_streams_resume_and_take_in_late_rows_from_old_files(spark, tmp_path):
     tables = tmp_path / "tables"
     for part in (0, 1):
         for name in ("inference_requests", "request_log"):
             made_up.write_rows(tables / f"{name}.parquet/{part}.parquet", name, made_up.ODD_ROWS[name][part::2])
+            date_back(tables / f"{name}.parquet/{part}.parquet", days=365 * part)
         results = map_jobs(spark, lambda job: job(spark, str(tables), f"{tmp_path}/{job.__name__}"), EXPECTED)
     for result, expected in zip(results, EXPECTED.values()):
         assert_matches_sql(result, expected, str(tables))
@@ -86,12 +98,72 @@ def test_a_windowed_report_also_runs_on_a_table_at_rest(spark, odd_tables):
     assert_matches_sql(report, sql.LATENCY_QUANTILES, odd_tables)
 
 
-def test_windows_count_a_repeated_micro_batch_once(spark, odd_tables, tmp_path, monkeypatch):
-    replace = windows._replace_partitions
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(windows, "_replace_partitions", lambda *args: stop(replace(*args)))
-        monitoring.request_rate_stream(spark, odd_tables, str(tmp_path))
-    assert_matches_sql(monitoring.request_rate_stream(spark, odd_tables, str(tmp_path)), sql.REQUEST_RATES, odd_tables)
+@pytest.mark.parametrize("step", [state, windows], ids=["counts", "windows"])
+def test_windows_count_a_repeated_micro_batch_once(spark, tmp_path, monkeypatch, step):
+    tables, out, replace = str(tmp_path), f"{tmp_path}/out", state.replace_partitions
+    for part in (0, 1):
+        path = tmp_path / f"request_log.parquet/{part}.parquet"
+        made_up.write_rows(path, "request_log", made_up.ODD_ROWS["request_log"])
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr(step, "replace_partitions", lambda *args: stop(replace(*args)))
+            monitoring.request_rate_stream(spark, tables, out)
+        assert_matches_sql(monitoring.request_rate_stream(spark, tables, out), sql.REQUEST_RATES, tables)
+
+
+def test_a_later_micro_batch_of_an_hour_finds_no_more_files_than_the_second(spark, tmp_path):
+    report, rows = monitoring.rate_report("ts", {}, "calls"), frame_of(spark, [(at(600),)], "ts timestamp_ntz")
+    stored = []
+    for number in range(6):
+        report.publish(rows, numbered_id("stream", number), str(tmp_path))
+        stored.append(len(list(tmp_path.rglob("*"))))
+    assert set(stored[1:]) == {stored[1]}
+    assert [row.calls for row in report.read(spark, str(tmp_path)).collect()] == [6] * 12
+
+
+def test_a_call_is_in_progress_from_its_start_until_just_before_its_end(spark):
+    calls = [(0, 5.0), (0, 5.0000005), (0.000001, 4.999999), (4, 11.5), (0, 0.0), (0, -1.0), (0, math.inf), (0, None)]
+    log = frame_of(spark, [(at(start), None, seconds) for start, seconds in calls], LOG_SCHEMA)
+    expected = [(at(second), "unknown", count) for second, count in [(0, 2), (5, 2), (10, 1), (15, 1)]]
+    assert_same_rows(monitoring.calls_in_progress(log).collect(), expected)
+
+
+def test_percentiles_are_published_only_for_changed_endpoints(spark, tmp_path):
+    for part, endpoints in enumerate([["/a", "/b"], ["/b"]]):
+        rows = [(0, at(0), endpoint, 200, "ok", 1.0 + part) for endpoint in endpoints]
+        made_up.write_rows(tmp_path / f"request_log.parquet/{part}.parquet", "request_log", rows)
+        result = monitoring.latency_percentiles_approx(spark, str(tmp_path), f"{tmp_path}/out")
+    assert_same_rows(result.select("endpoint", "n", "max_seconds").collect(), [("/a", 1, 1.0), ("/b", 2, 2.0)])
+    assert len(list(tmp_path.glob("out/percentiles/*/*/*.parquet"))) == 3
+
+
+def test_the_consumer_times_each_message_once_in_bounded_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_sources, "_TRIGGER_BYTES_PER_CORE", 1)
+    given = made_up.ODD_ROWS["inference_requests"]
+    for part in (0, 1):
+        path = tmp_path / f"inference_requests.parquet/{part}.parquet"
+        made_up.write_rows(path, "inference_requests", given[part::2])
+    messages, model = stream_table(spark, str(tmp_path), "inference_requests"), LinearClassifier([0.0] * 62, 0.0)
+    consumer, began = TimedConsumer(spark, f"{tmp_path}/out"), datetime.now(UTC).replace(tzinfo=None)
+    with pytest.raises(StreamingQueryException):
+        scoring.start_scoring(
+            messages, model, consumer.outputs, on_timed=lambda *batch: stop(consumer.publish(*batch))
+        ).awaitTermination()
+    consumer.start(messages, model).awaitTermination()
+
+    rows = consumer.read_latencies().collect()
+    assert len(consumer.outputs.timings.batch_ids()) == 2
+    handled = consumer.outputs.read_messages().select("msg_partition", "msg_offset", "status").collect()
+    assert len(handled) == len(given)
+    assert_same_rows([row[:3] for row in rows], handled)
+    for row in rows:
+        assert 0 < row.latency_seconds < (row.handled_at - began).total_seconds() < 600
+        assert 0 < (row.window_end - row.handled_at).total_seconds() <= 5
+        assert row.requests == sum(0 < (row.window_end - other.handled_at).total_seconds() <= 60 for other in rows)
+    for monitor, published in [
+        (monitoring.latency_quantiles_stream, consumer.read_quantiles()),
+        (monitoring.latency_histogram_stream, consumer.read_histogram()),
+    ]:
+        assert_same_rows(monitor(spark, consumer.outputs.root).collect(), published.collect())
 
 
 def test_sketched_percentiles_hold_across_restarts(spark, tmp_path):
@@ -169,3 +241,13 @@ def test_the_stream_does_not_repeat_what_a_batch_load_has_stored(spark, tmp_path
     stream = deliveries.stream_inbox(lake, spark.read.parquet(f"{tmp_path}/inbox/first.parquet").schema)
     deliveries.start_loading(stream, lake.dataset).awaitTermination()
     assert sorted(row.row_id for row in lake.dataset.read().collect()) == [1, 2, 3]
+
+
+def test_the_inbox_stream_takes_a_backfill_and_leaves_the_archive_alone(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    for number, name in enumerate(["first.parquet", "done/old.parquet", "donations/done/part.parquet"]):
+        made_up.write_rows(tmp_path / "inbox" / name, "processed_orders", [(number, number, name)])
+        date_back(tmp_path / "inbox" / name, days=365 * number)
+        stream = deliveries.stream_inbox(lake, spark.read.parquet(f"{tmp_path}/inbox/first.parquet").schema)
+        deliveries.start_loading(stream, lake.dataset).awaitTermination()
+    assert sorted(row.row_id for row in lake.dataset.read().collect()) == [0, 2]
