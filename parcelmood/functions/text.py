@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 _TOKEN = r"(?U)\S+"
 _LONG_TOKEN = r"(?U)\S{2,}"
 # A word is a run of two or more letters, numbers or underscores.
-_WORD = r"[\p{L}\p{N}_]{2,}"
+WORD = r"[\p{L}\p{N}_]{2,}"
 
 
 def lower_joined(*parts: Column) -> Column:
@@ -22,12 +22,12 @@ def lower_joined(*parts: Column) -> Column:
 def strip_accents(text: Column) -> Column:
     """Decompose to Unicode NFD and drop the nonspacing marks. Null gives empty text.
 
-    Spark SQL has no normalizer of its own, so this calls the ICU library that it ships with.
+    Spark SQL has no normalizer of its own, so text beyond ASCII goes to the ICU library that it ships with.
     """
-    decomposed = F.reflect(
-        F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), F.coalesce(text, F.lit("")), F.lit(False)
-    )
-    return F.regexp_replace(decomposed, r"\p{Mn}+", "")
+    text = F.coalesce(text, F.lit(""))
+    decomposed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), text, F.lit(False))
+    is_ascii = F.octet_length(text) == F.char_length(text)
+    return F.when(is_ascii, text).otherwise(F.regexp_replace(decomposed, r"\p{Mn}+", ""))
 
 
 def has_content(text: Column) -> Column:
@@ -47,7 +47,7 @@ def tokens(text: Column) -> Column:
 
 def words(text: Column) -> Column:
     """The words of the text, in order, stop words included."""
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+    return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
 def is_listed(word: Column, listed: Collection[str]) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
 from itertools import compress
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,22 +48,47 @@ def long_form(rows: DataFrame) -> DataFrame:
     return rows.select(F.posexplode_outer(FEATURES).alias("position", "value"))
 
 
+class FeatureRange(NamedTuple):
+    """A feature's gaps, and unless it has nothing else, its extremes and its exact median."""
+
+    missing: int
+    min_value: float | None = None
+    max_value: float | None = None
+    fill_value: float | None = None
+
+    @property
+    def varies(self) -> bool:
+        return self.min_value != self.max_value
+
+
+def feature_ranges(rows: DataFrame, width: int) -> list[FeatureRange]:
+    """One plain aggregate settles the flags. Only the other features are ranked for their medians."""
+    values = [f"get({FEATURES}, {n})" for n in range(width)]
+    tallies = [f"array(count({value}), count_if({value} = 0), count_if({value} = 1))" for value in values]
+    row_count, *counts = rows.selectExpr("count(*)", *tallies).first()
+    ranges, measures = [], []
+    for position, (present, zeros, ones) in enumerate(counts):
+        ranges.append(FeatureRange(row_count - present))
+        if zeros + ones < present:
+            measures.append(position)
+        elif present:
+            median = 0.5 if zeros == ones else float(ones > zeros)
+            ranges[-1] = FeatureRange(row_count - present, float(not zeros), float(ones > 0), median)
+    if measures:
+        measured = long_form(rows.select(_array_of(values[position] for position in measures).alias(FEATURES)))
+        for place, *found in quantiles(measured, "value", {"min": 0, "max": 1, "median": 0.5}, ["position"]).collect():
+            ranges[measures[place]] = FeatureRange(ranges[measures[place]].missing, *found)
+    return ranges
+
+
 def profile_features(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per feature: its gaps, its extremes, its exact median and whether it varies and so is `kept`."""
-    listed = frame_of(rows.sparkSession, enumerate(names), "position int, feature string")
-    gaps = long_form(rows).groupBy("position").agg(F.count_if(F.col("value").isNull()).alias("missing"))
-    return (
-        listed.join(gaps, "position", "left")
-        .join(_ranges(rows), "position", "left")
-        .selectExpr(
-            "feature",
-            "position + 1 AS feature_no",
-            "coalesce(missing, 0) AS missing",
-            "min_value",
-            "max_value",
-            "fill_value",
-            "coalesce(min_value < max_value, false) AS kept",
-        )
+    ranges = feature_ranges(rows, len(names))
+    return frame_of(
+        rows.sparkSession,
+        [(name, number, *found, found.varies) for number, (name, found) in enumerate(zip(names, ranges), 1)],
+        "feature string, feature_no int, missing bigint, min_value double, max_value double, fill_value double, "
+        "kept boolean",
     )
 
 
@@ -83,10 +109,8 @@ class FeatureTransform:
     def fit_filling(cls, rows: DataFrame, names: Sequence[str]) -> FeatureTransform:
         """Fill with exact medians, 0 where there is none, and use the features that vary. No scaling yet."""
         width = len(names)
-        fill_values, used = [0.0] * width, [False] * width
-        for row in _ranges(rows).collect():
-            fill_values[row.position] = row.fill_value
-            used[row.position] = row.min_value < row.max_value
+        ranges = feature_ranges(rows, width)
+        fill_values, used = [found.fill_value or 0.0 for found in ranges], [found.varies for found in ranges]
         return cls(list(names), fill_values, [0.0] * width, [1.0] * width, used)
 
     @property
@@ -118,7 +142,3 @@ class FeatureTransform:
 
 def _array_of(numbers: Iterable[str]) -> Column:
     return F.expr(f"CAST(array({', '.join(numbers)}) AS ARRAY<DOUBLE>)")
-
-
-def _ranges(rows: DataFrame) -> DataFrame:
-    return quantiles(long_form(rows), "value", {"min_value": 0, "fill_value": 0.5, "max_value": 1}, ["position"])

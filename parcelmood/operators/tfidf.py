@@ -13,8 +13,8 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelmood.functions.literals import double_array
-from parcelmood.functions.text import is_listed, words
+from parcelmood.functions.literals import double_array, quoted, sql_text
+from parcelmood.functions.text import WORD, is_listed, words
 from parcelmood.operators.ranking import top_rows
 
 MIN_DOCUMENTS = 5
@@ -86,6 +86,11 @@ class Vocabulary:
         rows = sorted(table.select("term", "idf").collect())
         return cls([row.term for row in rows], [row.idf for row in rows])
 
+    def has_term(self, text: str) -> Column:
+        """Whether the named column holds a known term, so that its row of weights is not empty."""
+        listed = ", ".join(map(sql_text, self.terms or [""]))
+        return F.expr(f"exists(regexp_extract_all({quoted(text)}, {sql_text(WORD)}, 0), word -> word IN ({listed}))")
+
     def with_weights(self, documents: DataFrame, text: str) -> DataFrame:
         """Add each document's sparse row and its Euclidean length.
 

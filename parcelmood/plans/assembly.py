@@ -13,7 +13,7 @@ from parcelmood.operators.quality import enforce
 from parcelmood.parallel import run_jobs
 from parcelmood.plans.gates import check_structure
 from parcelmood.plans.orders import CALENDAR_COLUMNS, DELIVERY_COLUMNS
-from parcelmood.plans.reviews import STAGED_REVIEWS, stage_reviews
+from parcelmood.plans.reviews import DEFAULT_STOP_LISTS, STAGED_REVIEWS, StopLists, stage_reviews
 from parcelmood.plans.transactions import (
     INDICATOR_PREFIXES,
     PAYMENT_COLUMNS,
@@ -55,9 +55,9 @@ def roll_up_orders(transactions: DataFrame) -> DataFrame:
     )
 
 
-def stage_branches(lake: Lake) -> list[DataFrame]:
+def stage_branches(lake: Lake, stop_lists: StopLists = DEFAULT_STOP_LISTS) -> list[DataFrame]:
     """Stage transactions and reviews side by side, and return the two stored tables."""
-    return run_jobs(lake.spark, lambda: stage_transactions(lake), lambda: stage_reviews(lake))
+    return run_jobs(lake.spark, lambda: stage_transactions(lake), lambda: stage_reviews(lake, stop_lists))
 
 
 def assemble_dataset(lake: Lake) -> DataFrame:
@@ -71,6 +71,11 @@ def assemble_dataset(lake: Lake) -> DataFrame:
             check_structure(reviews, STAGED_REVIEWS, KEY)
         )
     )
+    return store_initial_batch(lake, transactions, reviews)
+
+
+def store_initial_batch(lake: Lake, transactions: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The part of `assemble_dataset` that follows the checks of its inputs."""
     orders = roll_up_orders(transactions)
     columns = dict.fromkeys([KEY, "review_id", *orders.columns, *reviews.columns])
     with cached(lookup(reviews, orders, KEY, "inner").selectExpr(*map(quoted, columns))) as pairs:

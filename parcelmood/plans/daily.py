@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelmood.operators.quality import enforce
-from parcelmood.plans.assembly import assemble_dataset, stage_branches
+from parcelmood.plans.assembly import stage_branches, store_initial_batch
 from parcelmood.plans.gates import check_staging
 from parcelmood.plans.increments import load_inbox
+from parcelmood.plans.reviews import DEFAULT_STOP_LISTS, StopLists
 from parcelmood.sources.lake import Lake
 from parcelmood.sources.schemas import RAW_SCHEMAS
 from parcelmood.sources.tables import require_inputs
@@ -16,7 +17,9 @@ from parcelmood.sources.tables import require_inputs
 REQUIRED_TABLES = tuple(name for name in RAW_SCHEMAS if name != "category_translation")
 
 
-def run_daily_build(spark: SparkSession, lake_root: str, raw_dir: str | None = None) -> DataFrame:
+def run_daily_build(
+    spark: SparkSession, lake_root: str, raw_dir: str | None = None, stop_lists: StopLists = DEFAULT_STOP_LISTS
+) -> DataFrame:
     """Stage, validate and assemble the dataset, load the pending increments, and return the dataset.
 
     An absent raw table raises `FileNotFoundError` before any work. A failed gate raises
@@ -25,7 +28,8 @@ def run_daily_build(spark: SparkSession, lake_root: str, raw_dir: str | None = N
     """
     lake = Lake(spark, lake_root, raw_dir)
     require_inputs(spark, lake.raw_dir, REQUIRED_TABLES)
-    enforce(check_staging(*stage_branches(lake)))
-    assemble_dataset(lake)
+    staged = stage_branches(lake, stop_lists)
+    enforce(check_staging(*staged, warn_of_gaps=True))
+    store_initial_batch(lake, *staged)
     load_inbox(lake)
     return lake.dataset.read()

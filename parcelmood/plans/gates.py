@@ -25,18 +25,19 @@ from parcelmood.sources.dataset import KEY, read_processed_orders
 from parcelmood.sources.tables import read_table
 
 
-def check_staging(transactions: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Both staged tables have rows and keys; no order arrives before it is bought or lacks a sound price."""
-    transaction_checks = [
-        not_empty(),
-        has_column(transactions, KEY, "has_order_id"),
-        non_negative(transactions, "delivery_days", allow_null=True, name="negative_delivery_days"),
-        non_negative(transactions, "price", allow_null=False, name="bad_price"),
-    ]
-    review_checks = [not_empty(), has_column(reviews, KEY, "has_order_id")]
-    return run_checks(transactions, STAGED_TRANSACTIONS, transaction_checks).unionByName(
-        run_checks(reviews, STAGED_REVIEWS, review_checks)
-    )
+def check_staging(transactions: DataFrame, reviews: DataFrame, warn_of_gaps: bool = False) -> DataFrame:
+    """Both staged tables have rows and keys; no order arrives before it is bought or lacks a sound price.
+
+    With `warn_of_gaps`, the same pass gives a warning for each column that is mostly null.
+    """
+
+    def check(table: DataFrame, name: str, *values: Check) -> DataFrame:
+        gaps = map(mostly_null, table.columns if warn_of_gaps else ())
+        return run_checks(table, name, [not_empty(), has_column(table, KEY, "has_order_id"), *values, *gaps])
+
+    timely = non_negative(transactions, "delivery_days", allow_null=True, name="negative_delivery_days")
+    priced = non_negative(transactions, "price", allow_null=False, name="bad_price")
+    return check(transactions, STAGED_TRANSACTIONS, timely, priced).unionByName(check(reviews, STAGED_REVIEWS))
 
 
 def check_structure(table: DataFrame, name: str, *required: str) -> DataFrame:

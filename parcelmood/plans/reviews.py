@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +27,17 @@ REJECTED_REVIEWS = "rejected_reviews"
 TITLE = "review_comment_title"
 MESSAGE = "review_comment_message"
 FULL_TEXT = "full_text"
-FEATURE_STOP_WORDS = ENGLISH | PORTUGUESE_FULL
+
+
+@dataclass(frozen=True)
+class StopLists:
+    """The words that a review's length leaves out, and those that are no terms. Lower case, without accents."""
+
+    uncounted: Collection[str] = PORTUGUESE_FULL
+    no_terms: Collection[str] = ENGLISH | PORTUGUESE_FULL
+
+
+DEFAULT_STOP_LISTS = StopLists()
 
 
 def lower_text() -> Column:
@@ -42,25 +55,29 @@ def response_hours() -> Column:
     return hours_between(parse_time(F.col("review_creation_date")), parse_time(F.col("review_answer_timestamp")))
 
 
-def text_features(reviews: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def fit_vocabulary(reviews: DataFrame, stop_lists: StopLists) -> Vocabulary:
+    return Vocabulary.fit(with_full_text(reviews), FULL_TEXT, stop_lists.no_terms)
+
+
+def text_features(reviews: DataFrame, vocabulary: Vocabulary, stop_lists: StopLists) -> DataFrame:
     """The label and the features of each review that need no other table.
 
     `tfidf_norm` is the length of the review's normalized TF-IDF row: 1, or 0 without a known term.
     """
-    return vocabulary.with_weights(with_full_text(with_label(reviews)), FULL_TEXT).select(
+    return with_full_text(with_label(reviews)).select(
         "review_id",
         "order_id",
         "review_score",
         LABEL,
         text.has_content(F.col(TITLE)).cast("int").alias("has_title"),
         text.has_content(F.col(MESSAGE)).cast("int").alias("has_message"),
-        text.content_token_count(F.col(FULL_TEXT), PORTUGUESE_FULL).alias("review_text_length"),
+        text.content_token_count(F.col(FULL_TEXT), stop_lists.uncounted).alias("review_text_length"),
         response_hours().alias("response_hours"),
-        F.signum("raw_norm").alias("tfidf_norm"),
+        vocabulary.has_term(FULL_TEXT).cast("double").alias("tfidf_norm"),
     )
 
 
-def stage_reviews(lake: Lake) -> DataFrame:
+def stage_reviews(lake: Lake, stop_lists: StopLists = DEFAULT_STOP_LISTS) -> DataFrame:
     """Replace the staged reviews and their preview, and return the stored rows.
 
     A review without a score has no label. It helps to learn the vocabulary and is then set aside
@@ -70,8 +87,7 @@ def stage_reviews(lake: Lake) -> DataFrame:
     scored = F.col("review_score").isNotNull()
 
     def stage() -> DataFrame:
-        vocabulary = Vocabulary.fit(with_full_text(reviews), FULL_TEXT, FEATURE_STOP_WORDS)
-        features = text_features(reviews.where(scored), vocabulary)
+        features = text_features(reviews.where(scored), fit_vocabulary(reviews, stop_lists), stop_lists)
         located = lookup(features, order_distance(lake.spark, lake.raw_dir), "order_id", keys_from=reviews)
         return lake.stage(located.select(*features.columns, "avg_seller_distance_km"), STAGED_REVIEWS)
 
@@ -81,9 +97,11 @@ def stage_reviews(lake: Lake) -> DataFrame:
     return run_jobs(lake.spark, stage, set_aside)[0]
 
 
-def review_features(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+def review_features(
+    spark: SparkSession, tables_dir: str, lake_root: str | None = None, stop_lists: StopLists = DEFAULT_STOP_LISTS
+) -> DataFrame:
     """Stage the reviews of the raw tables, and show the stored rows."""
-    return stage_reviews(Lake(spark, lake_root, raw_dir=tables_dir))
+    return stage_reviews(Lake(spark, lake_root, raw_dir=tables_dir), stop_lists)
 
 
 def review_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,24 +109,24 @@ def review_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_full_text(read_table(spark, tables_dir, "order_reviews"))
 
 
-def review_text_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
+def review_text_cleaning(spark: SparkSession, tables_dir: str, stop_lists: StopLists = DEFAULT_STOP_LISTS) -> DataFrame:
     """Every review's normalized text, its terms without stop words and the length of its message."""
     return review_documents(spark, tables_dir).select(
         "review_id",
         "order_id",
         FULL_TEXT,
-        text.terms(F.col(FULL_TEXT), FEATURE_STOP_WORDS).alias("terms"),
+        text.terms(F.col(FULL_TEXT), stop_lists.no_terms).alias("terms"),
         text.code_points(F.col(MESSAGE)).alias("message_length"),
     )
 
 
-def review_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def review_vocabulary(spark: SparkSession, tables_dir: str, stop_lists: StopLists = DEFAULT_STOP_LISTS) -> DataFrame:
     """The terms that the review features know, with their frequencies."""
     reviews = read_table(spark, tables_dir, "order_reviews")
-    return vocabulary_table(reviews, term_frequencies(with_full_text(reviews), FULL_TEXT, FEATURE_STOP_WORDS))
+    return vocabulary_table(reviews, term_frequencies(with_full_text(reviews), FULL_TEXT, stop_lists.no_terms))
 
 
-def tfidf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tfidf_weights(spark: SparkSession, tables_dir: str, stop_lists: StopLists = DEFAULT_STOP_LISTS) -> DataFrame:
     """The sparse TF-IDF matrix of all reviews: one row per review and known term."""
     documents = review_documents(spark, tables_dir).select("review_id", "order_id", FULL_TEXT)
-    return Vocabulary.fit(documents, FULL_TEXT, FEATURE_STOP_WORDS).weight_rows(documents, FULL_TEXT)
+    return Vocabulary.fit(documents, FULL_TEXT, stop_lists.no_terms).weight_rows(documents, FULL_TEXT)

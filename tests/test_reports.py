@@ -1,4 +1,5 @@
 import csv
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -6,6 +7,7 @@ import pytest
 
 from parcelmood.reports import features, reviews, service, sql, transactions
 from parcelmood.sources.tables import read_table
+from tests import made_up
 from tests.comparison import assert_all_match_sql, assert_matches_sql, assert_same_rows
 
 EXACT_SECTIONS = [
@@ -51,6 +53,14 @@ def test_few_points_all_go_on_the_map(spark, odd_tables):
     assert_same_rows(reviews.geolocation_sample(spark, odd_tables).collect(), points)
 
 
+def test_many_points_are_sampled_evenly_and_alike_in_any_layout(spark, tmp_path):
+    points = [(n, float(n), None, "ko") for n in range(9000)] + [(None, 1.0, 1.0, "va")] * 3000
+    layouts = [made_up.write_tables(tmp_path / str(step), {"geolocation": points[::step]}) for step in (1, -1)]
+    first, second = (Counter(reviews.geolocation_sample(spark, tables).collect()) for tables in layouts)
+    assert first == second and first.total() == 8000 and first <= Counter(points)
+    assert first[points[-1]] == pytest.approx(2000, abs=100)
+
+
 @pytest.mark.parametrize("report", [service.load_test_summary, service.load_test_history])
 def test_load_test_reports_are_written_as_csv(spark, small_tables, tmp_path, report):
     result = report(spark, small_tables, str(tmp_path))
