@@ -7,6 +7,7 @@ against exact answers for a sample. Crowded cells are searched in full, block by
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from parcelmood.functions.numbers import uniform_draw
 from parcelmood.ml.blocks import as_matrix, nearest_pairs, nearest_rows
 from parcelmood.ml.features import FEATURES, ROW_ID
+from parcelmood.operators.frames import frame_of
 from parcelmood.operators.ranking import top_rows
 from parcelmood.operators.sampling import sample_exactly
 from parcelmood.parallel import run_jobs
@@ -27,9 +29,6 @@ from parcelmood.scratch import checkpoint, materialize
 
 NEIGHBOUR_ID = "neighbour_row_id"
 
-CELL_ROWS = 2048
-# Bounds the broadcast of the centres. Beyond that many cells, the cells grow instead.
-MAX_CELLS = 65_536
 # The members and the queries that one task holds at a time, on average.
 BLOCK_ROWS = 32_768
 TARGET_RECALL = 0.95
@@ -40,35 +39,38 @@ _CALIBRATION_QUERIES = 400
 
 
 def nearest_neighbours(
-    points: DataFrame, k: int, seed: int, cell_rows: int = CELL_ROWS, block_rows: int = BLOCK_ROWS
+    points: DataFrame, k: int, seed: int, recall: float = TARGET_RECALL, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """For each row, `min(k, rows - 1)` others: `row_id`, `rank_no`, `neighbour_row_id`, `distance`.
 
     `points` has a unique `row_id` and complete `features`, and is read several times. Distances are
-    exact. About 95% of the neighbours are among the truly nearest, and all are in small tables.
+    exact. About the share `recall` of the neighbours are among the truly nearest; with 1, all are.
     """
+    spark = points.sparkSession
     # Of identical rows, k + 1 serve every search as well as all of them would.
     hashed = points.withColumn("fingerprint", F.xxhash64(FEATURES))
     members = materialize(top_rows(hashed, [ROW_ID], k + 1, by=["fingerprint"]).select(ROW_ID, FEATURES))
     member_count = members.count()
-    if member_count <= 4 * cell_rows:
-        members, queries = (rows.withColumn("cells", F.array(F.lit(0))) for rows in (members, points))
-    else:
-        spark = points.sparkSession
-        centres = spark.sparkContext.broadcast(_fit_centres(members, member_count, cell_rows, k, seed))
-        probes = _probes_needed(points, members, centres, k, seed)
-        filed = members.withColumn("cells", _nearest_cells(centres, 1))
-        probing = points.withColumn("cells", _nearest_cells(centres, probes))
-        members, queries = run_jobs(spark, lambda: materialize(filed), lambda: materialize(probing))
+    if member_count < 2:
+        return frame_of(spark, [], f"{ROW_ID} long, rank_no int, {NEIGHBOUR_ID} long, distance double")
+    centres = spark.sparkContext.broadcast(_fit_centres(members, member_count, k, seed))
+    probes = len(centres.value) if recall >= 1 else _probes_needed(points, members, centres, k, seed, recall)
+    filed = members.withColumn("cells", _nearest_cells(centres, 1))
+    probing = points.withColumn("cells", _nearest_cells(centres, probes))
+    members, queries = run_jobs(spark, lambda: materialize(filed), lambda: materialize(probing))
     candidates = _search_cells(queries, members, k, block_rows)
     return top_rows(candidates, ["distance", NEIGHBOUR_ID], k, by=[ROW_ID]).select(
         ROW_ID, "rank_no", NEIGHBOUR_ID, "distance"
     )
 
 
-def _fit_centres(members: DataFrame, member_count: int, cell_rows: int, k: int, seed: int) -> np.ndarray:
-    """Cluster a sample. Sparse clusters are given up, so that every cell can supply `k` neighbours."""
-    cells = min(MAX_CELLS, member_count // cell_rows)
+def _fit_centres(members: DataFrame, member_count: int, k: int, seed: int) -> np.ndarray:
+    """Cluster a sample. Sparse clusters are given up, so that every cell can supply `k` neighbours.
+
+    The cells grow in number as the root of the rows, which balances choosing cells against searching them.
+    Ten billion rows of 62 features have 12 MB of centres.
+    """
+    cells = max(2, math.isqrt(member_count) // 4)
     fraction = cells * _TRAINING_ROWS_PER_CELL / member_count
     sample = (
         members.where(uniform_draw(seed, "centres", ROW_ID) < fraction)
@@ -78,11 +80,11 @@ def _fit_centres(members: DataFrame, member_count: int, cell_rows: int, k: int,
     )
     model = KMeans(k=cells, initMode="random", maxIter=_KMEANS_ITERATIONS, seed=seed).fit(checkpoint(sample))
     centres = np.array(model.clusterCenters())
-    sizes = np.array(model.summary.clusterSizes[: len(centres)])
-    return centres[sizes >= min(2 * (k + 1), sizes.max())]
+    is_full = np.array(model.summary.clusterSizes[: len(centres)]) >= 2 * (k + 1)
+    return centres[is_full] if is_full.any() else centres[:1]
 
 
-def _probes_needed(points: DataFrame, members: DataFrame, centres: Broadcast, k: int, seed: int) -> int:
+def _probes_needed(points: DataFrame, members: DataFrame, centres: Broadcast, k: int, seed: int, recall: float) -> int:
     """Search all members for a sample of rows, and see how many cells away their neighbours are filed."""
     sample = sample_exactly(points, _CALIBRATION_QUERIES, seed, key=ROW_ID).toArrow()
     query_ids, queries = sample[ROW_ID].to_numpy(), as_matrix(sample[FEATURES])
@@ -106,7 +108,7 @@ def _probes_needed(points: DataFrame, members: DataFrame, centres: Broadcast, k:
     for query, cells in exact.collect():
         reach = np.linalg.norm(centres.value - queries[query], axis=1)
         needed.extend(np.count_nonzero(reach <= reach[cell]) for cell in cells)
-    return int(np.quantile(needed, TARGET_RECALL, method="higher"))
+    return int(np.quantile(needed, recall, method="higher"))
 
 
 def _nearest_cells(centres: Broadcast, count: int) -> Column:

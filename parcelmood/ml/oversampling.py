@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from parcelmood.functions.numbers import uniform_draw
 from parcelmood.functions.orders import LABEL
 from parcelmood.ml.features import FEATURES, ROW_ID
-from parcelmood.ml.neighbours import NEIGHBOUR_ID, nearest_neighbours
+from parcelmood.ml.neighbours import NEIGHBOUR_ID, TARGET_RECALL, nearest_neighbours
 from parcelmood.ml.preparation import unsplit_orders
 from parcelmood.ml.splits import SEED
 from parcelmood.operators.joins import lookup
@@ -25,7 +25,9 @@ def minority_label(class_sizes: Mapping[int, int]) -> int:
     return int(class_sizes.get(1, 0) < class_sizes.get(0, 0))
 
 
-def synthetic_rows(rows: DataFrame, class_sizes: Mapping[int, int], seed: int = SEED) -> DataFrame:
+def synthetic_rows(
+    rows: DataFrame, class_sizes: Mapping[int, int], seed: int = SEED, recall: float = TARGET_RECALL
+) -> DataFrame:
     """As many new minority rows as the classes differ by, or none below two minority rows.
 
     Each lies at a random `gap` between a random minority row and one of its five near neighbours.
@@ -41,7 +43,7 @@ def synthetic_rows(rows: DataFrame, class_sizes: Mapping[int, int], seed: int =
         uniform_draw(seed, "gap", "id").alias("gap"),
     )
     positions = with_running(points.select(ROW_ID), [ROW_ID], {"position": running_count()})
-    neighbours = nearest_neighbours(points, NEIGHBOURS, seed)
+    neighbours = nearest_neighbours(points, NEIGHBOURS, seed, recall)
     pairs = reusable(draws.join(positions, "position").join(neighbours, [ROW_ID, "rank_no"]))
     far_ends = points.select(F.col(ROW_ID).alias(NEIGHBOUR_ID), F.col(FEATURES).alias("far_end"))
     between = F.zip_with(FEATURES, "far_end", lambda start, end: start + F.col("gap") * (end - start))
@@ -52,15 +54,15 @@ def synthetic_rows(rows: DataFrame, class_sizes: Mapping[int, int], seed: int =
     )
 
 
-def minority_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+def minority_neighbours(spark: SparkSession, tables_dir: str, recall: float = TARGET_RECALL) -> DataFrame:
     """Five near neighbours of every row of the smaller class, within that class."""
     rows, class_sizes = _standardized_orders(spark, tables_dir)
-    return nearest_neighbours(_class_points(rows, minority_label(class_sizes)), NEIGHBOURS, SEED)
+    return nearest_neighbours(_class_points(rows, minority_label(class_sizes)), NEIGHBOURS, SEED, recall)
 
 
-def smote_oversample(spark: SparkSession, tables_dir: str) -> DataFrame:
+def smote_oversample(spark: SparkSession, tables_dir: str, recall: float = TARGET_RECALL) -> DataFrame:
     """The synthetic rows that would balance the delivered feature rows, in standardized units."""
-    return synthetic_rows(*_standardized_orders(spark, tables_dir))
+    return synthetic_rows(*_standardized_orders(spark, tables_dir), recall=recall)
 
 
 def _class_points(rows: DataFrame, label: int) -> DataFrame:

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from parcelmood.ml import oversampling
+from parcelmood.ml import neighbours, oversampling
 from parcelmood.ml.neighbours import nearest_neighbours
 from parcelmood.operators.frames import frame_of
 from tests import brute_force
@@ -28,28 +28,40 @@ def recall(found, points):
 def test_cells_and_blocks_find_nearly_all_true_neighbours(spark):
     random = np.random.default_rng(5)
     points = np.vstack([random.normal(size=(2000, 12)), np.ones((1000, 12)), np.full((1, 12), 500.0)])
-    assert recall(search(spark, points, cell_rows=64, block_rows=50), points) >= 0.9
+    assert recall(search(spark, points, block_rows=50), points) >= 0.9
 
 
 @pytest.mark.parametrize("count", [2, 6, 200])
-def test_feature_tables_are_searched_exactly(spark, count):
+def test_a_recall_of_one_searches_exactly(spark, count):
     points = np.random.default_rng(count).integers(0, 3, size=(count, 4)).astype(float)
-    assert recall(search(spark, points, block_rows=64), points) == 1
+    assert recall(search(spark, points, recall=1, block_rows=64), points) == 1
 
 
-def test_minority_neighbours_are_measured_on_standardized_features(spark, feature_tables):
+def test_few_rows_still_get_all_their_neighbours(spark):
+    points = np.repeat(np.eye(7) * 100, 2, axis=0) + np.random.default_rng(0).normal(size=(14, 7))
+    assert recall(search(spark, points), points) >= 0.9
+
+
+def test_a_small_table_is_searched_in_several_cells(spark):
+    points = np.random.default_rng(1).normal(size=(400, 3)).tolist()
+    members = frame_of(spark, enumerate(points), "row_id long, features array<double>")
+    assert len(neighbours._fit_centres(members, 400, k=5, seed=1)) == 5
+
+
+@pytest.mark.parametrize(("wanted", "reached"), [(1, 1), (neighbours.TARGET_RECALL, 0.9)])
+def test_minority_neighbours_are_measured_on_standardized_features(spark, feature_tables, wanted, reached):
     features, labels = brute_force.labelled_features(feature_tables)
     points = brute_force.standardize(features, features)[labels == 0]
-    found = oversampling.minority_neighbours(spark, feature_tables).toArrow().to_pandas()
+    found = oversampling.minority_neighbours(spark, feature_tables, wanted).toArrow().to_pandas()
     for column in ("row_id", "neighbour_row_id"):
         found[column] = points.index.get_indexer(found[column])
-    assert recall(found, points.to_numpy()) == 1
+    assert recall(found, points.to_numpy()) >= reached
 
 
 def test_synthetic_rows_lie_between_near_neighbours(spark, learnable_tables, either_plan):
     features, labels = brute_force.labelled_features(learnable_tables)
     points = brute_force.standardize(features, features)[labels == 0]
-    rows = oversampling.smote_oversample(spark, learnable_tables).toArrow().to_pandas()
+    rows = oversampling.smote_oversample(spark, learnable_tables, recall=1).toArrow().to_pandas()
     assert sorted(rows.synthetic_no) == list(range(len(labels) - 2 * len(points)))
     assert set(rows.is_satisfied) == {0}
     assert rows.gap.between(0, 1, inclusive="left").all() and 0.4 < rows.gap.mean() < 0.6
