@@ -16,24 +16,27 @@ from parcelmood.ml.experiments import GRID, Experiment, run_experiment, run_grid
 from parcelmood.ml.families import FAMILIES
 from parcelmood.ml.model import Scorer, score_table
 from parcelmood.ml.preparation import FeatureRows, prepare
+from parcelmood.ml.raw_scoring import score_raw_tables, train_on_history
 from parcelmood.ml.runs import METRIC_COLUMNS, RunStore
 from parcelmood.operators.quality import QualityError, enforce
 from parcelmood.plans.daily import run_daily_build
 from parcelmood.plans.gates import check_dataset
 from parcelmood.plans.increments import SAMPLE_ROWS, SAMPLE_SEED, deliver_sample, load_inbox
+from parcelmood.plans.reviews import StopLists
 from parcelmood.reports.reviews import reviews_report
 from parcelmood.reports.service import load_test_history, load_test_summary
 from parcelmood.reports.transactions import transactions_report
 from parcelmood.session import build_session
-from parcelmood.sources import kafka
+from parcelmood.sources import files, kafka
 from parcelmood.sources.batches import BatchTable
 from parcelmood.sources.dataset import KEY, read_feature_rows
 from parcelmood.sources.ingest import ingest_exports
 from parcelmood.sources.lake import Lake
 from parcelmood.sources.tables import replace_table, stream_table
 from parcelmood.streaming import monitoring
+from parcelmood.streaming.consumer import TimedConsumer
 from parcelmood.streaming.deliveries import start_loading, start_loading_and_scoring, stream_inbox
-from parcelmood.streaming.scoring import ScoringOutputs, pinned_model, start_scoring
+from parcelmood.streaming.scoring import pinned_model
 
 logger = logging.getLogger(__name__)
 
@@ -47,6 +50,7 @@ MONITORS = {
     "status-counts": monitoring.status_counts_stream,
     "status-rate": monitoring.status_rate_stream,
     "request-rate": monitoring.request_rate_stream,
+    "in-progress": monitoring.requests_in_progress_stream,
     "latency-histogram": monitoring.latency_histogram_stream,
     "latency-quantiles": monitoring.latency_quantiles_stream,
     "latency-percentiles": monitoring.latency_percentiles_approx,
@@ -54,6 +58,7 @@ MONITORS = {
 
 _SHOWN_ROWS = 60
 _ONNX_SUFFIX = ".onnx"
+_BEST_RUN = "best"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -76,7 +81,7 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the daily build from the raw tables to the dataset."""
-    print(f"The dataset has {run_daily_build(spark, args.lake, args.raw).count()} rows")
+    print(f"The dataset has {run_daily_build(spark, args.lake, args.raw, _stop_lists(spark, args)).count()} rows")
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -115,7 +120,7 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train, evaluate, save and log one model."""
-    experiment, store = Experiment(args.family, dict(args.param)), RunStore(spark, args.runs)
+    experiment, store = Experiment(args.family, dict(args.param), args.name), RunStore(spark, args.runs)
     run_id = run_experiment(_prepared(spark, args), experiment, store, with_curve=args.curve)
     _show(store.leaderboard(run_ids=[run_id]))
 
@@ -123,7 +128,8 @@ def train(spark: SparkSession, args: argparse.Namespace) -> None:
 def grid(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the standard configurations on one split and rank them."""
     experiments = [experiment for experiment in GRID if args.family in (None, experiment.model_name)]
-    _show(run_grid(_prepared(spark, args), RunStore(spark, args.runs), experiments, args.metric))
+    store = RunStore(spark, args.runs)
+    _show(run_grid(_prepared(spark, args), store, experiments, args.metric, with_curves=args.curve))
 
 
 def leaderboard(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -137,17 +143,27 @@ def score(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"Scored {replace_table(scores, args.out, 'scores').count()} rows")
 
 
+def learn(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Learn the preparation and a model from raw tables, for `predict`."""
+    train_on_history(spark, args.tables, args.out, _stop_lists(spark, args))
+
+
+def predict(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score the orders of raw tables, reviewed or not, into the table `predictions`."""
+    print(f"Scored {score_raw_tables(spark, args.tables, args.model, args.out).count()} rows")
+
+
 def serve(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Answer the request stream, from a table or from Kafka."""
+    """Answer the request stream, from a table or from Kafka, and track how long that takes."""
     provide = partial(_scorer, spark, args.model, args.runs)
     model = provide() if args.model.endswith(_ONNX_SUFFIX) else pinned_model(spark, args.out, provide)
     if args.kafka:
         messages, forward = kafka.stream_messages(spark, args.kafka), partial(kafka.send_responses, servers=args.kafka)
     else:
         messages, forward = stream_table(spark, args.tables, "inference_requests"), None
-    outputs = ScoringOutputs(spark, args.out)
-    start_scoring(messages, model, outputs, args.interval, forward).awaitTermination()
-    _show(outputs.read_counts())
+    consumer = TimedConsumer(spark, args.out)
+    consumer.start(messages, model, args.interval, forward).awaitTermination()
+    _show(consumer.outputs.read_counts())
 
 
 def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -165,7 +181,13 @@ def _scorer(spark: SparkSession, model: str, runs_dir: str | None) -> Scorer:
         from parcelmood.ml.onnx_model import OnnxClassifier
 
         return OnnxClassifier(spark, model)
-    return RunStore(spark, runs_dir).load_model(model)
+    store = RunStore(spark, runs_dir)
+    return store.load_model(store.best_run() if model == _BEST_RUN else model)
+
+
+def _stop_lists(spark: SparkSession, args: argparse.Namespace) -> StopLists:
+    paths = {"uncounted": args.uncounted_words, "no_terms": args.no_term_words}
+    return StopLists(**{name: files.read_bytes(spark, path).decode().split() for name, path in paths.items() if path})
 
 
 def _show(result: DataFrame) -> None:
@@ -191,8 +213,11 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--key": {"help": "a unique bigint column of the dataset, which saves a shuffle"},
     "--exclude": {"nargs": "*", "default": (), "metavar": "COLUMN", "help": "columns that the models may not see"},
     "--metric": {"choices": METRIC_COLUMNS, "default": "test_f1", "help": "what to rank by"},
+    "--curve": {"action": "store_true", "help": "also write the validation curve of each run"},
+    "--uncounted-words": {"metavar": "FILE", "help": "stop words that a review's length leaves out"},
+    "--no-term-words": {"metavar": "FILE", "help": "stop words that the vocabulary leaves out"},
 }
-_MODEL_HELP = "a model folder, a run id or an ONNX file"
+_MODEL_HELP = f"a model folder, a run id, '{_BEST_RUN}' for the logged run with the highest test F1, or an ONNX file"
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -210,7 +235,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(ingest, "--lake")
     sub.add_argument("--exports", required=True, help="folder with one <table>.csv file or folder per table")
 
-    sub = command(build, "--lake")
+    sub = command(build, "--lake", "--uncounted-words", "--no-term-words")
     sub.add_argument("--raw", help="folder of the raw tables, if they are not in the lake")
 
     command(load, "--lake")
@@ -229,12 +254,12 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(report, "--tables", "--out")
     sub.add_argument("name", choices=REPORTS)
 
-    sub = command(train, "--dataset", "--runs", "--key", "--exclude")
+    sub = command(train, "--dataset", "--runs", "--key", "--exclude", "--curve")
     sub.add_argument("--family", choices=FAMILIES, default="logistic")
     sub.add_argument("--param", type=_parameter, action="append", default=[], metavar="NAME=VALUE")
-    sub.add_argument("--curve", action="store_true", help="also write the validation curve")
+    sub.add_argument("--name", help="what to call the run in the log; by default its family")
 
-    sub = command(grid, "--dataset", "--runs", "--key", "--exclude", "--metric")
+    sub = command(grid, "--dataset", "--runs", "--key", "--exclude", "--metric", "--curve")
     sub.add_argument("--family", choices=FAMILIES, help="run only this family's configurations")
 
     command(leaderboard, "--runs", "--metric")
@@ -244,6 +269,11 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--runs", help="where to look a run id up")
     sub.add_argument("--keep", nargs="+", default=[KEY], metavar="COLUMN", help="columns to copy beside the score")
 
+    command(learn, "--tables", "--out", "--uncounted-words", "--no-term-words")
+
+    sub = command(predict, "--tables", "--out")
+    sub.add_argument("--model", required=True, help="a folder that `learn` has written")
+
     sub = command(serve, "--out", "--interval")
     sub.add_argument("--model", required=True, help=_MODEL_HELP)
     sub.add_argument("--runs", help="where to look a run id up")

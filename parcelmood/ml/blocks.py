@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,13 @@ def as_matrix(rows: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return rows.flatten().to_numpy().reshape(len(rows), -1)
 
 
+def positive_class(outputs: Sequence) -> np.ndarray:
+    """Column 1 of the first of a model's outputs that has class columns, or else the first output itself."""
+    arrays = [np.asarray(output) for output in outputs]
+    by_class = (array[:, 1] for array in arrays if array.ndim == 2 and array.shape[1] > 1)
+    return next(by_class, arrays[0]).astype(np.float32).ravel()
+
+
 def nearest_rows(queries: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
     """For each query, the positions of its `count` nearest candidates, nearest first."""
     count = min(count, len(candidates))

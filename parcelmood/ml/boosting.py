@@ -1,19 +1,16 @@
-"""Gradient-boosted trees on log loss, with one pass over the training rows per tree.
+"""Gradient-boosted trees on log loss, with one pass over the training rows per level of each tree.
 
-The objective is the regularized second-order one of Chen and Guestrin (2016), which MLlib lacks. MLlib
-also needs a pass per level of every tree. Here the trees grow staggered: each pass starts one tree, adds
-a level to all that are under way and finishes the oldest. A tree's upper splits are thus chosen a few
-trees early, while its last splits and all its leaf values see every tree before it.
-
-In a pass, each task sums the loss's derivatives over its own rows, per leaf and feature bin, and Spark
-adds the sums up. Their size does not depend on the number of rows.
+In a pass, each task sums the loss's derivatives over its own rows, per node and feature bin, and Spark adds
+the sums up. Their size does not depend on the number of rows. Rows that fill only one partition have nothing
+to add up, so their task makes all passes in one go. The model is the same either way.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,160 +21,89 @@ from pyspark.sql import functions as F
 from parcelmood.functions.orders import LABEL
 from parcelmood.ml.blocks import as_matrix
 from parcelmood.ml.features import FEATURES, ROW_ID, long_form
+from parcelmood.ml.growing import Bins, Boosting
 from parcelmood.ml.model import BoostedClassifier
 from parcelmood.ml.trees import BIN_TYPE, BLOCK_SCHEMA, Block, GrowingTree, Tree, loss_histogram, unpack
 from parcelmood.operators.quantiles import equal_count_bins
 from parcelmood.scratch import cached, checkpoint
 
 MAX_BINS = 64
+# A pass over fewer rows than this takes less time than starting its task.
+PARTITION_ROWS = 100_000
 # The most partial histograms that are added up in one place.
 FAN_IN = 16
 
-# The cached margins take in the newly finished trees after this many passes.
-_PASSES_PER_CACHE = 16
-_LEAST_GAIN = 1e-6
+# The cached margins take in the newly finished trees once there are this many.
+_TREES_PER_CACHE = 8
 _SUMS_SCHEMA = "sums binary"
-# A leaf's threshold, which no number exceeds.
-_NEVER = np.inf
-
-
-@dataclass(frozen=True)
-class Boosting:
-    """The parameters of a fit. `min_leaf_weight` is the least sum of `p * (1 - p)` over a leaf's rows."""
-
-    trees: int
-    max_depth: int
-    max_leaves: int
-    min_leaf_weight: float
-    penalty: float
-    learning_rate: float
-    row_share: float
-    feature_share: float
-    seed: int
-
-    def __post_init__(self) -> None:
-        if min(self.trees, self.max_depth, self.max_leaves, self.min_leaf_weight, self.penalty) <= 0:
-            raise ValueError(f"Sizes, the leaf weight and the penalty must be positive: {self}")
-        if not all(0 < share <= 1 for share in (self.learning_rate, self.row_share, self.feature_share)):
-            raise ValueError(f"The rate and the shares must lie in (0, 1]: {self}")
-
-    def fit(self, rows: DataFrame, prior_log_odds: float) -> BoostedClassifier:
-        """Fit on rows with a `row_id`, the label and complete `features`, keeping their partitions."""
-        bins = _Bins.fit(rows)
-        blocks = checkpoint(bins.pack(rows, prior_log_odds))
-        partitions = blocks.rdd.getNumPartitions()
-        random, gains = np.random.default_rng(self.seed), np.zeros(bins.width)
-        finished: list[Tree] = []
-        growing: list[GrowingTree] = []
-        passes = range(self.trees + self.max_depth - 1)
-        for first in passes[::_PASSES_PER_CACHE]:
-            applied = len(finished)
-            with _cached_after(blocks, finished) as current:
-                for number in passes[first : first + _PASSES_PER_CACHE]:
-                    if number < self.trees:
-                        growing.append(self._start_tree(random, bins.width))
-                    histograms = _histograms(current, partitions, finished[applied:], growing, bins)
-                    growing = [self._add_level(one, sums, bins, gains) for one, sums in zip(growing, histograms)]
-                    if growing[0].tree.levels == self.max_depth:
-                        finished.append(growing.pop(0).tree)
-        return BoostedClassifier([bins.on_raw_features(tree) for tree in finished], prior_log_odds, gains.tolist())
-
-    def _start_tree(self, random: np.random.Generator, width: int) -> GrowingTree:
-        root = Tree(np.zeros(1, np.intp), np.full(1, _NEVER), np.zeros(1, np.intp), np.zeros(1), levels=0)
-        columns = np.sort(random.choice(width, max(1, round(self.feature_share * width)), replace=False))
-        scrambler = random.integers(2**64, dtype=np.uint64) | np.uint64(1)
-        return GrowingTree(root, columns, scrambler, np.uint64(int(self.row_share * 2**64) - 1))
-
-    def _add_level(self, growing: GrowingTree, sums: np.ndarray, bins: _Bins, gains: np.ndarray) -> GrowingTree:
-        """Split the leaves that gain most, credit `gains` by feature, and give every leaf its Newton step."""
-        tree, leaves = growing.tree, growing.tree.leaves
-        whole, below = sums[:, :, -1:], bins.up_to_each(sums)
-        above = whole - below
-        is_allowed = np.isin(bins.feature, growing.columns) & (np.minimum(below[1], above[1]) >= self.min_leaf_weight)
-        # Single precision keeps ties as ties, in whatever order the sums were added.
-        gain = np.where(is_allowed, self._worth(below) + self._worth(above) - self._worth(whole), 0).astype(np.float32)
-        chosen = np.argsort(-gain.max(axis=1), kind="stable")[: self._split_budget(tree)]
-        chosen = chosen[gain[chosen].max(axis=1) > _LEAST_GAIN]
-        cuts = gain[chosen].argmax(axis=1)
-        np.add.at(gains, bins.feature[cuts], gain[chosen, cuts])
-
-        children = len(tree.left) + np.arange(2 * len(chosen))
-        child_sums = np.stack([below[:, chosen, cuts], above[:, chosen, cuts]], axis=2).reshape(2, -1)
-        grown = Tree(
-            np.append(tree.feature, np.zeros_like(children)),
-            np.append(tree.threshold, np.full(len(children), _NEVER)),
-            np.append(tree.left, children),
-            np.append(tree.value, self._step(child_sums)),
-            tree.levels + 1,
-        )
-        grown.value[leaves] = self._step(whole[:, :, 0])
-        parents = leaves[chosen]
-        grown.feature[parents], grown.threshold[parents], grown.left[parents] = bins.feature[cuts], cuts, children[::2]
-        return growing._replace(tree=grown)
-
-    def _split_budget(self, tree: Tree) -> int:
-        """Where leaves are limited, each level gets its share, so that the best branches can go deep."""
-        leaves, levels_left = len(tree.leaves), self.max_depth - tree.levels
-        if leaves * 2**levels_left <= self.max_leaves:
-            return leaves
-        return math.ceil((self.max_leaves - leaves) / levels_left)
-
-    def _worth(self, sums: np.ndarray) -> np.ndarray:
-        """Twice the loss that a leaf with these summed derivatives saves by a full Newton step."""
-        return sums[0] ** 2 / (sums[1] + self.penalty)
-
-    def _step(self, sums: np.ndarray) -> np.ndarray:
-        return -self.learning_rate * sums[0] / (sums[1] + self.penalty)
 
 
 @dataclass(frozen=True)
-class _Bins:
-    """The quantile bins of all features, numbered through.
+class BinnedRows:
+    """Training rows as `blocks` of bin numbers behind a reliable checkpoint. Any number of fits can share them."""
 
-    Per bin, its `feature` and its highest value in `edges`; per feature, its first and its fullest bin.
-    """
-
-    feature: np.ndarray
-    edges: np.ndarray
-    starts: np.ndarray
-    usual: np.ndarray
+    bins: Bins
+    blocks: DataFrame
+    prior_log_odds: float
 
     @classmethod
-    def fit(cls, rows: DataFrame) -> _Bins:
-        found = sorted(equal_count_bins(long_form(rows), "value", MAX_BINS, ["position"]).collect())
-        if len(found) > np.iinfo(BIN_TYPE).max:
-            raise ValueError(f"The features need {len(found)} bins, more than a block can number")
-        feature, edges, row_counts = map(np.array, zip(*found))
-        starts = np.unique(feature, return_index=True)[1]
-        return cls(feature, edges, starts, starts + [own.argmax() for own in np.split(row_counts, starts[1:])])
-
-    @property
-    def width(self) -> int:
-        return len(self.starts)
-
-    def pack(self, rows: DataFrame, margin: float) -> DataFrame:
-        """The rows as blocks of bin numbers, all starting from the same margin."""
-        starts, edges = self.starts, np.split(self.edges, self.starts[1:])
+    def of(cls, rows: DataFrame, prior_log_odds: float, max_bins: int = MAX_BINS) -> BinnedRows:
+        """Bin rows with a `row_id`, the label and complete `features`, keeping their partitions."""
+        bins = _fit_bins(rows, max_bins)
+        starts, edges = bins.starts, np.split(bins.edges, bins.starts[1:])
 
         def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                bins = starts + np.column_stack(list(map(np.searchsorted, edges, as_matrix(batch[FEATURES]).T)))
-                margins = np.full(len(bins), margin)
-                yield Block(bins, batch[LABEL].to_numpy(), batch["draw"].to_numpy(), margins).packed()
+                numbers = starts + np.column_stack(list(map(np.searchsorted, edges, as_matrix(batch[FEATURES]).T)))
+                margins = np.full(len(numbers), prior_log_odds)
+                yield Block(numbers, batch[LABEL].to_numpy(), batch["draw"].to_numpy(), margins).packed()
+
+        drawn = rows.select(FEATURES, LABEL, F.xxhash64(ROW_ID).alias("draw"))
+        return cls(bins, checkpoint(drawn.mapInArrow(to_blocks, BLOCK_SCHEMA)), prior_log_odds)
+
+    def fit(self, boosting: Boosting) -> BoostedClassifier:
+        partitions = self.blocks.rdd.getNumPartitions()
+        trees, gains = self._grow_in_place(boosting) if partitions == 1 else self._grow_by_jobs(boosting, partitions)
+        return BoostedClassifier(list(map(self.bins.on_raw_features, trees)), self.prior_log_odds, gains.tolist())
+
+    def _grow_by_jobs(self, boosting: Boosting, partitions: int) -> tuple[list[Tree], np.ndarray]:
+        with ExitStack() as cache:
+            current, applied = cache.enter_context(_cached_after(self.blocks, [])), 0
+
+            def histogram(finished: Sequence[Tree], growing: GrowingTree) -> np.ndarray:
+                nonlocal current, applied
+                if len(finished) - applied >= _TREES_PER_CACHE:
+                    cache.close()
+                    current, applied = cache.enter_context(_cached_after(self.blocks, finished)), len(finished)
+                return _summed_histogram(current, partitions, finished[applied:], growing, self.bins)
+
+            return boosting.grow(self.bins, histogram)
+
+    def _grow_in_place(self, boosting: Boosting) -> tuple[list[Tree], np.ndarray]:
+        bins = self.bins
+
+        def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            blocks, applied = list(unpack(batches)), 0
+
+            def histogram(finished: Sequence[Tree], growing: GrowingTree) -> np.ndarray:
+                nonlocal blocks, applied
+                blocks, applied = [block.after(finished[applied:]) for block in blocks], len(finished)
+                return sum(loss_histogram(block, growing, bins.usual, len(bins.edges)) for block in blocks)
+
+            trees, gains = boosting.grow(bins, histogram)
+            yield pa.record_batch({"grown": [pickle.dumps((list(map(tuple, trees)), gains))]})
 
-        return rows.select(FEATURES, LABEL, F.xxhash64(ROW_ID).alias("draw")).mapInArrow(to_blocks, BLOCK_SCHEMA)
+        trees, gains = pickle.loads(self.blocks.mapInArrow(grow, "grown binary").collect()[0].grown)
+        return list(map(Tree._make, trees)), gains
 
-    def up_to_each(self, sums: np.ndarray) -> np.ndarray:
-        """Fill in the usual bins of a histogram, and sum up to each bin, beginning anew with every feature."""
-        whole, by_bin = sums[:, :, -1:], sums[:, :, :-1].copy()
-        by_bin[:, :, self.usual] = whole - np.add.reduceat(by_bin, self.starts, axis=2)
-        running = by_bin.cumsum(axis=2)
-        return running - (running - by_bin)[:, :, self.starts[self.feature]]
 
-    def on_raw_features(self, tree: Tree) -> Tree:
-        """The same tree, with feature values for thresholds instead of bin numbers."""
-        thresholds = [_NEVER if cut == _NEVER else self.edges[int(cut)] for cut in tree.threshold]
-        return tree._replace(threshold=np.array(thresholds))
+def _fit_bins(rows: DataFrame, max_bins: int) -> Bins:
+    found = sorted(equal_count_bins(long_form(rows), "value", max_bins, ["position"]).collect())
+    if len(found) > np.iinfo(BIN_TYPE).max:
+        raise ValueError(f"The features need {len(found)} bins, more than a block can number")
+    feature, edges, row_counts = map(np.array, zip(*found))
+    starts = np.unique(feature, return_index=True)[1]
+    return Bins(feature, edges, starts, starts + [own.argmax() for own in np.split(row_counts, starts[1:])])
 
 
 @contextmanager
@@ -195,10 +121,10 @@ def _cached_after(blocks: DataFrame, trees: Sequence[Tree]) -> Iterator[DataFram
         shared.unpersist()
 
 
-def _histograms(
-    blocks: DataFrame, partitions: int, recent: Sequence[Tree], growing: Sequence[GrowingTree], bins: _Bins
-) -> list[np.ndarray]:
-    """One pass: each growing tree's derivative sums by leaf and bin, over all partitions."""
+def _summed_histogram(
+    blocks: DataFrame, partitions: int, recent: Sequence[Tree], growing: GrowingTree, bins: Bins
+) -> np.ndarray:
+    """One pass: the derivative sums by node and bin, over all partitions."""
     usual, bin_count = bins.usual, len(bins.edges)
 
     def as_row(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -216,5 +142,4 @@ def _histograms(
     while partitions > FAN_IN:
         partitions = math.ceil(partitions / FAN_IN)
         sums = sums.repartitionById(partitions, F.spark_partition_id()).mapInArrow(add_up, _SUMS_SCHEMA)
-    total = sum(np.frombuffer(row.sums) for row in sums.collect()).reshape(2, -1, bin_count + 1)
-    return np.split(total, np.cumsum([len(one.tree.leaves) for one in growing[:-1]], dtype=int), axis=1)
+    return sum(np.frombuffer(row.sums) for row in sums.collect()).reshape(2, -1, bin_count + 1)

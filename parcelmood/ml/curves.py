@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Mapping, Sequence
+from itertools import product
 from statistics import fmean
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelmood.ml.families import family_named, tree_depth
+from parcelmood.ml.families import Family, family_named, fit_forest, tree_depth
 from parcelmood.ml.features import FEATURES
 from parcelmood.ml.metrics import binary_metrics, with_prediction
+from parcelmood.ml.model import ForestClassifier
 from parcelmood.ml.preparation import FeatureRows, prepared_orders
 from parcelmood.ml.splits import FOLDS
 from parcelmood.ml.training import TrainingSet
@@ -20,41 +23,68 @@ from parcelmood.parallel import DEFAULT_CONCURRENCY, map_jobs
 from parcelmood.scratch import materialize
 
 
-def validation_curve(
-    data: FeatureRows,
-    model_name: str,
-    params: Mapping[str, Any] | None = None,
-    values: Sequence[float] | None = None,
-    concurrency: int = DEFAULT_CONCURRENCY,
-) -> DataFrame:
-    """Cross-validate a family over its swept parameter: `parameter`, `value`, `train_f1`, `held_out_f1`.
+class CrossValidation:
+    """The folds of the training rows, which all curves drawn from this object share.
 
-    All values share the same folds of the training rows. Scaling, selection, class weights and
-    oversampling are learned inside the fitted folds, so nothing leaks from the one left out.
+    Scaling, selection, class weights and oversampling are learned inside the fitted folds, so nothing
+    leaks from the one left out.
     """
-    spark = data.rows.sparkSession
-    family = family_named(model_name)
-    values = family.sweep if values is None else values
-    rows = materialize(data.training_rows)
-    fitted_folds = map_jobs(spark, lambda n: TrainingSet(rows.where(F.col("fold") != n), data.transform), range(FOLDS))
-
-    def setting(value: float) -> float:
-        return tree_depth(value) if family.swept == "max_depth" else value
 
-    def evaluate(trial: tuple[float, int]) -> dict[bool, float]:
-        value, fold = trial
-        model = family.fit(fitted_folds[fold], {**(params or {}), family.swept: value})
-        scored = model.with_probability(rows.withColumn("held_out", F.col("fold") == fold), FEATURES)
-        return dict(binary_metrics(with_prediction(scored), ["held_out"]).select("held_out", "f1").collect())
+    def __init__(self, data: FeatureRows) -> None:
+        self._spark = data.rows.sparkSession
+        self._rows = rows = materialize(data.training_rows)
+        self._fitted = map_jobs(
+            self._spark, lambda fold: TrainingSet(rows.where(F.col("fold") != fold), data.transform), range(FOLDS)
+        )
+
+    def curve(
+        self,
+        model_name: str,
+        params: Mapping[str, Any] | None = None,
+        values: Sequence[float] | None = None,
+        concurrency: int = DEFAULT_CONCURRENCY,
+    ) -> DataFrame:
+        """Sweep a family's parameter, keeping the others: `parameter`, `value`, `train_f1`, `held_out_f1`."""
+        family = family_named(model_name)
+        kept = {name: value for name, value in family.parameters(params).items() if name != family.swept}
+        values = family.sweep if values is None else values
+        settings = {value: tree_depth(value) if family.swept == "max_depth" else value for value in values}
+        ascending = tuple(sorted(set(settings.values())))
+        # The deepest forest holds all shallower ones, so one fit per fold serves every depth.
+        fits = [ascending] if family.fitter is fit_forest else [(setting,) for setting in reversed(ascending)]
+
+        def evaluate(trial: tuple[tuple, int]) -> dict[tuple, float]:
+            served, fold = trial
+            key = ("f1", model_name, served, *kept.items())
+            return self._fitted[fold].shared(key, lambda: self._f1(family, kept, served, fold))
+
+        f1 = ChainMap(*map_jobs(self._spark, evaluate, product(fits, range(FOLDS)), concurrency))
+
+        def mean_f1(value: float, held_out: bool) -> float:
+            return fmean(f1.get((settings[value], fold, held_out), 0.0) for fold in range(FOLDS))
+
+        points = [(family.swept, float(value), mean_f1(value, False), mean_f1(value, True)) for value in values]
+        return frame_of(self._spark, points, "parameter string, value double, train_f1 double, held_out_f1 double")
+
+    def _f1(self, family: Family, kept: Mapping[str, Any], served: tuple, fold: int) -> dict[tuple, float]:
+        """Fit with the last of the `served` settings. Gives F1 by setting, fold and whether rows were held out."""
+        model = family.fit(self._fitted[fold], {**kept, family.swept: served[-1]})
+        rows = self._rows.withColumn("held_out", F.col("fold") == fold)
+        if isinstance(model.classifier, ForestClassifier):
+            scaled = rows.withColumn(FEATURES, model.transform.apply())
+            scored = model.classifier.with_probabilities_by_depth(scaled, FEATURES, served)
+            scored = scored.withColumnRenamed("depth", "setting")
+        else:
+            scored = model.with_probability(rows, FEATURES).withColumn("setting", F.explode(F.lit(list(served))))
+        metrics = binary_metrics(with_prediction(scored), ["setting", "held_out"]).collect()
+        return {(row.setting, fold, row.held_out): row.f1 for row in metrics}
 
-    trials = sorted({(setting(value), fold) for value in values for fold in range(FOLDS)}, reverse=True)
-    f1 = dict(zip(trials, map_jobs(spark, evaluate, trials, concurrency)))
 
-    def mean_f1(value: float, held_out: bool) -> float:
-        return fmean(f1[setting(value), fold].get(held_out, 0.0) for fold in range(FOLDS))
-
-    points = [(family.swept, float(value), mean_f1(value, False), mean_f1(value, True)) for value in values]
-    return frame_of(spark, points, "parameter string, value double, train_f1 double, held_out_f1 double")
+def validation_curve(
+    data: FeatureRows, model_name: str, params: Mapping[str, Any] | None = None, values: Sequence[float] | None = None
+) -> DataFrame:
+    """One curve of `CrossValidation`."""
+    return CrossValidation(data).curve(model_name, params, values)
 
 
 def validation_curve_penalty(spark: SparkSession, tables_dir: str, model_name: str = "logistic") -> DataFrame:

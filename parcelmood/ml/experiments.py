@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelmood.ml.curves import validation_curve
+from parcelmood.ml.curves import CrossValidation
 from parcelmood.ml.families import family_named
 from parcelmood.ml.features import FEATURES
 from parcelmood.ml.metrics import binary_metrics, classification_report, confusion_matrix, with_prediction
@@ -19,7 +19,7 @@ from parcelmood.ml.model import SatisfactionModel
 from parcelmood.ml.preparation import FeatureRows
 from parcelmood.ml.roc import roc_auc, roc_curve
 from parcelmood.ml.runs import METRIC_PREFIXES, METRICS, RunStore
-from parcelmood.ml.splits import TEST
+from parcelmood.ml.splits import FOLDS, TEST
 from parcelmood.ml.training import TrainingSet
 from parcelmood.operators.frames import frame_of
 from parcelmood.parallel import DEFAULT_CONCURRENCY, map_jobs, run_jobs
@@ -28,15 +28,20 @@ from parcelmood.sources.tables import replace_table
 logger = logging.getLogger(__name__)
 
 PREDICTIONS = "predictions"
+CURVE = "validation_curve"
 TOP_FEATURES = 20
 
 
 @dataclass(frozen=True)
 class Experiment:
-    """A model family and the parameters that differ from its defaults. Unknown names fail at once."""
+    """A model family and the parameters that differ from its defaults. Unknown ones fail at once.
+
+    Its runs are logged under `name`, or else under that of the family.
+    """
 
     model_name: str
     params: Mapping[str, Any] = field(default_factory=dict)
+    name: str | None = None
 
     def __post_init__(self) -> None:
         self.all_params()
@@ -52,6 +57,9 @@ class Experiment:
     def fit(self, training: TrainingSet) -> SatisfactionModel:
         return family_named(self.model_name).fit(training, self.params)
 
+    def record(self, store: RunStore, run_id: str, metrics: Mapping[str, float]) -> None:
+        store.record(run_id, self.name or self.model_name, self.model_name, self.setting, self.all_params(), metrics)
+
 
 # The standard comparison. The longest fits come first, so that the short ones fill the gaps.
 GRID = (
@@ -80,7 +88,7 @@ def run_experiment(data: FeatureRows, experiment: Experiment, store: RunStore, w
     classification report, the most important features and, on request, the validation curve.
     """
     model = experiment.fit(TrainingSet(data.training_rows, data.transform))
-    return _evaluate_and_record(data, experiment, model, store, with_curve)
+    return _evaluate_and_record(data, experiment, model, store, CrossValidation(data) if with_curve else None)
 
 
 def run_grid(
@@ -89,17 +97,22 @@ def run_grid(
     experiments: Sequence[Experiment] = GRID,
     metric: str = "test_f1",
     concurrency: int = DEFAULT_CONCURRENCY,
+    with_curves: bool = False,
 ) -> DataFrame:
-    """Run the experiments on one shared split, and store and return their leaderboard by `metric`."""
+    """Run the experiments on one shared split, and store and return their leaderboard by `metric`.
+
+    On request each run also stores its validation curve. All curves use the same folds.
+    """
     training = TrainingSet(data.training_rows, data.transform)
+    folds = CrossValidation(data) if with_curves else None
 
     def run(experiment: Experiment) -> str:
-        return _evaluate_and_record(data, experiment, experiment.fit(training), store)
+        return _evaluate_and_record(data, experiment, experiment.fit(training), store, folds)
 
     run_ids = map_jobs(store.spark, run, experiments, concurrency)
     leaderboard = replace_table(store.leaderboard(metric, run_ids), store.root, "leaderboard").orderBy("rank_no")
     best = leaderboard.first()
-    logger.info("Best run by %s: %s %s (%s)", metric, best.model_name, best.setting, best.run_id)
+    logger.info("Best run by %s: %s %s (%s)", metric, best.run_name, best.setting, best.run_id)
     return leaderboard
 
 
@@ -108,7 +121,7 @@ def train_for_serving(data: FeatureRows, experiment: Experiment, store: RunStore
     model = experiment.fit(TrainingSet(data.rows, data.transform))
     run_id = uuid.uuid4().hex
     model.save(store.spark, store.model_path(run_id))
-    store.record(run_id, experiment.model_name, experiment.setting, experiment.all_params(), metrics={})
+    experiment.record(store, run_id, metrics={})
     return run_id, model
 
 
@@ -127,7 +140,7 @@ def held_out_metrics(predictions: DataFrame) -> dict[str, float]:
 
 
 def _evaluate_and_record(
-    data: FeatureRows, experiment: Experiment, model: SatisfactionModel, store: RunStore, with_curve: bool = False
+    data: FeatureRows, experiment: Experiment, model: SatisfactionModel, store: RunStore, folds: CrossValidation | None
 ) -> str:
     spark, run_id = store.spark, uuid.uuid4().hex
     scored = with_prediction(model.with_probability(data.rows, FEATURES)).drop(FEATURES, "fold")
@@ -145,8 +158,8 @@ def _evaluate_and_record(
         lambda: store.write_table(run_id, "classification_report", classification_report(test)),
         lambda: store.write_table(run_id, "feature_importance", top_features(spark, model).coalesce(1)),
     )
-    if with_curve:
-        store.write_table(run_id, "validation_curve", validation_curve(data, experiment.model_name, experiment.params))
-    store.record(run_id, experiment.model_name, experiment.setting, experiment.all_params(), metrics)
+    if folds is not None:
+        store.write_table(run_id, CURVE, folds.curve(experiment.model_name, experiment.params, concurrency=FOLDS))
+    experiment.record(store, run_id, metrics)
     logger.info("Run %s of %s %s: %s", run_id, experiment.model_name, experiment.setting, metrics)
     return run_id

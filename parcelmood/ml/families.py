@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
+import threading
 from collections.abc import Callable, Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass
 from typing import Any
 
@@ -13,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelmood.functions.orders import LABEL
-from parcelmood.ml.boosting import Boosting
+from parcelmood.ml.boosting import MAX_BINS, PARTITION_ROWS, BinnedRows
+from parcelmood.ml.growing import Boosting
 from parcelmood.ml.model import VECTOR, ForestClassifier, LinearClassifier, SatisfactionModel
 from parcelmood.ml.moments import balanced_weight, best_features
 from parcelmood.ml.preparation import SELECTED_FEATURES
@@ -24,11 +28,17 @@ UNLIMITED_DEPTH = 0
 # MLlib grows no deeper trees, so this depth stands in for an unlimited one.
 DEEPEST_TREE = 30
 MAX_ITERATIONS = 2000
+# The default bounds on the labelled rows of a fit. Every row is still scored and evaluated.
+MAX_FOREST_ROWS = 50_000
+MAX_BOOSTED_ROWS = 2_000_000
+LARGE_FOREST_NODES = 1_000_000
 
 _WEIGHT = "weight"
 _COLUMNS = {"featuresCol": VECTOR, "labelCol": LABEL, "weightCol": _WEIGHT}
 _NO_VARIANCE = 1e-14
 
+_large_forest = threading.Lock()
+
 
 def fit_logistic(
     training: TrainingSet, c: float, balanced: bool, features_kept: int | None, tolerance: float
@@ -58,28 +68,52 @@ def fit_logistic(
 
 
 def fit_forest(
-    training: TrainingSet, trees: int, max_depth: int, min_leaf_rows: int, balancing: str | None, seed: int
+    training: TrainingSet,
+    trees: int,
+    max_depth: int,
+    min_leaf_rows: int,
+    balancing: str | None,
+    max_rows: int | None,
+    seed: int,
 ) -> SatisfactionModel:
-    """A random forest. `balancing` is None, `weights` for class weights or `smote` for synthetic rows."""
+    """A random forest. `balancing` is None, `weights` for class weights or `smote` for synthetic rows.
+
+    Deep trees grow with their rows, so beyond `max_rows` the fit sees a sample of that size. Forests that
+    could grow large are fitted one at a time.
+    """
     if balancing not in (None, "weights", "smote"):
         raise ValueError(f"Unknown way of balancing classes: {balancing}")
-    rows = training.oversampled(seed) if balancing == "smote" else training.vectors
-    forest = RandomForestClassifier(
-        **_COLUMNS,
-        numTrees=trees,
-        maxDepth=tree_depth(max_depth),
-        minInstancesPerNode=min_leaf_rows,
-        featureSubsetStrategy="sqrt",
-        cacheNodeIds=True,
-        seed=seed,
-    ).fit(_instances(rows, training, balancing == "weights"))
+    rows, depth = training.fitted_rows(max_rows, seed, oversample=balancing == "smote"), tree_depth(max_depth)
+    most_nodes = 2 * trees * min(2**depth, rows.size // min_leaf_rows)
+    with _large_forest if most_nodes > LARGE_FOREST_NODES else nullcontext():
+        forest = RandomForestClassifier(
+            **_COLUMNS,
+            numTrees=trees,
+            maxDepth=depth,
+            minInstancesPerNode=min_leaf_rows,
+            featureSubsetStrategy="sqrt",
+            cacheNodeIds=True,
+            seed=seed,
+        ).fit(_instances(rows.vectors, training, balancing == "weights"))
     return SatisfactionModel(training.transform, ForestClassifier(forest))
 
 
-def fit_boosted(training: TrainingSet, max_depth: int, **parameters: Any) -> SatisfactionModel:
-    """Gradient-boosted trees on log loss, each on its own sample of rows and features."""
+def fit_boosted(
+    training: TrainingSet, max_depth: int, max_bins: int, max_rows: int | None, partition_rows: int, **parameters: Any
+) -> SatisfactionModel:
+    """Gradient-boosted trees on log loss, each on its own sample of rows and features.
+
+    Beyond `max_rows` the fit sees a sample of that size. `partition_rows` changes the plan, and not the model.
+    """
     boosting = Boosting(max_depth=tree_depth(max_depth), **parameters)
-    return SatisfactionModel(training.transform, boosting.fit(training.arrays(), training.prior_log_odds))
+
+    def bin_rows() -> BinnedRows:
+        rows = training.fitted_rows(max_rows, boosting.seed)
+        merged = rows.arrays().coalesce(math.ceil(rows.size / partition_rows))
+        return BinnedRows.of(merged, training.prior_log_odds, max_bins)
+
+    binned = training.shared(("binned", max_bins, max_rows, partition_rows, boosting.seed), bin_rows)
+    return SatisfactionModel(training.transform, binned.fit(boosting))
 
 
 def tree_depth(max_depth: int) -> int:
@@ -114,8 +148,19 @@ class Family:
 _PENALTIES = ("c", (0.0001, 0.001, 0.01, 0.1, 1.0, 10.0, 100.0))
 _FOREST_DEPTHS = (3, 5, 10, 15, 20, 30)
 _LOGISTIC = {"c": 1.0, "tolerance": 1e-7}
-_BOOSTING = {"penalty": 1.0, "learning_rate": 0.1, "row_share": 0.8, "feature_share": 0.8, "seed": SEED}
-_BALANCED_FOREST = {"trees": 150, "max_depth": 15, "min_leaf_rows": 1, "seed": SEED}
+_BOOSTING = {
+    "penalty": 1.0,
+    "learning_rate": 0.1,
+    "row_share": 0.8,
+    "feature_share": 0.8,
+    "max_leaves": None,
+    "max_bins": MAX_BINS,
+    "max_rows": MAX_BOOSTED_ROWS,
+    "partition_rows": PARTITION_ROWS,
+    "seed": SEED,
+}
+_FOREST = {"max_depth": 15, "max_rows": MAX_FOREST_ROWS, "seed": SEED}
+_BALANCED_FOREST = {"trees": 150, "min_leaf_rows": 1, **_FOREST}
 
 FAMILIES = {
     "logistic": Family(fit_logistic, {**_LOGISTIC, "balanced": True, "features_kept": None}, *_PENALTIES),
@@ -124,7 +169,7 @@ FAMILIES = {
     ),
     "random_forest": Family(
         fit_forest,
-        {"trees": 200, "max_depth": 15, "min_leaf_rows": 5, "balancing": None, "seed": SEED},
+        {"trees": 200, "min_leaf_rows": 5, "balancing": None, **_FOREST},
         "max_depth",
         (*_FOREST_DEPTHS, UNLIMITED_DEPTH),
     ),
@@ -132,13 +177,13 @@ FAMILIES = {
     "smote_forest": Family(fit_forest, {**_BALANCED_FOREST, "balancing": "smote"}, "max_depth", _FOREST_DEPTHS),
     "boosted_trees": Family(
         fit_boosted,
-        {"trees": 300, "max_depth": 6, "max_leaves": 1024, "min_leaf_weight": 1.0, **_BOOSTING},
+        {"trees": 300, "max_depth": 6, "min_leaf_weight": 1.0, **_BOOSTING},
         "max_depth",
         (2, 3, 5, 7, 10, 15),
     ),
     "deep_boosted_trees": Family(
         fit_boosted,
-        {"trees": 200, "max_depth": 10, "max_leaves": 31, "min_leaf_weight": 3.0, **_BOOSTING},
+        {"trees": 200, "max_depth": 10, "min_leaf_weight": 3.0, **_BOOSTING},
         "max_depth",
         (2, 5, 10, 15, 20, UNLIMITED_DEPTH),
     ),

@@ -6,12 +6,14 @@ Each takes an optional folder for its runs. Without one, they are kept only unti
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelmood.functions.orders import LABEL
 from parcelmood.ml.experiments import (
+    CURVE,
     GRID,
     PREDICTIONS,
     Experiment,
@@ -20,21 +22,28 @@ from parcelmood.ml.experiments import (
     top_features,
     train_for_serving,
 )
+from parcelmood.ml.families import UNLIMITED_DEPTH
 from parcelmood.ml.features import FEATURES, ROW_ID, feature_array
 from parcelmood.ml.metrics import PREDICTION
-from parcelmood.ml.model import PROBABILITY
+from parcelmood.ml.model import PROBABILITY, score_table
 from parcelmood.ml.preparation import prepare, prepared_orders, unsplit_orders
-from parcelmood.ml.runs import RunStore
+from parcelmood.ml.runs import RunStore, ranking
 from parcelmood.ml.training import TrainingSet
 from parcelmood.operators.frames import frame_of, union_by_name
 from parcelmood.parallel import map_jobs
 from parcelmood.plans.assembly import assemble_dataset, stage_branches
 from parcelmood.sources.dataset import KEY, read_processed_orders
 from parcelmood.sources.lake import Lake
+from parcelmood.sources.tables import replace_table
 
 BASELINE = Experiment("logistic")
 # Predictions settle long before the coefficients of rare features do.
 _FULLY_CONVERGED = Experiment("logistic", {"tolerance": 1e-14})
+CONTENDERS = (
+    Experiment("logistic", name="baseline"),
+    Experiment("boosted_trees", {"learning_rate": 0.05}, name="candidate"),
+    Experiment("selected_logistic"),
+)
 
 
 def train_and_evaluate(
@@ -78,13 +87,54 @@ def train_deep_boosted_trees(spark: SparkSession, tables_dir: str, runs_dir: str
 
 def experiment_grid(spark: SparkSession, tables_dir: str, runs_dir: str | None = None) -> DataFrame:
     """Compare all 18 standard configurations on one split, ranked by their F1 on the test rows."""
-    return run_grid(prepared_orders(spark, tables_dir), RunStore(spark, runs_dir)).drop("run_id")
+    return run_grid(prepared_orders(spark, tables_dir), RunStore(spark, runs_dir)).drop("run_id", "run_name")
+
+
+def grid_validation_curves(
+    spark: SparkSession, tables_dir: str, runs_dir: str | None = None, experiments: Sequence[Experiment] = GRID
+) -> DataFrame:
+    """Run the grid with a validation curve for each run, and list the stored curves."""
+    store = RunStore(spark, runs_dir)
+    runs = run_grid(prepared_orders(spark, tables_dir), store, experiments, with_curves=True).collect()
+    is_depth = F.col("parameter") == "max_depth"
+    value = F.when(is_depth & (F.col("value") == UNLIMITED_DEPTH), "unlimited")
+    return union_by_name(
+        store.read_table(run.run_id, CURVE).select(
+            F.lit(run.model_name).alias("model_name"),
+            F.lit(run.setting).alias("setting"),
+            F.when(is_depth, "max_depth").otherwise("C").alias("param_name"),
+            value.otherwise(F.expr("format_number(value, '0.####')")).alias("param_value"),
+            "train_f1",
+            "held_out_f1",
+        )
+        for run in runs
+    )
+
+
+def score_with_best(store: RunStore, dataset: DataFrame, keep: Sequence[str], output_dir: str) -> DataFrame:
+    """Score a table with the saved model of the log's best run by test F1, into the table `predictions`."""
+    scores = score_table(dataset, store.load_model(store.best_run()), keep, "double")
+    return replace_table(scores, output_dir, PREDICTIONS)
+
+
+def score_with_best_run(
+    spark: SparkSession, tables_dir: str, runs_dir: str | None = None, experiments: Sequence[Experiment] = CONTENDERS
+) -> DataFrame:
+    """Log named experiments on one split, then score every row, labelled or not, with the best run of the log."""
+    store, data = RunStore(spark, runs_dir), prepared_orders(spark, tables_dir)
+    map_jobs(spark, lambda experiment: run_experiment(data, experiment, store), experiments)
+    scores = score_with_best(store, read_processed_orders(spark, tables_dir), [ROW_ID, LABEL], store.root)
+    names, f1 = zip(*store.log().orderBy(*ranking("test_f1")).select("run_name", "test_f1").take(len(experiments)))
+    return scores.join(data.rows.select(ROW_ID, "split"), ROW_ID, "left").select(
+        ROW_ID, LABEL, "split", PROBABILITY, F.lit(list(names)).alias("run_names"), F.lit(list(f1)).alias("run_test_f1")
+    )
 
 
 def linear_model_leaderboard(spark: SparkSession, tables_dir: str, runs_dir: str | None = None) -> DataFrame:
     """The quick part of the grid: its six logistic configurations, ranked by F1 on the validation rows."""
     linear = [experiment for experiment in GRID if experiment.model_name in ("logistic", "selected_logistic")]
-    return run_grid(prepared_orders(spark, tables_dir), RunStore(spark, runs_dir), linear, "val_f1").drop("run_id")
+    ranked = run_grid(prepared_orders(spark, tables_dir), RunStore(spark, runs_dir), linear, "val_f1")
+    return ranked.drop("run_id", "run_name")
 
 
 def raw_tables_to_model(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:

@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 from parcelmood.functions.literals import sql_double, sql_sum
 from parcelmood.ml.blocks import as_matrix
 from parcelmood.ml.features import FeatureTransform, feature_array, feature_names
-from parcelmood.ml.trees import Tree, margins_of
+from parcelmood.ml.trees import Tree, margins_of, means_by_depth
+from parcelmood.scratch import new_folder
 from parcelmood.sources import files
 
 PROBABILITY = "probability"
 VECTOR = "vector"
+# The most tree nodes that are sent to the executors as one model.
+MAX_MODEL_NODES = 10_000_000
 
 
 class Scorer(Protocol):
@@ -76,10 +79,27 @@ class ForestClassifier:
         return self.forest.featureImportances.toArray().tolist()
 
     def with_probability(self, rows: DataFrame, features: str) -> DataFrame:
+        _require_shippable(self.forest.totalNumNodes)
         scored = self.forest.transform(rows.withColumn(VECTOR, array_to_vector(F.col(features))))
         unused = (VECTOR, self.forest.getRawPredictionCol(), self.forest.getPredictionCol())
         return scored.withColumn(PROBABILITY, vector_to_array(F.col(PROBABILITY))[1]).drop(*unused)
 
+    def with_probabilities_by_depth(self, rows: DataFrame, features: str, depths: Sequence[int]) -> DataFrame:
+        """Repeat each row for every one of the ascending `depths`, with that `depth` and its `probability`.
+
+        Splits are chosen from the top down, so a forest that is cut at a depth is one fitted to that depth.
+        """
+        spark = rows.sparkSession
+        shared = spark.sparkContext.broadcast(list(map(tuple, self._as_trees(spark))))
+
+        @F.arrow_udf("array<double>")
+        def cut_forest(batch: pa.Array) -> pa.Array:
+            means = means_by_depth(list(map(Tree._make, shared.value)), depths, as_matrix(batch))
+            return pa.FixedSizeListArray.from_arrays(means.ravel(), len(depths)).cast(pa.list_(pa.float64()))
+
+        by_depth = F.map_from_arrays(F.lit(list(depths)), cut_forest(features))
+        return rows.select("*", F.explode(by_depth).alias("depth", PROBABILITY))
+
     def store(self, folder: str) -> dict[str, Any]:
         name = f"forest-{uuid.uuid4().hex}"
         self.forest.save(f"{folder}/{name}")
@@ -89,6 +109,30 @@ class ForestClassifier:
     def restore(cls, stored: dict[str, Any], folder: str) -> ForestClassifier:
         return cls(RandomForestClassificationModel.load(f"{folder}/{stored['name']}"))
 
+    def _as_trees(self, spark: SparkSession) -> list[Tree]:
+        """The trees with the share of class 1 at every node, from the table in which MLlib saves them."""
+        _require_shippable(self.forest.totalNumNodes)
+        folder = new_folder(spark, "forest")
+        saved = spark.read.parquet(f"{folder}/{self.store(folder)['name']}/data").select("treeID", "nodeData.*")
+        nodes = saved.selectExpr(
+            "treeID",
+            "id",
+            "leftChild",
+            "rightChild",
+            "greatest(split.featureIndex, 0)",
+            "coalesce(get(split.leftCategoriesOrThreshold, 0), double('inf'))",
+            "impurityStats[1] / (impurityStats[0] + impurityStats[1])",
+        )
+        _, ids, *columns = (column.to_numpy() for column in nodes.orderBy("treeID", "id").toArrow())
+        trees = []
+        for left, right, *parts in zip(*(np.split(column, np.flatnonzero(ids == 0)[1:]) for column in columns)):
+            # Siblings are put side by side.
+            order = np.append(0, np.column_stack([left, right])[left >= 0])
+            feature, threshold, share = (part[order] for part in parts)
+            onward = np.argsort(order)[np.where(left[order] >= 0, left[order], order)]
+            trees.append(Tree(feature, threshold, onward, share, self.forest.getMaxDepth()))
+        return trees
+
 
 @dataclass(frozen=True)
 class BoostedClassifier:
@@ -108,6 +152,7 @@ class BoostedClassifier:
 
     def with_probability(self, rows: DataFrame, features: str) -> DataFrame:
         trees = self.trees
+        _require_shippable(sum(len(tree.left) for tree in trees))
 
         @F.arrow_udf("double")
         def boosted_margin(batch: pa.Array) -> pa.Array:
@@ -168,8 +213,8 @@ class SatisfactionModel:
         return cls(FeatureTransform(**description["transform"]), classifier)
 
 
-def score_table(dataset: DataFrame, model: Scorer, keep: Sequence[str]) -> DataFrame:
-    """The `keep` columns of every row and its `probability`, as the 32-bit float that is served.
+def score_table(dataset: DataFrame, model: Scorer, keep: Sequence[str], number_type: str = "float") -> DataFrame:
+    """The `keep` columns of every row and its `probability`, by default as the 32-bit float that is served.
 
     A trained model finds its features by name. Any other takes the table's in their order, and their
     number must be the model's width.
@@ -178,7 +223,12 @@ def score_table(dataset: DataFrame, model: Scorer, keep: Sequence[str]) -> DataF
     if len(names) != model.width:
         raise ValueError(f"The model takes {model.width} features, but the table has {len(names)}")
     rows = dataset.select(*keep, feature_array(dataset, names).alias("_features"))
-    return model.with_probability(rows, "_features").select(*keep, F.col(PROBABILITY).cast("float"))
+    return model.with_probability(rows, "_features").select(*keep, F.col(PROBABILITY).cast(number_type))
+
+
+def _require_shippable(nodes: int) -> None:
+    if nodes > MAX_MODEL_NODES:
+        raise ValueError(f"A model of {nodes} nodes is too large to send to the executors; lower max_rows or max_depth")
 
 
 def _from_log_odds(margin: Column) -> Column:

@@ -7,12 +7,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import onnxruntime
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelmood.ml.blocks import positive_class
 from parcelmood.ml.model import PROBABILITY
 from parcelmood.sources import files
 
@@ -33,7 +33,6 @@ class OnnxClassifier:
         self._content = spark.sparkContext.broadcast(content)
 
     def with_probability(self, rows: DataFrame, features: str) -> DataFrame:
-        """Add column 1 of the first output that has class columns, or else the first output itself."""
         content, width = self._content, self.width
 
         @F.arrow_udf("float")
@@ -44,8 +43,6 @@ class OnnxClassifier:
             input_name = session.get_inputs()[0].name
             for batch in batches:
                 matrix = batch.flatten().fill_null(0).to_numpy().reshape(len(batch), width)
-                outputs = [np.asarray(output) for output in session.run(None, {input_name: matrix})]
-                positive = (output[:, 1] for output in outputs if output.ndim == 2 and output.shape[1] > 1)
-                yield pa.array(next(positive, outputs[0]).astype(np.float32).ravel())
+                yield pa.array(positive_class(session.run(None, {input_name: matrix})))
 
         return rows.withColumn(PROBABILITY, onnx_probability(F.col(features).cast("array<float>")))

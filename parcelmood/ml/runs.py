@@ -23,11 +23,17 @@ METRIC_PREFIXES = {VALIDATION: "val", TEST: "test"}
 METRICS = ("accuracy", "precision", "recall", "f1", "roc_auc")
 METRIC_COLUMNS = tuple(f"{prefix}_{metric}" for prefix in METRIC_PREFIXES.values() for metric in METRICS)
 
-_LOG_SCHEMA = "model_name string, setting string, params map<string,string>, finished_at timestamp, " + ", ".join(
-    f"{name} double" for name in METRIC_COLUMNS
+_LOG_SCHEMA = (
+    "run_name string, model_name string, setting string, params map<string,string>, finished_at timestamp, "
+    + ", ".join(f"{name} double" for name in METRIC_COLUMNS)
 )
 
 
+def ranking(metric: str) -> list[Column | str]:
+    """The order of runs, best first."""
+    return [F.desc(metric), "model_name", "setting", "run_id"]
+
+
 class RunStore:
     """Runs under one folder; without `root`, a scratch folder that lasts as long as the application.
 
@@ -49,11 +55,17 @@ class RunStore:
         return read_table(self.spark, f"{self.root}/{run_id}", name)
 
     def record(
-        self, run_id: str, model_name: str, setting: str, params: Mapping[str, Any], metrics: Mapping[str, float]
+        self,
+        run_id: str,
+        run_name: str,
+        model_name: str,
+        setting: str,
+        params: Mapping[str, Any],
+        metrics: Mapping[str, float],
     ) -> None:
-        """Append a run to the log. A run that held no rows out has no metrics."""
+        """Append a run to the log. Names may repeat, and a run that held no rows out has no metrics."""
         as_text = {name: str(value) for name, value in params.items()}
-        entry = (model_name, setting, as_text, datetime.now(UTC), *map(metrics.get, METRIC_COLUMNS))
+        entry = (run_name, model_name, setting, as_text, datetime.now(UTC), *map(metrics.get, METRIC_COLUMNS))
         self._log.write(frame_of(self.spark, [entry], _LOG_SCHEMA), run_id)
 
     def log(self) -> DataFrame:
@@ -63,15 +75,22 @@ class RunStore:
     def leaderboard(self, metric: str = "test_f1", run_ids: Collection[str] | None = None) -> DataFrame:
         """All runs, or the named ones, ranked by falling `metric` and shown to four decimals."""
         runs = self.log() if run_ids is None else self.log().where(F.col("run_id").isin(list(run_ids)))
-        order = [F.desc(metric), "model_name", "setting", "run_id"]
-        return with_running(runs, order, {"rank_no": running_count()}).select(
+        return with_running(runs, ranking(metric), {"rank_no": running_count()}).select(
             "run_id",
+            "run_name",
             "model_name",
             "setting",
             F.col("rank_no").cast("int"),
             *(round_half_even(F.col(name), REPORTED_DECIMALS).alias(name) for name in METRIC_COLUMNS),
         )
 
+    def best_run(self, metric: str = "test_f1") -> str:
+        """The id of the logged run with the highest `metric`. Fails if no run has one."""
+        best = self.log().where(F.col(metric).isNotNull()).orderBy(*ranking(metric)).first()
+        if best is None:
+            raise FileNotFoundError(f"{self.root} holds no evaluated run")
+        return best.run_id
+
     def find_model(self, path_or_run_id: str) -> str:
         """The given path if it holds a model, or else the model path of the logged run with that id."""
         if SatisfactionModel.is_saved(self.spark, path_or_run_id):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import threading
 from collections.abc import Callable, Hashable
-from typing import Any, TypeVar
+from typing import Any, NamedTuple, TypeVar
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
@@ -15,15 +15,28 @@ from parcelmood.functions.orders import LABEL
 from parcelmood.ml.features import FEATURES, ROW_ID, FeatureTransform
 from parcelmood.ml.model import VECTOR
 from parcelmood.ml.oversampling import synthetic_rows
+from parcelmood.operators.sampling import sample_exactly
 from parcelmood.scratch import checkpoint
 
 Shared = TypeVar("Shared")
 
 # Fitting runs hundreds of short stages, and each partition adds its own statistics to every one.
 FEWEST_PARTITION_ROWS = 2_500
+USUAL_PARTITIONS = 8
 MOST_PARTITION_ROWS = 250_000
 
 
+class FittedRows(NamedTuple):
+    """The rows that a fit sees, shaped like `TrainingSet.vectors`, and how many they are."""
+
+    vectors: DataFrame
+    size: int
+
+    def arrays(self) -> DataFrame:
+        """`vectors`, with the standardized features as the array `features`."""
+        return self.vectors.select(ROW_ID, LABEL, vector_to_array(F.col(VECTOR)).alias(FEATURES))
+
+
 class TrainingSet:
     """`vectors` holds `row_id`, the label and the standardized features, behind a reliable checkpoint."""
 
@@ -45,10 +58,6 @@ class TrainingSet:
         sizes = self.moments.class_sizes
         return math.log((sizes.get(1, 0) + 0.5) / (sizes.get(0, 0) + 0.5))
 
-    def arrays(self) -> DataFrame:
-        """`vectors`, with the standardized features as the array `features`."""
-        return self.vectors.select(ROW_ID, LABEL, vector_to_array(F.col(VECTOR)).alias(FEATURES))
-
     def shared(self, key: Hashable, compute: Callable[[], Shared]) -> Shared:
         """Derive something from these rows once, however many concurrent fits ask for it."""
         with self._locks.setdefault(key, threading.Lock()):
@@ -56,20 +65,29 @@ class TrainingSet:
                 self._shared[key] = compute()
             return self._shared[key]
 
-    def oversampled(self, seed: int) -> DataFrame:
-        """`vectors` together with the synthetic minority rows that make the classes equal."""
+    def fitted_rows(self, max_rows: int | None, seed: int, oversample: bool = False) -> FittedRows:
+        """All rows, or a seeded sample of `max_rows` if there are more.
+
+        With `oversample`, they include the synthetic minority rows that make the classes equal.
+        """
+        real, sizes = FittedRows(self.vectors, self.moments.row_count), self.moments.class_sizes
+
+        def balance() -> FittedRows:
+            made, size = synthetic_rows(real.arrays(), sizes, seed), 2 * max(sizes.values())
+            both = real.arrays().unionByName(made.selectExpr(f"-1 - synthetic_no AS {ROW_ID}", LABEL, FEATURES))
+            return FittedRows(_laid_out(both, size), size)
 
-        def compute() -> DataFrame:
-            real, sizes = self.arrays(), self.moments.class_sizes
-            synthetic = synthetic_rows(real, sizes, seed).selectExpr(f"-1 - synthetic_no AS {ROW_ID}", LABEL, FEATURES)
-            return _laid_out(real.unionByName(synthetic), 2 * max(sizes.values()))
+        def sample() -> FittedRows:
+            return FittedRows(_laid_out(sample_exactly(rows.arrays(), max_rows, seed, ROW_ID), max_rows), max_rows)
 
-        return self.shared(("oversampled", seed), compute)
+        rows = self.shared(("oversampled", seed), balance) if oversample else real
+        fits = max_rows is None or rows.size <= max_rows
+        return rows if fits else self.shared(("sampled", max_rows, seed, oversample), sample)
 
 
 def _laid_out(rows: DataFrame, row_count: int) -> DataFrame:
-    """Place rows by their ids, so that seeded row sampling does not depend on the input's layout."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(1, min(cores, row_count // FEWEST_PARTITION_ROWS), math.ceil(row_count / MOST_PARTITION_ROWS))
+    """Place rows by their ids and their number alone, so that seeded sampling is the same on any cluster."""
+    partitions = max(1, min(USUAL_PARTITIONS, row_count // FEWEST_PARTITION_ROWS))
+    partitions = max(partitions, math.ceil(row_count / MOST_PARTITION_ROWS))
     placed = rows.select(ROW_ID, LABEL, FEATURES).repartition(partitions, ROW_ID).sortWithinPartitions(ROW_ID)
     return checkpoint(placed.select(ROW_ID, LABEL, array_to_vector(F.col(FEATURES)).alias(VECTOR)))

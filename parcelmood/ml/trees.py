@@ -32,18 +32,22 @@ class Tree(NamedTuple):
         return np.flatnonzero(self.left == np.arange(len(self.left)))
 
     def leaf_of(self, matrix: np.ndarray) -> np.ndarray:
+        return self.descend(matrix, np.zeros(len(matrix), np.intp), self.levels)
+
+    def descend(self, matrix: np.ndarray, nodes: np.ndarray, levels: int) -> np.ndarray:
+        """The node that each row reaches so many levels below the one that it is at."""
         numbers, row_starts = matrix.ravel(), np.arange(len(matrix)) * matrix.shape[1]
-        nodes = np.zeros(len(matrix), np.intp)
-        for _ in range(self.levels):
+        for _ in range(levels):
             is_above = numbers.take(row_starts + self.feature.take(nodes)) > self.threshold.take(nodes)
             nodes = self.left.take(nodes) + is_above
         return nodes
 
 
 class GrowingTree(NamedTuple):
-    """A tree with its own sample: some `columns`, and the rows whose scrambled draw is within a limit."""
+    """A tree, the `nodes` to split next, and its sample: some `columns`, and the rows with a low scrambled draw."""
 
     tree: Tree
+    nodes: np.ndarray
     columns: np.ndarray
     scrambler: np.uint64
     draw_limit: np.uint64
@@ -77,24 +81,32 @@ def margins_of(trees: Iterable[Tree], matrix: np.ndarray) -> np.ndarray:
     return sum((tree.value[tree.leaf_of(matrix)] for tree in trees), np.zeros(len(matrix)))
 
 
-def loss_histogram(block: Block, growing: Sequence[GrowingTree], usual_bins: np.ndarray, bin_count: int) -> np.ndarray:
-    """The log loss's first and second derivatives per leaf of the growing trees: by bin, and last in total.
+def means_by_depth(trees: Sequence[Tree], depths: Sequence[int], matrix: np.ndarray) -> np.ndarray:
+    """For each row and each of the ascending depths, the mean value of the trees if they were cut there."""
+    sums = np.zeros((len(matrix), len(depths)))
+    for tree in trees:
+        nodes = np.zeros(len(matrix), np.intp)
+        for column, levels in enumerate(np.diff(depths, prepend=0)):
+            nodes = tree.descend(matrix, nodes, levels)
+            sums[:, column] += tree.value[nodes]
+    return sums / len(trees)
+
+
+def loss_histogram(block: Block, growing: GrowingTree, usual_bins: np.ndarray, bin_count: int) -> np.ndarray:
+    """The log loss's first and second derivatives per node to be split: by bin, and last in total.
 
     Most values lie in their feature's usual bin. That one is left at 0, as it follows from the total.
     """
-    probability = (1 + np.tanh(block.margins / 2)) / 2
-    per_row = (probability - block.labels, probability * (1 - probability))
-    with_total = np.column_stack([block.bins, np.full(len(block.bins), bin_count, block.bins.dtype)])
+    tree, nodes, _, scrambler, draw_limit = growing
+    place_of_node = np.full(len(tree.left), -1)
+    place_of_node[nodes] = np.arange(len(nodes))
+    places = place_of_node[tree.leaf_of(block.bins)]
+    rows = np.flatnonzero((places >= 0) & (block.draws * scrambler <= draw_limit))
+    probability = (1 + np.tanh(block.margins[rows] / 2)) / 2
+    with_total = np.column_stack([block.bins[rows], np.full(len(rows), bin_count, block.bins.dtype)])
     counted = with_total != np.append(usual_bins, 0).astype(with_total.dtype)
-    bins, entries = with_total[counted].astype(np.intp), np.count_nonzero(counted, axis=1)
-    derivatives = [derivative.repeat(entries) for derivative in per_row]
-    histograms = []
-    for tree, _, scrambler, draw_limit in growing:
-        leaves = tree.leaves
-        # Rows outside the tree's sample go to a spare leaf, which is cut off again.
-        places = np.searchsorted(leaves, np.arange(len(tree.left)))[tree.leaf_of(block.bins)]
-        places[block.draws * scrambler > draw_limit] = len(leaves)
-        places = (places * (bin_count + 1)).repeat(entries) + bins
-        sums = [np.bincount(places, derivative, (len(leaves) + 1) * (bin_count + 1)) for derivative in derivatives]
-        histograms.append(np.reshape(sums, (2, -1, bin_count + 1))[:, :-1])
-    return np.concatenate(histograms, axis=1)
+    entries = np.count_nonzero(counted, axis=1)
+    cells = (places[rows] * (bin_count + 1)).repeat(entries) + with_total[counted]
+    derivatives = (probability - block.labels[rows], probability * (1 - probability))
+    sums = [np.bincount(cells, derivative.repeat(entries), len(nodes) * (bin_count + 1)) for derivative in derivatives]
+    return np.array(sums, float).reshape(2, len(nodes), bin_count + 1)

@@ -3,8 +3,9 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from parcelmood.ml import boosting
-from parcelmood.ml.boosting import Boosting
+from parcelmood.ml import boosting, growing
+from parcelmood.ml.boosting import BinnedRows
+from parcelmood.ml.growing import Boosting
 from parcelmood.ml.trees import Block, loss_histogram, margins_of
 from parcelmood.operators.frames import frame_of
 from parcelmood.scratch import checkpoint
@@ -13,7 +14,6 @@ from tests.brute_force import sigmoid
 ALL_ROWS = Boosting(
     trees=20,
     max_depth=3,
-    max_leaves=8,
     min_leaf_weight=1.0,
     penalty=1.0,
     learning_rate=0.3,
@@ -28,10 +28,10 @@ MATRIX = np.vstack([RANDOM.integers(0, [6, 6, 2, 1], size=(800, 4)), np.tile([5,
 LABELS = ((MATRIX[:, 0] > 1) ^ (MATRIX[:, 1] + 2 * MATRIX[:, 2] > 4) ^ (RANDOM.random(1200) < 0.05)).astype(int)
 
 
-def fit(spark, parameters, partitions=3):
+def fit(spark, parameters, partitions=1):
     rows = zip(range(len(LABELS)), LABELS.tolist(), MATRIX.tolist())
     frame = frame_of(spark, rows, "row_id long, is_satisfied int, features array<double>")
-    return parameters.fit(checkpoint(frame.repartition(partitions)), prior_log_odds=0.0)
+    return BinnedRows.of(checkpoint(frame.repartition(partitions)), prior_log_odds=0.0).fit(parameters)
 
 
 def newton_step(margins, rows):
@@ -49,6 +49,31 @@ def test_stumps_equal_an_exhaustive_search(spark):
     np.testing.assert_allclose(margins_of(fit(spark, replace(ALL_ROWS, max_depth=1)).trees, MATRIX), margins)
 
 
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_trees_of_depth_three_equal_a_sequential_exhaustive_search(spark, partitions):
+    margins = np.zeros(len(LABELS))
+    sides = [column <= cut for column in MATRIX.T for cut in np.unique(column)[:-1]]
+
+    def values(rows, depth):
+        weights = sigmoid(margins) * (1 - sigmoid(margins))
+        splits = [(rows & side, rows & ~side) for side in sides if depth]
+        choices = [(rows,), *(split for split in splits if min(weights[part].sum() for part in split) >= 1)]
+        best = max(choices, key=lambda parts: sum(newton_step(margins, part)[1] for part in parts))
+        return sum(values(part, depth - 1) for part in best) if len(best) > 1 else rows * newton_step(margins, rows)[0]
+
+    for _ in range(10):
+        margins = margins + values(np.ones(len(LABELS), bool), 3)
+    np.testing.assert_allclose(margins_of(fit(spark, replace(ALL_ROWS, trees=10), partitions).trees, MATRIX), margins)
+
+
+def test_a_wide_level_takes_several_passes_and_loses_no_leaf(spark, monkeypatch):
+    deep = replace(ALL_ROWS, trees=8, max_depth=10, min_leaf_weight=0.1, penalty=0.01)
+    at_once = fit(spark, deep)
+    monkeypatch.setattr(growing, "NODES_PER_PASS", 2)
+    np.testing.assert_allclose(margins_of(fit(spark, deep).trees, MATRIX), margins_of(at_once.trees, MATRIX))
+    assert max(len(tree.leaves) for tree in at_once.trees) > 31
+
+
 def test_every_leaf_is_the_newton_step_after_all_earlier_trees(spark):
     model = fit(spark, ALL_ROWS)
     assert len(model.trees) == 20
@@ -80,8 +105,8 @@ def test_each_tree_samples_its_share_of_rows():
     random, rows = np.random.default_rng(0), 20_000
     draws = random.integers(2**64, size=rows, dtype=np.uint64)
     block = Block(np.zeros((rows, 1), np.uint16), np.zeros(rows), draws, np.zeros(rows))
-    growing = [replace(ALL_ROWS, row_share=0.8)._start_tree(random, 1) for _ in range(2)]
-    first, second = 2 * loss_histogram(block, growing, usual_bins=np.zeros(1), bin_count=1)[0, :, -1] / rows
+    trees = [replace(ALL_ROWS, row_share=0.8).start_tree(random, 1) for _ in range(2)]
+    first, second = (2 * loss_histogram(block, tree, np.zeros(1), bin_count=1)[0, 0, -1] / rows for tree in trees)
     assert first != second
     assert (first, second) == pytest.approx((0.8, 0.8), abs=0.01)
 

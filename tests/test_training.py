@@ -1,16 +1,22 @@
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import numpy as np
 import pytest
 from onnxruntime.datasets import get_example
+from pyspark import SparkContext
 
-from parcelmood.ml import jobs
+from parcelmood.ml import families, jobs
+from parcelmood.ml import model as models
+from parcelmood.ml.blocks import positive_class
 from parcelmood.ml.curves import validation_curve, validation_curve_penalty
 from parcelmood.ml.experiments import GRID, Experiment, run_experiment, run_grid
+from parcelmood.ml.features import FeatureTransform
 from parcelmood.ml.model import score_table
 from parcelmood.ml.onnx_model import OnnxClassifier
 from parcelmood.ml.preparation import prepared_orders, stratified_split
 from parcelmood.ml.runs import RunStore
+from parcelmood.ml.training import TrainingSet
 from parcelmood.operators.frames import frame_of
 from parcelmood.parallel import map_jobs
 from parcelmood.sources.dataset import read_processed_orders
@@ -195,3 +201,71 @@ def test_an_onnx_model_gives_its_second_column_and_checks_the_width(spark):
     assert score_table(table.coalesce(1), model, ["row_id"]).collect() == [(1, 2), (2, 0), (3, 6)]
     with pytest.raises(ValueError, match="takes 2 features"):
         score_table(table.drop("a"), model, ["row_id"])
+
+
+def test_an_onnx_model_without_class_columns_gives_its_first_output():
+    assert positive_class([np.array([[0.25], [0.5]]), np.array([7, 8])]).tolist() == [0.25, 0.5]
+    assert positive_class([np.array([1, 0]), np.array([[0.25, 0.75], [1, 0]])]).tolist() == [0.75, 0]
+
+
+def test_a_released_model_scores_all_rows_alike_after_loading(spark, small_tables):
+    rows = jobs.model_save_and_reload(spark, small_tables).toArrow().to_pandas()
+    assert rows.row_id.is_unique and len(rows) == read_processed_orders(spark, small_tables).count()
+    np.testing.assert_allclose(rows.probability_after, rows.probability_before, atol=1e-6, equal_nan=False)
+    assert brute_force.pairwise_auc(rows.is_satisfied, rows.probability_after) >= 0.75
+
+
+def test_a_forest_cut_at_a_depth_scores_as_its_nodes_there(data, store, runs):
+    model = store.load_model(runs["balanced_forest"].run_id)
+    scaled = data.rows.select("row_id", model.transform.apply().alias("features"))
+    cut = model.classifier.with_probabilities_by_depth(scaled, "features", [0, 2, 6, 30]).toArrow().to_pandas()
+    by_depth = cut.pivot(index="row_id", columns="depth", values="probability")
+    for depth in (6, 30):
+        np.testing.assert_allclose(by_depth[depth], predictions_of(store, runs["balanced_forest"]).probability)
+    np.testing.assert_allclose(by_depth[0], 0.5, atol=0.03)
+    assert 0 < by_depth[2].std() < by_depth[6].std()
+
+
+def test_a_forest_is_bounded_by_its_rows_and_checked_before_scoring(data, monkeypatch):
+    training = TrainingSet(data.training_rows, data.transform)
+    assert training.fitted_rows(families.MAX_FOREST_ROWS, seed=1).vectors is training.vectors
+    bounded = Experiment("balanced_forest", {"trees": 2, "max_depth": 0, "max_rows": 30}).fit(training)
+    assert bounded.classifier.forest.totalNumNodes < 2 * 2 * 30
+    assert bounded.with_probability(data.rows, "features").count() == data.rows.count()
+    monkeypatch.setattr(models, "MAX_MODEL_NODES", 3)
+    with pytest.raises(ValueError, match="too large"):
+        bounded.with_probability(data.rows, "features")
+
+
+def test_a_large_forest_waits_for_the_one_before_it(data, monkeypatch):
+    monkeypatch.setattr(families, "LARGE_FOREST_NODES", 4)
+    training = TrainingSet(data.training_rows, data.transform)
+    with ThreadPoolExecutor() as pool:
+        with families._large_forest:
+            large = pool.submit(Experiment("random_forest", {"trees": 2, "max_depth": 1}).fit, training)
+            for _ in range(3):
+                Experiment("random_forest", {"trees": 1, "max_depth": 1}).fit(training)
+            assert not large.done()
+        assert large.result().classifier.forest.getNumTrees == 2
+
+
+def test_a_forest_is_the_same_on_two_and_four_cores(spark, monkeypatch):
+    features = "array(double(id % 7), double(id % 11)) AS features"
+    rows = spark.range(10_000).selectExpr("id AS row_id", "int(id % 7 + id % 13 > 9) AS is_satisfied", features)
+    scores = []
+    for cores in (2, 4):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        training = TrainingSet(rows.repartition(cores), FeatureTransform.fit_filling(rows, ["a", "b"]))
+        model = Experiment("random_forest", {"trees": 2, "max_depth": 3}).fit(training)
+        scores.append(model.with_probability(rows.where("row_id < 77"), "features").collect())
+    assert_same_rows(*scores)
+
+
+def test_runs_that_share_a_name_stay_apart_and_an_empty_log_has_no_best(spark, tmp_path):
+    own_store = RunStore(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError, match="no evaluated run"):
+        own_store.best_run()
+    for run_id, metrics in (("a", {"test_f1": 0.5}), ("b", {"test_f1": 0.7}), ("c", {})):
+        Experiment("logistic", name="again").record(own_store, run_id, metrics)
+    assert [row[:2] for row in own_store.leaderboard().orderBy("rank_no").collect()] == [(n, "again") for n in "bac"]
+    assert own_store.best_run() == "b"
