@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from parcelmood.llm.arrays import boundaries, hash_strings, map_texts, owners, raw_bytes, scramble, split_words
+from parcelmood.llm.arrays import boundaries, hash_strings, map_texts, owners, scramble, split_words
 
 # The estimate of a similarity then has a standard error of at most 1/16.
 SAMPLES = 64
@@ -53,17 +53,10 @@ def weights_fingerprint(weights: Column | str, samples: int = SAMPLES, seed: int
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:
-    """The share of equal samples, which estimates the similarity. Null if a fingerprint is null or shorter."""
-
-    @F.arrow_udf("double")
-    def equal_share(ones: pa.Array, others: pa.Array) -> pa.Array:
-        comparable = pc.equal(pc.binary_length(ones), pc.binary_length(others)).fill_null(False)
-        (one, bounds), (other, _) = (raw_bytes(pc.if_else(comparable, side, "")) for side in (ones, others))
-        equal = boundaries(one.view(f"u{_DIGITS}") == other.view(f"u{_DIGITS}"))[bounds // _DIGITS]
-        samples = np.diff(bounds) // _DIGITS
-        return pa.array(np.diff(equal) / np.maximum(samples, 1), mask=samples == 0)
-
-    return equal_share(first, second)
+    """The share of equal samples, which estimates the similarity. Null unless both fingerprints have one length."""
+    one, other = (F.regexp_extract_all(side, F.lit("." * _DIGITS), 0) for side in (first, second))
+    equal = F.zip_with(one, other, lambda mine, theirs: (mine == theirs).cast("int"))
+    return F.try_divide(F.aggregate(equal, F.lit(0), lambda total, sample: total + sample) * _DIGITS, F.length(first))
 
 
 def _sample(
