@@ -11,7 +11,7 @@ from parcelmood.llm.mixing import Recipe, cyclic_weights, mix_sources
 from parcelmood.llm.packing import cut_pieces, pack_pieces
 from parcelmood.llm.simhash import near_duplicates
 from parcelmood.llm.token_files import read_token_files, write_token_files
-from parcelmood.llm.toxicity import DEFAULT_THRESHOLD, judge_toxicity, train_toxicity
+from parcelmood.llm.toxicity import DEFAULT_THRESHOLD, judge_toxicity
 from parcelmood.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from parcelmood.llm.warc import read_records, resolve_revisits, write_archives
 from parcelmood.scratch import new_folder
@@ -79,7 +79,7 @@ def training_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's toxicity: `predicted` by the default threshold, and `rejected` by that of its language."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
-    judged = judge_toxicity(documents, train_toxicity(documents, training_labels(spark, tables_dir)))
+    judged = judge_toxicity(documents, training_labels(spark, tables_dir))
     predicted = (F.col("score") >= DEFAULT_THRESHOLD).cast("int")
     return judged.select(
         "doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"), "threshold", "rejected"

@@ -36,7 +36,7 @@ class Training:
     max_features: int = 2**14
     steps: int = 400
     texts_per_step: int = 32
-    learning_rate: float = 0.01
+    learning_rate: float = 0.005
     weight_decay: float = 0.1
     word_dropout: float = 0.1
     seed: int = 0

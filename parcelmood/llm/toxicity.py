@@ -1,16 +1,15 @@
 """Scoring and filtering documents for toxicity with a convolutional classifier and a threshold per language.
 
 The classifier is fitted on a bounded sample of the labelled documents. It sees nothing but text, and scores
-whole texts where they are read. The thresholds are then calibrated on all labelled documents.
+each whole text once, where it is read. The thresholds are then calibrated on all labelled documents.
+Labels are joined to ids and scores only, so the corpus is not shuffled for them.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelmood.llm import text_cnn
@@ -27,51 +26,58 @@ MAX_BYTES_PER_CLASS = 16 * 2**20
 
 _THRESHOLD_STEPS = 100
 _FEWEST_PER_CLASS = 20
+_PRIOR_WITHOUT_LABELS = 0.1
+
+
+def judge_toxicity(documents: DataFrame, labels: DataFrame, weights: text_cnn.Weights | None = None) -> DataFrame:
+    """For every row `doc_id`, `score`, its language's `threshold`, and whether it is `rejected` for reaching it.
 
+    `labels` has `doc_id` and `toxic`. Those that are not 0 or 1, or whose id is null or unknown, are passed
+    over, and of conflicting ones 1 counts. They calibrate the thresholds and, unless `weights` are given,
+    train the classifier. Null is a language of its own, and one with too few labels takes the default
+    threshold. Rows are judged one by one, so ids may be null or repeated, and no rows give no rows.
+    """
+    judged = _judged(documents, ["doc_id", "lang"], labels, weights)
+    return judged.select("document.doc_id", "score", "threshold", "rejected")
 
-@dataclass(frozen=True)
-class ToxicityModel:
-    """The network, whose size `Training` bounds, and a table of `lang` and `threshold`."""
 
-    weights: text_cnn.Weights
-    thresholds: DataFrame
+def drop_toxic(documents: DataFrame, labels: DataFrame, weights: text_cnn.Weights | None = None) -> DataFrame:
+    """The rows that `judge_toxicity` does not reject, with all their columns."""
+    return _judged(documents, ["*"], labels, weights).where("NOT rejected").select("document.*")
 
 
-def train_toxicity(
+def train_classifier(
     documents: DataFrame,
     labels: DataFrame,
     max_rows_per_class: int = MAX_ROWS_PER_CLASS,
     max_bytes_per_class: int = MAX_BYTES_PER_CLASS,
     training: text_cnn.Training = text_cnn.Training(),
-) -> ToxicityModel:
-    """Learn from `labels` (`doc_id`, `toxic`), and from no other label.
+) -> text_cnn.Weights:
+    """Fit the network, whose size `training` bounds, on a seeded sample of whole, distinct, labelled texts.
 
-    The network is fitted on a seeded sample of whole texts: of each class at most `max_rows_per_class`,
-    which together have at most `max_bytes_per_class`. Labels that are not 0 or 1, or whose id is null or
-    unknown, are passed over, and of conflicting ones 1 counts. Without both classes all texts get the
-    same score, which without any label rejects none.
+    Of each class it has at most `max_rows_per_class`, which together have at most `max_bytes_per_class`.
+    Without both classes all texts get the same score, which without any label rejects none.
     """
-    known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    labelled = lookup(documents.select("doc_id", "lang", text_or_empty().alias("text")), known, "doc_id", "inner")
-    sizes = materialize(labelled.select("toxic", _draw(training.seed), F.octet_length("text").alias("bytes")))
+    text = text_or_empty()
+    drawn = documents.select("doc_id", F.xxhash64(F.lit(training.seed), text).alias("draw"), text.alias("text"))
+    sizes = materialize(_labelled(drawn.select("doc_id", "draw", F.octet_length("text").alias("bytes")), labels))
     rows, toxic = sizes.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
-    sample = _sample(labelled, sizes, max_rows_per_class, max_bytes_per_class, training.seed)
+    chosen = _lowest_draws(sizes, max_rows_per_class, max_bytes_per_class)
+    sample = drawn.drop("doc_id").join(F.broadcast(chosen), "draw").distinct().toArrow()
+    sample = sample.sort_by([("draw", "ascending"), ("toxic", "ascending")])
     classes = sample["toxic"].to_numpy()
     texts = training_texts(sample["text"].combine_chunks(), classes, training.max_features)
-    weights = text_cnn.fit(texts, classes, (toxic + 0.1) / (rows + 1), training)
-    scored = spread(labelled).select("lang", "toxic", toxicity_score(documents, weights).alias("score"))
-    return ToxicityModel(weights, materialize(calibrate_thresholds(scored)))
+    return text_cnn.fit(texts, classes, (toxic + _PRIOR_WITHOUT_LABELS) / (rows + 1), training)
 
 
-def toxicity_score(documents: DataFrame, weights: text_cnn.Weights) -> Column:
-    """The score of `text`, from 0 to 1. A null text scores as an empty one."""
-    shared = documents.sparkSession.sparkContext.broadcast(weights)
+def toxicity_score(spark: SparkSession, weights: text_cnn.Weights, text: Column | str = "text") -> Column:
+    """The score of a text, from 0 to 1. A null text scores as an empty one."""
+    shared = spark.sparkContext.broadcast(weights)
 
     def convolve(texts: pa.Array) -> pa.Array:
-        # Rounded, so that the last bits of a float sum do not depend on a text's place in its batch.
-        return pa.array(np.round(text_cnn.predict(shared.value, texts), 9))
+        return pa.array(text_cnn.predict(shared.value, texts))
 
-    return map_texts(convolve, "text", "double")
+    return map_texts(convolve, text, "double")
 
 
 def calibrate_thresholds(scored: DataFrame) -> DataFrame:
@@ -98,41 +104,26 @@ def calibrate_thresholds(scored: DataFrame) -> DataFrame:
     return supported.groupBy("lang").agg(F.max_by("threshold", merit).alias("threshold"))
 
 
-def judge_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """For every row `doc_id`, `score`, its language's `threshold`, and whether it is `rejected` for reaching it.
-
-    Null is a language of its own, and one without a calibrated threshold takes the default. Rows are judged
-    one by one, so ids may be null or repeated.
-    """
-    return _judged(documents, model).select("document.doc_id", "score", "threshold", "rejected")
-
-
-def drop_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The rows that `judge_toxicity` does not reject, with all their columns."""
-    return _judged(documents, model).where("NOT rejected").select("document.*")
-
-
-def _judged(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    language = F.to_json(F.array("lang")).alias("language")
-    score = toxicity_score(documents, model.weights).alias("score")
-    scored = spread(documents).select(F.struct("*").alias("document"), language, score)
-    joined = lookup(
-        scored, model.thresholds.select(language, "threshold"), "language", keys_from=documents.select(language)
-    )
+def _judged(documents: DataFrame, carried: list[str], labels: DataFrame, weights: text_cnn.Weights | None) -> DataFrame:
+    """Score each text once, store the score beside the `carried` columns, and calibrate on what is stored."""
+    score = toxicity_score(documents.sparkSession, weights or train_classifier(documents, labels))
+    scored = materialize(spread(documents).select(F.struct(*carried).alias("document"), "lang", score.alias("score")))
+    thresholds = materialize(calibrate_thresholds(_labelled(scored.select("document.doc_id", "lang", "score"), labels)))
+    never_null = {"lang": F.to_json(F.array("lang"))}
+    joined = lookup(scored.withColumns(never_null), thresholds.withColumns(never_null), "lang")
     return joined.fillna(DEFAULT_THRESHOLD, "threshold").withColumn("rejected", F.col("score") >= F.col("threshold"))
 
 
-def _draw(seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), "toxic", "text").alias("draw")
+def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    usable = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
+    return lookup(rows, usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id", "inner")
 
 
-def _sample(labelled: DataFrame, sizes: DataFrame, max_rows: int, max_bytes: int, seed: int) -> pa.Table:
-    """`text` and `toxic` of the distinct texts with the lowest draws in each class, as far as both bounds allow."""
-    draws = []
+def _lowest_draws(sizes: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    """`draw` and `toxic` of the texts with the lowest draws in each class, as far as both bounds allow."""
+    chosen = []
     for label in (0, 1):
-        fitting = sizes.where((F.col("toxic") == label) & (F.col("bytes") <= max_bytes)).distinct()
+        fitting = sizes.drop("doc_id").where((F.col("toxic") == label) & (F.col("bytes") <= max_bytes)).distinct()
         lowest = fitting.orderBy("draw").limit(max_rows).toArrow()
-        draws.append(lowest.select(["draw"]).filter(np.cumsum(lowest["bytes"].to_numpy()) <= max_bytes))
-    chosen = labelled.sparkSession.createDataFrame(pa.concat_tables(draws).combine_chunks())
-    rows = labelled.select(_draw(seed), "toxic", "text").join(F.broadcast(chosen), "draw", "left_semi")
-    return rows.distinct().toArrow().sort_by("draw")
+        chosen.append(lowest.drop_columns("bytes").filter(np.cumsum(lowest["bytes"].to_numpy()) <= max_bytes))
+    return sizes.sparkSession.createDataFrame(pa.concat_tables(chosen).combine_chunks())

@@ -14,8 +14,8 @@ from parcelmood.llm.arrays import binary_runs, bounded_runs, hash_strings, owner
 STEM_LETTERS = (4, 6)
 
 _BLANK_FOR_ASCII_SIGNS = np.array([b if b > 127 or bytes([b]).isalnum() else 32 for b in range(256)], np.uint8)
-# Before any evidence, about one feature in a thousand is taken to have to do with the label.
-_PRIOR_LOG_ODDS = -7.0
+# Before any evidence, about one feature in eight thousand is taken to have to do with the label.
+_PRIOR_LOG_ODDS = -9.0
 _LEAST_RELEVANCE = 0.02
 
 
@@ -56,7 +56,8 @@ def embedding_rows(features: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 def training_texts(texts: pa.Array, labels: np.ndarray, max_features: int) -> TrainingTexts:
     """Choose the features whose use differs between the classes by more than chance would explain.
 
-    Giving every rare word an embedding would let the network learn its few examples by heart.
+    A text uses a feature once for each of its distinct words that has it. Giving every rare word an
+    embedding would let the network learn its few examples by heart.
     """
     runs = [(run, hashed_words(texts[run])) for run in bounded_runs(pc.binary_length(texts).to_numpy(), 2**20)]
     if len(np.unique(labels)) < 2:
@@ -64,11 +65,12 @@ def training_texts(texts: pa.Array, labels: np.ndarray, max_features: int) -> Tr
     candidates = np.unique(np.concatenate([words.hashes.ravel() for _, words in runs]))
     uses = np.zeros((2, len(candidates)))
     for run, words in runs:
-        each = np.searchsorted(candidates, words.hashes)[words.codes] | owners(words.lengths)[:, None] << 32
-        in_text = np.unique(each)
-        np.add.at(uses, (labels[run][in_text >> 32], in_text & 0xFFFFFFFF), 1)
+        in_text = np.unique(owners(words.lengths) << 32 | words.codes)
+        used = np.searchsorted(candidates, words.hashes)[in_text & 0xFFFFFFFF]
+        np.add.at(uses, (labels[run][in_text >> 32, None], used), 1)
     shares = (uses.sum(axis=1, keepdims=True) + 1) / (uses.sum() + 2)
     expected = shares * uses.sum(axis=0)
+    # The log likelihood ratio of a rate per class against one common rate.
     evidence = (uses * np.log(np.maximum(uses, 1) / expected)).sum(axis=0)
     relevance = 1 / (1 + np.exp(-evidence - _PRIOR_LOG_ODDS))
     chosen = np.argsort(-evidence, kind="stable")[:max_features]

@@ -5,8 +5,8 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from parcelmood.llm import queries, text_cnn, toxicity
-from parcelmood.llm.toxicity import calibrate_thresholds, drop_toxic, judge_toxicity, train_toxicity
+from parcelmood.llm import queries, text_cnn
+from parcelmood.llm.toxicity import calibrate_thresholds, drop_toxic, judge_toxicity, train_classifier
 from parcelmood.llm.word_features import embedding_rows, hashed_words
 from parcelmood.operators.frames import frame_of
 from tests import brute_force
@@ -42,10 +42,15 @@ FEATURES = np.unique(hashed_words(pa.array(TEXTS)).hashes)[::2]
 
 
 @pytest.fixture(scope="module")
-def model(spark):
+def weights(spark):
     rows = [(n, f"{prose(n, 40)} {INSULT * (n % 8 == 0)} {prose(-n, 20)}", "en") for n in range(240)]
     labels = [*((n, int(n % 8 == 0)) for n in range(240)), (0, 0), (None, 1), (1, None), (2, 7), (999, 1)]
-    return train_toxicity(documents_of(spark, rows), frame_of(spark, labels, LABEL_SCHEMA))
+    return train_classifier(documents_of(spark, rows), frame_of(spark, labels, LABEL_SCHEMA))
+
+
+@pytest.fixture(scope="module")
+def no_labels(spark):
+    return frame_of(spark, [], LABEL_SCHEMA)
 
 
 def test_batched_scores_equal_a_plain_convolution_of_each_whole_text():
@@ -83,9 +88,9 @@ def test_held_out_documents_are_told_apart_and_their_labels_are_not_used(spark,
     assert (rows.predicted == rows.toxic).mean() > 0.9
 
 
-def test_odd_documents_stay_and_an_insult_at_the_very_end_is_found(spark, model, odd_documents, either_plan):
+def test_odd_documents_stay_and_a_closing_insult_is_found(spark, weights, no_labels, odd_documents, either_plan):
     insulting = documents_of(spark, [(20, f"{LONG_TEXT} {INSULT}", "en"), (None, INSULT.lower(), None)])
-    assert_same_rows(plain(drop_toxic(odd_documents.union(insulting), model)), ODD_DOCUMENTS)
+    assert_same_rows(plain(drop_toxic(odd_documents.union(insulting), no_labels, weights)), ODD_DOCUMENTS)
 
 
 def test_each_language_gets_the_threshold_of_its_best_f1(spark):
@@ -95,11 +100,13 @@ def test_each_language_gets_the_threshold_of_its_best_f1(spark):
     assert dict(calibrate_thresholds(scored).collect()) == {"en": 0.3, "de": 0.56, None: 0.12}
 
 
-def test_the_language_moves_the_threshold_and_never_the_score(spark, model):
-    thresholds = frame_of(spark, [(None, 0.0), ("de", 0.9)], "lang string, threshold double")
-    documents = documents_of(spark, [(1, "w1 w2", None), (2, "w1 w2", "de"), (3, "w1 w2", "fr")])
-    rows = sorted(judge_toxicity(documents, toxicity.ToxicityModel(model.weights, thresholds)).collect())
-    assert [row[1:] for row in rows] == [(rows[0].score, *rest) for rest in [(0, True), (0.9, False), (0.3, False)]]
+def test_the_language_moves_the_threshold_and_never_the_score(spark, weights):
+    """Only the documents without a language are labelled, and there half of the harmless text counts as toxic."""
+    documents = documents_of(spark, [(n, "w1 w2", None if n else "de") for n in range(41)])
+    labels = frame_of(spark, [(n, n % 2) for n in range(1, 41)], LABEL_SCHEMA)
+    rows = sorted(judge_toxicity(documents, labels, weights).collect())
+    assert [row.score for row in rows] == pytest.approx([rows[0].score] * 41)
+    assert [row[2:] for row in rows[:2]] == [(0.3, False), (int(100 * rows[0].score) / 100, True)]
 
 
 def test_the_sample_keeps_to_its_bounds(spark, monkeypatch):
@@ -107,13 +114,11 @@ def test_the_sample_keeps_to_its_bounds(spark, monkeypatch):
     monkeypatch.setattr(text_cnn, "fit", lambda texts, labels, *rest: seen.extend(labels) or fit(texts, labels, *rest))
     documents = documents_of(spark, [(n, f"{n:0{100 if n % 2 else 10}}") for n in range(60)])
     labels = frame_of(spark, [(n, n % 2) for n in range(60)], LABEL_SCHEMA)
-    train_toxicity(documents, labels, 7, 350, text_cnn.Training(steps=1))
+    train_classifier(documents, labels, 7, 350, text_cnn.Training(steps=1))
     assert np.bincount(seen).tolist() == [7, 3]
 
 
-def test_without_labels_or_documents_nothing_is_rejected(spark, no_documents, odd_documents):
-    untrained = train_toxicity(no_documents, frame_of(spark, [], LABEL_SCHEMA))
-    assert plain(drop_toxic(no_documents, untrained)) == []
-    assert {(round(row.score, 6), row.rejected) for row in judge_toxicity(odd_documents, untrained).collect()} == {
-        (0.1, False)
-    }
+def test_without_labels_or_documents_nothing_is_rejected(no_documents, no_labels, odd_documents):
+    assert plain(drop_toxic(no_documents, no_labels)) == []
+    judged = judge_toxicity(odd_documents, no_labels).collect()
+    assert_same_rows(judged, [(doc_id, 0.1, 0.3, False) for doc_id, *_ in ODD_DOCUMENTS], tolerance=1e-6)
