@@ -5,6 +5,7 @@ Each stage takes all that the one before it kept. All but the last return the co
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +13,12 @@ from pyspark.sql import functions as F
 
 from parcelmood.llm.exact_dedup import drop_exact_duplicates
 from parcelmood.llm.mixing import mixed_documents
-from parcelmood.llm.packing import pack_documents
+from parcelmood.llm.packing import assemble_sequences, pack_documents
 from parcelmood.llm.queries import MIX_RECIPE, PACKED_END_ID, training_labels
 from parcelmood.llm.simhash import drop_near_duplicates
-from parcelmood.llm.toxicity import drop_toxic, train_toxicity
+from parcelmood.llm.toxicity import drop_toxic
 from parcelmood.scratch import materialize
+from parcelmood.session import build_session
 from parcelmood.sources.tables import read_table
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -24,7 +26,7 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Train on the labelled documents, and drop every document that reaches the threshold of its language."""
-    return drop_toxic(docs, train_toxicity(docs, training_labels(spark, sf_dir)))
+    return drop_toxic(docs, training_labels(spark, sf_dir))
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +64,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("out", help="new folder for the sequences")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session(), args.tables)).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
