@@ -32,13 +32,15 @@ def is_small(frame: DataFrame) -> bool:
 def spread(frame: DataFrame) -> DataFrame:
     """Deal rows out over the cores ahead of costly work per row, if their scan is too short to do so.
 
-    A modest file is often one row group, which one task reads. Large inputs and streams stay as they are.
+    A modest file is often one row group, which one task reads. Large inputs, those of enough files and
+    streams stay as they are.
     """
     if frame.isStreaming:
         return frame
     size, cores = input_bytes(frame), frame.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _LEAST_TASK_BYTES)
-    return frame.repartition(tasks) if tasks > 1 and size < cores * _FULL_TASK_BYTES else frame
+    is_short = tasks > 1 and size < cores * _FULL_TASK_BYTES and len(frame.inputFiles()) < tasks
+    return frame.repartition(tasks) if is_short else frame
 
 
 def in_few_files(cached: DataFrame, row_count: int) -> DataFrame:
