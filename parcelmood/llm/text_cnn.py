@@ -43,9 +43,10 @@ class Training:
 
 
 def predict(weights: Weights, texts: pa.Array) -> np.ndarray:
+    """The score of each text. Sums are taken in doubles, so that its place in the batch does not show."""
     hashes, codes, lengths = hashed_words(texts)
     vectors = weights["embeddings"][embedding_rows(weights["features"], hashes)].sum(axis=1)
-    vectors = np.concatenate([weights["embeddings"][:1], vectors])
+    vectors = np.concatenate([weights["embeddings"][:1], vectors], dtype=float)
     return _probabilities(weights, _pool(weights, vectors, *_with_gaps(codes + 1, lengths))[0])
 
 

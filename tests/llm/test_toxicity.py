@@ -56,7 +56,9 @@ def no_labels(spark):
 def test_batched_scores_equal_a_plain_convolution_of_each_whole_text():
     weights, texts = random_network(FEATURES), [*TEXTS, LONG_TEXT, *TEXTS]
     expected = [plain_score(weights, text) for text in texts]
-    np.testing.assert_allclose(text_cnn.predict(weights, pa.array(texts)), expected, atol=1e-6)
+    scores = text_cnn.predict(weights, pa.array(texts))
+    np.testing.assert_allclose(scores, expected, atol=1e-6)
+    assert scores[: len(TEXTS)].tolist() == scores[-len(TEXTS) :].tolist()
 
 
 @pytest.mark.parametrize("name", ["embeddings", "filters", "filter_bias", "output", "output_bias"])
