@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from parcelmood.llm.corpus import text_or_empty
 
 # How much text a task works on at a time. A longer text is worked on alone, and whole.
-RUN_BYTES = 6 * 2**20
+RUN_BYTES = 2**20
+# The same for steps whose cost follows the distinct words of a run.
+LONG_RUN_BYTES = 6 * 2**20
 
 
 class Words(NamedTuple):
@@ -87,19 +89,29 @@ def bounded_runs(sizes: np.ndarray, limit: int = RUN_BYTES) -> Iterator[slice]:
         start = stop
 
 
-def bounded_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def bounded_batches(batches: Iterable[pa.RecordBatch], limit: int = RUN_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs by the size of their `text` column, which has no nulls."""
     for batch in batches:
-        for run in bounded_runs(pc.binary_length(batch["text"]).to_numpy()):
+        for run in bounded_runs(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[run]
+        release_memory()
 
 
-def map_texts(function: Callable[[pa.Array], pa.Array], text: Column | str, result_type: str) -> Column:
+def map_texts(
+    function: Callable[[pa.Array], pa.Array], text: Column | str, result_type: str, limit: int = RUN_BYTES
+) -> Column:
     """A column of what `function` gives for each text, null as empty. It gets them in bounded runs."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[run]) for run in bounded_runs(pc.binary_length(texts).to_numpy())])
+        runs = bounded_batches([pa.record_batch({"text": texts})], limit)
+        return pa.concat_arrays([function(run["text"]) for run in runs])
 
     apply.__name__ = function.__name__
     # Declared as not deterministic only to keep the optimizer from computing it once more for a filter.
     return F.arrow_udf(apply, result_type).asNondeterministic()(text_or_empty(text))
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker lives on, and would keep the peaks of all its tasks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from parcelmood.llm.arrays import boundaries, hash_strings, map_texts, owners, scramble, split_words
+from parcelmood.llm.arrays import LONG_RUN_BYTES, boundaries, hash_strings, map_texts, owners, scramble, split_words
 
 # The estimate of a similarity then has a standard error of at most 1/16.
 SAMPLES = 64
@@ -37,7 +37,7 @@ def text_fingerprint(text: Column | str, samples: int = SAMPLES, seed: int = 0)
         terms, weights = hash_strings(words.vocabulary)[entries >> 32], entries & 0xFFFFFFFF
         return _sample(terms, weights, members, np.bincount(in_text >> 32, minlength=len(texts)), samples, seed)
 
-    return map_texts(sample_words, text, "string")
+    return map_texts(sample_words, text, "string", LONG_RUN_BYTES)
 
 
 def weights_fingerprint(weights: Column | str, samples: int = SAMPLES, seed: int = 0) -> Column:

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelmood.llm.arrays import bounded_batches, owners, places
+from parcelmood.llm.arrays import LONG_RUN_BYTES, bounded_batches, owners, places
 from parcelmood.llm.corpus import id_and_text, shuffle_partitions
 from parcelmood.llm.ngram_blocks import (
     Block,
@@ -93,7 +93,7 @@ class _Corpus:
 
     def __init__(self, documents: DataFrame) -> None:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in bounded_batches(batches):
+            for batch in bounded_batches(batches, LONG_RUN_BYTES):
                 packed = {name: [value] for name, value in Block.pack(batch["text"]).items()}
                 yield pa.record_batch({"doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]), **packed})
 

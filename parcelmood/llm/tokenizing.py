@@ -13,17 +13,22 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
-from parcelmood.llm.arrays import binary_runs, boundaries, raw_bytes
+from parcelmood.llm.arrays import binary_runs, boundaries, raw_bytes, scramble
 
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_WORDS = 2**19
-_LONGEST_CACHED_WORD = 32
+# The cache takes 24 MiB. Words or ids that are longer than a slot are encoded anew in each run of texts.
+_SLOT_BITS = 19
+_SLOT_WORD_BYTES, _SLOT_ID_BYTES = 16, 32
+# This byte occurs in no UTF-8 text, and four of them are no id.
+_PADDING = b"\xff"
 _WORDS_PER_CALL = 256
-_SPACE, _LINE_FEED = b" \n"
+_IS_BLANK = np.array([byte in b" \n" for byte in range(256)])
+_IS_STOP = np.array([byte in b".,;:!?" for byte in range(256)])
 _IS_VISIBLE = np.array([0x20 < byte < 0x7F for byte in range(256)])
 _IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 
@@ -50,7 +55,7 @@ class Encoder:
         self._by_word = _stops_at_words(self._tokenizer, vocabulary)
         self._token_bytes = np.zeros(self.largest_id + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._cache: dict[str, bytes] = {}
+        self._cache = _WordCache()
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each text followed by `end_id`, and how many of them belong to each text."""
@@ -65,24 +70,45 @@ class Encoder:
         data, text_bounds = raw_bytes(texts)
         cuts = _word_starts(data, text_bounds)
         words = binary_runs(data, cuts).dictionary_encode()
-        distinct = words.dictionary.cast(pa.string()).to_numpy(False).tolist()
-        encoded = list(map(self._cache.get, distinct))
-        unseen = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(unseen, self._encode_words([distinct[place] for place in unseen])):
-            encoded[place] = ids
-            if len(self._cache) < _CACHED_WORDS and len(distinct[place]) <= _LONGEST_CACHED_WORD:
-                self._cache[distinct[place]] = ids
-        id_bytes, word_bounds = raw_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
+        encoded = self._cache.ids_of(words.dictionary, self._encode_words)
+        id_bytes, word_bounds = raw_bytes(encoded.take(words.indices))
         return id_bytes.view(ID_TYPE), word_bounds[np.searchsorted(cuts, text_bounds)] // ID_TYPE.itemsize
 
-    def _encode_words(self, words: list[str]) -> np.ndarray:
-        groups = [words[start : start + _WORDS_PER_CALL] for start in range(0, len(words), _WORDS_PER_CALL)]
-        encode = self._tokenizer.encode_batch_fast
-        encodings = (encode([group], is_pretokenized=True, add_special_tokens=False)[0] for group in groups)
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Encode the words in strings of many, joined only where the split pattern is sure to cut again."""
+        data, bounds = raw_bytes(words)
+        starts = bounds[:-1]
+        is_joined = _IS_BLANK[data[starts]] & _IS_VISIBLE[data[starts - 1]]
+        is_joined[::_WORDS_PER_CALL] = False
+        strings = binary_runs(data, np.append(starts[~is_joined], len(data))).cast(pa.string()).to_numpy(False)
+        encodings = (self._tokenizer.encode_batch_fast([string], add_special_tokens=False)[0] for string in strings)
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
         # A byte-level token has one character for each byte that it stands for, which tells where words end.
-        _, word_bounds = raw_bytes(pa.array(words, pa.string()))
-        return binary_runs(ids, np.searchsorted(boundaries(self._token_bytes[ids]), word_bounds)).to_numpy(False)
+        return binary_runs(ids, np.searchsorted(boundaries(self._token_bytes[ids]), bounds))
+
+
+class _WordCache:
+    """The ids of recent words, in a table of fixed size where a word's hash names its one slot."""
+
+    def __init__(self) -> None:
+        self._words = np.full((2**_SLOT_BITS, _SLOT_WORD_BYTES), ord(_PADDING), np.uint8).view(np.uint64)
+        self._ids = np.zeros((2**_SLOT_BITS, _SLOT_ID_BYTES), np.uint8).view(ID_TYPE)
+
+    def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of distinct words. Those that the table lacks come from `encode`, and take over their slots."""
+        keys, is_short = _padded(words, _SLOT_WORD_BYTES, np.uint64)
+        slots = scramble(scramble(keys[:, 0]) + keys[:, 1]) >> (64 - _SLOT_BITS)
+        is_known = is_short & (self._words[slots] == keys).all(axis=1)
+        known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+        stored = self._ids[slots[known]]
+        is_id = stored != np.iinfo(ID_TYPE).max
+        found = binary_runs(stored[is_id], boundaries(is_id.sum(axis=1))), encode(words.take(new))
+
+        ids, are_few = _padded(found[1], _SLOT_ID_BYTES, ID_TYPE)
+        fitting = np.flatnonzero(is_short[new] & are_few)
+        taken, first = np.unique(slots[new[fitting]], return_index=True)
+        self._words[taken], self._ids[taken] = keys[new[fitting[first]]], ids[fitting[first]]
+        return pa.concat_arrays(found).take(np.argsort(np.concatenate([known, new]), kind="stable"))
 
 
 def shared_encoder(spark: SparkSession, vocabulary: str | None) -> Callable[[], Encoder]:
@@ -100,7 +126,7 @@ def shared_encoder(spark: SparkSession, vocabulary: str | None) -> Callable[[],
 
 
 def _stops_at_words(tokenizer: Tokenizer, vocabulary: dict[str, int]) -> bool:
-    """Whether this is plain byte-level BPE, with no added token that could span or strip a space."""
+    """Whether this is plain byte-level BPE, with no added token that could span a cut or strip a space."""
     splitter = tokenizer.pre_tokenizer
     return (
         tokenizer.normalizer is None
@@ -110,7 +136,7 @@ def _stops_at_words(tokenizer: Tokenizer, vocabulary: dict[str, int]) -> bool:
         and not any(getattr(tokenizer.model, mark, "") for mark in ("continuing_subword_prefix", "end_of_word_suffix"))
         and all(letter in vocabulary for letter in splitter.alphabet())
         and all(
-            re.fullmatch(r"<[!-~]+", token.content) and not (token.lstrip or token.rstrip)
+            re.fullmatch(r"<[\w|/>]+", token.content) and not (token.lstrip or token.rstrip)
             for token in tokenizer.get_added_tokens_decoder().values()
         )
     )
@@ -119,9 +145,16 @@ def _stops_at_words(tokenizer: Tokenizer, vocabulary: dict[str, int]) -> bool:
 def _word_starts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """Places where the byte-level split pattern cuts whatever stands further off, and the texts' boundaries."""
     is_cut = np.zeros(len(data) + 1, bool)
-    blanks = np.flatnonzero((data == _SPACE) | (data == _LINE_FEED))
+    blanks, stops = np.flatnonzero(_IS_BLANK.take(data)), np.flatnonzero(_IS_STOP.take(data))
     after_word = _IS_VISIBLE[data[blanks - 1]]
     is_cut[text_bounds] = True
     before_word = _IS_ALPHANUMERIC[data.take(blanks + 1, mode="clip")] & ~is_cut[blanks + 1]
     is_cut[blanks[after_word | before_word]] = True
+    is_cut[stops[_IS_ALPHANUMERIC[data[stops - 1]]]] = True
     return np.flatnonzero(is_cut)
+
+
+def _padded(values: pa.Array, width: int, element: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """Each binary value as a row of `width` bytes, and whether all of it is there."""
+    rows = pc.binary_slice(pc.binary_join_element_wise(values, _PADDING * width, b""), 0, width)
+    return raw_bytes(rows)[0].reshape(-1, width).view(element), pc.binary_length(values).to_numpy() <= width

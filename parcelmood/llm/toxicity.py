@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelmood.llm import text_cnn
-from parcelmood.llm.arrays import map_texts
+from parcelmood.llm.arrays import map_texts, release_memory
 from parcelmood.llm.corpus import text_or_empty
 from parcelmood.llm.word_features import training_texts
 from parcelmood.operators.joins import lookup
@@ -107,6 +107,7 @@ def calibrate_thresholds(scored: DataFrame) -> DataFrame:
 def _judged(documents: DataFrame, carried: list[str], labels: DataFrame, weights: text_cnn.Weights | None) -> DataFrame:
     """Score each text once, store the score beside the `carried` columns, and calibrate on what is stored."""
     score = toxicity_score(documents.sparkSession, weights or train_classifier(documents, labels))
+    release_memory()
     scored = materialize(spread(documents).select(F.struct(*carried).alias("document"), "lang", score.alias("score")))
     thresholds = materialize(calibrate_thresholds(_labelled(scored.select("document.doc_id", "lang", "score"), labels)))
     never_null = {"lang": F.to_json(F.array("lang"))}

@@ -6,9 +6,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from parcelmood.llm import tokenizing
 from parcelmood.llm.tokenizing import Encoder, default_vocabulary
+from tests.llm.made_up import prose
 
-FRAGMENTS = [*" \n\t\r'sa1.é漢👍<\x00\x1c\x85\u00a0\u2003", "  ", "\n\n", "'ll", " the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r'sa1.!é漢👍<\x00\x1c\x85\u00a0\u2003", "  ", "\n\n", "'ll", " the", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=5)
 
 
@@ -26,3 +28,11 @@ def test_ids_equal_those_of_encoding_each_whole_text(both, texts):
     ids, counts = encoder.encode(pa.array(["cut off", *texts])[1:], end_id=7)
     assert ids.tolist() == sum(expected, [])
     assert counts.tolist() == list(map(len, expected))
+
+
+def test_words_that_share_a_slot_of_the_cache_or_exceed_it_keep_their_ids(tokenizer, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_SLOT_BITS", 3)
+    encoder = Encoder(tokenizer.to_str())
+    for seed in range(30):
+        text = f"{prose(seed, 40, vocabulary=30)} internationalization{seed % 3} {'漢' * (seed % 6)}"
+        assert encoder.encode(pa.array([text]), end_id=7)[0].tolist() == [*tokenizer.encode(text).ids, 7]
