@@ -37,7 +37,7 @@ def judge_toxicity(documents: DataFrame, labels: DataFrame, weights: text_cnn.We
     train the classifier. Null is a language of its own, and one with too few labels takes the default
     threshold. Rows are judged one by one, so ids may be null or repeated, and no rows give no rows.
     """
-    judged = _judged(documents, ["doc_id", "lang"], labels, weights)
+    judged = _judged(documents, ["doc_id"], labels, weights)
     return judged.select("document.doc_id", "score", "threshold", "rejected")
 
 
