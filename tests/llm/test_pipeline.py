@@ -1,9 +1,8 @@
 from collections import Counter
 
-import pytest
-
 import corpus_pipeline
 from parcelmood.operators.frames import frame_of
+from parcelmood.parallel import map_jobs
 from parcelmood.scratch import materialize
 from parcelmood.sources.tables import read_table
 from tests.llm.made_up import ODD_DOCUMENTS, documents_of
@@ -30,11 +29,16 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, small_tables
     assert filled.max() == 2048 and filled.mean() > 2000
 
 
-@pytest.mark.parametrize("rows", [ODD_DOCUMENTS, []], ids=["odd rows", "no rows"])
-def test_odd_and_empty_tables_pass_all_stages(spark, tmp_path, rows):
-    documents_of(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
-    labels = frame_of(spark, [(4, 0), (None, 1), (5, None)], "doc_id long, toxic int")
-    labels.write.parquet(f"{tmp_path}/labels.parquet")
-    packed = Counter(row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).where("piece = 0").collect())
-    del packed[8]
-    assert packed == dict.fromkeys([None, 4, 5, 6, 10, 11, 2**63 - 1] if rows else [], 3)
+def test_odd_and_empty_tables_pass_all_stages(spark, tmp_path):
+    def packed_documents(rows):
+        tables = f"{tmp_path}/{len(rows)}"
+        documents_of(spark, rows).write.parquet(f"{tables}/documents.parquet")
+        labels = frame_of(spark, [(4, 0), (None, 1), (5, None)], "doc_id long, toxic int")
+        labels.write.parquet(f"{tables}/labels.parquet")
+        return Counter(row.doc_id for row in corpus_pipeline.run(spark, tables).where("piece = 0").collect())
+
+    odd, empty = map_jobs(spark, packed_documents, [ODD_DOCUMENTS, []])
+    # The one source that is not exhausted gives its long document once, or not at all.
+    assert odd.pop(8, 0) <= 1
+    assert odd == dict.fromkeys([None, 4, 5, 6, 10, 11, 2**63 - 1], 3)
+    assert not empty
