@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections import ChainMap
 from collections.abc import Mapping, Sequence
 from itertools import product
@@ -27,22 +28,19 @@ class CrossValidation:
     """The folds of the training rows, which all curves drawn from this object share.
 
     Scaling, selection, class weights and oversampling are learned inside the fitted folds, so nothing
-    leaks from the one left out.
+    leaks from the one left out. At most `concurrency` fits run at a time, however many curves ask.
     """
 
-    def __init__(self, data: FeatureRows) -> None:
+    def __init__(self, data: FeatureRows, concurrency: int = DEFAULT_CONCURRENCY) -> None:
         self._spark = data.rows.sparkSession
+        self._concurrency, self._turns = concurrency, threading.Semaphore(concurrency)
         self._rows = rows = materialize(data.training_rows)
         self._fitted = map_jobs(
             self._spark, lambda fold: TrainingSet(rows.where(F.col("fold") != fold), data.transform), range(FOLDS)
         )
 
     def curve(
-        self,
-        model_name: str,
-        params: Mapping[str, Any] | None = None,
-        values: Sequence[float] | None = None,
-        concurrency: int = DEFAULT_CONCURRENCY,
+        self, model_name: str, params: Mapping[str, Any] | None = None, values: Sequence[float] | None = None
     ) -> DataFrame:
         """Sweep a family's parameter, keeping the others: `parameter`, `value`, `train_f1`, `held_out_f1`."""
         family = family_named(model_name)
@@ -58,7 +56,7 @@ class CrossValidation:
             key = ("f1", model_name, served, *kept.items())
             return self._fitted[fold].shared(key, lambda: self._f1(family, kept, served, fold))
 
-        f1 = ChainMap(*map_jobs(self._spark, evaluate, product(fits, range(FOLDS)), concurrency))
+        f1 = ChainMap(*map_jobs(self._spark, evaluate, product(fits, range(FOLDS)), self._concurrency))
 
         def mean_f1(value: float, held_out: bool) -> float:
             return fmean(f1.get((settings[value], fold, held_out), 0.0) for fold in range(FOLDS))
@@ -68,7 +66,8 @@ class CrossValidation:
 
     def _f1(self, family: Family, kept: Mapping[str, Any], served: tuple, fold: int) -> dict[tuple, float]:
         """Fit with the last of the `served` settings. Gives F1 by setting, fold and whether rows were held out."""
-        model = family.fit(self._fitted[fold], {**kept, family.swept: served[-1]})
+        with self._turns:
+            model = family.fit(self._fitted[fold], {**kept, family.swept: served[-1]})
         rows = self._rows.withColumn("held_out", F.col("fold") == fold)
         if isinstance(model.classifier, ForestClassifier):
             scaled = rows.withColumn(FEATURES, model.transform.apply())

@@ -19,7 +19,7 @@ from parcelmood.ml.model import SatisfactionModel
 from parcelmood.ml.preparation import FeatureRows
 from parcelmood.ml.roc import roc_auc, roc_curve
 from parcelmood.ml.runs import METRIC_PREFIXES, METRICS, RunStore
-from parcelmood.ml.splits import FOLDS, TEST
+from parcelmood.ml.splits import TEST
 from parcelmood.ml.training import TrainingSet
 from parcelmood.operators.frames import frame_of
 from parcelmood.parallel import DEFAULT_CONCURRENCY, map_jobs, run_jobs
@@ -104,7 +104,7 @@ def run_grid(
     On request each run also stores its validation curve. All curves use the same folds.
     """
     training = TrainingSet(data.training_rows, data.transform)
-    folds = CrossValidation(data) if with_curves else None
+    folds = CrossValidation(data, concurrency) if with_curves else None
 
     def run(experiment: Experiment) -> str:
         return _evaluate_and_record(data, experiment, experiment.fit(training), store, folds)
@@ -159,7 +159,7 @@ def _evaluate_and_record(
         lambda: store.write_table(run_id, "feature_importance", top_features(spark, model).coalesce(1)),
     )
     if folds is not None:
-        store.write_table(run_id, CURVE, folds.curve(experiment.model_name, experiment.params, concurrency=FOLDS))
+        store.write_table(run_id, CURVE, folds.curve(experiment.model_name, experiment.params))
     experiment.record(store, run_id, metrics)
     logger.info("Run %s of %s %s: %s", run_id, experiment.model_name, experiment.setting, metrics)
     return run_id

@@ -38,6 +38,8 @@ _COLUMNS = {"featuresCol": VECTOR, "labelCol": LABEL, "weightCol": _WEIGHT}
 _NO_VARIANCE = 1e-14
 
 _large_forest = threading.Lock()
+# The pure-Java LAPACK behind PCA sets up shared constants without a lock, and ends the JVM on a bad value.
+_decomposition = threading.Lock()
 
 
 def fit_logistic(
@@ -209,7 +211,8 @@ def _rotate(vectors: DataFrame, positions: list[int]) -> tuple[np.ndarray, DataF
     An axis without variance is left out: the data says nothing there, so the penalty makes it 0.
     """
     chosen = VectorSlicer(inputCol=VECTOR, outputCol="chosen", indices=positions).transform(vectors).drop(VECTOR)
-    components = PCA(k=len(positions), inputCol="chosen", outputCol="components").fit(chosen)
+    with _decomposition:
+        components = PCA(k=len(positions), inputCol="chosen", outputCol="components").fit(chosen)
     rank = max(1, np.count_nonzero(components.explainedVariance.toArray() > _NO_VARIANCE))
     leading = VectorSlicer(inputCol="components", outputCol=VECTOR, indices=list(range(rank)))
     return components.pc.toArray()[:, :rank], leading.transform(components.transform(chosen))

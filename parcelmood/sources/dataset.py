@@ -29,8 +29,8 @@ def origin() -> Column:
 class KeyIndex:
     """The order ids loaded so far, each with the number of the delivery that brought it, if known.
 
-    The index only gains segments, so an update that stops midway leaves the old index usable. One
-    that does not exist yet is empty; one that cannot be read fails the job.
+    Segments are added or replaced whole, so an update that stops midway leaves the old index usable.
+    One that does not exist yet is empty; one that cannot be read fails the job.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -77,7 +77,7 @@ class Dataset:
 
     def index(self) -> KeyIndex:
         """The key index, after writing any segment that is absent or older than its batch."""
-        for batch_id in sorted(self._unindexed(), key=INITIAL_BATCH.__eq__):
+        for batch_id in sorted(self._unindexed(), key=lambda name: name == INITIAL_BATCH):
             self._settle(self.batches.read(batch_ids=[batch_id]), batch_id)
         return self._index
 
