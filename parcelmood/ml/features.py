@@ -63,19 +63,18 @@ class FeatureRange(NamedTuple):
 
 def feature_ranges(rows: DataFrame, width: int) -> list[FeatureRange]:
     """One plain aggregate settles the flags. Only the other features are ranked for their medians."""
-    values = [f"get({FEATURES}, {n})" for n in range(width)]
-    tallies = [f"array(count({value}), count_if({value} = 0), count_if({value} = 1))" for value in values]
-    row_count, *counts = rows.selectExpr("count(*)", *tallies).first()
-    ranges, measures = [], []
-    for position, (present, zeros, ones) in enumerate(counts):
-        ranges.append(FeatureRange(row_count - present))
-        if zeros + ones < present:
+    counts = [F.expr(f"count_if(value {test})") for test in ("IS NULL", "= 0", "= 1", "NOT IN (0, 1)")]
+    tallies = long_form(rows).groupBy("position").agg(*counts).collect()
+    ranges, measures = [FeatureRange(0)] * width, []
+    for position, missing, zeros, ones, others in sorted(tallies):
+        ranges[position] = FeatureRange(missing)
+        if others:
             measures.append(position)
-        elif present:
+        elif zeros or ones:
             median = 0.5 if zeros == ones else float(ones > zeros)
-            ranges[-1] = FeatureRange(row_count - present, float(not zeros), float(ones > 0), median)
+            ranges[position] = FeatureRange(missing, float(not zeros), float(ones > 0), median)
     if measures:
-        measured = long_form(rows.select(_array_of(values[position] for position in measures).alias(FEATURES)))
+        measured = long_form(rows.select(_array_of(f"get({FEATURES}, {n})" for n in measures).alias(FEATURES)))
         for place, *found in quantiles(measured, "value", {"min": 0, "max": 1, "median": 0.5}, ["position"]).collect():
             ranges[measures[place]] = FeatureRange(ranges[measures[place]].missing, *found)
     return ranges
