@@ -30,6 +30,7 @@ from parcelmood.llm.ngram_blocks import (
     concatenate,
     pack_ascending,
     pack_integers,
+    run_starts,
     unpack_ascending,
     unpack_integers,
 )
@@ -39,7 +40,7 @@ from parcelmood.sources import files
 
 ORDER = 3
 BACKOFF = 0.4
-PARTITION_NGRAMS = 2**21
+PARTITION_NGRAMS = 2**20
 
 _SCORE_SCHEMA = "doc_id long, n_words long, unknown_words long, full_matches long, log10_score double"
 
@@ -153,7 +154,7 @@ def _count(corpus: _Corpus, folder: str, order: int, min_count: int) -> NgramMod
         ngrams = concatenate(map(unpack_ascending, cells["ngrams"].to_pylist()))
         counts = concatenate(map(unpack_integers, cells["counts"].to_pylist()))
         ascending = np.argsort(ngrams)
-        firsts = np.flatnonzero(np.diff(ngrams[ascending], prepend=-1))
+        firsts = np.flatnonzero(run_starts(ngrams[ascending]))
         totals = np.add.reduceat(counts[ascending], firsts)
         return pa.table({"ngram": ngrams[ascending[firsts]], "count": totals}).filter(totals >= min_count)
 

@@ -40,6 +40,11 @@ def concatenate(parts: Iterable[np.ndarray]) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.int64), *parts])
 
 
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it."""
+    return np.concatenate([np.ones(min(len(values), 1), bool), values[1:] != values[:-1]])
+
+
 class Block(NamedTuple):
     """Whole documents: the word count of each, and the 64-bit hashes of all their words."""
 
@@ -68,14 +73,20 @@ class Block(NamedTuple):
 
     def counts_by_position(self, order: int, counts: np.ndarray, leave_own_out: bool) -> np.ndarray:
         """Spread the counts of the distinct n-grams, given in hash order, to where those end. Elsewhere is 0."""
-        ends, hashes = self.ngrams(order)
-        # Sorted by n-gram and then by position, the occurrences within one document stand together.
-        occurrences = np.sort(np.unique(hashes, return_inverse=True)[1] << 32 | ends)
-        ngram, ends = occurrences >> 32, occurrences & 0xFFFFFFFF
-        found = counts[ngram]
-        if leave_own_out:
-            _, own = np.unique(ngram << 32 | owners(self.lengths)[ends], return_counts=True)
-            found = np.maximum(found - np.repeat(own, own), 0)
+        ngram, ends = self._occurrences(order)
         spread = np.zeros(len(self.words), np.int64)
-        spread[ends] = found
-        return spread
+        spread[ends] = counts[ngram]
+        if leave_own_out:
+            is_first = run_starts(ngram) | run_starts(owners(self.lengths)[ends])
+            own = np.diff(np.flatnonzero(is_first), append=len(ends))
+            spread[ends] -= np.repeat(own, own)
+        return np.maximum(spread, 0, out=spread)
+
+    def _occurrences(self, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """The number and the end of every n-gram, sorted by both, so that its uses in a document stand together."""
+        ends, hashes = self.ngrams(order)
+        ends = ends[np.argsort(hashes)]
+        hashes.sort()
+        ends |= (np.cumsum(run_starts(hashes)) - 1) << 32
+        ends.sort()
+        return (ends >> 32).astype(np.int32), ends.astype(np.int32)
