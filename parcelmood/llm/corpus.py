@@ -15,6 +15,11 @@ def text_or_empty(column: Column | str = "text") -> Column:
     return F.coalesce(column, F.lit(""))
 
 
+def text_hash() -> Column:
+    """Tells apart the documents that share an id or have none."""
+    return F.xxhash64(text_or_empty())
+
+
 def id_and_text(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
 
@@ -32,15 +37,17 @@ def select_documents(documents: DataFrame, chosen: DataFrame, identity: Mapping[
     """The documents that `chosen` names, with all their columns, each `chosen.copies` times.
 
     `chosen` has one row per value of the `identity` columns, which are computed here for `documents`.
-    Where several documents have the same identity, one of them stands for all.
+    They must cover the text. Of rows with the same identity, the first by its other columns stands for all;
+    each task drops its repeats ahead of the shuffle, so a row that comes very often overloads no task.
     """
     rows = documents.select(
         F.struct(*(value.alias(name) for name, value in identity.items())).alias("identity"),
         F.struct("*").alias("document"),
     )
     wanted = chosen.where("copies > 0").select(F.struct(*identity).alias("identity"), "copies")
-    repeat = F.row_number().over(Window.partitionBy("identity").orderBy(F.xxhash64("document.text")))
-    single = rows.join(wanted, "identity").withColumn("repeat", repeat).where("repeat = 1")
+    other_columns = F.col("document").dropFields("text").cast("string")
+    repeat = F.row_number().over(Window.partitionBy("identity").orderBy(other_columns))
+    single = rows.withColumn("repeat", repeat).where("repeat = 1").join(wanted, "identity")
     return single.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 

@@ -7,7 +7,7 @@
    block comes again before all have come.
 4. Slots and blocks are joined by number.
 
-Every random choice is a hash, so reruns agree however the input is partitioned. Texts are only counted.
+Every random choice is a hash, so reruns agree however the input is partitioned. Planning shuffles no text.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelmood.llm.corpus import WORD_PATTERN, end_to_end, quotient, select_documents, text_or_empty
+from parcelmood.llm.corpus import WORD_PATTERN, end_to_end, quotient, select_documents, text_hash, text_or_empty
 from parcelmood.operators.joins import lookup
 from parcelmood.operators.running import running_count, running_sum, with_running
 from parcelmood.scratch import materialize
@@ -29,7 +29,7 @@ Weights = Callable[[Column, Column], Column]
 
 _SWAP_ROUNDS = 48
 _TICKETS_PER_ROW = 2**16
-_IDENTITY = ("doc_id", "source_key", "size")
+_IDENTITY = ("doc_id", "text_hash", "source_key", "size")
 
 
 def cyclic_weights(*weights: float) -> Weights:
@@ -67,7 +67,7 @@ class Mix:
 
     `spans`: at `offset` of the block in `shard` and `slot` stand `length` words of `doc_id`, from its word `start`.
     `documents`: each row's `size`, its source's `source_size` and `target`, the words `taken` of it, and
-    `copies`, how often its first word is taken.
+    `copies`, how often its first word is taken. In both, `text_hash` tells apart the texts that share an id.
     """
 
     spans: DataFrame
@@ -83,7 +83,7 @@ def mix_sources(documents: DataFrame, recipe: Recipe) -> Mix:
     """
     sizes = materialize(spread(documents.select("doc_id", "source", "text")).select(*_identity_columns()))
     sources = _with_quotas(_targets(sizes, recipe), recipe)
-    laid = materialize(end_to_end(sizes, "source_key", F.col("size"), ["doc_id", "size"], recipe.seed, "begin"))
+    laid = materialize(end_to_end(sizes, "source_key", F.col("size"), ["doc_id", "text_hash"], recipe.seed, "begin"))
     slots = _slots(_shard_counts(sources, recipe), sources, recipe)
     drawn = slots.join(_blocks(laid, recipe.block_words), ["source_key", "block"])
     spans = drawn.withColumn("length", F.least("length", F.col("room") - F.col("offset"))).where("length > 0")
@@ -91,9 +91,10 @@ def mix_sources(documents: DataFrame, recipe: Recipe) -> Mix:
     uses = spans.groupBy(_row_key()).agg(F.sum("length").alias("taken"), F.expr("count_if(start = 0) AS copies"))
     used = laid.select("*", _row_key()).join(uses, "row", "left").fillna(0, ["taken", "copies"])
     report = lookup(used, sources.select("source_key", "source_size", "target"), "source_key", keys_from=sizes)
+    place = "shard", "slot", "offset", _source(), "epoch", "block"
     return Mix(
-        spans.select("shard", "slot", "offset", _source(), "epoch", "block", "doc_id", "size", "start", "length"),
-        report.select("doc_id", "size", "source_size", "target", "taken", "copies", _source()),
+        spans.select(*place, "doc_id", "text_hash", "size", "start", "length"),
+        report.select("doc_id", "size", "source_size", "target", "taken", "copies", _source(), "text_hash"),
     )
 
 
@@ -145,7 +146,7 @@ def _source() -> Column:
 
 def _identity_columns() -> list[Column]:
     size = F.regexp_count(text_or_empty(), F.lit(WORD_PATTERN))
-    values = F.col("doc_id").cast("long"), _source_key(), size.cast("long")
+    values = F.col("doc_id").cast("long"), text_hash(), _source_key(), size.cast("long")
     return [value.alias(name) for name, value in zip(_IDENTITY, values)]
 
 

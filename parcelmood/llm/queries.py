@@ -88,7 +88,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix takes in which the sources weigh 1, 2 and 3 in turn."""
-    return mix_sources(read_table(spark, tables_dir, "documents"), MIX_RECIPE).documents
+    return mix_sources(read_table(spark, tables_dir, "documents"), MIX_RECIPE).documents.drop("text_hash")
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

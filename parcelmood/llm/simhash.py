@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from parcelmood.llm.arrays import map_texts
 from parcelmood.llm.components import component_roots
-from parcelmood.llm.corpus import id_and_text, select_documents
+from parcelmood.llm.corpus import id_and_text, select_documents, text_hash
 from parcelmood.llm.hamming_join import hamming_links
 from parcelmood.operators.joins import lookup
 from parcelmood.scratch import materialize
@@ -47,10 +47,7 @@ def near_duplicates(
     without words have fingerprint 0 and link like any other. Repeated rows come again. Null ids are
     passed over for the smallest, and no rows give no rows. Copies enter the search as one fingerprint.
     """
-    texts = spread(id_and_text(documents))
-    prints = materialize(texts.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
-    roots = component_roots(hamming_links(prints, max_distance)).withColumnRenamed("node", "fingerprint")
-    members = materialize(lookup(prints, roots, "fingerprint").withColumn("root", F.coalesce("root", "fingerprint")))
+    members = _members(documents, shingle_words, max_distance)
     groups = members.groupBy("root").agg(F.min("doc_id").alias("smallest"), F.count("*").alias("members"))
     return lookup(members, groups.where("members > 1"), "root").select(
         "doc_id", "fingerprint", F.coalesce("smallest", "doc_id").alias("component_id")
@@ -60,10 +57,22 @@ def near_duplicates(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The document with the smallest id of each group, with all its columns. Of rows that share that id, one stays."""
-    firsts = near_duplicates(documents, shingle_words, max_distance).where("doc_id <=> component_id")
-    chosen = firsts.select("doc_id", F.lit(1).alias("copies")).distinct()
-    return select_documents(documents, chosen, {"doc_id": F.col("doc_id").cast("long")})
+    """Exactly one row of each group of `near_duplicates`, the one with the smallest id, with all its columns.
+
+    A row without an id stays only if its group has no other. Unlike texts all stay, whatever ids they share.
+    """
+    members = _members(documents, shingle_words, max_distance, text_hash().alias("text_hash"))
+    firsts = members.groupBy("root").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("first"))
+    chosen = firsts.select("first.doc_id", "first.text_hash", F.lit(1).alias("copies"))
+    return select_documents(documents, chosen, {"doc_id": F.col("doc_id").cast("long"), "text_hash": text_hash()})
+
+
+def _members(documents: DataFrame, shingle_words: int, max_distance: int, *carried: Column) -> DataFrame:
+    """Every row's `doc_id`, `carried` columns and `fingerprint`, and as `root` the smallest one of its group."""
+    texts = spread(id_and_text(documents))
+    prints = materialize(texts.select("doc_id", *carried, simhash("text", shingle_words).alias("fingerprint")))
+    roots = component_roots(hamming_links(prints, max_distance)).withColumnRenamed("node", "fingerprint")
+    return materialize(lookup(prints, roots, "fingerprint").withColumn("root", F.coalesce("root", "fingerprint")))
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:

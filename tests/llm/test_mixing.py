@@ -85,6 +85,15 @@ def test_reruns_agree_and_whole_documents_follow_the_weights(spark):
     assert words["b"] / words.total() == pytest.approx(0.75, abs=0.03)
 
 
+def test_texts_that_share_id_source_and_size_stay_apart(spark):
+    rows = [(doc_id, f"{n}:0 {n}:1", None, "a") for n, doc_id in enumerate([None, None, None, 1, 1])]
+    rows.append(rows[-1])
+    documents, one_epoch = documents_of(spark, rows), Recipe(cyclic_weights(1), block_words=3)
+    assert Counter(plain(mixed_documents(documents, one_epoch))) == Counter(rows)
+    words = Counter(word for row in mixed_blocks(documents, one_epoch).collect() for word in row.words)
+    assert words == Counter(word for row in rows for word in row[1].split())
+
+
 def test_permutations_are_complete_and_differ_by_key(spark):
     cases = spark.range(1, 40).selectExpr("id AS size", "explode(sequence(0, id - 1)) AS index")
     orders = [permuted(F.col("index"), F.col("size"), F.lit(key)) for key in (1, 2)]
@@ -96,7 +105,7 @@ def test_permutations_are_complete_and_differ_by_key(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None)]], ids=["no rows", "no words"])
 def test_a_corpus_without_words(spark, rows):
     report = mix_sources(documents_of(spark, rows), Recipe(cyclic_weights(1))).documents
-    assert report.collect() == [(1, 0, 0, 0.0, 0, 0, None)] * len(rows)
+    assert report.drop("text_hash").collect() == [(1, 0, 0, 0.0, 0, 0, None)] * len(rows)
 
 
 def test_senseless_recipes_are_refused():

@@ -40,5 +40,6 @@ def test_odd_and_empty_tables_pass_all_stages(spark, tmp_path):
     odd, empty = map_jobs(spark, packed_documents, [ODD_DOCUMENTS, []])
     # The one source that is not exhausted gives its long document once, or not at all.
     assert odd.pop(8, 0) <= 1
-    assert odd == dict.fromkeys([None, 4, 5, 6, 10, 11, 2**63 - 1], 3)
+    # Two unlike texts have the id 11.
+    assert odd == dict.fromkeys([None, 4, 5, 6, 10, 2**63 - 1], 3) | {11: 6}
     assert not empty

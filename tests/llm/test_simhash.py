@@ -11,7 +11,7 @@ from parcelmood.llm.hamming_trie import budget_depths, spanning_links
 from parcelmood.llm.simhash import drop_near_duplicates, near_duplicates
 from parcelmood.operators.frames import frame_of
 from tests.comparison import assert_same_rows
-from tests.llm.made_up import ODD_DOCUMENTS, plain
+from tests.llm.made_up import ODD_DOCUMENTS, documents_of, plain, prose
 
 
 def fingerprint_of(text):
@@ -100,7 +100,13 @@ def test_odd_documents_are_grouped_as_by_brute_force(odd_documents, many_tasks):
 
 def test_one_document_of_each_group_stays(odd_documents):
     kept = plain(drop_near_duplicates(odd_documents))
-    assert_same_rows([row[:1] for row in kept], zip([None, -(2**63), 1, 4, 5, 6, 7, 11, 2**63 - 1]))
+    assert_same_rows([row[:1] for row in kept], zip([None, -(2**63), 1, 4, 5, 6, 7, 11, 11, 2**63 - 1]))
+
+
+def test_a_null_or_repeated_id_does_not_merge_groups(spark):
+    staying = [(doc_id, prose(seed, 40), "de", None) for seed, doc_id in enumerate([None, None, None, 1, 2, 2])]
+    leaving = [(None, staying[0][1], "en"), (2, staying[3][1]), (None, staying[4][1].upper())]
+    assert_same_rows(plain(drop_near_duplicates(documents_of(spark, leaving + staying))), staying)
 
 
 def test_no_documents_give_no_groups(no_documents):
