@@ -31,7 +31,7 @@ from parcelmood.ml.runs import RunStore, ranking
 from parcelmood.ml.training import TrainingSet
 from parcelmood.operators.frames import frame_of, union_by_name
 from parcelmood.parallel import map_jobs
-from parcelmood.plans.assembly import assemble_dataset, stage_branches
+from parcelmood.plans.assembly import stage_branches, store_initial_batch
 from parcelmood.sources.dataset import KEY, read_processed_orders
 from parcelmood.sources.lake import Lake
 from parcelmood.sources.tables import replace_table
@@ -140,8 +140,7 @@ def linear_model_leaderboard(spark: SparkSession, tables_dir: str, runs_dir: str
 def raw_tables_to_model(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
     """Build and store the dataset from the raw tables, train the baseline on it and return its predictions."""
     lake = Lake(spark, lake_root, raw_dir=tables_dir)
-    stage_branches(lake)
-    assemble_dataset(lake)
+    store_initial_batch(lake, *stage_branches(lake))
     store = RunStore(spark, lake.runs_dir)
     run_id = run_experiment(prepare(lake.dataset.read()), BASELINE, store)
     return store.read_table(run_id, PREDICTIONS).select(KEY, "review_id", LABEL, "split", PROBABILITY, PREDICTION)

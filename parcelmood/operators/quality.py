@@ -1,12 +1,13 @@
-"""Declarative data-quality checks. All checks of a table share one pass over it."""
+"""Declarative data-quality checks. All checks of a table share one pass over it, which may be its write."""
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from parcelmood.functions.literals import quoted, sql_text
@@ -32,6 +33,10 @@ class Check:
     severity: str = ERROR
 
 
+ChecksOf = Callable[[DataFrame, str], Sequence[Check]]
+"""Gives the checks of a table, from its columns and its name."""
+
+
 def not_empty() -> Check:
     return Check("not_empty", "*", "count(*)", "> 0")
 
@@ -53,21 +58,46 @@ def mostly_null(column: str) -> Check:
 
 def run_checks(frame: DataFrame, table_name: str, checks: Sequence[Check]) -> DataFrame:
     """One row per check: `table_name`, `check_name`, `column_name`, `severity`, `observed`, `passed`."""
+    return frame.agg(_results(table_name, checks).alias("results")).select(F.inline("results"))
+
+
+def enforce(results: DataFrame) -> None:
+    """Log the failed warnings of `run_checks` and raise `QualityError` if an error check failed."""
+    _report(results.where("NOT passed").collect())
+
+
+class WriteGate:
+    """Checks that are counted while tables are written, so that none is read again for them."""
+
+    def __init__(self, checks_of: ChecksOf) -> None:
+        self._checks_of = checks_of
+        self._observations: dict[str, Observation] = {}
+
+    def watch(self, frame: DataFrame, table_name: str) -> DataFrame:
+        """The same rows, which must be written whole before `enforce` is called."""
+        observation = self._observations[table_name] = Observation()
+        results = _results(table_name, self._checks_of(frame, table_name))
+        return frame.observe(observation, F.to_json(results).alias("results"))
+
+    def enforce(self) -> None:
+        """Log the failed warnings of all watched tables and raise `QualityError` if an error check failed."""
+        tables = [json.loads(self._observations[name].get["results"]) for name in sorted(self._observations)]
+        _report(Row(**result) for results in tables for result in results if not result["passed"])
+
+
+def _results(table_name: str, checks: Sequence[Check]) -> Column:
     results = ", ".join(
-        f"struct({sql_text(check.name)} AS check_name, {sql_text(check.column)} AS column_name, "
-        f"{sql_text(check.severity)} AS severity, bigint({check.observed}) AS observed, "
-        f"({check.observed}) {check.passes_if} AS passed)"
+        f"struct({sql_text(table_name)} AS table_name, {sql_text(check.name)} AS check_name, "
+        f"{sql_text(check.column)} AS column_name, {sql_text(check.severity)} AS severity, "
+        f"bigint({check.observed}) AS observed, ({check.observed}) {check.passes_if} AS passed)"
         for check in checks
     )
-    return frame.agg(F.expr(f"array({results})").alias("results")).select(
-        F.lit(table_name).alias("table_name"), F.inline("results")
-    )
+    return F.expr(f"array({results})")
 
 
-def enforce(results: DataFrame) -> None:
-    """Log the failed warnings of `run_checks` and raise `QualityError` if an error check failed."""
+def _report(failed: Iterable[Row]) -> None:
     failures: dict[str, list[str]] = {ERROR: [], WARNING: []}
-    for row in results.where("NOT passed").collect():
+    for row in failed:
         failures[row.severity].append(f"{row.table_name}: {row.check_name}({row.column_name}) = {row.observed}")
     for warning in failures[WARNING]:
         logger.warning("Data quality warning in %s", warning)

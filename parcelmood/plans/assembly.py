@@ -9,9 +9,9 @@ from parcelmood.functions.literals import quoted
 from parcelmood.functions.orders import LABEL, freight_ratio
 from parcelmood.operators.imputation import fill_with_indicator
 from parcelmood.operators.joins import lookup
-from parcelmood.operators.quality import enforce
+from parcelmood.operators.quality import ChecksOf, WriteGate, enforce
 from parcelmood.parallel import run_jobs
-from parcelmood.plans.gates import check_structure
+from parcelmood.plans.gates import assembly_checks, check_structure
 from parcelmood.plans.orders import CALENDAR_COLUMNS, DELIVERY_COLUMNS
 from parcelmood.plans.reviews import DEFAULT_STOP_LISTS, STAGED_REVIEWS, StopLists, stage_reviews
 from parcelmood.plans.transactions import (
@@ -55,9 +55,14 @@ def roll_up_orders(transactions: DataFrame) -> DataFrame:
     )
 
 
-def stage_branches(lake: Lake, stop_lists: StopLists = DEFAULT_STOP_LISTS) -> list[DataFrame]:
-    """Stage transactions and reviews side by side, and return the two stored tables."""
-    return run_jobs(lake.spark, lambda: stage_transactions(lake), lambda: stage_reviews(lake, stop_lists))
+def stage_branches(
+    lake: Lake, stop_lists: StopLists = DEFAULT_STOP_LISTS, checks_of: ChecksOf = assembly_checks
+) -> list[DataFrame]:
+    """Stage transactions and reviews side by side, and return the two stored tables if they pass their checks."""
+    gate = WriteGate(checks_of)
+    staged = run_jobs(lake.spark, lambda: stage_transactions(lake, gate), lambda: stage_reviews(lake, stop_lists, gate))
+    gate.enforce()
+    return staged
 
 
 def assemble_dataset(lake: Lake) -> DataFrame:
@@ -87,6 +92,5 @@ def store_initial_batch(lake: Lake, transactions: DataFrame, reviews: DataFrame)
 def final_dataset(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
     """Build the training dataset from the raw tables, and show the stored rows with categories as text."""
     lake = Lake(spark, lake_root, raw_dir=tables_dir)
-    stage_branches(lake)
-    stored = assemble_dataset(lake)
+    stored = store_initial_batch(lake, *stage_branches(lake))
     return TransactionState.load(lake).encoding.decode(stored)

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelmood.operators.quality import enforce
 from parcelmood.plans.assembly import stage_branches, store_initial_batch
-from parcelmood.plans.gates import check_staging
+from parcelmood.plans.gates import daily_checks
 from parcelmood.plans.increments import load_inbox
 from parcelmood.plans.reviews import DEFAULT_STOP_LISTS, StopLists
 from parcelmood.sources.lake import Lake
@@ -28,8 +27,6 @@ def run_daily_build(
     """
     lake = Lake(spark, lake_root, raw_dir)
     require_inputs(spark, lake.raw_dir, REQUIRED_TABLES)
-    staged = stage_branches(lake, stop_lists)
-    enforce(check_staging(*staged, warn_of_gaps=True))
-    store_initial_batch(lake, *staged)
+    store_initial_batch(lake, *stage_branches(lake, stop_lists, daily_checks))
     load_inbox(lake)
     return lake.dataset.read()

@@ -25,19 +25,23 @@ from parcelmood.sources.dataset import KEY, read_processed_orders
 from parcelmood.sources.tables import read_table
 
 
-def check_staging(transactions: DataFrame, reviews: DataFrame, warn_of_gaps: bool = False) -> DataFrame:
-    """Both staged tables have rows and keys; no order arrives before it is bought or lacks a sound price.
+def check_staging(transactions: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Both staged tables have rows and keys; no order arrives before it is bought or lacks a sound price."""
 
-    With `warn_of_gaps`, the same pass gives a warning for each column that is mostly null.
-    """
+    def check(table: DataFrame, name: str) -> DataFrame:
+        return run_checks(table, name, _staging_checks(table, name))
 
-    def check(table: DataFrame, name: str, *values: Check) -> DataFrame:
-        gaps = map(mostly_null, table.columns if warn_of_gaps else ())
-        return run_checks(table, name, [not_empty(), has_column(table, KEY, "has_order_id"), *values, *gaps])
+    return check(transactions, STAGED_TRANSACTIONS).unionByName(check(reviews, STAGED_REVIEWS))
 
-    timely = non_negative(transactions, "delivery_days", allow_null=True, name="negative_delivery_days")
-    priced = non_negative(transactions, "price", allow_null=False, name="bad_price")
-    return check(transactions, STAGED_TRANSACTIONS, timely, priced).unionByName(check(reviews, STAGED_REVIEWS))
+
+def daily_checks(table: DataFrame, name: str) -> list[Check]:
+    """What `check_staging` asks of a staged table, and a warning for each column that is mostly null."""
+    return [*_staging_checks(table, name), *map(mostly_null, table.columns)]
+
+
+def assembly_checks(table: DataFrame, _: str) -> list[Check]:
+    """The least that a staged table needs to be assembled, whatever its values: rows and the key."""
+    return _structure_checks(table, KEY)
 
 
 def check_structure(table: DataFrame, name: str, *required: str) -> DataFrame:
@@ -70,6 +74,14 @@ def dataset_validation(spark: SparkSession, tables_dir: str, enforcing: bool = F
     return _reported(check_dataset(read_processed_orders(spark, tables_dir)), enforcing).drop("table_name")
 
 
+def _staging_checks(table: DataFrame, name: str) -> list[Check]:
+    checks = [not_empty(), has_column(table, KEY, "has_order_id")]
+    if name == STAGED_TRANSACTIONS:
+        checks.append(non_negative(table, "delivery_days", allow_null=True, name="negative_delivery_days"))
+        checks.append(non_negative(table, "price", allow_null=False, name="bad_price"))
+    return checks
+
+
 def _structure_checks(table: DataFrame, *required: str) -> list[Check]:
     return [not_empty(), *(has_column(table, name) for name in required), *map(mostly_null, table.columns)]
 

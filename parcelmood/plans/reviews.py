@@ -13,6 +13,7 @@ from parcelmood.functions.orders import LABEL
 from parcelmood.functions.stopwords import ENGLISH, PORTUGUESE_FULL
 from parcelmood.functions.times import hours_between, parse_time
 from parcelmood.operators.joins import lookup
+from parcelmood.operators.quality import WriteGate
 from parcelmood.operators.tfidf import Vocabulary, term_frequencies, vocabulary_table
 from parcelmood.parallel import run_jobs
 from parcelmood.plans.distances import order_distance
@@ -77,7 +78,7 @@ def text_features(reviews: DataFrame, vocabulary: Vocabulary, stop_lists: StopLi
     )
 
 
-def stage_reviews(lake: Lake, stop_lists: StopLists = DEFAULT_STOP_LISTS) -> DataFrame:
+def stage_reviews(lake: Lake, stop_lists: StopLists = DEFAULT_STOP_LISTS, gate: WriteGate | None = None) -> DataFrame:
     """Replace the staged reviews and their preview, and return the stored rows.
 
     A review without a score has no label. It helps to learn the vocabulary and is then set aside
@@ -89,7 +90,7 @@ def stage_reviews(lake: Lake, stop_lists: StopLists = DEFAULT_STOP_LISTS) -> Dat
     def stage() -> DataFrame:
         features = text_features(reviews.where(scored), fit_vocabulary(reviews, stop_lists), stop_lists)
         located = lookup(features, order_distance(lake.spark, lake.raw_dir), "order_id", keys_from=reviews)
-        return lake.stage(located.select(*features.columns, "avg_seller_distance_km"), STAGED_REVIEWS)
+        return lake.stage(located.select(*features.columns, "avg_seller_distance_km"), STAGED_REVIEWS, gate)
 
     def set_aside() -> None:
         replace_table(reviews.where(~scored), lake.staging_dir, REJECTED_REVIEWS)

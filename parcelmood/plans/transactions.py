@@ -11,6 +11,7 @@ from parcelmood.functions.orders import PRICE_BINS, freight_ratio, price_bin
 from parcelmood.operators.encoding import CategoryEncoding
 from parcelmood.operators.imputation import approximate_medians, exact_medians, fill_numbers
 from parcelmood.operators.joins import lookup
+from parcelmood.operators.quality import WriteGate
 from parcelmood.parallel import run_jobs
 from parcelmood.plans.orders import (
     CALENDAR_COLUMNS,
@@ -113,11 +114,11 @@ def order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feature_columns(lookup(measured, orders, "order_id", "right", keys_from=items))
 
 
-def stage_transactions(lake: Lake) -> DataFrame:
+def stage_transactions(lake: Lake, gate: WriteGate | None = None) -> DataFrame:
     """Replace the staged transactions, their preview and their saved state; return the stored rows."""
     with cached(order_lines(lake.spark, lake.raw_dir)) as lines:
         state = TransactionState.fit(lines)
-        staged = lake.stage(state.features(lines), STAGED_TRANSACTIONS)
+        staged = lake.stage(state.features(lines), STAGED_TRANSACTIONS, gate)
     state.save(lake)
     return staged
 

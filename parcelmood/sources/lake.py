@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelmood.operators.quality import WriteGate
 from parcelmood.scratch import new_folder
 from parcelmood.sizing import is_small
 from parcelmood.sources.csv_files import write_csv
@@ -33,9 +34,9 @@ class Lake:
         self.dataset = Dataset(spark, f"{self.root}/dataset")
         self.inbox = Inbox(spark, f"{self.root}/inbox")
 
-    def stage(self, frame: DataFrame, name: str) -> DataFrame:
+    def stage(self, frame: DataFrame, name: str, gate: WriteGate | None = None) -> DataFrame:
         """Replace a staged table and the CSV preview of its first rows; return the stored rows."""
-        stored = replace_table(frame, self.staging_dir, name)
+        stored = replace_table(gate.watch(frame, name) if gate else frame, self.staging_dir, name)
         write_csv(_first_rows(stored), self.preview_dir, name)
         return stored
 
