@@ -18,7 +18,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelmood.llm.corpus import WORD_PATTERN, end_to_end, quotient, select_documents, text_hash, text_or_empty
+from parcelmood.llm.corpus import (
+    WORD_PATTERN,
+    end_to_end,
+    quotient,
+    select_documents,
+    shuffle_partitions,
+    text_hash,
+    text_or_empty,
+)
 from parcelmood.operators.joins import lookup
 from parcelmood.operators.running import running_count, running_sum, with_running
 from parcelmood.scratch import materialize
@@ -85,7 +93,8 @@ def mix_sources(documents: DataFrame, recipe: Recipe) -> Mix:
     sources = _with_quotas(_targets(sizes, recipe), recipe)
     laid = materialize(end_to_end(sizes, "source_key", F.col("size"), ["doc_id", "text_hash"], recipe.seed, "begin"))
     slots = _slots(_shard_counts(sources, recipe), sources, recipe)
-    drawn = slots.join(_blocks(laid, recipe.block_words), ["source_key", "block"])
+    # Both sides grow with the corpus, but Spark sizes them as before their explosion and would broadcast one.
+    drawn = slots.hint("merge").join(_blocks(laid, recipe.block_words), ["source_key", "block"])
     spans = drawn.withColumn("length", F.least("length", F.col("room") - F.col("offset"))).where("length > 0")
 
     uses = spans.groupBy(_row_key()).agg(F.sum("length").alias("taken"), F.expr("count_if(start = 0) AS copies"))
@@ -200,10 +209,11 @@ def _shard_counts(sources: DataFrame, recipe: Recipe) -> DataFrame:
 def _slots(counts: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
     """One row per `shard` and `slot`: the source's `epoch` and `block` that fill it, and the quota's `room` left."""
     in_shard = Window.partitionBy("shard")
-    runs = with_running(counts, ["shard"], {"source_end": running_sum("count")}, by=["source_key"]).withColumns(
-        {"shard_end": F.sum("count").over(in_shard.orderBy("source_key")), "slots": F.sum("count").over(in_shard)}
-    )
-    each = lookup(runs, sources, "source_key").withColumn("back", F.explode(F.sequence(F.lit(1), "count")))
+    runs = with_running(counts, ["shard"], {"source_end": running_sum("count")}, by=["source_key"])
+    # A few bytes of counts stand for thousands of slots, so adaptive execution must not size these tasks.
+    by_shard = lookup(runs, sources, "source_key").repartition(shuffle_partitions(runs), "shard")
+    ends = {"shard_end": F.sum("count").over(in_shard.orderBy("source_key")), "slots": F.sum("count").over(in_shard)}
+    each = by_shard.withColumns(ends).withColumn("back", F.explode(F.sequence(F.lit(1), "count")))
     draw = F.col("source_end") - F.col("back")
     epoch = quotient(draw, F.col("blocks"))
     numbered = each.withColumns(

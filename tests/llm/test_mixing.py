@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from parcelmood.llm import queries
+from parcelmood.llm import mixing, queries
 from parcelmood.llm.mixing import (
     Recipe,
     cyclic_weights,
@@ -94,6 +94,14 @@ def test_texts_that_share_id_source_and_size_stay_apart(spark):
     assert words == Counter(word for row in rows for word in row[1].split())
 
 
+def test_the_slots_of_one_large_source_are_filled_by_several_tasks(spark):
+    counts = spark.range(40).selectExpr("id AS shard", "'=a' AS source_key", "20L AS count")
+    sources = counts.limit(1).selectExpr("source_key", "6400L AS source_size", "6400L AS quota", "800L AS blocks")
+    slots = mixing._slots(counts, sources, SMALL_BLOCKS).select("block", F.spark_partition_id()).collect()
+    assert sorted(block for block, _ in slots) == list(range(800))
+    assert max(Counter(task for _, task in slots).values()) <= 800 / 3
+
+
 def test_permutations_are_complete_and_differ_by_key(spark):
     cases = spark.range(1, 40).selectExpr("id AS size", "explode(sequence(0, id - 1)) AS index")
     orders = [permuted(F.col("index"), F.col("size"), F.lit(key)) for key in (1, 2)]
