@@ -116,3 +116,16 @@ def test_each_tree_keeps_to_its_share_of_features(spark):
     used = [set(np.delete(tree.feature, tree.leaves)) for tree in model.trees]
     assert max(map(len, used)) == 1
     assert len(set().union(*used)) > 1
+
+
+def test_a_pass_counts_only_the_features_of_its_tree():
+    numbers = np.array([[0, 2], [1, 3], [1, 3], [0, 2], [0, 2]], np.uint16)
+    block = Block(numbers, np.zeros(5), np.zeros(5, np.uint64), np.zeros(5))
+    tree = ALL_ROWS.start_tree(np.random.default_rng(0), 2)._replace(columns=np.array([1]))
+    sums = loss_histogram(block, tree, np.array([0, 2]), bin_count=4)
+    assert sums[:, 0].tolist() == [[0, 0, 0, 1, 2.5], [0, 0, 0, 0.5, 1.25]]
+
+
+def test_rows_are_shared_out_only_where_that_repays_a_job_per_level():
+    counts = [boosting.partition_count(rows, partition_rows=100) for rows in (1, 101, 300, 301, 2000)]
+    assert counts == [1, 1, 1, 4, 20]
