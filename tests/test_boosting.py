@@ -129,3 +129,25 @@ def test_a_pass_counts_only_the_features_of_its_tree():
 def test_rows_are_shared_out_only_where_that_repays_a_job_per_level():
     counts = [boosting.partition_count(rows, partition_rows=100) for rows in (1, 101, 300, 301, 2000)]
     assert counts == [1, 1, 1, 4, 20]
+
+
+def bytes_sent_to_driver(spark, work):
+    """The size of the results of all tasks that `work` runs."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    work()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first, context.dagScheduler().nextStageId())
+    return sum(context.statusStore().lastStageAttempt(stage).resultSize() for stage in stages)
+
+
+@pytest.fixture(scope="module")
+def wide_rows(spark):
+    features = f"array({', '.join(f'rand({n})' for n in range(40))}) AS features"
+    rows = spark.range(0, 8000, 1, 4).selectExpr("id AS row_id", "int(rand(99) < 0.5) AS is_satisfied", features)
+    return BinnedRows.of(checkpoint(rows), prior_log_odds=0.0)
+
+
+def test_deep_trees_send_no_histograms_to_the_driver(spark, wide_rows):
+    deep = replace(ALL_ROWS, trees=2, max_depth=8)
+    assert bytes_sent_to_driver(spark, lambda: wide_rows.fit(deep)) < 500_000
