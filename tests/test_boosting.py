@@ -8,6 +8,7 @@ from parcelmood.ml.boosting import BinnedRows
 from parcelmood.ml.growing import Boosting
 from parcelmood.ml.trees import Block, loss_histogram, margins_of
 from parcelmood.operators.frames import frame_of
+from parcelmood.parallel import map_jobs
 from parcelmood.scratch import checkpoint
 from tests.brute_force import sigmoid
 
@@ -151,3 +152,11 @@ def wide_rows(spark):
 def test_deep_trees_send_no_histograms_to_the_driver(spark, wide_rows):
     deep = replace(ALL_ROWS, trees=2, max_depth=8)
     assert bytes_sent_to_driver(spark, lambda: wide_rows.fit(deep)) < 500_000
+
+
+def test_fits_that_run_side_by_side_send_only_their_own_splits_to_the_driver(spark, wide_rows):
+    contenders, models = [replace(ALL_ROWS, trees=2, max_depth=6, learning_rate=rate) for rate in (0.05, 0.1)], []
+    assert bytes_sent_to_driver(spark, lambda: models.extend(map_jobs(spark, wide_rows.fit, contenders))) < 750_000
+    in_one_task = replace(wide_rows, blocks=wide_rows.blocks.coalesce(1))
+    for model, contender in zip(models, contenders, strict=True):
+        assert model.gains == pytest.approx(in_one_task.fit(contender).gains)
