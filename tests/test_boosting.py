@@ -160,3 +160,14 @@ def test_fits_that_run_side_by_side_send_only_their_own_splits_to_the_driver(spa
     in_one_task = replace(wide_rows, blocks=wide_rows.blocks.coalesce(1))
     for model, contender in zip(models, contenders, strict=True):
         assert model.gains == pytest.approx(in_one_task.fit(contender).gains)
+
+
+def test_many_rounds_add_each_tree_to_the_cache_once_and_leave_none_behind(spark, monkeypatch):
+    added, after = [], boosting._after
+    monkeypatch.setattr(boosting, "_after", lambda blocks, trees: added.append(len(trees)) or after(blocks, trees))
+    monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 8)
+    stumps, cached_before = replace(ALL_ROWS, max_depth=1), set(spark.sparkContext._jsc.getPersistentRDDs())
+    split = fit(spark, stumps, partitions=3)
+    assert added == [4, 4, 4, 4]
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+    np.testing.assert_allclose(margins_of(split.trees, MATRIX), margins_of(fit(spark, stumps).trees, MATRIX))
