@@ -6,6 +6,7 @@ so an order's score does not depend on what it arrives with.
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from parcelmood.functions.orders import LABEL
 from parcelmood.ml.experiments import PREDICTIONS, Experiment
-from parcelmood.ml.features import FeatureTransform, feature_names
+from parcelmood.ml.features import ROW_ID, FeatureTransform, feature_names
 from parcelmood.ml.jobs import BASELINE
 from parcelmood.ml.model import PROBABILITY, SatisfactionModel, score_table
 from parcelmood.ml.preparation import feature_rows
@@ -21,13 +22,14 @@ from parcelmood.ml.training import TrainingSet
 from parcelmood.operators.encoding import CategoryEncoding
 from parcelmood.operators.imputation import exact_medians, fill_numbers
 from parcelmood.operators.joins import lookup
+from parcelmood.operators.sampling import with_row_identity
 from parcelmood.operators.tfidf import Vocabulary
 from parcelmood.parallel import run_jobs
 from parcelmood.plans.assembly import roll_up_orders
 from parcelmood.plans.distances import order_distance
 from parcelmood.plans.reviews import DEFAULT_STOP_LISTS, StopLists, fit_vocabulary, text_features
 from parcelmood.plans.transactions import UNKNOWN, TransactionState, order_lines
-from parcelmood.scratch import materialize
+from parcelmood.scratch import cached, materialize, reusable
 from parcelmood.sources import files
 from parcelmood.sources.dataset import KEY
 from parcelmood.sources.tables import read_table, replace_table
@@ -61,8 +63,11 @@ class OrderPreparation:
         stop_lists = {name: sorted(words) for name, words in asdict(self.stop_lists).items()}
         files.publish_json(spark, f"{folder}/preparation.json", {**asdict(self), "stop_lists": stop_lists})
 
-    def features(self, lines: DataFrame, tables_dir: str) -> DataFrame:
-        """The dataset's columns for every order of `lines` and each of its reviews; one row if it has none."""
+    def features(self, lines: DataFrame, tables_dir: str, with_ids: bool = False) -> DataFrame:
+        """The dataset's columns for every order of `lines` and each of its reviews; one row if it has none.
+
+        `with_ids` gives each review a `row_id`, while its row is still narrow and cheap to shuffle.
+        """
         spark = lines.sparkSession
         named = self.transactions.encoding.cap(lines.fillna(UNKNOWN))
         orders = (
@@ -72,7 +77,10 @@ class OrderPreparation:
             .withColumn("has_seller_distance", F.col(_DISTANCE).isNotNull().cast("int"))
         )
         reviews = read_table(spark, tables_dir, "order_reviews")
-        paired = lookup(text_features(reviews, self.vocabulary, self.stop_lists), orders, KEY, "right", reviews)
+        described = text_features(reviews, self.vocabulary, self.stop_lists)
+        if with_ids:
+            described = with_row_identity(reusable(described), ROW_ID)
+        paired = lookup(described, orders, KEY, "right", reviews)
         return fill_numbers(paired, {_DISTANCE: self.median_distance})
 
 
@@ -87,15 +95,16 @@ def train_on_history(
 
     History that lacks a class teaches nothing about satisfaction, and leaves a preparation without a model.
     """
-    lines, reviews = materialize(order_lines(spark, tables_dir)), read_table(spark, tables_dir, "order_reviews")
-    state, terms = run_jobs(spark, lambda: TransactionState.fit(lines), lambda: fit_vocabulary(reviews, stop_lists))
-    preparation = OrderPreparation(state, stop_lists, terms)
-    scored = preparation.features(lines, tables_dir).dropna(subset="review_score")
-    unfilled = materialize(scored.drop(*_SHOWN_CATEGORIES))
+    reviews = read_table(spark, tables_dir, "order_reviews")
+    with _cached_lines(spark, tables_dir) as lines:
+        state, terms = run_jobs(spark, lambda: TransactionState.fit(lines), lambda: fit_vocabulary(reviews, stop_lists))
+        preparation = OrderPreparation(state, stop_lists, terms)
+        scored = preparation.features(lines, tables_dir, with_ids=True).dropna(subset="review_score")
+        unfilled = materialize(scored.drop(KEY, "review_id", *_SHOWN_CATEGORIES))
     medians = exact_medians(unfilled, [_DISTANCE])
     if unfilled.select(LABEL).distinct().count() == 2:
         names = feature_names(unfilled)
-        rows = feature_rows(fill_numbers(unfilled, medians), names, key=None)
+        rows = feature_rows(fill_numbers(unfilled, medians), names, ROW_ID)
         experiment.fit(TrainingSet(rows, FeatureTransform.fit_filling(rows, names))).save(spark, model_dir)
     replace(preparation, median_distance=medians[_DISTANCE]).save(spark, model_dir)
 
@@ -106,9 +115,16 @@ def score_raw_tables(spark: SparkSession, tables_dir: str, model_dir: str, outpu
     An order without a review has one row, whose review features the model fills. Without a model, the
     probability is null.
     """
-    rows = OrderPreparation.load(spark, model_dir).features(materialize(order_lines(spark, tables_dir)), tables_dir)
-    if SatisfactionModel.is_saved(spark, model_dir):
-        scores = score_table(rows, SatisfactionModel.load(spark, model_dir), _SHOWN, "double")
-    else:
-        scores = rows.select(*_SHOWN, F.lit(None).cast("double").alias(PROBABILITY))
-    return replace_table(scores, output_dir, PREDICTIONS)
+    preparation = OrderPreparation.load(spark, model_dir)
+    with _cached_lines(spark, tables_dir) as lines:
+        rows = preparation.features(lines, tables_dir)
+        if SatisfactionModel.is_saved(spark, model_dir):
+            scores = score_table(rows, SatisfactionModel.load(spark, model_dir), _SHOWN, "double")
+        else:
+            scores = rows.select(*_SHOWN, F.lit(None).cast("double").alias(PROBABILITY))
+        return replace_table(scores, output_dir, PREDICTIONS)
+
+
+def _cached_lines(spark: SparkSession, tables_dir: str) -> AbstractContextManager[DataFrame]:
+    """The order lines, less the long ids that no feature needs and that every later join would shuffle."""
+    return cached(order_lines(spark, tables_dir).drop("customer_id", "product_id"))

@@ -1,9 +1,11 @@
 import numpy as np
 import pytest
 
+from parcelmood.ml import preparation, raw_scoring
 from parcelmood.ml.raw_scoring import OrderPreparation, score_raw_tables, train_on_history
 from parcelmood.plans import sql
 from parcelmood.plans.reviews import StopLists, review_features
+from parcelmood.scratch import materialize
 from tests import brute_force, made_up
 from tests.comparison import assert_same_rows, database
 
@@ -67,3 +69,12 @@ def test_review_features_take_the_callers_stop_lists(spark, tmp_path, stop_lists
     tables = made_up.write_tables(tmp_path, {**NEW_ORDERS, "order_reviews": reviews})
     features = review_features(spark, tables, stop_lists=stop_lists)
     assert set(features.select("review_text_length", "tfidf_norm").collect()) == {expected}
+
+
+def test_training_stores_its_feature_rows_once_and_without_long_ids(spark, odd_tables, tmp_path, monkeypatch):
+    stored = []
+    for module in (raw_scoring, preparation):
+        monkeypatch.setattr(module, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    train_on_history(spark, odd_tables, f"{tmp_path}/model")
+    assert [[name for name in rows.columns if name.endswith("_id")] for rows in stored] == [["row_id"]]
+    assert stored[0].select("row_id").distinct().count() == stored[0].count() > 0
