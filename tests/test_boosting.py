@@ -3,7 +3,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from parcelmood.ml import boosting, growing
+from parcelmood.ml import boosting, growing, trees
 from parcelmood.ml.boosting import BinnedRows
 from parcelmood.ml.growing import Boosting
 from parcelmood.ml.trees import Block, loss_histogram, margins_of
@@ -171,3 +171,23 @@ def test_many_rounds_add_each_tree_to_the_cache_once_and_leave_none_behind(spark
     assert added == [4, 4, 4, 4]
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
     np.testing.assert_allclose(margins_of(split.trees, MATRIX), margins_of(fit(spark, stumps).trees, MATRIX))
+
+
+@pytest.mark.parametrize(("kept_cells", "most_counted"), [(2**21, 3.5), (12_000, 4.5), (0, 6)])
+def test_a_task_that_keeps_its_rows_counts_only_the_smaller_sibling(wide_rows, monkeypatch, kept_cells, most_counted):
+    (block,), bins = trees.joined(map(Block.unpacked, wide_rows.blocks.collect())), wide_rows.bins
+    cells, root = trees.unusual_cells(block.bins, bins.usual, len(bins.edges)), ALL_ROWS.start_tree(RANDOM, bins.width)
+    histograms = trees.TreeHistograms(block, cells, root, len(bins.edges))
+    counted, count = [], histograms._count
+    monkeypatch.setattr(histograms, "_count", lambda places, n: counted.append(sum(places >= 0)) or count(places, n))
+    monkeypatch.setattr(trees, "_KEPT_CELLS", kept_cells)
+    monkeypatch.setattr(growing, "NODES_PER_PASS", 3)
+
+    def find_splits(finished, tree):
+        sums, of_all_rows = histograms.of(tree), loss_histogram(block, tree, bins.usual, len(bins.edges))
+        np.testing.assert_allclose(bins.up_to_each(sums), bins.up_to_each(of_all_rows))
+        return ALL_ROWS.best_splits(sums, tree.columns, bins)
+
+    (grown,), _ = replace(ALL_ROWS, trees=1, max_depth=6).grow(bins, find_splits)
+    assert grown.levels == 6
+    assert sum(counted) <= most_counted * len(block.labels)

@@ -9,7 +9,7 @@ from pyspark import SparkContext
 from parcelmood.ml import families, jobs
 from parcelmood.ml import model as models
 from parcelmood.ml.blocks import positive_class
-from parcelmood.ml.curves import validation_curve, validation_curve_penalty
+from parcelmood.ml.curves import CrossValidation, validation_curve, validation_curve_penalty
 from parcelmood.ml.experiments import GRID, Experiment, run_experiment, run_grid
 from parcelmood.ml.features import FeatureTransform
 from parcelmood.ml.model import score_table
@@ -269,3 +269,13 @@ def test_runs_that_share_a_name_stay_apart_and_an_empty_log_has_no_best(spark, t
         Experiment("logistic", name="again").record(own_store, run_id, metrics)
     assert [row[:2] for row in own_store.leaderboard().orderBy("rank_no").collect()] == [(n, "again") for n in "bac"]
     assert own_store.best_run() == "b"
+
+
+def test_boosted_curves_that_differ_only_in_rounds_share_their_fits(data, monkeypatch):
+    fitted, fit = [], families.BinnedRows.fit
+    monkeypatch.setattr(families.BinnedRows, "fit", lambda rows, own: fitted.append(own.trees) or fit(rows, own))
+    settings = [{"trees": trees, "learning_rate": rate} for trees, rate in ((3, 0.5), (9, 0.5), (4, 0.3))]
+    folds = CrossValidation(data, planned=[("boosted_trees", params) for params in settings])
+    short, long, _ = (folds.curve("boosted_trees", params, [4]).collect() for params in settings)
+    assert fitted == [9, 9, 9, 4, 4, 4]
+    assert long != short == validation_curve(data, "boosted_trees", settings[0], [4]).collect()
