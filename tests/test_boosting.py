@@ -1,11 +1,15 @@
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
 
 from parcelmood.ml import boosting, growing, trees
 from parcelmood.ml.boosting import BinnedRows
+from parcelmood.ml.experiments import Experiment
+from parcelmood.ml.features import FeatureTransform
 from parcelmood.ml.growing import Boosting
+from parcelmood.ml.training import TrainingSet
 from parcelmood.ml.trees import Block, loss_histogram, margins_of
 from parcelmood.operators.frames import frame_of
 from parcelmood.parallel import map_jobs
@@ -191,3 +195,41 @@ def test_a_task_that_keeps_its_rows_counts_only_the_smaller_sibling(wide_rows, m
     (grown,), _ = replace(ALL_ROWS, trees=1, max_depth=6).grow(bins, find_splits)
     assert grown.levels == 6
     assert sum(counted) <= most_counted * len(block.labels)
+
+
+def test_five_times_the_partitions_send_no_more_to_the_driver(spark):
+    features = "array(double(id % 7), double(id % 11)) AS features"
+    rows = spark.range(20_000).selectExpr("id AS row_id", "int(id % 7 + id % 13 > 9) AS is_satisfied", features)
+    training, models, sent = TrainingSet(rows, FeatureTransform.fit_filling(rows, ["a", "b"])), [], []
+    for partition_rows in (5000, 1000):
+        experiment = Experiment("boosted_trees", {"trees": 1, "max_depth": 2, "partition_rows": partition_rows})
+        models.append(experiment.fit(training).classifier)
+        sent.append(bytes_sent_to_driver(spark, partial(experiment.fit, training)))
+    assert sent[1] == pytest.approx(sent[0], rel=0.1)
+    assert models[1].gains == pytest.approx(models[0].gains)
+
+
+def test_the_tasks_of_a_pass_still_grow_with_very_many_rows():
+    assert [boosting.task_count(partitions) for partitions in (1, 4, 20, 21, 1000)] == [1, 4, 4, 5, 200]
+
+
+@pytest.mark.parametrize(("sizes", "row_bytes"), [([2, 64, 1, 3, 2, 7, 2, 5], 3), ([300, 2, 100, 3], 6), ([1], 1)])
+def test_bundled_features_are_counted_as_those_of_each_row(sizes, row_bytes):
+    random, starts, bin_count = np.random.default_rng(0), np.cumsum([0, *sizes[:-1]]), sum(sizes)
+    numbers = (starts + random.integers(0, sizes, (500, len(sizes)))).astype(np.uint16)
+    block = Block(numbers, random.integers(0, 2, 500), np.zeros(500, np.uint64), random.normal(size=500))
+    bins = growing.Bins(np.repeat(np.arange(len(sizes)), sizes), np.arange(bin_count), starts, usual=starts)
+    bundles = trees.Bundles.of(starts, bin_count)
+    coded = bundles.coded(block)
+    assert coded.bins[0].nbytes == row_bytes
+
+    def find_splits(finished, tree):
+        in_cell = np.column_stack([(numbers[:, :, None] == np.arange(bin_count)).any(axis=1), np.ones(500)])
+        in_cell[:, starts] = 0
+        expected = ((tree.tree.leaf_of(numbers) == tree.nodes[:, None]) * block.derivatives(np.arange(500))) @ in_cell
+        sums = loss_histogram(coded, tree, starts, bin_count, bundles)
+        np.testing.assert_allclose(sums, [expected.real, expected.imag], atol=1e-10)
+        return ALL_ROWS.best_splits(sums, tree.columns, bins)
+
+    grown, _ = replace(ALL_ROWS, trees=1, max_depth=4).grow(bins, find_splits)
+    np.testing.assert_array_equal(bundles.after(coded, grown).margins, block.after(grown).margins)
