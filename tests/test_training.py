@@ -279,3 +279,12 @@ def test_boosted_curves_that_differ_only_in_rounds_share_their_fits(data, monkey
     short, long, _ = (folds.curve("boosted_trees", params, [4]).collect() for params in settings)
     assert fitted == [9, 9, 9, 4, 4, 4]
     assert long != short == validation_curve(data, "boosted_trees", settings[0], [4]).collect()
+
+
+def test_contenders_scale_their_training_rows_once_and_log_separate_runs(spark, learnable_tables, monkeypatch):
+    made, make = [], TrainingSet.__init__
+    monkeypatch.setattr(TrainingSet, "__init__", lambda own, *given: made.append(own) or make(own, *given))
+    contenders = [Experiment("boosted_trees", {"trees": trees}, name) for trees, name in ((1, "few"), (3, "more"))]
+    scores = jobs.score_with_best_run(spark, learnable_tables, experiments=contenders)
+    assert sorted(scores.first().run_names) == ["few", "more"]
+    assert len(made) == 1
