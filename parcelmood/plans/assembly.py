@@ -12,7 +12,7 @@ from parcelmood.operators.joins import lookup
 from parcelmood.operators.quality import enforce
 from parcelmood.parallel import run_jobs
 from parcelmood.plans.gates import check_structure
-from parcelmood.plans.orders import CALENDAR_COLUMNS, DELIVERY_COLUMNS
+from parcelmood.plans.orders import CALENDAR_COLUMNS, DELIVERY_COLUMNS, UNSHARED, KeyFinders
 from parcelmood.plans.reviews import DEFAULT_STOP_LISTS, STAGED_REVIEWS, StopLists, stage_reviews
 from parcelmood.plans.transactions import (
     INDICATOR_PREFIXES,
@@ -55,12 +55,16 @@ def roll_up_orders(transactions: DataFrame) -> DataFrame:
     )
 
 
-def stage_branches(lake: Lake, stop_lists: StopLists = DEFAULT_STOP_LISTS) -> list[DataFrame]:
+def stage_branches(
+    lake: Lake, stop_lists: StopLists = DEFAULT_STOP_LISTS, finders: KeyFinders = UNSHARED
+) -> list[DataFrame]:
     """Stage transactions and reviews side by side, and return the two stored tables."""
-    return run_jobs(lake.spark, lambda: stage_transactions(lake), lambda: stage_reviews(lake, stop_lists))
+    return run_jobs(
+        lake.spark, lambda: stage_transactions(lake, finders), lambda: stage_reviews(lake, stop_lists, finders)
+    )
 
 
-def assemble_dataset(lake: Lake) -> DataFrame:
+def assemble_dataset(lake: Lake, finders: KeyFinders = UNSHARED) -> DataFrame:
     """Replace the dataset's initial batch with one row per staged review of a staged order.
 
     The inputs and the result are validated before anything is written. Returns the stored rows.
@@ -71,14 +75,17 @@ def assemble_dataset(lake: Lake) -> DataFrame:
             check_structure(reviews, STAGED_REVIEWS, KEY)
         )
     )
-    return store_initial_batch(lake, transactions, reviews)
+    return store_initial_batch(lake, transactions, reviews, finders)
 
 
-def store_initial_batch(lake: Lake, transactions: DataFrame, reviews: DataFrame) -> DataFrame:
+def store_initial_batch(
+    lake: Lake, transactions: DataFrame, reviews: DataFrame, finders: KeyFinders = UNSHARED
+) -> DataFrame:
     """The part of `assemble_dataset` that follows the checks of its inputs."""
     orders = roll_up_orders(transactions)
     columns = dict.fromkeys([KEY, "review_id", *orders.columns, *reviews.columns])
-    with cached(lookup(reviews, orders, KEY, "inner").selectExpr(*map(quoted, columns))) as pairs:
+    joined = lookup(reviews, orders, KEY, "inner", finder=finders.review_orders)
+    with cached(joined.selectExpr(*map(quoted, columns))) as pairs:
         rows = fill_with_indicator(pairs, "avg_seller_distance_km", "has_seller_distance")
         enforce(check_structure(rows, "dataset", KEY, LABEL))
         return lake.dataset.replace_initial(rows)
@@ -87,6 +94,7 @@ def store_initial_batch(lake: Lake, transactions: DataFrame, reviews: DataFrame)
 def final_dataset(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
     """Build the training dataset from the raw tables, and show the stored rows with categories as text."""
     lake = Lake(spark, lake_root, raw_dir=tables_dir)
-    stage_branches(lake)
-    stored = assemble_dataset(lake)
+    finders = KeyFinders.for_one_build()
+    stage_branches(lake, finders=finders)
+    stored = assemble_dataset(lake, finders)
     return TransactionState.load(lake).encoding.decode(stored)

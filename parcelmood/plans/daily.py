@@ -8,6 +8,7 @@ from parcelmood.operators.quality import enforce
 from parcelmood.plans.assembly import stage_branches, store_initial_batch
 from parcelmood.plans.gates import check_staging
 from parcelmood.plans.increments import load_inbox
+from parcelmood.plans.orders import KeyFinders
 from parcelmood.plans.reviews import DEFAULT_STOP_LISTS, StopLists
 from parcelmood.sources.lake import Lake
 from parcelmood.sources.schemas import RAW_SCHEMAS
@@ -28,8 +29,9 @@ def run_daily_build(
     """
     lake = Lake(spark, lake_root, raw_dir)
     require_inputs(spark, lake.raw_dir, REQUIRED_TABLES)
-    staged = stage_branches(lake, stop_lists)
+    finders = KeyFinders.for_one_build()
+    staged = stage_branches(lake, stop_lists, finders)
     enforce(check_staging(*staged, warn_of_gaps=True))
-    store_initial_batch(lake, *staged)
+    store_initial_batch(lake, *staged, finders)
     load_inbox(lake)
     return lake.dataset.read()

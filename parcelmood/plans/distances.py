@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelmood.functions.geo import haversine_km
 from parcelmood.operators.joins import lookup
+from parcelmood.plans.orders import UNSHARED, KeyFinders
 from parcelmood.scratch import reusable
 from parcelmood.sources.tables import read_table
 
@@ -25,7 +26,7 @@ def zip_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def item_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
+def item_distances(spark: SparkSession, tables_dir: str, finders: KeyFinders = UNSHARED) -> DataFrame:
     """Every item with the positions of its seller and its customer, and the distance between them.
 
     The distance is null if anything on the way is unknown, and exactly 0 within one prefix.
@@ -34,12 +35,16 @@ def item_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
     sellers = _located(read_table(spark, tables_dir, "shop_sellers"), "seller", centroids)
     customers = _located(read_table(spark, tables_dir, "shop_customers"), "customer", centroids)
     orders = lookup(
-        read_table(spark, tables_dir, "shop_orders").select("order_id", "customer_id"), customers, "customer_id"
+        read_table(spark, tables_dir, "shop_orders").select("order_id", "customer_id"),
+        customers,
+        "customer_id",
+        finder=finders.order_customers,
     )
     items = read_table(spark, tables_dir, "order_items").select("order_id", "order_item_id", "seller_id")
     coordinates = ("seller_lat", "seller_lng", "customer_lat", "customer_lng")
     apart = (F.col("seller_prefix") != F.col("customer_prefix")).cast("int")
-    return lookup(lookup(items, sellers, "seller_id"), orders, "order_id", keys_from=items).select(
+    sold = lookup(items, sellers, "seller_id")
+    return lookup(sold, orders, "order_id", keys_from=items, finder=finders.item_orders).select(
         "order_id",
         "order_item_id",
         *coordinates,
@@ -47,10 +52,10 @@ def item_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def order_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+def order_distance(spark: SparkSession, tables_dir: str, finders: KeyFinders = UNSHARED) -> DataFrame:
     """Per order with items: the mean distance over those of its items that could be located."""
     return (
-        item_distances(spark, tables_dir)
+        item_distances(spark, tables_dir, finders)
         .groupBy("order_id")
         .agg(
             F.count("*").alias("item_rows"),

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelmood.functions.numbers import sum_or_zero
 from parcelmood.functions.orders import LABEL, clipped_freight_ratio, late_flag, satisfaction_label
 from parcelmood.functions.times import days_between, parse_time
-from parcelmood.operators.joins import lookup
+from parcelmood.operators.joins import KeyFinder, lookup, shared_finder
 from parcelmood.sources.schemas import PRODUCT_MEASURES
 from parcelmood.sources.tables import read_table
 
@@ -20,6 +22,22 @@ DELIVERY_COLUMNS = ("delivery_days", "estimated_days", "delivery_delay_days", "i
 CALENDAR_COLUMNS = ("purchase_dayofweek", "purchase_month", "purchase_hour")
 
 
+@dataclass(frozen=True)
+class KeyFinders:
+    """What finds the heavy keys of the three columns that a build joins on twice. Unset, each join looks for itself."""
+
+    item_orders: KeyFinder | None = None
+    order_customers: KeyFinder | None = None
+    review_orders: KeyFinder | None = None
+
+    @classmethod
+    def for_one_build(cls) -> KeyFinders:
+        return cls(shared_finder(), shared_finder(), shared_finder())
+
+
+UNSHARED = KeyFinders()
+
+
 def with_timing(orders: DataFrame) -> DataFrame:
     """Add the delivery and calendar columns, from the order's times as text. Monday is day 0."""
     purchased = F.col(PURCHASED)
@@ -39,8 +57,8 @@ def with_timing(orders: DataFrame) -> DataFrame:
     )
 
 
-def with_customer_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    return lookup(orders, customers.select("customer_id", "customer_state"), "customer_id")
+def with_customer_state(orders: DataFrame, customers: DataFrame, finder: KeyFinder | None = None) -> DataFrame:
+    return lookup(orders, customers.select("customer_id", "customer_state"), "customer_id", finder=finder)
 
 
 def with_product_measures(items: DataFrame, products: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from parcelmood.operators.joins import lookup
 from parcelmood.operators.tfidf import Vocabulary, term_frequencies, vocabulary_table
 from parcelmood.parallel import run_jobs
 from parcelmood.plans.distances import order_distance
-from parcelmood.plans.orders import with_label
+from parcelmood.plans.orders import UNSHARED, KeyFinders, with_label
 from parcelmood.sizing import spread
 from parcelmood.sources.lake import Lake
 from parcelmood.sources.tables import read_table, replace_table
@@ -77,7 +77,7 @@ def text_features(reviews: DataFrame, vocabulary: Vocabulary, stop_lists: StopLi
     )
 
 
-def stage_reviews(lake: Lake, stop_lists: StopLists = DEFAULT_STOP_LISTS) -> DataFrame:
+def stage_reviews(lake: Lake, stop_lists: StopLists = DEFAULT_STOP_LISTS, finders: KeyFinders = UNSHARED) -> DataFrame:
     """Replace the staged reviews and their preview, and return the stored rows.
 
     A review without a score has no label. It helps to learn the vocabulary and is then set aside
@@ -88,7 +88,8 @@ def stage_reviews(lake: Lake, stop_lists: StopLists = DEFAULT_STOP_LISTS) -> Dat
 
     def stage() -> DataFrame:
         features = text_features(reviews.where(scored), fit_vocabulary(reviews, stop_lists), stop_lists)
-        located = lookup(features, order_distance(lake.spark, lake.raw_dir), "order_id", keys_from=reviews)
+        distances = order_distance(lake.spark, lake.raw_dir, finders)
+        located = lookup(features, distances, "order_id", keys_from=reviews, finder=finders.review_orders)
         return lake.stage(located.select(*features.columns, "avg_seller_distance_km"), STAGED_REVIEWS)
 
     def set_aside() -> None:

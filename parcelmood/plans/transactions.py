@@ -15,6 +15,8 @@ from parcelmood.parallel import run_jobs
 from parcelmood.plans.orders import (
     CALENDAR_COLUMNS,
     DELIVERY_COLUMNS,
+    UNSHARED,
+    KeyFinders,
     payment_rollup,
     with_customer_state,
     with_product_measures,
@@ -105,17 +107,17 @@ def fit_categories(lines: DataFrame, top_states: int | None = TOP_STATES) -> Cat
     )
 
 
-def order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def order_lines(spark: SparkSession, tables_dir: str, finders: KeyFinders = UNSHARED) -> DataFrame:
     """One row per order and item, with customer, product and payments; an order without items keeps one."""
     items = read_table(spark, tables_dir, "order_items")
     measured = with_product_measures(items, read_table(spark, tables_dir, "shop_products"))
-    orders = _paid_orders(spark, tables_dir, "left")
-    return feature_columns(lookup(measured, orders, "order_id", "right", keys_from=items))
+    orders = _paid_orders(spark, tables_dir, "left", finders)
+    return feature_columns(lookup(measured, orders, "order_id", "right", keys_from=items, finder=finders.item_orders))
 
 
-def stage_transactions(lake: Lake) -> DataFrame:
+def stage_transactions(lake: Lake, finders: KeyFinders = UNSHARED) -> DataFrame:
     """Replace the staged transactions, their preview and their saved state; return the stored rows."""
-    with cached(order_lines(lake.spark, lake.raw_dir)) as lines:
+    with cached(order_lines(lake.spark, lake.raw_dir, finders)) as lines:
         state = TransactionState.fit(lines)
         staged = lake.stage(state.features(lines), STAGED_TRANSACTIONS)
     state.save(lake)
@@ -157,10 +159,12 @@ def impute_median_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fill_numbers(items.withColumn("missing_values", gaps), approximate_medians(items, numbers))
 
 
-def _paid_orders(spark: SparkSession, tables_dir: str, how: str) -> DataFrame:
+def _paid_orders(spark: SparkSession, tables_dir: str, how: str, finders: KeyFinders = UNSHARED) -> DataFrame:
     """Orders with their customer's state, joined to their payments before any item multiplies them."""
     orders = with_customer_state(
-        with_timing(read_table(spark, tables_dir, "shop_orders")), read_table(spark, tables_dir, "shop_customers")
+        with_timing(read_table(spark, tables_dir, "shop_orders")),
+        read_table(spark, tables_dir, "shop_customers"),
+        finders.order_customers,
     )
     return orders.join(payment_rollup(spark, tables_dir), "order_id", how)
 

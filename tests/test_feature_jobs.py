@@ -4,13 +4,14 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from parcelmood.operators import joins
 from parcelmood.operators.quality import QualityError
 from parcelmood.plans import assembly, distances, gates, orders, reviews, sql, transactions
 from parcelmood.plans.daily import run_daily_build
 from parcelmood.sources.dataset import origin
 from parcelmood.sources.lake import Lake
 from tests import made_up
-from tests.comparison import assert_all_match_sql, assert_same_rows, database
+from tests.comparison import assert_all_match_sql, assert_matches_sql, assert_same_rows, database
 
 EXPECTED = {
     assembly.final_dataset: sql.FINAL_DATASET,
@@ -98,6 +99,31 @@ def test_the_daily_build_can_be_repeated_and_publishes_nothing_after_a_failed_ga
     assert [delivery.name for delivery in lake.inbox.pending()] == ["two.parquet"]
 
 
+def test_a_build_searches_each_column_once_and_forgets_its_heavy_keys(spark, distributed, tmp_path, monkeypatch):
+    search, found = joins.heavy_keys, []
+
+    def recorded(facts, key):
+        heavy = search(facts, key)
+        found.append((key, heavy))
+        return heavy
+
+    def build(name, more_rows):
+        found.clear()
+        rows = {table: [*odd, *more_rows.get(table, ())] for table, odd in made_up.ODD_ROWS.items()}
+        lake = Lake(spark, str(tmp_path / "lake"), made_up.write_tables(tmp_path / name, rows))
+        stored = run_daily_build(spark, lake.root, lake.raw_dir).drop("batch_id")
+        decoded = transactions.TransactionState.load(lake).encoding.decode(stored)
+        assert_matches_sql(decoded, sql.FINAL_DATASET, lake.raw_dir)
+        return sorted((key, "bulk" in heavy) for key, heavy in found if key in ("order_id", "customer_id"))
+
+    monkeypatch.setattr(joins, "heavy_keys", recorded)
+    # Made up for the test: an order without a customer, whose items are repeated and lack product and seller.
+    order = {"shop_orders": [("bulk",)], "order_reviews": [("again", "bulk", 5)] * 30}
+    items = {"order_items": [("bulk", n // 2, None, None, 2.0, 1.0) for n in range(60)]}
+    assert build("first", order | items) == [("customer_id", False), ("order_id", True), ("order_id", True)]
+    assert build("second", order) == [("customer_id", False), ("order_id", False), ("order_id", True)]
+
+
 def test_the_callers_own_models_still_score_after_a_build(spark, odd_tables):
     """A fitted model ships its session with its summary, and one that has had an `Observation` cannot be shipped."""
     dataset = assembly.final_dataset(spark, odd_tables)
