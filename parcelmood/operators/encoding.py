@@ -118,9 +118,9 @@ def _values_by_frequency(frame: DataFrame, limits: Mapping[str, int | None]) ->
         counts = count_values(frame.select(*limits).unpivot([], None, "category", "level"), "level", ["category"])
         limited = {name: limit for name, limit in limits.items() if limit is not None}
         if limited:
-            is_limited = F.col("category").isin(*limited)
-            top = top_rows(counts, [F.desc("row_count"), "level"], max(limited.values()) + 1, ["category"])
-            counts = counts.where(~is_limited).union(top.where(is_limited).drop("rank_no"))
+            # A value of a category without a limit is ranked in a group of its own, so it is always kept.
+            counts = counts.withColumn("own", F.when(~F.col("category").isin(*limited), F.col("level")))
+            counts = top_rows(counts, [F.desc("row_count"), "level"], max(limited.values()) + 1, ["category", "own"])
         for row in sorted(counts.collect(), key=lambda row: (-row.row_count, row.level)):
             values[row.category].append(row.level)
     return values

@@ -11,7 +11,6 @@ from parcelmood.functions.orders import PRICE_BINS, freight_ratio, price_bin
 from parcelmood.operators.encoding import CategoryEncoding
 from parcelmood.operators.imputation import approximate_medians, exact_medians, fill_numbers
 from parcelmood.operators.joins import lookup
-from parcelmood.parallel import run_jobs
 from parcelmood.plans.orders import (
     CALENDAR_COLUMNS,
     DELIVERY_COLUMNS,
@@ -70,9 +69,9 @@ class TransactionState:
     ) -> TransactionState:
         """Learn from `lines`. `default` stands in for the median of a column without values."""
         numbers = [name for name in FILLED_NUMBERS if name in lines.columns]
-        medians, encoding = run_jobs(
-            lines.sparkSession, lambda: exact_medians(lines, numbers), lambda: fit_categories(lines, top_states)
-        )
+        # In turn, because jobs that meet an unfilled cache side by side each set out to compute all of it.
+        encoding = fit_categories(lines, top_states)
+        medians = exact_medians(lines, numbers)
         return cls({name: default if value is None else value for name, value in medians.items()}, encoding)
 
     @classmethod

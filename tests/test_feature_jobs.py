@@ -8,6 +8,7 @@ from parcelmood.operators import joins
 from parcelmood.operators.quality import QualityError
 from parcelmood.plans import assembly, distances, gates, orders, reviews, sql, transactions
 from parcelmood.plans.daily import run_daily_build
+from parcelmood.scratch import cached
 from parcelmood.sources.dataset import origin
 from parcelmood.sources.lake import Lake
 from tests import made_up
@@ -124,6 +125,24 @@ def test_a_build_searches_each_column_once_and_forgets_its_heavy_keys(spark, dis
     assert build("second", order) == [("customer_id", False), ("order_id", False), ("order_id", True)]
 
 
+def test_only_one_job_fills_the_cache_of_order_lines(spark, odd_tables, monkeypatch):
+    found_filled = []
+
+    def watched(learn):
+        def run(lines, *arguments):
+            entry = spark._jsparkSession.sharedState().cacheManager().lookupCachedData(lines._jdf).get()
+            found_filled.append(entry.cachedRepresentation().cacheBuilder().isCachedColumnBuffersLoaded())
+            return learn(lines, *arguments)
+
+        return run
+
+    for name in ("fit_categories", "exact_medians"):
+        monkeypatch.setattr(transactions, name, watched(getattr(transactions, name)))
+    with cached(transactions.order_lines(spark, odd_tables)) as lines:
+        transactions.TransactionState.fit(lines)
+    assert found_filled == [False, True]
+
+
 def test_the_callers_own_models_still_score_after_a_build(spark, odd_tables):
     """A fitted model ships its session with its summary, and one that has had an `Observation` cannot be shipped."""
     dataset = assembly.final_dataset(spark, odd_tables)

@@ -81,6 +81,17 @@ def test_every_level_is_kept_unless_the_caller_sets_a_limit(spark):
         CategoryEncoding.fit(frame, ["s"], max_levels=999)
 
 
+def test_capped_and_uncapped_levels_are_learned_in_one_pass(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+    rows = [("a", "z"), ("b", "z"), ("c", "y"), ("d", "y"), ("d", "x"), ("", None), (None, None), (None, None)]
+    counted = spark.sparkContext.parallelize(rows, 2).map(lambda row: rows_read.add(1) or row)
+    frame = spark.createDataFrame(counted, "s string, capped string")
+    fitted = CategoryEncoding.fit(frame, ["s", "capped"], caps={"capped": 1})
+    assert fitted.levels == {"s": ["", "a", "b", "c", "d"], "capped": ["other", "y"]}
+    assert rows_read.value == len(rows)
+    assert CategoryEncoding.fit(frame.limit(0), ["s", "capped"], caps={"capped": 1}).levels == {"s": [], "capped": []}
+
+
 def test_text_is_converted_leniently(spark):
     frame = frame_of(spark, [(value,) * 2 for value in ["3", "3.0", "True", "NaN", "n/a"]], "i string, d string")
     converted = conform(frame, {"i": T.IntegerType(), "d": T.DoubleType()})
