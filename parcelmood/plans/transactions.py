@@ -118,7 +118,7 @@ def stage_transactions(lake: Lake, finders: KeyFinders = UNSHARED) -> DataFrame:
     """Replace the staged transactions, their preview and their saved state; return the stored rows."""
     with cached(order_lines(lake.spark, lake.raw_dir, finders)) as lines:
         state = TransactionState.fit(lines)
-        staged = lake.stage(state.features(lines), STAGED_TRANSACTIONS)
+        staged = lake.stage(state.features(lines), STAGED_TRANSACTIONS, from_cache=True)
     state.save(lake)
     return staged
 

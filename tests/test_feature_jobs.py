@@ -143,6 +143,25 @@ def test_only_one_job_fills_the_cache_of_order_lines(spark, odd_tables, monkeypa
     assert found_filled == [False, True]
 
 
+def test_the_end_of_the_transactions_preview_is_found_without_a_scan(spark, distributed, tmp_path, monkeypatch):
+    frame_type, scanned = type(spark.range(0)), []
+    first = frame_type.first
+
+    def recorded(frame):
+        scanned.extend(frame.inputFiles())
+        return first(frame)
+
+    monkeypatch.setattr(frame_type, "first", recorded)
+    # Made up for the test: more orders without an id than a preview holds, and an id that comes twice.
+    ids = [*[None] * 60, "o00", *(f"o{n:02d}" for n in range(70))]
+    rows = {**made_up.ODD_ROWS, "shop_orders": [(order_id,) for order_id in ids]}
+    lake = Lake(spark, str(tmp_path / "lake"), made_up.write_tables(tmp_path / "raw", rows))
+    transactions.stage_transactions(lake)
+    assert scanned == []
+    preview = spark.read.csv(f"{lake.preview_dir}/transactions.csv", header=True)
+    assert [row.order_id for row in preview.collect()] == ids[60:110]
+
+
 def test_the_callers_own_models_still_score_after_a_build(spark, odd_tables):
     """A fitted model ships its session with its summary, and one that has had an `Observation` cannot be shipped."""
     dataset = assembly.final_dataset(spark, odd_tables)
