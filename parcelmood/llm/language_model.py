Join a corpus's n-grams in the pass that counts them

Symptom: Scoring a corpus against itself (op5, backoff_scores) shuffled 7.59 times its input.
Evidence: On 0.51 GB it wrote and read 3,868 MB of shuffle. Of that, 1,471 MB sent each order's n-grams to their hash partitions a second time, and 279 MB sent the count tables back to the partitions that had made them.
Fix: The task that counts a partition also joins its n-grams to those counts, with the same code as before. The count tables are still stored in full, and scoring against another corpus's model works as it did.
Effect: at 0.6 GB of input CPU 583 -> 401 s, shuffle 4.25 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 2.83 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 201 -> 101 MB; at 6 GB of input CPU 5556 -> 4582 s, shuffle 44.31 -> 25.49 GB, spill 0.00 -> 0.00 GB, read 47.06 -> 29.61 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 236 -> 138 MB; with hot keys, at 0.6 GB of input CPU 305 -> 279 s, shuffle 1.37 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 0.79 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 84 -> 67 MB.

@@ -8,7 +8,8 @@ The model is one table (`ngram`, `count`) per order, and is never broadcast. Doc
 some megabytes. A block is exploded into its distinct n-grams, so even the commonest is one entry per block.
 These are partitioned by hash, joined with the same partition of the count table, and sent back to their block
 to be summed per document. All entries from one block to one partition travel as one packed row, which takes
-about six bytes for each. N-grams are told apart by a 63-bit hash.
+about six bytes for each. N-grams are told apart by a 63-bit hash. A corpus that is scored against itself is
+joined in the tasks that count it, so its n-grams are shuffled once and its count tables not at all.
 """
 
 from __future__ import annotations
@@ -42,6 +43,8 @@ ORDER = 3
 BACKOFF = 0.4
 PARTITION_NGRAMS = 2**20
 
+_TABLE_SCHEMA = "ngram long, count long"
+_JOINED_SCHEMA = "block long, partition long, counts binary"
 _SCORE_SCHEMA = "doc_id long, n_words long, unknown_words long, full_matches long, log10_score double"
 
 
@@ -58,7 +61,7 @@ class NgramModel:
         return cls(**{**files.read_json(spark, f"{folder}/model.json"), "folder": folder})
 
     def counts(self, spark: SparkSession, order: int) -> DataFrame:
-        return spark.read.schema("ngram long, count long").parquet(f"{self.folder}/{order}-grams")
+        return spark.read.schema(_TABLE_SCHEMA).parquet(f"{self.folder}/{order}-grams").where("ngram IS NOT NULL")
 
 
 def count_ngrams(documents: DataFrame, folder: str, order: int = ORDER, min_count: int = 1) -> NgramModel:
@@ -86,7 +89,8 @@ def score_corpus(documents: DataFrame, order: int = ORDER) -> DataFrame:
     That leaves nothing of an n-gram that occurs once, so the tables need not hold those.
     """
     corpus = _Corpus(documents)
-    return _score(corpus, _count(corpus, f"{corpus.folder}/model", order, min_count=2), leave_own_out=True)
+    model = _count(corpus, f"{corpus.folder}/model", order, min_count=2, with_join=True)
+    return _score(corpus, model, leave_own_out=True, is_joined=True)
 
 
 class _Corpus:
@@ -146,7 +150,8 @@ def _tidy_session(spark: SparkSession) -> SparkSession:
     return session
 
 
-def _count(corpus: _Corpus, folder: str, order: int, min_count: int) -> NgramModel:
+def _count(corpus: _Corpus, folder: str, order: int, min_count: int, with_join: bool = False) -> NgramModel:
+    """Store the count tables. `with_join` adds the corpus's `_joined_counts` to their files, as rows of their own."""
     if order < 1:
         raise ValueError("The order must be at least 1")
 
@@ -158,36 +163,48 @@ def _count(corpus: _Corpus, folder: str, order: int, min_count: int) -> NgramMod
         totals = np.add.reduceat(counts[ascending], firsts)
         return pa.table({"ngram": ngrams[ascending[firsts]], "count": totals}).filter(totals >= min_count)
 
+    def add_up_and_join(cells: pa.Table) -> pa.Table:
+        table = add_up(cells)
+        return pa.concat_tables([table, _left_join(cells, table)], promote_options="default")
+
+    step, schema = (add_up_and_join, f"{_TABLE_SCHEMA}, {_JOINED_SCHEMA}") if with_join else (add_up, _TABLE_SCHEMA)
     model, partitions = NgramModel(folder, order, corpus.words), corpus.partitions(corpus.words)
     for n in range(1, order + 1):
         by_hash = corpus.exploded(n, partitions, with_counts=True).groupBy("partition")
-        table = by_hash.applyInArrow(add_up, "ngram long, count long")
+        table = by_hash.applyInArrow(step, schema)
         table.write.option("parquet.enable.dictionary#ngram", "false").parquet(f"{folder}/{n}-grams")
     files.write_json(corpus.caller, f"{folder}/model.json", asdict(model))
     return model
 
 
-def _joined_counts(corpus: _Corpus, model: NgramModel, order: int) -> DataFrame:
-    """For each `block` and `partition`, the model's `counts` of its n-grams, with 0 for the unknown ones."""
+def _left_join(cells: pa.Table, table: pa.Table) -> pa.Table:
+    table = table.sort_by("ngram")
+    known, counts = np.append(table["ngram"].to_numpy(), -1), np.append(table["count"].to_numpy(), 0)
+    joined = []
+    for ngrams in map(unpack_ascending, cells["ngrams"].to_pylist()):
+        at = np.searchsorted(known[:-1], ngrams)
+        joined.append(pack_integers(np.where(known[at] == ngrams, counts[at], 0)))
+    return cells.select(["block", "partition"]).append_column("counts", pa.array(joined, pa.binary()))
+
 
-    def left_join(cells: pa.Table, table: pa.Table) -> pa.Table:
-        table = table.sort_by("ngram")
-        known, counts = np.append(table["ngram"].to_numpy(), -1), np.append(table["count"].to_numpy(), 0)
-        joined = []
-        for ngrams in map(unpack_ascending, cells["ngrams"].to_pylist()):
-            at = np.searchsorted(known[:-1], ngrams)
-            joined.append(pack_integers(np.where(known[at] == ngrams, counts[at], 0)))
-        return cells.select(["block", "partition"]).append_column("counts", pa.array(joined, pa.binary()))
+def _joined_counts(corpus: _Corpus, model: NgramModel, order: int, is_joined: bool) -> DataFrame:
+    """For each `block` and `partition`, the model's `counts` of its n-grams, with 0 for the unknown ones.
+
+    `is_joined` says that they were stored when the model was counted from this corpus.
+    """
+    if is_joined:
+        stored = corpus.caller.read.schema(_JOINED_SCHEMA).parquet(f"{model.folder}/{order}-grams")
+        return stored.where("block IS NOT NULL").withColumn("order", F.lit(order))
 
     partitions, path = corpus.partitions(model.words), f"{corpus.folder}/joined-{order}"
     partition = F.shiftright(F.shiftright("ngram", 31) * partitions, 32)
     table = model.counts(corpus.session, order).withColumn("partition", partition).groupBy("partition")
     both = corpus.exploded(order, partitions, with_counts=False).groupBy("partition").cogroup(table)
-    both.applyInArrow(left_join, "block long, partition long, counts binary").write.parquet(path)
+    both.applyInArrow(_left_join, _JOINED_SCHEMA).write.parquet(path)
     return corpus.caller.read.parquet(path).withColumn("order", F.lit(order))
 
 
-def _score(corpus: _Corpus, model: NgramModel, leave_own_out: bool) -> DataFrame:
+def _score(corpus: _Corpus, model: NgramModel, leave_own_out: bool, is_joined: bool = False) -> DataFrame:
     orders, corpus_words = range(1, model.order + 1), model.words
 
     def sum_by_document(stored: pa.Table, joined: pa.Table) -> pa.Table:
@@ -213,7 +230,7 @@ def _score(corpus: _Corpus, model: NgramModel, leave_own_out: bool) -> DataFrame
             }
         )
 
-    joined = reduce(DataFrame.unionByName, [_joined_counts(corpus, model, order) for order in orders])
+    joined = reduce(DataFrame.unionByName, [_joined_counts(corpus, model, order, is_joined) for order in orders])
     by_block = corpus.blocks(corpus.caller).groupBy("block").cogroup(joined.groupBy("block"))
     scores = by_block.applyInArrow(sum_by_document, _SCORE_SCHEMA)
     return scores.withColumn("perplexity", F.pow(10.0, -F.try_divide("log10_score", "n_words")))

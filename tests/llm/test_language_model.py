@@ -45,6 +45,20 @@ def test_odd_documents_are_scored_by_all_others(spark, odd_documents, many_tasks
     assert spark.conf.getAll == settings
 
 
+def test_each_order_of_a_corpus_takes_one_shuffle(spark, many_tasks):
+    # Made up for the test: ids are null or repeated, and no trigram comes twice, which leaves their table empty.
+    rows = [(1, "a b c"), (1, "a b d a"), (None, "b c e"), (None, None), (2, "")]
+
+    def shuffles(order):
+        counts = ngram_counts([text for _, text in rows], order)
+        expected = [(n, *scored(text, (counts - ngram_counts([text], order)).__getitem__, order)) for n, text in rows]
+        first = spark.sparkContext._jsc.sc().newShuffleId()
+        assert_same_rows(score_corpus(documents_of(spark, rows), order).collect(), expected)
+        return spark.sparkContext._jsc.sc().newShuffleId() - first
+
+    assert shuffles(3) - shuffles(1) == 2
+
+
 def test_a_stored_model_scores_another_corpus(spark, tmp_path):
     corpus = [prose(n, 300, vocabulary=12) for n in range(5)]
     count_ngrams(documents_of(spark, enumerate(corpus)), str(tmp_path), order=4)
